@@ -43,12 +43,13 @@ REPORTS = {
 def run_stages(
     spark: SparkSession,
     source: Source,
-    warehouse: Store,
-    threshold: float,
+    target: Target,
     run_id: str,
+    threshold: float = DEFAULT_THRESHOLD,
     stop_after: str = "publish",
 ) -> None:
-    """Run the stages that the log does not yet show as finished for ``run_id``."""
+    """Run those of the stages load, detect and publish that a run has not finished yet."""
+    warehouse = open_store(spark, target)
     stages = {
         "load": partial(_load, spark, source, warehouse),
         "detect": partial(_detect, spark, warehouse, threshold),
@@ -83,8 +84,8 @@ def nightly_run(
     """
     warehouse = open_store(spark, target)
     run_id = run_id or _open_run(warehouse)
-    run_stages(spark, source, warehouse, threshold, run_id, stop_after="load")
-    run_stages(spark, source, warehouse, threshold, run_id)
+    run_stages(spark, source, warehouse, run_id, threshold, stop_after="load")
+    run_stages(spark, source, warehouse, run_id, threshold)
     logged = warehouse[RUN_LOG].read_written(f"{run_id}.publish")
     return logged.selectExpr("table_name as report", "row_count", "source_rows")
 

@@ -72,3 +72,19 @@ def assert_matches_sql(actual: DataFrame, folder: str | Path, sql: str) -> None:
             pairs = zip(found[name].to_pylist(), wanted[name].to_pylist())
             for at, (one, other) in enumerate(pairs):
                 assert _same(one, other), f"{name} is not {other} in {found[at : at + 1].to_pylist()}"
+
+
+def files_in(folder: str | Path) -> dict[Path, int]:
+    """Every data file under a folder with its time of change, to show that nothing was touched."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
+
+
+def name_of(value) -> str:
+    """A test id for a job, and none for the SQL beside it."""
+    return getattr(value, "__name__", "sql")
+
+
+def assert_gapless(frame: DataFrame, column: str) -> None:
+    """The column numbers the rows from 1, without gaps or repeats."""
+    ids = sorted(frame.select(column).toArrow()[column].to_pylist())
+    assert ids == list(range(1, len(ids) + 1))

@@ -48,24 +48,35 @@ def parse_volume(text: str) -> Column:
     return F.when(value.rlike(_NUMBER_IN_RANGE), shortened.try_cast("decimal(10,2)"))
 
 
-def parse_json_object(text: str, members: Sequence[str]) -> Column:
-    """The named members of exactly one JSON object as a struct of variants, otherwise null.
+def parse_json_strings(text: str, members: Sequence[str]) -> Column:
+    """A map of those ``members`` that a JSON object has, each to a string or to null.
 
-    An omitted member is SQL null and an explicit null is a variant null. Spark stops reading after
-    the first JSON value, so the text is parsed as the first element of an array whose second
-    element holds the text's own digest: only a text with nothing left over lets that through.
+    The map itself is null unless the text is exactly one object and they are all strings or nulls.
+    Spark stops reading after the first JSON value, so the text is parsed as the first element of an
+    array whose second holds the text's own digest: only a text with nothing left over lets that by.
     """
     value = F.expr(text)
     digest = F.md5(value)
-    fields = ", ".join(f"{member}: variant" for member in (*members, "_digest"))
     sealed = F.concat(F.lit("["), value, F.lit(',{"_digest":"'), digest, F.lit('"}]'))
-    parsed = F.from_json(sealed, f"array<struct<{fields}>>", _STANDARD_JSON)
-
-    def unseal(values: Column) -> Column:
-        intact = (F.size(values) == 2) & (F.get(values, 1)["_digest"].cast("string") == digest)
-        return F.when(intact, F.get(values, 0))
-
-    return F.transform(F.array(parsed), unseal)[0]
+    fields = ", ".join(f"{member}: variant" for member in members)
+    parsed = F.from_json(sealed, f"array<struct<{fields}, _digest: string>>", _STANDARD_JSON)
+    # A nested object with a repeated name makes no variant, and would pass for an omitted member.
+    names = F.when(value.like("%{%{%"), F.json_object_keys(value))
+
+    def decode(values: Column) -> Column:
+        intact = (F.size(values) == 2) & (F.get(values, 1)["_digest"] == digest)
+        variants = F.array(*[F.get(values, 0)[member] for member in members])
+        given = F.map_filter(
+            F.map_from_arrays(F.lit(list(members)), variants),
+            lambda name, variant: variant.isNotNull() | F.array_contains(names, name),
+        )
+        textual = F.forall(
+            F.map_values(given), lambda variant: F.schema_of_variant(variant).isin("STRING", "VOID")
+        )
+        strings = F.transform_values(given, lambda _, variant: variant.cast("string"))
+        return F.when(intact & F.get(values, 0).isNotNull() & textual, strings)
+
+    return F.transform(F.array(parsed), decode)[0]
 
 
 def fold(text: str) -> Column:

@@ -21,14 +21,18 @@ from hydrostar.sources.store import Store, Target, open_store
 
 CURVE_MONTHS = 36
 DISTRICT_LEVEL_MONTHS = 12
-METER_LEVEL_MONTHS = 7
+# In logarithms: how far one month may pull a meter's fit, and how firmly a meter with little
+# history is held to the city's seasonal swing.
+LARGEST_PULL = 0.7
+SWING_PRIOR = 0.1
 
 METER_MODEL = TableSpec(
-    "expected_use_by_meter", {"meter_id": ID, "level": "double", "meter_mean": "double"}
+    "expected_use_by_meter",
+    {"meter_id": ID, "level": "double", "swing": "double", "meter_mean": "double"},
 )
 MONTH_MODEL = TableSpec(
     "expected_use_by_month",
-    {"month": "int", "factor": "double", "usual_level": "double", "overall_mean": "double"},
+    {"month": "int", "season": "double", "usual_level": "double", "overall_mean": "double"},
 )
 
 
@@ -124,53 +128,59 @@ def estimate_reading_consumption(
 
 
 def fit_expected_consumption(reading: DataFrame, store: Store) -> None:
-    """Store a factor per calendar month and a level per meter.
+    """Store the model ``log(1 + consumption) = level + swing * season``.
 
-    A level is the median of the meter's last months with the season divided out, so it follows a
-    lasting change and ignores a spike. Readings are first reduced to one row per meter and month.
+    The season of each calendar month is the city's. Each meter has its own level, and its own swing,
+    which is negative where use peaks in winter. Levels are medians, so that a spike moves nothing.
+    Readings are first reduced to one row per meter and month, which bounds every window.
     """
     with scratch_scope(store.spark):
         cells = materialize(
             reading.where("consumption is not null")
-            .withColumn("used", F.expr("double(consumption)"))
             .groupBy("meter_id", month_index("read_on").alias("month_index"))
             .agg(
                 F.expr("count(*) as n"),
-                F.expr("sum(used) as total"),
-                F.expr("coalesce(exp(avg(ln(used))), 0) * avg(int(used > 0)) as typical"),
+                F.expr("sum(double(consumption)) as total"),
+                F.expr("avg(log1p(greatest(double(consumption), 0))) as use"),
             )
         )
         months = _month_model(cells)
-        factor = F.lit([month["factor"] for month in months])[F.expr("month_index % 12")]
-        age = F.expr("row_number() over (partition by meter_id order by month_index desc)")
-        level = F.median(F.when(F.col("age") <= METER_LEVEL_MONTHS, F.col("typical") / factor))
-        store[MONTH_MODEL].replace(literal_frame(store.spark, months, MONTH_MODEL.columns))
-        store[METER_MODEL].replace(
-            cells.withColumn("age", age)
-            .groupBy("meter_id")
-            .agg(level.alias("level"), F.expr("sum(total) / sum(n) as meter_mean"))
+        season = F.lit([month["season"] for month in months])[F.expr("month_index % 12")]
+        pull = f"greatest(least(use - season - level, {LARGEST_PULL}d), -{LARGEST_PULL}d)"
+        extra_swing = f"covar_pop({pull}, season) / (var_pop(season) + {SWING_PRIOR}d / count(*))"
+        meters = (
+            cells.withColumn("season", season)
+            .withColumn("level", F.expr("median(use - season) over (partition by meter_id)"))
+            .groupBy("meter_id", "level")
+            .agg(
+                F.expr(f"1 + {extra_swing} as swing"),
+                F.expr("avg(season) as seasons_seen"),
+                F.expr("sum(total) / sum(n) as meter_mean"),
+            )
+            .withColumn("level", F.expr("level - (swing - 1) * seasons_seen"))
         )
+        store[METER_MODEL].replace(meters)
+        store[MONTH_MODEL].replace(literal_frame(store.spark, months, MONTH_MODEL.columns))
 
 
 def _month_model(cells: DataFrame) -> list[dict]:
-    """Each month's geometric mean over the meters, relative to that of all months."""
+    """Each calendar month's mean over the meters, relative to that of all months."""
     sums = np.zeros((12, 4))
-    measures = ("sum(ln(typical))", "count(ln(typical))", "sum(total)", "sum(n)")
+    measures = ("sum(use)", "count(*)", "sum(total)", "sum(n)")
     by_month = cells.groupBy(F.expr("month_index % 12")).agg(*map(F.expr, measures))
     for month, *values in by_month.collect():
-        sums[month] = [value or 0 for value in values]
+        sums[month] = values
     logs, counted, total, readings = sums.T
     usual = logs.sum() / max(counted.sum(), 1)
-    shared = {"usual_level": np.exp(usual), "overall_mean": total.sum() / max(readings.sum(), 1)}
-    factors = np.exp((logs - counted * usual) / np.maximum(counted, 1))
-    return [{"month": month, "factor": factor, **shared} for month, factor in enumerate(factors, 1)]
+    shared = {"usual_level": usual, "overall_mean": total.sum() / max(readings.sum(), 1)}
+    seasons = (logs - counted * usual) / np.maximum(counted, 1)
+    return [{"month": month, "season": season, **shared} for month, season in enumerate(seasons, 1)]
 
 
 def score_expected_consumption(reading: DataFrame, store: Store) -> DataFrame:
-    """Add ``expected_consumption`` from the stored model; a new meter gets the usual level."""
-    seasonal = lookup(
-        reading.withColumn("month", F.month("read_on")), store[MONTH_MODEL].read(), "month"
-    )
-    return lookup(seasonal, store[METER_MODEL].read(), "meter_id", "left").withColumn(
-        "expected_consumption", F.expr("coalesce(level, usual_level) * factor")
-    )
+    """Add ``expected_consumption`` from the stored model; a new meter is taken to be a usual one."""
+    dated = reading.withColumn("month", F.month("read_on"))
+    seasonal = lookup(dated, store[MONTH_MODEL].read(), "month")
+    expected = "greatest(expm1(coalesce(level + swing * season, usual_level + season)), 0)"
+    modelled = lookup(seasonal, store[METER_MODEL].read(), "meter_id", "left")
+    return modelled.withColumn("expected_consumption", F.expr(expected))

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,11 +55,11 @@ def predict_leak_findings(
     if training.isEmpty():
         path, scored = None, visits.where(~is_past).withColumn("leak_probability", F.lit(0.5))
     else:
-        learner = LogisticRegression(regParam=0.01, tol=1e-4, maxIter=30, family="multinomial")
+        learner = GeneralizedLinearRegression(
+            family="binomial", regParam=0.05, tol=0.01, maxIter=8, predictionCol="leak_probability"
+        )
         path = save_model(store, "leak_finding", learner.fit(training))
-        chances = LogisticRegressionModel.load(path).transform(visits.where(~is_past))
-        leaking = F.coalesce(F.get(vector_to_array("probability"), 1), F.lit(0.0))
-        scored = chances.withColumn("leak_probability", leaking)
+        scored = GeneralizedLinearRegressionModel.load(path).transform(visits.where(~is_past))
     quality = ranking_quality(scored, "is_leak", "leak_probability")
     report_quality(store, "leak_finding", "area under the ROC curve", quality, path)
     return scored.select("inspection_id", "meter_id", "is_leak", "leak_probability")

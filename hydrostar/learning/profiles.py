@@ -25,17 +25,33 @@ from hydrostar.sources.store import Target, open_store
 SHARES = ("winter_share", "spring_share", "summer_share", "autumn_share")
 KMEANS_STARTS = 3
 
+# A short history is padded with this many uneventful readings, so one slip cannot top the list.
+PRIOR_READINGS = 12
+
+
+def _rate(event: str) -> str:
+    return f"sqrt(count_if({event}) / (count(*) + {PRIOR_READINGS}))"
+
+
+def _moves_with(other: str) -> str:
+    return f"coalesce(try_divide(covar_pop(use, {other}), stddev_pop({other})), 0)"
+
+
+def _padded(trait: str) -> str:
+    return f"{trait} * count(use) / (count(use) + {PRIOR_READINGS})"
+
+
 # Aggregates over a meter's readings. ``use`` is the logarithm of season-adjusted consumption.
-# Rates go through a square root, which evens out their spread.
 METER_TRAITS = {
     "level": "avg(use)",
-    "volatility": "stddev_pop(use)",
-    "trend": "try_divide(covar_pop(use, unix_date(read_on)), stddev_pop(unix_date(read_on)))",
-    "season": "try_divide(covar_pop(use, season_factor), stddev_pop(season_factor))",
-    "dial_falls": "sqrt(avg(int(delta < 0)))",
-    "standstill": "sqrt(avg(int(delta = 0 and days_elapsed > 0)))",
-    "mismatch": "sqrt(avg(int(delta >= 0 and delta != used)))",
-    "gaps": f"sqrt(avg(int(days_elapsed >= {PERIOD_DAYS * 3 // 2})))",
+    "volatility": f"sqrt(greatest(var_pop(use) - pow({_moves_with('season_factor')}, 2), 0))",
+    "peak": "max(use) - avg(use)",
+    "trend": _padded(_moves_with("unix_date(read_on)")),
+    "season": _padded(_moves_with("season_factor")),
+    "dial_falls": _rate("delta < 0"),
+    "standstill": _rate("delta = 0 and days_elapsed > 0"),
+    "mismatch": _rate("delta >= 0 and delta != used and days_elapsed > 0"),
+    "gaps": _rate(f"days_elapsed >= {PERIOD_DAYS * 3 // 2}"),
 }
 
 
@@ -104,10 +120,12 @@ def score_unusual_meters(spark: SparkSession, source: Source, target: Target = N
 
 def _meter_traits(tables: Inputs) -> DataFrame:
     """One row per meter that was read. An orphaned meter stays in, without an owner."""
+    # Volumes count only where the dial confirms them. Misreports have a trait of their own.
+    confirmed = f"if(used = delta, ln(used / greatest(days_elapsed / {PERIOD_DAYS}, 1)), null)"
     histories = (
         dial_steps(tables["reading"])
         .withColumn("season_factor", F.ln(month_factor_percent("read_on")))
-        .withColumn("use", F.expr("ln(used) - season_factor"))
+        .withColumn("use", F.expr(f"{confirmed} - season_factor"))
         .groupBy("meter_id")
         .agg(
             F.expr("count(*) as reading_count"),

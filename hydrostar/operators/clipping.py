@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import math
 from collections import deque
+from collections.abc import Iterable, Iterator
 from fractions import Fraction
-from itertools import count
+from functools import partial
+from itertools import batched, chain, count, groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from hydrostar.operators import zscore
 from hydrostar.operators.groups import split_by_group_size
@@ -18,9 +22,10 @@ from hydrostar.operators.joins import lookup, union_all
 from hydrostar.operators.quantiles import histogram
 from hydrostar.sources.scratch import materialize
 
-_OUTCOME = (
-    "struct<mean: double, stddev: double,"
-    " removed: array<struct<hundredths: bigint, round_number: int, z_score: double>>>"
+_GROUPS_PER_BATCH = 1000
+_REMOVAL = pa.struct({"hundredths": pa.int64(), "round_number": pa.int32(), "z_score": pa.float64()})
+_OUTCOME = pa.schema(
+    {"key": pa.int64(), "mean": pa.float64(), "stddev": pa.float64(), "removed": pa.list_(_REMOVAL)}
 )
 
 
@@ -47,49 +52,46 @@ def clip(rows: DataFrame, key: str, threshold: float) -> Clipped:
     return Clipped(*map(union_all, zip(*parts)))
 
 
-def _clip_sorted(values: list[int], weights: list[int], threshold: Fraction) -> dict:
+def _clip_group(key: int, bars: Iterable[tuple[int, int, int]], threshold: Fraction) -> tuple:
     """Clip one ascending histogram in exact integers. Outliers can only be at its two ends."""
-    left = deque(zip(values, weights))
-    n = sum(weights)
-    total = sum(value * weight for value, weight in left)
-    squares = sum(value * value * weight for value, weight in left)
+    left, removed, n, total, squares = deque(bars), [], 0, 0, 0
+    for _, value, weight in left:
+        n, total, squares = n + weight, total + value * weight, squares + value * value * weight
     top, bottom = threshold.numerator**2, threshold.denominator**2
-    removed = []
     for round_number in count(1):
         spread = n * squares - total * total
         sigma = math.sqrt(spread / (n * (n - 1))) if spread else 0.0
         leaving = []
         for end, take in ((0, left.popleft), (-1, left.pop)):
             while spread and left:
-                if bottom * (n - 1) * (n * left[end][0] - total) ** 2 < top * n * spread:
+                if bottom * (n - 1) * (n * left[end][1] - total) ** 2 < top * n * spread:
                     break
                 leaving.append(take())
         if not leaving:
-            return {"mean": total / n / 100 if n else None, "stddev": sigma / 100, "removed": removed}
-        removed += [(v, round_number, (n * v - total) / n / sigma) for v, _ in leaving]
-        for value, weight in leaving:
-            n, total, squares = n - weight, total - value * weight, squares - value**2 * weight
+            return key, total / n / 100 if n else None, sigma / 100, removed
+        removed += [(v, round_number, (n * v - total) / n / sigma) for _, v, _ in leaving]
+        for _, value, weight in leaving:
+            n, total, squares = n - weight, total - value * weight, squares - value * value * weight
 
 
-def _clip_in_tasks(weighted: DataFrame, key: str, threshold: float) -> Clipped:
-    fraction = zscore.exact_threshold(threshold)
-    removal = pa.struct(
-        {"hundredths": pa.int64(), "round_number": pa.int32(), "z_score": pa.float64()}
-    )
-    outcome = pa.struct(
-        {"mean": pa.float64(), "stddev": pa.float64(), "removed": pa.list_(removal)}
+def _clip_groups(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterator[pa.RecordBatch]:
+    bars = chain.from_iterable(
+        zip(*(column.to_numpy().tolist() for column in batch.columns)) for batch in batches
     )
+    outcomes = (_clip_group(*group, threshold) for group in groupby(bars, itemgetter(0)))
+    for some in batched(outcomes, _GROUPS_PER_BATCH):
+        yield pa.record_batch(list(zip(*some)), schema=_OUTCOME)
 
-    @F.arrow_udf(_OUTCOME)
-    def clip_groups(values: pa.Array, weights: pa.Array) -> pa.Array:
-        groups = zip(values.to_numpy(False), weights.to_numpy(False))
-        return pa.array([_clip_sorted(v.tolist(), w.tolist(), fraction) for v, w in groups], outcome)
 
-    bars = weighted.groupBy(key).agg(
-        F.expr("sort_array(collect_list(struct(hundredths, weight))) as bars")
+def _clip_in_tasks(weighted: DataFrame, key: str, threshold: float) -> Clipped:
+    clip_groups = partial(_clip_groups, threshold=zscore.exact_threshold(threshold))
+    stored = materialize(
+        weighted.select(key, "hundredths", "weight")
+        .repartition(key)
+        .sortWithinPartitions(key, "hundredths")
+        .mapInArrow(clip_groups, from_arrow_schema(_OUTCOME))
+        .withColumnRenamed("key", key)
     )
-    clipped = bars.select(key, clip_groups("bars.hundredths", "bars.weight").alias("outcome"))
-    stored = materialize(clipped.select(key, "outcome.*"))
     return Clipped(stored.select(key, F.inline("removed")), stored.drop("removed"))
 
 
@@ -97,8 +99,8 @@ def _clip_in_passes(weighted: DataFrame, key: str, threshold: float) -> Clipped:
     state = weighted.selectExpr("*", "int(null) as round_number", "double(null) as z_score")
     for round_number in count(1):
         remaining = "if(round_number is null, weight, 0)"
-        baselines = materialize(zscore.baselines(state, [key], remaining))
-        leaves = F.isnull("round_number") & zscore.is_outlier(threshold)
+        baselines = materialize(zscore.baselines(state, [key], threshold, remaining))
+        leaves = F.isnull("round_number") & zscore.is_outlier()
         marked = lookup(state, baselines, key).withColumns(
             {
                 "round_number": F.when(leaves, round_number).otherwise(F.col("round_number")),

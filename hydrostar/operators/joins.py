@@ -37,11 +37,11 @@ def lookup(
     undo. Joining on the key's bitwise complement keeps the shuffles private to the join.
     """
     first, *others = [keys] if isinstance(keys, str) else keys
-    route = F.expr(f"~{first}")
-    routed = table.withColumn("_route", route).drop(first)
+    routed = table.selectExpr(f"* except ({first})", f"~{first} as _route")
     if row_bound is not None and fits_broadcast(table, row_bound):
         routed = F.broadcast(routed)
-    return rows.withColumn("_route", route).join(routed, ["_route", *others], how).drop("_route")
+    joined = rows.selectExpr("*", f"~{first} as _route").join(routed, ["_route", *others], how)
+    return joined.drop("_route")
 
 
 def matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from hydrostar.session import group_row_limit
 
-MIN_BLOCKS = 32
+MIN_BLOCKS = 64
 MAX_BLOCKS = 16_384
 SAMPLES_PER_BLOCK = 20
 
@@ -123,7 +123,7 @@ class Ordering:
         """
         spark = rows.sparkSession
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        blocks = min(max(2 * partitions, MIN_BLOCKS), MAX_BLOCKS)
+        blocks = min(max(4 * partitions, MIN_BLOCKS), MAX_BLOCKS)
         count = rows.count()
         block_rows = max(count / blocks, group_row_limit(spark) if keys else 1)
         if count <= block_rows:
@@ -147,7 +147,7 @@ class Ordering:
         scanned = blocked.selectExpr("*", *windows)
         if not self.cuts:
             return scanned.drop("_block")
-        matches = ["_block = _of_block", *[f"{key} <=> _of_{key}" for key in self.keys]]
+        matches = [f"{key} <=> _of_{key}" for key in ("_block", *self.keys)]
         combined = [
             f"{measure.combine.format(local=name, carried=f'_carried_{name}')} as {name}"
             for name, measure in measures.items()
@@ -181,21 +181,20 @@ class Ordering:
         """Add ``_block``: in a cut group the number of cuts at or before the row, elsewhere 0."""
         if not self.cuts:
             return rows.withColumn("_block", F.lit(0))
-        coordinates = _coordinates(rows, self.keys, self.order)
-        steps = len(self.cuts).bit_length()
-        padded = [*self.cuts, *[self.cuts[-1]] * (2**steps - 1 - len(self.cuts))]
-        axes = [f"from_json('{json.dumps(axis)}', 'array<bigint>')" for axis in zip(*padded)]
-        placed = [f"{sql} as _at{index}" for index, sql in enumerate(coordinates)]
-        searched = rows.selectExpr("*", *placed, f"{self._is_cut(rows)} as _cut", "0 as _block")
-        # A binary search, one projection per halving so that it stays in generated code.
-        for step in (2**power for power in reversed(range(steps))):
-            passed = "true"
-            for index, axis in reversed(list(enumerate(axes))):
-                cut = f"{axis}[_block + {step - 1}]"
-                passed = f"if(_at{index} = {cut}, {passed}, _at{index} > {cut})"
-            moved = F.expr(f"if(_cut and {passed}, _block + {step}, _block)")
-            searched = searched.withColumn("_block", moved)
-        return searched.select(*rows.columns, "_block")
+        placed = [f"{sql} as _at{i}" for i, sql in enumerate(_coordinates(rows, self.keys, self.order))]
+        searched = rows.selectExpr("*", *placed, f"{self._is_cut(rows)} as _cut", "0 as _node0")
+        depth = len(self.cuts).bit_length()
+        padded = [*self.cuts, *[self.cuts[-1]] * (2**depth - 1 - len(self.cuts))]
+        # A binary search in generated code. Each level is a one-row explode, because Spark would
+        # inline a chain of plain projections into one expression of exponential size.
+        for level in range(depth):
+            node, stride, passed = f"_node{level}", 2 ** (depth - level), "true"
+            for i, axis in reversed(list(enumerate(zip(*padded[stride // 2 - 1 :: stride])))):
+                cut = f"from_json('{json.dumps(axis)}', 'array<bigint>')[{node}]"
+                passed = f"if(_at{i} = {cut}, {passed}, _at{i} > {cut})"
+            child = f"2 * {node} + if(_cut and {passed}, 1, 0)"
+            searched = searched.selectExpr("*", f"explode(array({child})) as _node{level + 1}")
+        return searched.selectExpr(*rows.columns, f"_node{depth} as _block")
 
     def _carries(self, blocked: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         """For each block of a cut group, what the other blocks contribute to each measure."""
@@ -207,8 +206,8 @@ class Ordering:
             carry = (measure.carry or measure.window).format(value=name, over=over)
             carried.append(f"{carry} as _carried_{name}")
         blocks = blocked.where(self._is_cut(blocked)).groupBy("_block", *self.keys).agg(*summaries)
-        keys = [f"{key} as _of_{key}" for key in self.keys]
-        return blocks.selectExpr("_block as _of_block", *keys, *carried)
+        keys = [f"{key} as _of_{key}" for key in ("_block", *self.keys)]
+        return blocks.selectExpr(*keys, *carried)
 
     def _run_pieces(self, rows: DataFrame, value: str) -> DataFrame:
         """The runs within each block. Single rows are kept only at a block's two edges."""

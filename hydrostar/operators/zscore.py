@@ -11,8 +11,10 @@ A baseline restates them around the rounded mean, which keeps the numbers small:
 * ``residual``: the sum of ``hundredths - centre``
 * ``scatter``: the sum of the squares of those differences
 * ``sigma``: the sample standard deviation as a double, 0 for a single or constant series
+* ``low_limit`` and ``high_limit``: the nearest whole values that are outliers, null if none can be
 
-Doubles decide every clear case. Integer arithmetic runs only for rows that sit on a boundary.
+So testing a row takes two integer comparisons. In finding the limits and in rounding, doubles
+decide every clear case, and wide integer arithmetic runs only for a value that sits on a boundary.
 """
 
 from __future__ import annotations
@@ -31,7 +33,9 @@ from hydrostar.operators.joins import lookup
 DEFAULT_THRESHOLD = 2.0
 
 MOMENTS = ("n", "total", "squares")
-BASELINE = ("n", "centre", "residual", "scatter", "sigma")
+BASELINE = ("n", "centre", "residual", "scatter", "sigma", "low_limit", "high_limit")
+
+_Z = "if(sigma > 0, (hundredths - centre - residual / n) / sigma, 0d)"
 
 
 def _wide(integer: str) -> str:
@@ -59,7 +63,7 @@ def moments(rows: DataFrame, keys: Sequence[str], weight: str = "1L") -> DataFra
     return sum_moments(rows.withColumns(moment_terms(weight)), keys)
 
 
-def to_baseline(summed: DataFrame) -> DataFrame:
+def to_baseline(summed: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Add the baseline columns to rows of moments. They are null where ``n`` is 0."""
     variance = "(double(scatter) - double(residual) * residual / n) / (n - 1)"
     return (
@@ -67,19 +71,25 @@ def to_baseline(summed: DataFrame) -> DataFrame:
         .withColumn("residual", F.expr("total - n * centre"))
         .withColumn("scatter", F.expr(f"squares - {_wide('centre')} * (total + residual)"))
         .withColumn("sigma", F.expr(f"if(n > 1, sqrt({variance}), 0d)"))
+        .withColumns(limits(*map(str, exact_threshold(threshold).as_integer_ratio())))
     )
 
 
-def baselines(rows: DataFrame, keys: Sequence[str], weight: str = "1L") -> DataFrame:
+def baselines(
+    rows: DataFrame, keys: Sequence[str], threshold: float = DEFAULT_THRESHOLD, weight: str = "1L"
+) -> DataFrame:
     """One baseline per key."""
-    return to_baseline(moments(rows, keys, weight)).drop("total", "squares")
+    return to_baseline(moments(rows, keys, weight), threshold).select(*keys, *BASELINE)
 
 
 def attach_baseline(
-    rows: DataFrame, keys: Sequence[str], row_bound: DataFrame | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    threshold: float = DEFAULT_THRESHOLD,
+    row_bound: DataFrame | None = None,
 ) -> DataFrame:
     """Give every row the baseline of its whole group, itself and later rows included."""
-    return lookup(rows, baselines(rows, keys), keys, row_bound=row_bound)
+    return lookup(rows, baselines(rows, keys, threshold), keys, row_bound=row_bound)
 
 
 def mean() -> Column:
@@ -97,18 +107,19 @@ def deviation() -> Column:
     return F.expr("(hundredths - centre - residual / n) / 100")
 
 
-def _z_sql(value: str = "hundredths") -> str:
-    return f"if(sigma > 0, ({value} - centre - residual / n) / sigma, 0d)"
-
-
 def z_score() -> Column:
     """The row's unrounded z-score, 0 in a single or constant series."""
-    return F.expr(_z_sql())
+    return F.expr(_Z)
+
+
+def is_outlier() -> Column:
+    """Whether the row reaches its baseline's threshold, before any rounding."""
+    return F.expr("(hundredths <= low_limit or hundredths >= high_limit) is true")
 
 
 def is_high() -> Column:
     """Whether the row lies above the mean."""
-    return F.expr(f"{_z_sql()} > 0")
+    return F.expr(f"{_Z} > 0")
 
 
 def direction(labels: Labels = TURKISH) -> Column:
@@ -128,13 +139,22 @@ def _sign_of_polynomial(*coefficients: str) -> str:
     return f"sign({value})"
 
 
-def _compare_z(value: str, top: str, bottom: str) -> str:
-    """SQL for the exact sign of ``|z| - top / bottom``.
+def _on_demand(argument: str, body: str) -> str:
+    """SQL for ``body`` with ``_k`` bound to ``argument``.
+
+    Spark interprets the body of a lambda instead of compiling it. That keeps a long and rarely
+    needed formula from making the generated code too large for the JVM to optimise.
+    """
+    return f"transform(array({argument}), _k -> {body})[0]"
+
+
+def _compare_z(offset: str, top: str, bottom: str) -> str:
+    """SQL for the exact sign of ``|z| - top / bottom`` at a whole ``offset`` from the centre.
 
-    With d = value - centre and r = residual, that is the sign of
+    With d = offset and r = residual, that is the sign of
     bottom² (n - 1) (n d - r)² - top² n (n scatter - r²).
     """
-    d, r = _wide(f"{value} - centre"), _wide("residual")
+    d, r = _wide(offset), _wide("residual")
     top2, bottom2 = f"{_wide(top)} * ({top})", f"{_wide(bottom)} * ({bottom})"
     return _sign_of_polynomial(
         f"{bottom2} * {d} * ((n - 1) * {d} - 2 * residual) - {top2} * scatter",
@@ -143,11 +163,17 @@ def _compare_z(value: str, top: str, bottom: str) -> str:
     )
 
 
-def reaches(top: str, bottom: str, value: str = "hundredths") -> Column:
-    """Whether ``|z|`` is at least the positive fraction ``top / bottom`` of two SQL integers."""
-    excess = f"abs({_z_sql(value)}) * ({bottom}) / ({top}) - 1"
-    exact = _compare_z(value, top, bottom)
-    return F.expr(f"if(abs({excess}) > 1e-9, {excess} > 0, {exact} >= 0)")
+def limits(top: str, bottom: str) -> dict[str, Column]:
+    """A baseline's two limits for the threshold ``top / bottom``, given as SQL integers."""
+
+    def limit(side: int) -> Column:
+        reach = f"({side} * residual / n + sigma * ({top}) / ({bottom}))"
+        beyond = f"_k > {side} * residual / n and {_compare_z(f'{side} * _k', top, bottom)} >= 0"
+        exact = _on_demand(f"bigint(rint({reach}))", f"if({beyond}, _k, _k + 1)")
+        clear = f"abs({reach} - rint({reach})) > 1e-6 + 1e-13 * {reach}"
+        return F.expr(f"if(sigma > 0, centre + {side} * if({clear}, ceil({reach}), {exact}), null)")
+
+    return {"low_limit": limit(-1), "high_limit": limit(1)}
 
 
 def exact_threshold(threshold: float) -> Fraction:
@@ -158,12 +184,6 @@ def exact_threshold(threshold: float) -> Fraction:
     return fraction
 
 
-def is_outlier(threshold: float = DEFAULT_THRESHOLD, value: str = "hundredths") -> Column:
-    """Whether the row lies at least ``threshold`` deviations from the mean, before any rounding."""
-    fraction = exact_threshold(threshold)
-    return reaches(str(fraction.numerator), str(fraction.denominator), value)
-
-
 def may_be_outlier(threshold: float, value: str) -> Column:
     """A cheap test on raw moments that lets every outlier through, and little else."""
     spread = "(n * double(squares) * (1 - 1e-12) - double(total) * total)"
@@ -173,21 +193,21 @@ def may_be_outlier(threshold: float, value: str) -> Column:
 
 
 def _round_half_even(estimate: str, side_of_half: str) -> str:
-    """SQL that rounds a non-negative estimate, asking ``side_of_half`` when it is near a half."""
-    half = f"(floor({estimate}) + 0.5d)"
-    settled = f"if(abs({estimate} - {half}) > 1e-3, {estimate}, {half} + {side_of_half} / 4)"
-    return f"bigint(rint({settled}))"
+    """SQL that rounds a non-negative estimate.
+
+    Near a half it asks ``side_of_half`` for the exact sign of the true value minus ``_k / 2``.
+    """
+    exact = _on_demand(f"2 * floor({estimate}) + 1", f"_k / 2 + {side_of_half} / 4")
+    return f"bigint(rint(if(abs({estimate} % 1 - 0.5d) > 1e-4, {estimate}, {exact})))"
 
 
 def rounded_measures() -> dict[str, Column]:
     """The mean, deviation and z-score as ``decimal(10,2)``, halves to even."""
-    odd = _wide("2 * floor(sigma) + 1")
     sigma_side = _sign_of_polynomial(
-        f"4 * scatter - {odd} * {odd} * (n - 1)", f"-4 * {_wide('residual')} * residual"
+        f"4 * scatter - {_wide('_k')} * _k * (n - 1)", f"-4 * {_wide('residual')} * residual"
     )
-    size = f"abs({_z_sql()}) * 100"
-    z_side = _compare_z("hundredths", f"2 * floor({size}) + 1", "200")
-    signed = f"if({_z_sql()} < 0, -1, 1) * {_round_half_even(size, z_side)}"
+    size = _round_half_even(f"(abs({_Z}) * 100)", _compare_z("hundredths - centre", "_k", "200"))
+    signed = f"if({_Z} < 0, -1, 1) * {size}"
     return {
         "subscriber_mean": from_hundredths("centre", 10),
         "subscriber_stddev": from_hundredths(_round_half_even("sigma", sigma_side), 10),

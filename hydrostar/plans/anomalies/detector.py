@@ -73,7 +73,8 @@ def _run(
     label = "run" if replacing else f"run_{run_number:d}"
     if not replacing and runs.has(label):
         return runs.read_written(label)
-    records = flag_anomalies(star.scored(*RECORD_COLUMNS), threshold, labels).select(RECORD_COLUMNS)
+    scored = star.scored(*RECORD_COLUMNS, threshold=threshold)
+    records = flag_anomalies(scored, labels).select(RECORD_COLUMNS)
     if detected_at:
         records = records.withColumn("detected_at", F.lit(detected_at.isoformat()))
     staged = stage_for_numbering(records)

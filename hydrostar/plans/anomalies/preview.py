@@ -43,21 +43,22 @@ def outlying_facts(
     spark: SparkSession, source: Source, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
     """Keep the facts whose unrounded z-score reaches the threshold in either direction."""
-    scored = open_star(spark, source).scored("subscriber_id")
-    return scored.where(zscore.is_outlier(threshold)).select(*_FACT, _score())
+    scored = open_star(spark, source).scored("subscriber_id", threshold=threshold)
+    return scored.where(zscore.is_outlier()).select(*_FACT, _score())
 
 
 def labelled_outliers(
     spark: SparkSession, source: Source, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
     """Label each outlying fact as high or low consumption."""
-    outliers = open_star(spark, source).scored("subscriber_id").where(zscore.is_outlier(threshold))
-    return outliers.select(*_FACT, _score(), zscore.direction().alias("anomaly_type"))
+    scored = open_star(spark, source).scored("subscriber_id", threshold=threshold)
+    label = zscore.direction().alias("anomaly_type")
+    return scored.where(zscore.is_outlier()).select(*_FACT, _score(), label)
 
 
 def anomaly_records(
     spark: SparkSession, source: Source, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
     """Show the records that a detector run would store, before they get an id and a time."""
-    scored = open_star(spark, source).scored(*RECORD_COLUMNS)
-    return flag_anomalies(scored, threshold).select(RECORD_COLUMNS)
+    scored = open_star(spark, source).scored(*RECORD_COLUMNS, threshold=threshold)
+    return flag_anomalies(scored).select(RECORD_COLUMNS)

@@ -22,33 +22,35 @@ def anomaly_threshold_sweep(
     thresholds: Sequence[float] = (1.5, 2.0, 2.5, 3.0, 3.5, 4.0),
 ) -> DataFrame:
     """Count the alerts and affected subscribers that each threshold would give, per tariff."""
-    exact = sorted({zscore.exact_threshold(threshold) * 10 for threshold in thresholds})
-    if any(tenths.denominator != 1 or tenths > 99 for tenths in exact):
+    steps = sorted({zscore.exact_threshold(threshold) * 10 for threshold in thresholds})
+    if any(tenths.denominator != 1 or tenths > 99 for tenths in steps):
         raise ValueError("thresholds run from 0.1 to 9.9 in steps of 0.1")
-    each_threshold = F.explode(F.lit([int(tenths) for tenths in exact]))
     star = open_star(spark, source)
-    alerts = (
-        star.scored("subscriber_id", "tariff")
-        .where(zscore.is_outlier(min(thresholds)))
-        .withColumn("tenths", each_threshold)
-        .where(zscore.reaches("tenths", "10"))
-        .groupBy("tariff", "tenths", "subscriber_id")
-        .agg(F.count_if(zscore.is_high()).alias("high"), F.expr("count(*) as flagged"))
-        .groupBy("tariff", "tenths")
-        .agg(
-            F.expr("sum(high) as high_count"),
-            F.expr("sum(flagged - high) as low_count"),
-            F.expr("count(*) as flagged_subscribers"),
-        )
-    )
-    grid = star.totals("tariff").withColumn("tenths", each_threshold)
-    return grid.join(alerts, ["tariff", "tenths"], "left").selectExpr(
-        "tariff",
-        "cast(tenths * 0.1 as decimal(2,1)) as threshold",
-        "n as reading_count",
-        "coalesce(high_count, 0) as high_count",
-        "coalesce(low_count, 0) as low_count",
-        "coalesce(flagged_subscribers, 0) as flagged_subscribers",
+    limits = {
+        f"{name}_{tenths}": limit
+        for tenths in steps
+        for name, limit in zscore.limits(str(tenths), "10").items()
+    }
+    ladders = star.baselines().withColumns(limits).select("subscriber_id", *limits)
+    facts = star.facts("subscriber_id", "tariff")
+    alerts = [
+        F.expr(f"count_if(hundredths {reaches} {side}_limit_{tenths}) as {side}_{tenths}")
+        for tenths in steps
+        for side, reaches in (("high", ">="), ("low", "<="))
+    ]
+    outcomes = [
+        f"struct(cast({tenths} * 0.1 as decimal(2,1)) as threshold, sum(facts) as reading_count,"
+        f" sum(high_{tenths}) as high_count, sum(low_{tenths}) as low_count,"
+        f" count_if(high_{tenths} + low_{tenths} > 0) as flagged_subscribers)"
+        for tenths in steps
+    ]
+    return (
+        lookup(facts, ladders, "subscriber_id", row_bound=star.subscriber_bound())
+        .groupBy("subscriber_id", "tariff")
+        .agg(F.expr("count(*) as facts"), *alerts)
+        .groupBy("tariff")
+        .agg(F.expr(f"array({', '.join(outcomes)}) as outcomes"))
+        .select("tariff", F.inline("outcomes"))
     )
 
 
@@ -60,11 +62,10 @@ def leak_episodes(
     ``excess_volume`` is the water used during the run beyond the subscriber's mean.
     """
     tables = open_inputs(spark, source)
-    high = zscore.is_high() & zscore.is_outlier(threshold)
     facts = (
         LiveStar(tables)
-        .scored("subscriber_id")
-        .withColumn("excess", F.when(high, zscore.deviation()))
+        .scored("subscriber_id", threshold=threshold)
+        .withColumn("excess", F.when(F.expr("hundredths >= high_limit"), zscore.deviation()))
         .select("meter_id", "read_on", "reading_id", "subscriber_id", "excess")
     )
     # The facts of one run are those with equally many ordinary facts before them.

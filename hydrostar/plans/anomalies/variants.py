@@ -48,10 +48,10 @@ def anomalies_past_only(
     sums = [f"sum({name}) over ({earlier}) as {name}" for name in zscore.MOMENTS]
     history = days.selectExpr(*day, "low", "high", *sums).where(F.col("n") >= min_history)
     suspect = zscore.may_be_outlier(threshold, "low") | zscore.may_be_outlier(threshold, "high")
-    baselines = zscore.to_baseline(history.where(suspect)).select(*day, *zscore.BASELINE)
+    baselines = zscore.to_baseline(history.where(suspect), threshold)
     return (
         lookup(facts, baselines, day)
-        .where(zscore.is_outlier(threshold))
+        .where(zscore.is_outlier())
         .select(
             "reading_id",
             *day,
@@ -75,8 +75,8 @@ def anomalies_season_adjusted(
         .withColumn("hundredths", F.expr(half_away_sql("hundredths * 100", "percent")))
     )
     return (
-        zscore.attach_baseline(adjusted, ["subscriber_id"], row_bound=star.subscriber_bound())
-        .where(zscore.is_outlier(threshold))
+        zscore.attach_baseline(adjusted, ["subscriber_id"], threshold, star.subscriber_bound())
+        .where(zscore.is_outlier())
         .select(
             "reading_id",
             "subscriber_id",
@@ -125,8 +125,8 @@ def anomalies_peer_group(
         .selectExpr("subscriber_id", *peers, "total as hundredths")
     )
     return (
-        zscore.attach_baseline(months, peers)
-        .where(zscore.is_outlier(threshold))
+        zscore.attach_baseline(months, peers, threshold)
+        .where(zscore.is_outlier())
         .select(
             "subscriber_id",
             year_month(),

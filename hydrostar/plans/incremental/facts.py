@@ -28,12 +28,13 @@ def merge_facts(
 ) -> None:
     """Apply screened changes to a fact table. ``keys`` is a stored table of their source keys.
 
-    A fact that is already stored keeps its id. New facts get ids above any that was ever given,
-    and their days are added to the date dimension first.
+    A fact keeps its id for good, even if it is deleted and restored. New facts get ids above any
+    that was ever given, and their days are added to the date dimension first.
     """
     facts, (key,) = warehouse[kind.spec], kind.spec.key
     stays = f"not ({LEAVES_TABLE})"
-    known = screened.join(matching(facts.read().select(key, "fact_id"), keys, key), key, "left")
+    given = matching(facts.read_written().select(key, "fact_id"), keys, key).distinct()
+    known = screened.join(given, key, "left")
     days = transform.days_of(screened.where(stays), kind.day)
     with scratch_scope(warehouse.spark):
         staged, first_id, _ = concurrently(
@@ -117,7 +118,8 @@ def replay_quarantine(spark: SparkSession, source: Source, target: Target = None
         retried = materialize(_screen_again(tables, quarantine.read(), subscribers))
         released = retried.where(f"not ({LEAVES_TABLE})")
         if not released.isEmpty():
-            owners = matching(subscribers, released.select("subscriber_id").distinct(), "subscriber_id")
+            needed = released.select("subscriber_id").distinct()
+            owners = matching(subscribers, needed, "subscriber_id")
             warehouse[schema.DIM_SUBSCRIBER].merge(transform.subscriber_dimension(owners))
             merge_facts(warehouse, load.CONSUMPTION, released, released)
         # Last, so that a job stopped before this finds the same readings waiting.

@@ -84,21 +84,15 @@ def screen_uploads(uploads: DataFrame, meter: DataFrame) -> DataFrame:
 
 def screen_reports(reports: DataFrame, neighborhood: DataFrame) -> DataFrame:
     """Decode the JSON payload of each report into the fault's columns, and add a ``verdict``."""
-    parsed = reports.withColumn("_json", text.parse_json_object("payload", _MEMBERS))
-    strings = {name: f"string(_json.{name})" for name in _MEMBERS}
-    status = f"if(_json.status is null, {FAULT.defaults['status']}, {strings['status']})"
-    decoded = parsed.withColumns(
-        {
-            **{name: F.expr(strings[name]) for name in ("fault_type", "description")},
-            **{name: text.parse_time(strings[name]) for name in _TIMES},
-            "status": F.expr(status),
-        }
-    )
-    malformed = [
-        "_json is null",
-        *[f"schema_of_variant(_json.{name}) not in ('STRING', 'VOID')" for name in _MEMBERS],
-        *[f"({name} is null and {strings[name]} is not null)" for name in _TIMES],
-    ]
+    parsed = reports.withColumn("_json", text.parse_json_strings("payload", _MEMBERS))
+    columns = {name: F.expr(f"_json.{name}") for name in _MEMBERS}
+    columns |= {name: text.parse_time(f"_json.{name}") for name in _TIMES}
+    columns |= {
+        name: F.expr(f"if(map_contains_key(_json, '{name}'), _json.{name}, {default})")
+        for name, default in FAULT.defaults.items()
+    }
+    decoded = parsed.withColumns(columns)
+    malformed = ["_json is null", *[f"{name} is null and _json.{name} is not null" for name in _TIMES]]
     rules = {
         "malformed": " or ".join(malformed),
         "missing": "neighborhood_id is null or started_at is null",

@@ -22,6 +22,7 @@ from hydrostar.functions.calendar import month_index, season_index
 from hydrostar.operators import zscore
 from hydrostar.operators.joins import fits_broadcast, lookup
 from hydrostar.operators.keys import stage_for_numbering
+from hydrostar.operators.zscore import DEFAULT_THRESHOLD
 from hydrostar.plans import transform
 from hydrostar.sources import schema
 from hydrostar.sources.inputs import Inputs, Source, open_inputs
@@ -69,7 +70,7 @@ class Star(ABC):
         """Per group, the count ``n`` of facts and their ``total`` and ``squares`` in hundredths."""
 
     @abstractmethod
-    def scored(self, *attributes: str) -> DataFrame:
+    def scored(self, *attributes: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
         """The facts with the baseline of their subscriber."""
 
     @abstractmethod
@@ -80,9 +81,9 @@ class Star(ABC):
     def faults(self, *attributes: str) -> DataFrame:
         """The faults whose neighborhood exists, with ``duration_hours``; dated by their start."""
 
-    def baselines(self) -> DataFrame:
+    def baselines(self, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
         """One baseline per subscriber, over all their facts on all their meters."""
-        return zscore.to_baseline(self.totals("subscriber_id")).drop("total", "squares")
+        return zscore.to_baseline(self.totals("subscriber_id"), threshold).drop("total", "squares")
 
 
 class LiveStar(Star):
@@ -128,11 +129,11 @@ class LiveStar(Star):
             terms = zscore.sum_moments(terms, ["meter_id", *periods])
         return zscore.sum_moments(self._by_meter(terms, owners), groups)
 
-    def scored(self, *attributes: str) -> DataFrame:
+    def scored(self, *attributes: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
         # Baselines go onto the meters, so one join gives a reading its owner and its baseline.
         owners = lookup(
             self.owners("subscriber_id", *attributes),
-            self.baselines(),
+            self.baselines(threshold),
             "subscriber_id",
             row_bound=self.subscriber_bound(),
         )
@@ -191,8 +192,9 @@ class StoredStar(Star):
             terms = zscore.sum_moments(terms, keys)
         return zscore.sum_moments(self._described(terms, groups), groups)
 
-    def scored(self, *attributes: str) -> DataFrame:
-        return lookup(self.facts(*attributes), self._baselines, "subscriber_id")
+    def scored(self, *attributes: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+        baselines = zscore.to_baseline(self._moments, threshold).drop("total", "squares")
+        return lookup(self.facts(*attributes), baselines, "subscriber_id", row_bound=self._moments)
 
     def anomalies(self, *attributes: str) -> DataFrame:
         return self._described(self.warehouse[schema.ANOMALY].read(), attributes)
@@ -206,8 +208,8 @@ class StoredStar(Star):
         return facts.withColumn("hundredths", to_hundredths("consumption"))
 
     @cached_property
-    def _baselines(self) -> DataFrame:
-        return materialize(self.baselines())
+    def _moments(self) -> DataFrame:
+        return materialize(self.totals("subscriber_id"))
 
     def _described(self, rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
         if _among(attributes, _DAY):

@@ -97,9 +97,7 @@ def screen_readings(
     return _screen(with_owner(reading, meter, subscriber), neighborhood, _READING_RULES)
 
 
-def flag_anomalies(
-    scored: DataFrame, threshold: float = zscore.DEFAULT_THRESHOLD, labels: Labels = TURKISH
-) -> DataFrame:
+def flag_anomalies(scored: DataFrame, labels: Labels = TURKISH) -> DataFrame:
     """Keep the outliers among facts that carry a baseline, then label them and round."""
     described = {**zscore.rounded_measures(), "anomaly_type": zscore.direction(labels)}
-    return scored.where(zscore.is_outlier(threshold)).withColumns(described)
+    return scored.where(zscore.is_outlier()).withColumns(described)

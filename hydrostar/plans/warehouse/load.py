@@ -174,10 +174,14 @@ def _load(
 ) -> None:
     spark = tables.spark
     sources = list(dict.fromkeys(spec for kind in kinds for spec in (kind.source, *kind.parents)))
+
+    def store_dimensions() -> None:
+        check_sources(tables, sources)
+        concurrently(spark, *dimensions)
+
     with scratch_scope(spark):
         staging = [partial(stage_facts, tables, kind) for kind in kinds]
-        _, *staged = concurrently(spark, partial(check_sources, tables, sources), *staging)
-        concurrently(spark, *dimensions)
+        _, *staged = concurrently(spark, store_dimensions, *staging)
         concurrently(spark, *[partial(store_facts, warehouse, *job) for job in zip(kinds, staged)])
 
 

@@ -121,7 +121,7 @@ def stream_anomaly_alerts(
     """
     tables, store = open_inputs(spark, source), open_store(spark, target)
     ALERT_BASELINES.build_once(tables, store)
-    baselines = zscore.to_baseline(store[ALERT_BASELINES.spec].read())
+    baselines = zscore.to_baseline(store[ALERT_BASELINES.spec].read(), threshold)
     meters = lookup(tables["meter"], baselines, "subscriber_id").select(
         "meter_id", "subscriber_id", *zscore.BASELINE
     )
@@ -129,7 +129,7 @@ def stream_anomaly_alerts(
     def alert(inserts: DataFrame, label: str) -> None:
         flagged = (
             lookup(inserts, meters, "meter_id", row_bound=tables["meter"])
-            .where(zscore.is_outlier(threshold))
+            .where(zscore.is_outlier())
             .withColumns({"z_score": zscore.z_score(), "anomaly_type": zscore.direction()})
         )
         unheard = ALERT.select(flagged).distinct().join(store[ALERT].read(), "change_id", "anti")

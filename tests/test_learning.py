@@ -149,7 +149,7 @@ def test_predictions_are_usable_and_ignore_later_outcomes(spark, odd, job, colum
 @pytest.mark.parametrize(
     ("job", "fallback"),
     [
-        (demand.estimate_reading_consumption, 1.0),
+        (demand.estimate_reading_consumption, 0.0),
         (leaks.predict_leak_findings, 0.5),
         (faults.predict_repair_hours, 1.0),
         (faults.classify_fault_type, None),

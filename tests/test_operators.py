@@ -130,16 +130,18 @@ def test_scores_are_exact_on_boundaries_and_for_a_trillion_rows(spark):
         n = sum(weights.values())
         mean = Fraction(sum(value * weight for value, weight in weights.items()), n)
         variance = sum(w * (value - mean) ** 2 for value, w in weights.items()) / max(n - 1, 1)
-        for value, weight in weights.items():
+        squares = sum(value**2 * weight for value, weight in weights.items())
+        moments = {"n": n, "total": int(mean * n), "squares": squares}
+        for value in weights:
             square = (value - mean) ** 2 / variance if variance else Fraction(0)
             z = root_half_even(square * 10_000) * (1 if value > mean else -1)
             measures = [Decimal(h) / 100 for h in (round(mean), root_half_even(variance), z)]
             expected.append((group, value, square >= 4, *measures))
-            rows.append({"key": group, "hundredths": value, "weight": weight})
-    frame = literal_frame(spark, rows, dict.fromkeys(rows[0], "bigint"))
-    scored = lookup(frame, zscore.baselines(frame, ["key"], "weight"), "key")
+            rows.append({"key": group, "hundredths": value, **moments})
+    columns = {**dict.fromkeys(rows[0], "bigint"), "squares": "decimal(38,0)"}
+    scored = zscore.to_baseline(literal_frame(spark, rows, columns))
     measures = zscore.rounded_measures()
-    flagged = scored.withColumns({"flagged": zscore.is_outlier(2), **measures})
+    flagged = scored.withColumns({"flagged": zscore.is_outlier(), **measures})
     assert_rows(flagged.select("key", "hundredths", "flagged", *measures), expected)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hydrostar.functions.amounts import from_hundredths
 from hydrostar.functions.calendar import month_index, month_index_of, year_month
 from hydrostar.learning.evaluation import DEFAULT_CUTOFF, report_quality
-from hydrostar.operators.joins import lookup
+from hydrostar.operators.joins import Salt, lookup
 from hydrostar.plans.star import open_star
 from hydrostar.session import literal_frame
 from hydrostar.sources.inputs import Source, open_inputs
@@ -50,6 +50,7 @@ def forecast_district_demand(
     compares this with a flat twelfth of the district's last year.
     """
     store, start = open_store(spark, target), month_index_of(cutoff)
+    last = start + months - 1
     totals = open_star(spark, source).totals("district", "month_index")
     with scratch_scope(spark):
         monthly = materialize(totals.select("district", "month_index", "total"))
@@ -57,7 +58,8 @@ def forecast_district_demand(
         curve = F.lit(_city_curve(history, start, months))
         on_curve = F.get(curve, F.expr(f"month_index - {start - CURVE_MONTHS}"))
         # Each district's last months in full, an empty one as 0, from its first month with facts.
-        recent = f"sequence(greatest(min(month_index), {start - DISTRICT_LEVEL_MONTHS}), {start - 1})"
+        oldest = f"greatest(min(month_index), {start - DISTRICT_LEVEL_MONTHS})"
+        recent, coming = f"sequence({oldest}, {start - 1})", f"sequence({start}, {last})"
         levels = (
             history.groupBy("district")
             .agg(F.expr(f"explode({recent}) as month_index"))
@@ -70,7 +72,7 @@ def forecast_district_demand(
             )
         )
         forecasts = (
-            levels.selectExpr("*", f"explode(sequence({start}, {start + months - 1})) as month_index")
+            levels.selectExpr("*", f"explode({coming}) as month_index")
             .join(monthly, ["district", "month_index"], "left")
             .select(
                 "district",
@@ -130,7 +132,7 @@ def estimate_reading_consumption(
 def fit_expected_consumption(reading: DataFrame, store: Store) -> None:
     """Store the model ``log(1 + consumption) = level + swing * season``.
 
-    The season of each calendar month is the city's. Each meter has its own level, and its own swing,
+    The season of each calendar month is the city's. Each meter has its own level and its own swing,
     which is negative where use peaks in winter. Levels are medians, so that a spike moves nothing.
     Readings are first reduced to one row per meter and month, which bounds every window.
     """
@@ -178,9 +180,10 @@ def _month_model(cells: DataFrame) -> list[dict]:
 
 
 def score_expected_consumption(reading: DataFrame, store: Store) -> DataFrame:
-    """Add ``expected_consumption`` from the stored model; a new meter is taken to be a usual one."""
+    """Add ``expected_consumption`` from the stored model. A new meter counts as a usual one."""
     dated = reading.withColumn("month", F.month("read_on"))
     seasonal = lookup(dated, store[MONTH_MODEL].read(), "month")
     expected = "greatest(expm1(coalesce(level + swing * season, usual_level + season)), 0)"
-    modelled = lookup(seasonal, store[METER_MODEL].read(), "meter_id", "left")
+    salt = Salt(reading, "reading_id")
+    modelled = lookup(seasonal, store[METER_MODEL].read(), "meter_id", "left", salt=salt)
     return modelled.withColumn("expected_consumption", F.expr(expected))

@@ -29,7 +29,7 @@ def save_model(store: Store, name: str, model: MLWritable) -> str:
 def report_quality(
     store: Store, name: str, metric: str, figures: DataFrame, model_path: str | None = None
 ) -> None:
-    """Store one row of ``scored_rows``, ``model`` and ``baseline`` figures as ``<name>_quality``."""
+    """Store a row of ``scored_rows``, ``model`` and ``baseline`` figures as ``<name>_quality``."""
     described = figures.select(
         F.lit(metric).alias("metric"),
         F.expr("bigint(scored_rows) as scored_rows"),

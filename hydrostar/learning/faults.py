@@ -61,7 +61,7 @@ def predict_repair_hours(
 def _with_effect(faults: DataFrame, effects: DataFrame, trait: str) -> DataFrame:
     """Add a trait's effect to ``log_hours``. A value that training never saw has none."""
     known = effects.where(f"trait = '{trait}'").selectExpr(f"value as {trait}", "effect")
-    joined = faults.join(known, trait, "left")
+    joined = lookup(faults, known, trait, "left")
     return joined.withColumn("log_hours", F.expr("log_hours + coalesce(effect, 0)")).drop("effect")
 
 
@@ -99,10 +99,10 @@ def classify_fault_type(
     Naive Bayes learns from the typed faults before the cutoff. Spellings of a type that differ only
     in case, spaces or accents are one class, which is predicted in its commonest spelling.
     """
-    store = open_store(spark, target)
+    fault, store = open_inputs(spark, source)["fault"], open_store(spark, target)
     words = F.regexp_extract_all(fold("coalesce(description, '')"), F.lit(r"\p{L}+"), 0)
     faults = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_FEATURES).transform(
-        open_inputs(spark, source)["fault"].withColumns({"words": words, "kind": fold("fault_type")})
+        fault.withColumns({"words": words, "kind": fold("fault_type")})
     )
     is_training = F.isnotnull("fault_type") & (F.expr(FAULT_DAY) < cutoff)
     training, others = faults.where(is_training), faults.where(~is_training)
@@ -110,7 +110,7 @@ def classify_fault_type(
     if classes.isEmpty():
         path, scored = None, others.withColumn("predicted_type", F.lit(None).cast("string"))
     else:
-        model = NaiveBayes(smoothing=0.01).fit(training.join(classes, "kind"))
+        model = NaiveBayes(smoothing=0.01).fit(lookup(training, classes, "kind"))
         path = save_model(store, "fault_type", model)
         guesses = NaiveBayesModel.load(path).transform(others)
         scored = lookup(guesses.withColumn("label", F.expr("int(prediction)")), classes, "label")
@@ -144,7 +144,7 @@ def forecast_neighborhood_faults(
     """Predict each neighborhood's number of faults in the months from the cutoff on.
 
     A neighborhood's own record is blended with what its number of subscribers suggests, trusting
-    the record as far as neighborhoods are seen to differ (a Poisson-gamma model). The stored quality
+    the record as far as neighborhoods really differ (a Poisson-gamma model). The stored quality
     compares the squared error with that of giving every neighborhood the same figure.
     """
     tables, store = open_inputs(spark, source), open_store(spark, target)
@@ -153,7 +153,7 @@ def forecast_neighborhood_faults(
     faults = tables["fault"].selectExpr("neighborhood_id", f"{FAULT_DAY} as day")
     subscribers = tables["subscriber"].select("neighborhood_id", "subscribed_on")
     counts = (
-        union_all([tables["neighborhood"].select("neighborhood_id", "district"), faults, subscribers])
+        union_all([tables["neighborhood"], faults, subscribers])
         .groupBy("neighborhood_id")
         .agg(
             F.expr("count(district) > 0 as is_known"),

@@ -16,7 +16,7 @@ from hydrostar.learning.evaluation import (
     report_quality,
     save_model,
 )
-from hydrostar.operators.joins import lookup, union_all
+from hydrostar.operators.joins import Salt, lookup, union_all
 from hydrostar.sources.inputs import Source, open_inputs
 from hydrostar.sources.scratch import materialize
 from hydrostar.sources.store import Target, open_store
@@ -30,7 +30,7 @@ _SIGNALS = {
     "over_quarter": f"use - lag(use, 3) over ({_BY_DAY})",
     "over_half_year": f"use - lag(use, 6) over ({_BY_DAY})",
 }
-# Each signal enters the model piecewise, so that a hundredfold misreading need not look like a leak.
+# Each signal enters the model piecewise, so a hundredfold misreading need not look like a leak.
 _KNOTS = (-0.5, 0.0, 0.3, 0.7, 1.5, 2.5)
 
 
@@ -77,7 +77,8 @@ def _describe_visits(inspection: DataFrame, reading: DataFrame) -> DataFrame:
     inspected = inspection.select("meter_id").distinct()
     signals = ", ".join(f"{sql} as {name}" for name, sql in _SIGNALS.items())
     reading_days = (
-        lookup(reading.where("consumption is not null"), inspected, "meter_id", "semi", inspection)
+        lookup(reading, inspected, "meter_id", "semi", inspection, Salt(reading, "reading_id"))
+        .where("consumption is not null")
         .groupBy("meter_id", F.expr("read_on as day"))
         .agg(F.avg(F.log1p(adjusted)).alias("use"))
         .selectExpr("meter_id", "day", f"struct({signals}) as signals")

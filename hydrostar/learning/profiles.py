@@ -77,7 +77,7 @@ def cluster_usage_profiles(
     if profiles.isEmpty():
         assigned = profiles.withColumn("segment", F.lit(0))
     else:
-        learner = partial(KMeans, k=segments, predictionCol="segment", tol=1e-3)
+        learner = partial(KMeans, k=segments, predictionCol="segment", tol=1e-3, solver="row")
         fits = [partial(learner(seed=seed + start).fit, points) for start in range(KMEANS_STARTS)]
         best = min(concurrently(spark, *fits), key=lambda model: model.summary.trainingCost)
         assigned = best.transform(points).drop("features")
@@ -99,7 +99,7 @@ def score_unusual_meters(spark: SparkSession, source: Source, target: Target = N
         traits = materialize(_meter_traits(open_inputs(spark, source)))
         usual = traits.groupBy("tariff_kind").agg(F.expr("avg(level) as usual_level"))
         meters = materialize(
-            traits.join(usual, "tariff_kind")
+            lookup(traits, usual, "tariff_kind", row_bound=traits)
             .withColumn("level", F.expr("level - usual_level"))
             .fillna(0.0, list(METER_TRAITS))
         )

@@ -23,7 +23,9 @@ from hydrostar.operators.quantiles import histogram
 from hydrostar.sources.scratch import materialize
 
 _GROUPS_PER_BATCH = 1000
-_REMOVAL = pa.struct({"hundredths": pa.int64(), "round_number": pa.int32(), "z_score": pa.float64()})
+_REMOVAL = pa.struct(
+    {"hundredths": pa.int64(), "round_number": pa.int32(), "z_score": pa.float64()}
+)
 _OUTCOME = pa.schema(
     {"key": pa.int64(), "mean": pa.float64(), "stddev": pa.float64(), "removed": pa.list_(_REMOVAL)}
 )
@@ -74,7 +76,9 @@ def _clip_group(key: int, bars: Iterable[tuple[int, int, int]], threshold: Fract
             n, total, squares = n - weight, total - value * weight, squares - value * value * weight
 
 
-def _clip_groups(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterator[pa.RecordBatch]:
+def _clip_groups(
+    batches: Iterator[pa.RecordBatch], threshold: Fraction
+) -> Iterator[pa.RecordBatch]:
     bars = chain.from_iterable(
         zip(*(column.to_numpy().tolist() for column in batch.columns)) for batch in batches
     )

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hydrostar.operators.joins import lookup
+from hydrostar.operators.joins import Salt, lookup
 from hydrostar.sources.schema import TableSpec
 
 
@@ -75,9 +75,10 @@ def colliding_keys(incoming: DataFrame, stored: DataFrame, key: str) -> DataFram
     )
 
 
-def orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+def orphans(child: DataFrame, child_id: str, parent: DataFrame, key: str) -> DataFrame:
     """The child rows whose non-null ``key`` matches no parent."""
-    return lookup(child.where(f"{key} is not null"), parent.select(key), key, "anti")
+    referring = child.where(f"{key} is not null")
+    return lookup(referring, parent.select(key), key, "anti", salt=Salt(child, child_id))
 
 
 def broken_constraints(rows: DataFrame, spec: TableSpec) -> DataFrame:

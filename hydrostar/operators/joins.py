@@ -4,9 +4,33 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
+
+from hydrostar.session import group_row_limit, shuffle_partitions
+
+# Enough for every key with a hundredth of the rows. Adaptive execution sees to lesser ones.
+MAX_SALTED_KEYS = 100
+# A key at the group row limit is expected to show up this often in the sample.
+SAMPLES_AT_LIMIT = 50
+
+
+class Salt(NamedTuple):
+    """How to spread hot keys: a cheap ``scan`` to find them in, and a column that varies within."""
+
+    scan: DataFrame
+    by: str
+
+    def hot_keys(self, key: str) -> list[int]:
+        """The commonest integer keys that a sample shows to be beyond the group row limit."""
+        limit = group_row_limit(self.scan.sparkSession)
+        fraction = min(SAMPLES_AT_LIMIT / limit, 1.0)
+        counts = self.scan.select(key).dropna().sample(fraction, seed=0).groupBy(key).count()
+        hot = counts.where(F.col("count") > limit * fraction).orderBy(F.desc("count"))
+        return [row[key] for row in hot.take(MAX_SALTED_KEYS)]
 
 
 def fits_broadcast(table: DataFrame, row_bound: DataFrame) -> bool:
@@ -28,30 +52,55 @@ def lookup(
     keys: str | Sequence[str],
     how: str = "inner",
     row_bound: DataFrame | None = None,
+    salt: Salt | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a table with one row per key. The first key must be an integer.
+    """Join ``rows`` to a table with one row per key.
 
-    A small table is broadcast. Otherwise both sides are shuffled and adaptive execution spreads a
-    hot key over many tasks. Spark does that only if the join owns both shuffles and no later step
-    leans on their partitioning, which an aggregate on the same key before or after the join would
-    undo. Joining on the key's bitwise complement keeps the shuffles private to the join.
+    A table that is small, by its own size or by that of ``row_bound``, is broadcast. Otherwise both
+    sides are shuffled. With ``salt``, the rows of each hot key then go to all partitions, where
+    copies of that key's table row meet them. Any other skew is left to adaptive execution.
     """
-    first, *others = [keys] if isinstance(keys, str) else keys
-    routed = table.selectExpr(f"* except ({first})", f"~{first} as _route")
-    if row_bound is not None and fits_broadcast(table, row_bound):
-        routed = F.broadcast(routed)
-    joined = rows.selectExpr("*", f"~{first} as _route").join(routed, ["_route", *others], how)
-    return joined.drop("_route")
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    if row_bound is None and salt is None:
+        return _private_join(rows, table, keys, how)
+    if fits_broadcast(table, table if row_bound is None else row_bound):
+        return _private_join(rows, F.broadcast(table), keys, how)
+    if salt and (hot := salt.hot_keys(keys[0])):
+        is_hot = f"{keys[0]} in ({', '.join(f'{key}L' for key in hot)})"
+        ways = 4 * shuffle_partitions(rows.sparkSession)
+        rows = rows.selectExpr("*", f"if({is_hot}, pmod(hash({salt.by}), {ways}), 0) as _salt")
+        table = table.selectExpr("*", f"explode(sequence(0, if({is_hot}, {ways - 1}, 0))) as _salt")
+        return _private_join(rows, table, [*keys, "_salt"], how).drop("_salt")
+    return _private_join(rows, table, keys, how)
+
+
+def _private_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """An equi-join whose shuffles no other step can share.
+
+    Adaptive execution splits a skewed partition only if the join owns both shuffles and nothing
+    later leans on their partitioning. An aggregate on the same key, before or after, would undo
+    that. So the join goes by a value derived from the first key instead of the key itself.
+    """
+    first = keys[0]
+    if isinstance(table.schema[first].dataType, IntegralType):
+        route, keys = f"~{first} as _route", keys[1:]
+        routed = table.selectExpr(f"* except ({first})", route)
+    else:
+        route = f"xxhash64({first}) as _route"
+        routed = table.selectExpr("*", route)
+    return rows.selectExpr("*", route).join(routed, ["_route", *keys], how).drop("_route")
 
 
 def matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows whose key occurs in ``wanted``. A large table is only scanned if that is small."""
+    """The rows whose key occurs in ``wanted``, for keys that neither side repeats much."""
     return rows.join(wanted.select(key), key, "semi").select(*rows.columns)
 
 
-def mark_known(rows: DataFrame, parent: DataFrame, key: str, flag: str) -> DataFrame:
+def mark_known(
+    rows: DataFrame, parent: DataFrame, key: str, flag: str, salt: Salt | None = None
+) -> DataFrame:
     """Add a column ``flag`` that is true where the key exists in ``parent`` and null elsewhere."""
-    return lookup(rows, parent.selectExpr(key, f"true as {flag}"), key, "left")
+    return lookup(rows, parent.selectExpr(key, f"true as {flag}"), key, "left", salt=salt)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -18,7 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hydrostar.session import group_row_limit
+from hydrostar.session import group_row_limit, shuffle_partitions
 
 MIN_BLOCKS = 64
 MAX_BLOCKS = 16_384
@@ -122,8 +122,7 @@ class Ordering:
         filtered or aggregated from it. Without keys, the whole table is one group and always cut.
         """
         spark = rows.sparkSession
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        blocks = min(max(4 * partitions, MIN_BLOCKS), MAX_BLOCKS)
+        blocks = min(max(4 * shuffle_partitions(spark), MIN_BLOCKS), MAX_BLOCKS)
         count = rows.count()
         block_rows = max(count / blocks, group_row_limit(spark) if keys else 1)
         if count <= block_rows:
@@ -181,7 +180,8 @@ class Ordering:
         """Add ``_block``: in a cut group the number of cuts at or before the row, elsewhere 0."""
         if not self.cuts:
             return rows.withColumn("_block", F.lit(0))
-        placed = [f"{sql} as _at{i}" for i, sql in enumerate(_coordinates(rows, self.keys, self.order))]
+        coordinates = _coordinates(rows, self.keys, self.order)
+        placed = [f"{sql} as _at{i}" for i, sql in enumerate(coordinates)]
         searched = rows.selectExpr("*", *placed, f"{self._is_cut(rows)} as _cut", "0 as _node0")
         depth = len(self.cuts).bit_length()
         padded = [*self.cuts, *[self.cuts[-1]] * (2**depth - 1 - len(self.cuts))]

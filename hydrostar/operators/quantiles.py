@@ -68,4 +68,4 @@ def attach_median_and_mad(rows: DataFrame, key: str) -> DataFrame:
     medians = _twice_median(values, key, "median_x2")
     distances = lookup(values, medians, key).withColumn("hundredths", F.expr(distance))
     both = medians.join(_twice_median(distances, key, "mad_x4"), key)
-    return measured.unionByName(lookup(large, both, key, row_bound=medians))
+    return measured.unionByName(lookup(rows, both, key, row_bound=medians))

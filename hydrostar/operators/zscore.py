@@ -83,13 +83,10 @@ def baselines(
 
 
 def attach_baseline(
-    rows: DataFrame,
-    keys: Sequence[str],
-    threshold: float = DEFAULT_THRESHOLD,
-    row_bound: DataFrame | None = None,
+    rows: DataFrame, keys: Sequence[str], threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
     """Give every row the baseline of its whole group, itself and later rows included."""
-    return lookup(rows, baselines(rows, keys, threshold), keys, row_bound=row_bound)
+    return lookup(rows, baselines(rows, keys, threshold), keys)
 
 
 def mean() -> Column:

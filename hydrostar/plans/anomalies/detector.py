@@ -120,10 +120,8 @@ def append_anomaly_runs(
     """Load the fact, add one numbered detector run per threshold, and describe the stored runs."""
     warehouse = open_store(spark, target)
     load_facts(open_inputs(spark, source), warehouse, [CONSUMPTION])
-    with scratch_scope(spark):
-        star = StoredStar(warehouse)
-        for run_number, threshold in enumerate(thresholds, start=1):
-            _run(star, warehouse, threshold, run_number)
+    for run_number, threshold in enumerate(thresholds, start=1):
+        run_detector(spark, warehouse, threshold, run_number)
     runs = warehouse[DETECTOR_RUN].read().where(F.col("run_number").between(1, len(thresholds)))
     return runs.withColumn("threshold", F.expr("int(threshold)"))
 

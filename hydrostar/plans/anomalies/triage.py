@@ -32,7 +32,6 @@ def anomaly_threshold_sweep(
         for name, limit in zscore.limits(str(tenths), "10").items()
     }
     ladders = star.baselines().withColumns(limits).select("subscriber_id", *limits)
-    facts = star.facts("subscriber_id", "tariff")
     alerts = [
         F.expr(f"count_if(hundredths {reaches} {side}_limit_{tenths}) as {side}_{tenths}")
         for tenths in steps
@@ -45,7 +44,7 @@ def anomaly_threshold_sweep(
         for tenths in steps
     ]
     return (
-        lookup(facts, ladders, "subscriber_id", row_bound=star.subscriber_bound())
+        star.facts_with(ladders, "tariff")
         .groupBy("subscriber_id", "tariff")
         .agg(F.expr("count(*) as facts"), *alerts)
         .groupBy("tariff")

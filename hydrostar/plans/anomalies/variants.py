@@ -16,6 +16,7 @@ from hydrostar.operators.quantiles import attach_median_and_mad
 from hydrostar.operators.zscore import DEFAULT_THRESHOLD
 from hydrostar.plans.star import open_star
 from hydrostar.sources.inputs import Source
+from hydrostar.sources.scratch import materialize
 from hydrostar.sources.store import Target, open_store
 
 # The median absolute deviation of a normal distribution, in standard deviations.
@@ -68,14 +69,17 @@ def anomalies_season_adjusted(
     spark: SparkSession, source: Source, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
     """Flag facts after dividing out their month's factor, so that summer peaks raise no alarm."""
+
+    def adjust(facts: DataFrame) -> DataFrame:
+        seasonal = facts.withColumn("percent", month_factor_percent("read_on"))
+        quotient = half_away_sql("hundredths * 100", "percent")
+        return seasonal.withColumn("hundredths", F.expr(quotient))
+
     star = open_star(spark, source)
-    adjusted = (
-        star.facts("subscriber_id", "read_on")
-        .withColumn("percent", month_factor_percent("read_on"))
-        .withColumn("hundredths", F.expr(half_away_sql("hundredths * 100", "percent")))
-    )
+    adjusted = adjust(star.facts("subscriber_id", "read_on"))
+    baselines = zscore.baselines(adjusted, ["subscriber_id"], threshold)
     return (
-        zscore.attach_baseline(adjusted, ["subscriber_id"], threshold, star.subscriber_bound())
+        adjust(star.facts_with(baselines, "read_on"))
         .where(zscore.is_outlier())
         .select(
             "reading_id",
@@ -95,9 +99,8 @@ def anomalies_robust(spark: SparkSession, source: Source, threshold: float = 3.5
     deviation is 0 has no scale to measure by and is left out.
     """
     facts = open_star(spark, source).facts("subscriber_id")
-    measured = attach_median_and_mad(
-        facts.select("reading_id", "subscriber_id", "hundredths"), "subscriber_id"
-    )
+    volumes = materialize(facts.select("reading_id", "subscriber_id", "hundredths"))
+    measured = attach_median_and_mad(volumes, "subscriber_id")
     offset_x4 = "(4 * hundredths - 2 * median_x2)"
     limit = zscore.exact_threshold(threshold) / MAD_TO_STDDEV
     far = f"abs({offset_x4}) * {limit.denominator} >= mad_x4 * {limit.numerator}"

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrostar.operators.changes import IS_DELETE, apply_changes, latest_per_key
-from hydrostar.operators.joins import lookup, union_all
+from hydrostar.operators.joins import Salt, lookup, union_all
+from hydrostar.plans.transform import meter_owners
 from hydrostar.sources.inputs import Source, open_inputs
 
 
@@ -19,10 +20,9 @@ def attribute_readings_as_of(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_inputs(spark, source)
     winners = latest_per_key(tables["reading_change"], ["reading_id"])
     current = apply_changes(tables["reading"], winners, ["reading_id"])
-    stored = tables["subscriber"].select("subscriber_id", "tariff", "neighborhood_id")
-    meters = tables["meter"].select("meter_id", "subscriber_id")
-    owners = lookup(meters, stored, "subscriber_id", "left")
-    readings = lookup(current, owners, "meter_id", row_bound=tables["meter"]).select(
+    owners = meter_owners(tables["meter"], tables["subscriber"], "tariff")
+    salt = Salt(tables["reading"], "reading_id")
+    readings = lookup(current, owners, "meter_id", row_bound=tables["meter"], salt=salt).select(
         "reading_id", "read_on", "subscriber_id", "tariff", "neighborhood_id", "consumption"
     )
     changes = tables["subscriber_change"].selectExpr(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrostar.operators.changes import apply_changes, latest_per_key
-from hydrostar.operators.joins import mark_known, matching, union_all
+from hydrostar.operators.joins import matching, union_all
 from hydrostar.operators.keys import next_id, stage_for_numbering
 from hydrostar.plans import transform
 from hydrostar.plans.incremental.dimensions import LEAVES_TABLE, merge_quarantine
@@ -49,7 +49,7 @@ def merge_facts(
         facts.merge(dated, label, delete_where=LEAVES_TABLE)
 
 
-def _follow_log(tables: Inputs, warehouse: Store, kind: load.FactKind, log: TableSpec) -> Journal:
+def _follow_log(tables: Inputs, warehouse: Store, kind: load.FactKind, log: TableSpec) -> None:
     journal = Journal(warehouse, log)
     concurrently(
         tables.spark,
@@ -63,7 +63,6 @@ def _follow_log(tables: Inputs, warehouse: Store, kind: load.FactKind, log: Tabl
             partial(merge_facts, warehouse, kind, screened, batch.changes, batch.label),
             partial(merge_quarantine, warehouse[kind.quarantine], screened, batch.label),
         )
-    return journal
 
 
 def merge_fact_consumption(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
@@ -72,17 +71,17 @@ def merge_fact_consumption(spark: SparkSession, source: Source, target: Target =
     Returns the stored facts with their ``origin`` since the last full load: 'untouched', 'updated'
     or 'inserted'. A change that breaks a rule moves its reading to the quarantine.
     """
-    tables, warehouse = open_inputs(spark, source), open_store(spark, target)
-    journal = _follow_log(tables, warehouse, load.CONSUMPTION, schema.READING_CHANGE)
-    facts = StoredStar(warehouse).facts("read_on")
-    loaded = warehouse[schema.FACT_CONSUMPTION].read_loaded().selectExpr("count(*)").scalar()
+    warehouse = open_store(spark, target)
+    _follow_log(open_inputs(spark, source), warehouse, load.CONSUMPTION, schema.READING_CHANGE)
+    facts = warehouse[schema.FACT_CONSUMPTION]
+    last_loaded_id = facts.read_loaded().selectExpr("count(*)").scalar()
     origin = (
-        F.when(F.isnull("_changed"), "untouched")
-        .when(F.col("fact_id") <= loaded, "updated")
+        F.when(~F.col("was_merged"), "untouched")
+        .when(F.col("fact_id") <= last_loaded_id, "updated")
         .otherwise("inserted")
     )
-    changed = journal.table.read().select("reading_id").distinct()
-    return mark_known(facts, changed, "reading_id", "_changed").select(
+    dated = StoredStar(warehouse).described(facts.read_with_history(), ["read_on"])
+    return dated.select(
         "fact_id",
         "reading_id",
         "read_on",
@@ -128,8 +127,7 @@ def replay_quarantine(spark: SparkSession, source: Source, target: Target = None
 
 
 def _screen_again(tables: Inputs, held: DataFrame, subscribers: DataFrame) -> DataFrame:
-    corrections = matching(tables["reading_change"], held, "reading_id")
-    winners = latest_per_key(corrections, ["reading_id"])
+    winners = matching(latest_per_key(tables["reading_change"], ["reading_id"]), held, "reading_id")
     unchanged = held.join(winners, "reading_id", "anti").withColumn("op", F.lit("U"))
     current = union_all(schema.READING.select(rows, "op") for rows in (unchanged, winners))
     return transform.screen_readings(current, tables["meter"], subscribers, tables["neighborhood"])

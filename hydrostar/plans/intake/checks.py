@@ -46,7 +46,7 @@ def check_references(spark: SparkSession, source: Source) -> DataFrame:
     """List the input rows whose declared foreign key finds no parent, each row once."""
     tables = open_inputs(spark, source)
     return union_all(
-        integrity.orphans(tables[child.name], tables[parent], column).selectExpr(
+        integrity.orphans(tables[child.name], child.key[0], tables[parent], column).selectExpr(
             f"'{child.name}' as child_table",
             f"{child.key[0]} as child_id",
             f"'{parent}' as parent_table",

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hydrostar.functions import text
 from hydrostar.functions.calendar import to_micros
 from hydrostar.operators.integrity import first_broken
-from hydrostar.operators.joins import mark_known, union_all
+from hydrostar.operators.joins import Salt, mark_known, union_all
 from hydrostar.operators.keys import next_id, number_in_order
 from hydrostar.session import concurrently
 from hydrostar.sources.inputs import Source, open_inputs
@@ -58,7 +58,7 @@ REPORT_QUARANTINE = TableSpec(
 )
 
 
-def screen_uploads(uploads: DataFrame, meter: DataFrame) -> DataFrame:
+def screen_uploads(uploads: DataFrame, meter: DataFrame, salt: Salt | None = None) -> DataFrame:
     """Type the three text fields of each upload, keep their raw text, and add a ``verdict``."""
     raw = uploads.withColumnsRenamed({name: f"raw_{name}" for name in _UPLOAD_FIELDS})
     trimmed = raw.withColumns(
@@ -78,7 +78,7 @@ def screen_uploads(uploads: DataFrame, meter: DataFrame) -> DataFrame:
         "overflow": "register_value is null or (consumption is null and _consumption is not null)",
         "unknown_meter": "_known is null",
     }
-    known = mark_known(typed, meter, "meter_id", "_known")
+    known = mark_known(typed, meter, "meter_id", "_known", salt)
     return UPLOAD_QUARANTINE.select(known.withColumn("verdict", first_broken(rules, "accepted")))
 
 
@@ -92,9 +92,9 @@ def screen_reports(reports: DataFrame, neighborhood: DataFrame) -> DataFrame:
         for name, default in FAULT.defaults.items()
     }
     decoded = parsed.withColumns(columns)
-    malformed = ["_json is null", *[f"{name} is null and _json.{name} is not null" for name in _TIMES]]
+    bad_times = [f"({name} is null and _json.{name} is not null)" for name in _TIMES]
     rules = {
-        "malformed": " or ".join(malformed),
+        "malformed": " or ".join(["_json is null", *bad_times]),
         "missing": "neighborhood_id is null or started_at is null",
         "too_long": " or ".join(f"length({name}) > {n}" for name, n in FAULT.max_length.items()),
         "unknown_neighborhood": "_known is null",
@@ -127,7 +127,8 @@ def ingest_reading_uploads(spark: SparkSession, source: Source, target: Target =
     or 'accepted'. A missing consumption and negative numbers are accepted.
     """
     tables, store = open_inputs(spark, source), open_store(spark, target)
-    uploads, screen = tables["reading_upload"], partial(screen_uploads, meter=tables["meter"])
+    uploads = tables["reading_upload"]
+    screen = partial(screen_uploads, meter=tables["meter"], salt=Salt(uploads, "upload_id"))
     return _ingest(uploads, screen, store[UPLOADED_READING], store[UPLOAD_QUARANTINE])
 
 

@@ -20,13 +20,12 @@ from pyspark.sql import functions as F
 from hydrostar.functions.amounts import to_hundredths
 from hydrostar.functions.calendar import month_index, season_index
 from hydrostar.operators import zscore
-from hydrostar.operators.joins import fits_broadcast, lookup
+from hydrostar.operators.joins import Salt, fits_broadcast, lookup
 from hydrostar.operators.keys import stage_for_numbering
 from hydrostar.operators.zscore import DEFAULT_THRESHOLD
 from hydrostar.plans import transform
 from hydrostar.sources import schema
 from hydrostar.sources.inputs import Inputs, Source, open_inputs
-from hydrostar.sources.scratch import materialize
 from hydrostar.sources.store import Store
 
 _SUBSCRIBER = ("full_name", "tariff", "subscription_year")
@@ -57,10 +56,6 @@ class Star(ABC):
     def subscribers(self, *attributes: str) -> DataFrame:
         """The subscribers whose neighborhood exists."""
 
-    @abstractmethod
-    def subscriber_bound(self) -> DataFrame:
-        """A stored table with a row for every subscriber, to size per-subscriber lookups by."""
-
     @abstractmethod
     def facts(self, *attributes: str) -> DataFrame:
         """The facts, with ``reading_id``, ``consumption`` and the latter in ``hundredths``."""
@@ -70,8 +65,8 @@ class Star(ABC):
         """Per group, the count ``n`` of facts and their ``total`` and ``squares`` in hundredths."""
 
     @abstractmethod
-    def scored(self, *attributes: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-        """The facts with the baseline of their subscriber."""
+    def facts_with(self, per_subscriber: DataFrame, *attributes: str) -> DataFrame:
+        """The facts with the columns of a table that has at most one row per subscriber."""
 
     @abstractmethod
     def anomalies(self, *attributes: str) -> DataFrame:
@@ -85,6 +80,10 @@ class Star(ABC):
         """One baseline per subscriber, over all their facts on all their meters."""
         return zscore.to_baseline(self.totals("subscriber_id"), threshold).drop("total", "squares")
 
+    def scored(self, *attributes: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+        """The facts with the baseline of their subscriber."""
+        return self.facts_with(self.baselines(threshold), *attributes)
+
 
 class LiveStar(Star):
     """The star schema computed on the fly from the operational tables.
@@ -105,14 +104,10 @@ class LiveStar(Star):
         placed = _with_place(dimension, self.tables["neighborhood"], attributes)
         return placed.select(*_among(("subscriber_id", *attributes), _OWNER))
 
-    def subscriber_bound(self) -> DataFrame:
-        return self.tables["subscriber"]
-
     def owners(self, *attributes: str) -> DataFrame:
         """The meters whose subscriber and neighborhood exist. ``meter_type`` is an attribute."""
         meter = self.tables["meter"] if self._meter is None else self._meter
-        subscribers = self.subscribers(*attributes)
-        owned = lookup(meter, subscribers, "subscriber_id", row_bound=self.subscriber_bound())
+        owned = self._by_subscriber(meter, self.subscribers(*attributes))
         return owned.select("meter_id", *_among(attributes, (*_OWNER, "meter_type")))
 
     def facts(self, *attributes: str) -> DataFrame:
@@ -126,17 +121,14 @@ class LiveStar(Star):
         # A meter has many readings per year or season. Summing those first shrinks a shuffled join.
         coarse = set(periods) <= {"year", "season_index"}
         if coarse and not fits_broadcast(owners, self.tables["meter"]):
-            terms = zscore.sum_moments(terms, ["meter_id", *periods])
-        return zscore.sum_moments(self._by_meter(terms, owners), groups)
-
-    def scored(self, *attributes: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-        # Baselines go onto the meters, so one join gives a reading its owner and its baseline.
-        owners = lookup(
-            self.owners("subscriber_id", *attributes),
-            self.baselines(threshold),
-            "subscriber_id",
-            row_bound=self.subscriber_bound(),
-        )
+            owned = zscore.sum_moments(terms, ["meter_id", *periods]).join(owners, "meter_id")
+        else:
+            owned = self._by_meter(terms, owners)
+        return zscore.sum_moments(owned, groups)
+
+    def facts_with(self, per_subscriber: DataFrame, *attributes: str) -> DataFrame:
+        # The table goes onto the meters, so the readings still take part in only one join.
+        owners = self._by_subscriber(self.owners("subscriber_id", *attributes), per_subscriber)
         return self._by_meter(self._measured(attributes), owners)
 
     def anomalies(self, *attributes: str) -> DataFrame:
@@ -164,8 +156,13 @@ class LiveStar(Star):
             "hundredths", to_hundredths("consumption")
         )
 
-    def _by_meter(self, rows: DataFrame, owners: DataFrame) -> DataFrame:
-        return lookup(rows, owners, "meter_id", row_bound=self.tables["meter"])
+    def _by_meter(self, readings: DataFrame, table: DataFrame) -> DataFrame:
+        salt = Salt(self.tables["reading"], "reading_id")
+        return lookup(readings, table, "meter_id", row_bound=self.tables["meter"], salt=salt)
+
+    def _by_subscriber(self, meters: DataFrame, table: DataFrame) -> DataFrame:
+        bound, salt = self.tables["subscriber"], Salt(self.tables["meter"], "meter_id")
+        return lookup(meters, table, "subscriber_id", row_bound=bound, salt=salt)
 
 
 class StoredStar(Star):
@@ -176,13 +173,10 @@ class StoredStar(Star):
 
     def subscribers(self, *attributes: str) -> DataFrame:
         dimension = self.warehouse[schema.DIM_SUBSCRIBER].read()
-        return self._described(dimension, _among(attributes, _PLACE))
-
-    def subscriber_bound(self) -> DataFrame:
-        return self.warehouse[schema.DIM_SUBSCRIBER].read_written()
+        return self.described(dimension, _among(attributes, _PLACE))
 
     def facts(self, *attributes: str) -> DataFrame:
-        return self._described(self._facts, attributes)
+        return self.described(self._facts, attributes)
 
     def totals(self, *groups: str) -> DataFrame:
         terms = self._facts.withColumns(zscore.moment_terms())
@@ -190,28 +184,27 @@ class StoredStar(Star):
         keys = [key for key, known in dimensions.items() if _among(groups, (key, *known))]
         if len(keys) == 1:
             terms = zscore.sum_moments(terms, keys)
-        return zscore.sum_moments(self._described(terms, groups), groups)
+        return zscore.sum_moments(self.described(terms, groups), groups)
 
-    def scored(self, *attributes: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-        baselines = zscore.to_baseline(self._moments, threshold).drop("total", "squares")
-        return lookup(self.facts(*attributes), baselines, "subscriber_id", row_bound=self._moments)
+    def facts_with(self, per_subscriber: DataFrame, *attributes: str) -> DataFrame:
+        facts, salt = self.facts(*attributes), Salt(self._facts, "reading_id")
+        bound = self.warehouse[schema.DIM_SUBSCRIBER].read_written()
+        return lookup(facts, per_subscriber, "subscriber_id", row_bound=bound, salt=salt)
 
     def anomalies(self, *attributes: str) -> DataFrame:
-        return self._described(self.warehouse[schema.ANOMALY].read(), attributes)
+        return self.described(self.warehouse[schema.ANOMALY].read(), attributes)
 
     def faults(self, *attributes: str) -> DataFrame:
-        return self._described(self.warehouse[schema.FACT_FAULT].read(), attributes)
+        return self.described(self.warehouse[schema.FACT_FAULT].read(), attributes)
 
     @cached_property
     def _facts(self) -> DataFrame:
         facts = self.warehouse[schema.FACT_CONSUMPTION].read()
         return facts.withColumn("hundredths", to_hundredths("consumption"))
 
-    @cached_property
-    def _moments(self) -> DataFrame:
-        return materialize(self.totals("subscriber_id"))
-
-    def _described(self, rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    def described(self, rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
+        """Rows of the warehouse with the given attributes of the dimensions they refer to."""
+        salt = Salt(rows, "reading_id") if "reading_id" in rows.columns else None
         if _among(attributes, _DAY):
             # At most one row per calendar day.
             days = self.warehouse[schema.DIM_DATE].read().selectExpr("date_id", "date as read_on")
@@ -220,7 +213,8 @@ class StoredStar(Star):
             rows = _with_place(rows, self.warehouse[schema.DIM_NEIGHBORHOOD].read(), attributes)
         if personal := _among(attributes, _SUBSCRIBER):
             dimension = self.warehouse[schema.DIM_SUBSCRIBER].read()
-            rows = lookup(rows, dimension.select("subscriber_id", *personal), "subscriber_id")
+            people = dimension.select("subscriber_id", *personal)
+            rows = lookup(rows, people, "subscriber_id", salt=salt)
         return rows
 
 

@@ -13,7 +13,7 @@ from hydrostar.functions.calendar import calendar_columns, duration_hours
 from hydrostar.functions.labels import TURKISH, Labels
 from hydrostar.operators import zscore
 from hydrostar.operators.integrity import first_broken
-from hydrostar.operators.joins import lookup, mark_known
+from hydrostar.operators.joins import Salt, lookup, mark_known
 
 READING_DAY = "read_on"
 FAULT_DAY = "date(started_at)"
@@ -64,37 +64,44 @@ def with_duration(fault: DataFrame) -> DataFrame:
     return fault.withColumn("duration_hours", duration_hours("started_at", "ended_at"))
 
 
+def meter_owners(meter: DataFrame, subscriber: DataFrame, *attributes: str) -> DataFrame:
+    """Every meter with its ``subscriber_id`` and, if that exists, neighborhood and attributes."""
+    homes = subscriber.select("subscriber_id", "neighborhood_id", *attributes)
+    meters = meter.select("meter_id", "subscriber_id")
+    return lookup(meters, homes, "subscriber_id", "left", salt=Salt(meter, "meter_id"))
+
+
 def with_owner(reading: DataFrame, meter: DataFrame, subscriber: DataFrame) -> DataFrame:
     """Add ``subscriber_id`` and ``neighborhood_id``, null from the first missing link on.
 
     Meters meet their subscribers first, so the readings take part in one join instead of two.
     """
-    homes = subscriber.select("subscriber_id", "neighborhood_id")
-    owners = lookup(meter.select("meter_id", "subscriber_id"), homes, "subscriber_id", "left")
-    return lookup(reading, owners, "meter_id", "left", row_bound=meter)
+    owners = meter_owners(meter, subscriber)
+    return lookup(reading, owners, "meter_id", "left", meter, Salt(reading, "reading_id"))
 
 
-def _screen(rows: DataFrame, neighborhood: DataFrame, rules: dict[str, str]) -> DataFrame:
+def _screen_place(rows: DataFrame, neighborhood: DataFrame) -> DataFrame:
     placed = mark_known(rows, neighborhood, "neighborhood_id", "_placed")
-    return placed.withColumn("reason", first_broken(rules)).drop("_placed")
+    return placed.withColumn("reason", first_broken(_NEIGHBORHOOD_RULE)).drop("_placed")
 
 
 def screen_subscribers(subscriber: DataFrame, neighborhood: DataFrame) -> DataFrame:
     """Dimension rows; a subscriber needs a known neighborhood."""
-    return _screen(subscriber_dimension(subscriber), neighborhood, _NEIGHBORHOOD_RULE)
+    return _screen_place(subscriber_dimension(subscriber), neighborhood)
 
 
 def screen_faults(fault: DataFrame, neighborhood: DataFrame) -> DataFrame:
     """Faults with their duration; a fault needs a known neighborhood."""
-    timed = with_duration(fault.drop("status", "description"))
-    return _screen(timed, neighborhood, _NEIGHBORHOOD_RULE)
+    return _screen_place(with_duration(fault.drop("status", "description")), neighborhood)
 
 
 def screen_readings(
     reading: DataFrame, meter: DataFrame, subscriber: DataFrame, neighborhood: DataFrame
 ) -> DataFrame:
     """Readings with their owner; a reading needs a consumption and all three of its parents."""
-    return _screen(with_owner(reading, meter, subscriber), neighborhood, _READING_RULES)
+    owners = mark_known(meter_owners(meter, subscriber), neighborhood, "neighborhood_id", "_placed")
+    owned = lookup(reading, owners, "meter_id", "left", meter, Salt(reading, "reading_id"))
+    return owned.withColumn("reason", first_broken(_READING_RULES)).drop("_placed")
 
 
 def flag_anomalies(scored: DataFrame, labels: Labels = TURKISH) -> DataFrame:

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from functools import reduce
 from itertools import takewhile
 from os import PathLike
 from typing import NamedTuple
@@ -21,9 +20,11 @@ from pyspark.sql import functions as F
 
 from hydrostar.operators.changes import latest_per_key
 from hydrostar.operators.integrity import apply_defaults
+from hydrostar.operators.joins import union_all
 from hydrostar.sources.schema import TableSpec
 from hydrostar.sources.scratch import hadoop_path, session_path
 
+# Only merges write this column: true for a key that is removed, false for a row that is put.
 DELETED = "_deleted"
 MERGES_BEFORE_COMPACTION = 16
 
@@ -69,19 +70,11 @@ class Table:
 
     def read(self, before: Write | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before a given write."""
-        writes = [write for write in self.writes() if before is None or write < before]
-        live = _since_last(writes, "replace", "compact")
-        settled = list(takewhile(lambda write: write.kind != "merge", live))
-        rows, merges = self._scan(settled), live[len(settled) :]
-        if not merges:
-            return rows.drop(DELETED)
-        key = list(self.spec.key)
-        changed = self._scan(merges)
-        if len(merges) > 1:
-            numbered = [self._scan([w]).withColumn("_write", F.lit(w.number)) for w in merges]
-            changed = latest_per_key(reduce(DataFrame.union, numbered), key, "_write")
-        present = changed.where(f"{DELETED} is not true")
-        return self.spec.select(rows.join(changed, key, "anti")).union(self.spec.select(present))
+        return self._resolve(before).drop(DELETED)
+
+    def read_with_history(self) -> DataFrame:
+        """The current rows, with ``was_merged`` true for those that a merge put there."""
+        return self._resolve().withColumn("was_merged", F.isnotnull(DELETED)).drop(DELETED)
 
     def read_loaded(self) -> DataFrame:
         """The rows of the last full load, without anything appended or merged since."""
@@ -123,7 +116,7 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the current rows as one folder, so that reading them is a plain scan again."""
-        self._write("compact", "", self.read())
+        self._write("compact", "", self._resolve())
 
     def folder(self, write: Write) -> str:
         """Where the files of a write are."""
@@ -134,6 +127,21 @@ class Table:
         current = self.writes()
         return [self.folder(w) for w in self._list(finished=False) if current and w < current[0]]
 
+    def _resolve(self, before: Write | None = None) -> DataFrame:
+        writes = [write for write in self.writes() if before is None or write < before]
+        live = _since_last(writes, "replace", "compact")
+        settled = list(takewhile(lambda write: write.kind != "merge", live))
+        rows, later = self._scan(settled), live[len(settled) :]
+        if not later:
+            return rows
+        key = list(self.spec.key)
+        changed = newest = self._scan(later)
+        if len(later) > 1:
+            numbered = union_all(self._scan([w]).withColumn("_at", F.lit(w.number)) for w in later)
+            newest = latest_per_key(numbered, key, "_at").drop("_at")
+        present = newest.where(f"{DELETED} is not true")
+        return rows.join(changed, key, "anti").unionByName(present).select(*rows.columns)
+
     def _typed(self, rows: DataFrame, *also: str) -> DataFrame:
         return self.spec.select(apply_defaults(rows, self.spec), *also)
 

@@ -89,8 +89,8 @@ def stream_open_faults(
         merge_stateful(board, rows, label, delete_where=f"{IS_DELETE} or ended_at is not null")
 
     if not board.has(LOADED):
-        unended = tables["fault"].where("ended_at is null").withColumn("last_change_id", F.lit(None))
-        board.replace(with_district(unended), LOADED)
+        unended = with_district(tables["fault"].where("ended_at is null"))
+        board.replace(unended.withColumn("last_change_id", F.lit(None)), LOADED)
     changes = pace.read(tables, "fault_change").drop("description", "changed_at")
     run_stream(latest_per_key(changes, ["fault_id"]), store, "board_stream", pace, update)
     return board.read()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hydrostar.functions.amounts import from_hundredths, to_hundredths
 from hydrostar.operators import zscore
 from hydrostar.operators.changes import IS_INSERT, accumulate
-from hydrostar.operators.joins import lookup, mark_known, union_all
+from hydrostar.operators.joins import Salt, lookup, mark_known, union_all
 from hydrostar.operators.keys import next_id
 from hydrostar.plans import transform
 from hydrostar.plans.incremental.journal import Journal
@@ -127,8 +127,9 @@ def stream_anomaly_alerts(
     )
 
     def alert(inserts: DataFrame, label: str) -> None:
+        salt = Salt(inserts, "change_id")
         flagged = (
-            lookup(inserts, meters, "meter_id", row_bound=tables["meter"])
+            lookup(inserts, meters, "meter_id", row_bound=tables["meter"], salt=salt)
             .where(zscore.is_outlier())
             .withColumns({"z_score": zscore.z_score(), "anomaly_type": zscore.direction()})
         )

@@ -71,7 +71,7 @@ def assert_matches_sql(actual: DataFrame, folder: str | Path, sql: str) -> None:
         if not found[name].equals(wanted[name]):
             pairs = zip(found[name].to_pylist(), wanted[name].to_pylist())
             for at, (one, other) in enumerate(pairs):
-                assert _same(one, other), f"{name} is not {other} in {found[at : at + 1].to_pylist()}"
+                assert _same(one, other), f"{name} is not {other}: {found.slice(at, 1).to_pylist()}"
 
 
 def files_in(folder: str | Path) -> dict[Path, int]:

@@ -64,7 +64,8 @@ def small_town_rows() -> dict[str, list[tuple]]:
         for month, volume in enumerate(volumes, start=1):
             meter = 8 if owner == 3 and month >= 6 else owner
             dials[meter] = dials.get(meter, 100) + Decimal(volume)
-            readings.append((100 * owner + month, meter, date(2024, month, 1), dials[meter], volume))
+            day = date(2024, month, 1)
+            readings.append((100 * owner + month, meter, day, dials[meter], volume))
     return {
         "neighborhood": [
             (1, "Center", "North"),
@@ -113,7 +114,8 @@ class _OddCity:
         if meter == self.BULK_METER and self.random.random() < 0.3:
             day = date(2024, 2, 29)
         dial = 100 + day.month // 4 if meter % 4 == 0 else pick([0, 100, 110, 120, "120.01"])
-        used = pick([10, 10, 10, "10.01", "9.99", 0, None, "-0.05", self.random.randrange(2000) / 100])
+        any_volume = self.random.randrange(2000) / 100
+        used = pick([10, 10, 10, "10.01", "9.99", 0, None, "-0.05", any_volume])
         if meter % 5 == 1:
             used = 10
         if meter % 3 == 1 and date(2024, 5, 1) <= day <= date(2024, 7, 15):
@@ -169,8 +171,9 @@ def odd_rows(seed: int = 1) -> dict[str, list[tuple]]:
         for at in range(3)
     ]
     sent = [datetime(2025, 3, 9) + timedelta(minutes=30 * pick(range(99))) for _ in range(200)]
+    senders, around_cutoff = [None, 1, 2, 777, city.BULK_METER], ["2024-06-30", "2024-07-01"]
     uploads = [
-        (key, at, pick([None, 1, 2, 777, city.BULK_METER]), pick([None, ""]), pick([None, "1"]), "2")
+        (key, at, pick(senders), pick([None, ""]), pick([None, "1"]), "2")
         for key, at in enumerate(sent)
     ]
     reports = [(key, sent[key], pick([None, 1, 99]), pick([None, "", "{}"])) for key in range(30)]
@@ -192,7 +195,7 @@ def odd_rows(seed: int = 1) -> dict[str, list[tuple]]:
         "reading": readings,
         "fault": faults,
         "inspection": [
-            (key, pick([1, 4, 60, 777]), pick(["2024-06-30", "2024-07-01"]), pick([None, "leak", "x"]))
+            (key, pick([1, 4, 60, 777]), pick(around_cutoff), pick([None, "leak", "x"]))
             for key in range(40)
         ],
         "subscriber_change": city.changes(subscribers, some(range(-1, 40), 70), city.subscriber),

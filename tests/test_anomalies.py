@@ -102,7 +102,8 @@ def clip_by_hand(subscriber, facts):
 
 
 def test_clipping_matches_a_plain_loop_for_small_and_large_groups(spark, odd, at_scale, store):
-    series = f"SELECT subscriber_id, map(list(reading_id), list(consumption)) FROM {FACTS} GROUP BY 1"
+    series = f"""SELECT subscriber_id, map(list(reading_id), list(consumption))
+        FROM {FACTS} GROUP BY ALL"""
     removed, settled = zip(*(clip_by_hand(*row) for row in query(odd, series)))
     expected = [row for rows in removed for row in rows]
     assert max(row[3] for row in expected) > 1

@@ -20,8 +20,10 @@ def test_load_detect_and_report_from_the_stored_warehouse(spark, small_town, tmp
 
 def test_options_are_parsed_by_their_declared_types(tmp_path):
     parse = cli.build_parser().parse_args
-    assert parse(["missed_readings", "--source", "x", "--as-of", "2025-02-01"]).as_of == date(2025, 2, 1)
-    assert parse(["consumption_percentiles", "--source", "x", "--percents", "5", "95"]).percents == [5, 95]
+    dated = parse(["missed_readings", "--source", "x", "--as-of", "2025-02-01"])
+    assert dated.as_of == date(2025, 2, 1)
+    listed = parse(["consumption_percentiles", "--source", "x", "--percents", "5", "95"])
+    assert listed.percents == [5, 95]
     settings = tmp_path / "database.json"
     settings.write_text(json.dumps({"url": "jdbc:derby:memory:x", "connections": 3}))
     sides = ["--source-database", str(settings), "--target-database", str(settings)]

@@ -3,8 +3,6 @@
 from dataclasses import replace
 from uuid import uuid4
 
-import pytest
-
 from hydrostar.plans.warehouse import expected_sql as sql
 from hydrostar.plans.warehouse.databases import load_between_databases
 from hydrostar.sources import schema

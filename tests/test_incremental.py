@@ -50,7 +50,11 @@ def test_job_matches_its_sql(spark, odd, at_scale, job, expected):
     [
         (dimensions.upsert_dim_subscriber, "dim_subscriber", sql.CURRENT_DIM_SUBSCRIBER),
         (facts.merge_fact_fault, "fact_fault", sql.MERGED_FAULT_FACTS),
-        (totals.restate_monthly_consumption, "district_month_total", sql.RESTATED_MONTHLY_CONSUMPTION),
+        (
+            totals.restate_monthly_consumption,
+            "district_month_total",
+            sql.RESTATED_MONTHLY_CONSUMPTION,
+        ),
         (totals.refresh_baselines, "subscriber_baseline", sql.REFRESHED_BASELINES),
         (totals.refresh_anomalies, "current_anomaly", sql.ANOMALY_TRANSITIONS),
     ],
@@ -69,19 +73,21 @@ def test_a_stop_and_late_changes_end_in_the_recomputed_result(
     assert files_in(store.path) == settled
 
 
-def test_merged_facts_keep_their_ids_and_rejects_are_held(spark, half_delivered, store, stop_before):
+def test_facts_keep_their_ids_and_rejects_are_held(spark, half_delivered, store, stop_before):
     source, deliver_the_rest = half_delivered
     with stop_before("quarantine_reading", "merge"):
         facts.merge_fact_consumption(spark, source, store)
     deliver_the_rest()
     merged = facts.merge_fact_consumption(spark, source, store)
     assert_matches_sql(merged.drop("fact_id"), source, sql.MERGED_CONSUMPTION_FACTS)
-    loaded = dict(rows_of(store[schema.FACT_CONSUMPTION].read_loaded().select("reading_id", "fact_id")))
+    first_load = store[schema.FACT_CONSUMPTION].read_loaded()
+    loaded = dict(rows_of(first_load.select("reading_id", "fact_id")))
     ids = dict(rows_of(merged.select("reading_id", "fact_id")))
     assert len(set(ids.values())) == len(ids)
     for reading, fact in ids.items():
         assert fact == loaded[reading] if reading in loaded else fact > len(loaded)
-    rejected = f"SELECT reading_id, reason FROM {screened(changed('reading'))} WHERE reason NOT NULL"
+    rejected = f"""SELECT reading_id, reason FROM {screened(changed("reading"))}
+        WHERE reason IS NOT NULL"""
     held = store[schema.READING_QUARANTINE].read().select("reading_id", "reason")
     assert_matches_sql(held, source, rejected)
 

@@ -26,7 +26,8 @@ DAYS += ["2025-4-1", "2025-04-01T00", "2025-04-01\n", "12025-04-01", "01.04.2025
 START = '"started_at": "2025-03-09T02:30:00"'
 PAYLOADS = [
     *(None, "", " ", "null", "7", '"text"', "[]", "{}", f"[{{{START}}}]", f"{{{START}"),
-    *(f"{{{START}}}{tail}" for tail in ("", " \n", " x", "{}", ",{}", "]", ",", ',{"_digest":""}]')),
+    *(f"{{{START}}}{tail}" for tail in ("", " \n", " x", "{}", ",{}", "]", ",")),
+    f'{{{START}}},{{"_digest":""}}]',
     *(
         f"{{{START}, {member}}}"
         for member in (
@@ -79,7 +80,7 @@ def upload_by_hand(key, _, meter, *raw, meters):
     day = real(texts[0], r"\d{4}-\d\d-\d\d", date.fromisoformat)
     exact = [real(text, r"[+-]?\d+(\.\d+)?", Decimal) for text in texts[1:]]
     wide = Context(prec=200, rounding=ROUND_HALF_UP)
-    rounded = [None if number is None else wide.quantize(number, Decimal("0.01")) for number in exact]
+    rounded = [number and wide.quantize(number, Decimal("0.01")) for number in exact]
     typed = [None if number is None or abs(number) >= 10**8 else number for number in rounded]
     problems = {
         "missing": None in (meter, *texts[:2]),
@@ -103,7 +104,8 @@ def report_by_hand(key, _, place, payload, places):
     kind, *texts, status, note = values = [{"status": "Açık", **members}.get(n) for n in names]
     if not all(isinstance(value, str | None) for value in values):
         return (*refused, "malformed")
-    times = [real(t, r"\d{4}-\d\d-\d\dT(?!24)\d\d:\d\d:\d\d", datetime.fromisoformat) for t in texts]
+    shape = r"\d{4}-\d\d-\d\dT(?!24)\d\d:\d\d:\d\d"
+    times = [real(text, shape, datetime.fromisoformat) for text in texts]
     problems = {
         "malformed": times.count(None) != texts.count(None),
         "missing": None in (place, times[0]),

@@ -29,10 +29,12 @@ def test_demand_forecast_beats_a_flat_year(spark, sample_data, store):
     folder = sample_data / "sf0.1"
     months = query(folder, f"SELECT district, {MONTH}, sum(consumption) FROM {FACTS} GROUP BY ALL")
     forecasts = rows_of(demand.forecast_district_demand(spark, folder, store))
-    assert {(d, m, actual) for d, m, _, actual in forecasts} == {r for r in months if r[1] > "2024-06"}
+    happened = {row for row in months if row[1] > "2024-06"}
+    assert {(district, month, actual) for district, month, _, actual in forecasts} == happened
+    last_year = [row for row in months if "2023-07" <= row[1] <= "2024-06"]
     model = sum(abs(forecast - float(actual)) for _, _, forecast, actual in forecasts)
     flat = sum(
-        abs(sum(t for d, m, t in months if d == district and "2023-07" <= m <= "2024-06") / 12 - actual)
+        abs(sum(total for place, _, total in last_year if place == district) / 12 - actual)
         for district, _, _, actual in forecasts
     )
     assert model < 0.6 * float(flat)
@@ -41,7 +43,8 @@ def test_demand_forecast_beats_a_flat_year(spark, sample_data, store):
 
 def test_expected_consumption_beats_the_meter_mean(spark, sample_data, store):
     folder = sample_data / "sf0.01"
-    means = f"SELECT meter_id, avg(consumption) FROM reading WHERE read_on < {LATER} GROUP BY CUBE (1)"
+    means = f"""SELECT meter_id, avg(consumption) FROM reading WHERE read_on < {LATER}
+        GROUP BY CUBE (meter_id)"""
     mean = {meter: value for meter, value in query(folder, means) if value is not None}
     scored = rows_of(demand.estimate_reading_consumption(spark, folder, store))
     assert len(scored) == len(query(folder, f"FROM reading WHERE read_on >= {LATER}"))
@@ -75,7 +78,7 @@ def test_repair_hours_beat_the_overall_median(spark, sample_data, store):
 
 def test_fault_types_are_recovered_from_notes(spark, sample_data, store):
     scored = rows_of(faults.classify_fault_type(spark, sample_data / "sf0.01", store))
-    accuracy = np.mean([actual == predicted for _, actual, predicted in scored if actual is not None])
+    accuracy = np.mean([actual == guess for _, actual, guess in scored if actual is not None])
     assert accuracy > 0.78
     assert quality(store, "fault_type").model == pytest.approx(accuracy)
 
@@ -104,7 +107,8 @@ def test_segments_explain_most_of_the_seasonal_shapes(spark, sample_data, store)
 
 def test_unusual_meters_are_those_where_inspections_found_trouble(spark, sample_data):
     folder = sample_data / "sf0.01"
-    ranked = rows_of(profiles.score_unusual_meters(spark, folder).select("position", "meter_id", "score"))
+    scored = profiles.score_unusual_meters(spark, folder)
+    ranked = rows_of(scored.select("position", "meter_id", "score"))
     positions, meters, scores = zip(*sorted(ranked))
     assert list(positions) == list(range(1, len(ranked) + 1))
     assert np.all(np.diff(scores) < 1e-8)

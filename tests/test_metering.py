@@ -84,9 +84,13 @@ def test_fitted_model_reproduces_every_meter_and_month_total(spark, store, reque
 
 def test_each_linked_set_of_months_averages_one(spark, tmp_path):
     cells = [(1, 1, 1), (1, 2, 3), (2, 5, 7), (3, 7, 90_000_000), (4, 7, "0.01"), (4, 8, "0.04")]
-    readings = [(at, meter, date(2024, month, 1), 0, v) for at, (meter, month, v) in enumerate(cells)]
+    readings = [
+        (key, meter, date(2024, month, 1), 0, volume)
+        for key, (meter, month, volume) in enumerate(cells)
+    ]
     fitted = seasons.fit_seasonal_factors(spark, write_tables(tmp_path, reading=readings))
-    assert_rows(fitted.select("month", "factor"), [(1, 0.5), (2, 1.5), (5, 1.0), (7, 0.4), (8, 1.6)])
+    expected = [(1, 0.5), (2, 1.5), (5, 1.0), (7, 0.4), (8, 1.6)]
+    assert_rows(fitted.select("month", "factor"), expected)
 
 
 def groups_by_hand(subscribers):
@@ -111,20 +115,23 @@ def test_accounts_link_through_long_chains_and_common_phones(spark, tmp_path, at
         (1000 + at, "S", address, 1, "Konut", "2020-01-01", phone)
         for at, (address, phone) in enumerate(contacts)
     ]
-    linked = accounts.link_subscriber_accounts(spark, write_tables(tmp_path, subscriber=subscribers))
+    source = write_tables(tmp_path, subscriber=subscribers)
+    linked = accounts.link_subscriber_accounts(spark, source)
     assert_rows(linked, groups_by_hand(subscribers))
 
 
 def test_sample_has_exact_sizes_and_follows_only_the_seed(spark, sample_data, at_scale):
     folder = sample_data / "sf0.01"
     strata = """SELECT district, meter_type, list(meter_id) FROM meter
-        JOIN subscriber USING (subscriber_id) JOIN neighborhood USING (neighborhood_id) GROUP BY ALL"""
+        JOIN subscriber USING (subscriber_id) JOIN neighborhood USING (neighborhood_id)
+        GROUP BY ALL"""
     sample = rows_of(accounts.sample_meters_for_inspection(spark, folder, seed=7))
     for district, kind, meters in query(folder, strata):
         drawn = [row for row in sample if row[0] in meters]
         size = -(-len(meters) // 50)
         assert [row[1:] for row in drawn] == [(district, kind, len(meters), size)] * size
     tables = open_inputs(spark, folder)
-    shuffled = {name: tables[name].repartition(5) for name in ("meter", "subscriber", "neighborhood")}
+    names = ("meter", "subscriber", "neighborhood")
+    shuffled = {name: tables[name].repartition(5) for name in names}
     assert_rows(accounts.sample_meters_for_inspection(spark, shuffled, seed=7), sample)
     assert set(rows_of(accounts.sample_meters_for_inspection(spark, folder, seed=8))) != set(sample)

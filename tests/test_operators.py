@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hydrostar.operators import integrity, ordering, zscore
-from hydrostar.operators.joins import fits_broadcast, lookup
+from hydrostar.operators.joins import Salt, fits_broadcast, lookup
 from hydrostar.operators.keys import stage_for_numbering
 from hydrostar.operators.ordering import Ordering
 from hydrostar.session import literal_frame
@@ -83,11 +83,22 @@ def test_a_hot_key_is_spread_even_between_aggregates_on_that_key(spark, skewed,
     }
     means = skewed.groupBy("key").agg(F.avg("id").alias("mean"))
     with settings(spark, tiny_tasks):
-        for joined, spread in ((lookup(skewed, means, "key"), True), (skewed.join(means, "key"), False)):
+        for join, spread in ((lookup, True), (type(skewed).join, False)):
+            joined = join(skewed, means, "key")
             plan = final_plan(joined.groupBy("key").agg(F.expr("max(id - mean)")))
             assert ("skew=true" in plan) == spread
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_salted_lookup_equals_a_plain_join_and_spreads_the_hot_key(spark, skewed, at_scale, how):
+    table = spark.range(0 if how == "anti" else -7, 100).selectExpr("id as key", "-id as mirror")
+    salted = lookup(skewed, table, "key", how, salt=Salt(skewed, "id"))
+    assert_rows(salted, rows_of(skewed.join(table, "key", how).select(salted.columns)))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        tasks = salted.where("key = -7").select(F.spark_partition_id()).distinct()
+        assert tasks.count() >= 6
+
+
 def test_a_derived_lookup_is_broadcast_only_if_its_bound_is_small(spark):
     derived = spark.range(1000).join(spark.range(10**6), "id")
     assert fits_broadcast(derived, row_bound=spark.range(1000))

@@ -108,7 +108,8 @@ def test_active_subscriber_estimates_are_close(spark, sample_data):
 
 def test_quantile_estimates_keep_their_rank_error(spark, sample_data):
     folder = sample_data / "sf0.01"
-    exact = f"SELECT district, year(read_on), list_sort(list(consumption)) FROM {FACTS} GROUP BY ALL"
+    exact = f"""SELECT district, year(read_on), list_sort(list(consumption))
+        FROM {FACTS} GROUP BY ALL"""
     groups = {(district, year): values for district, year, values in query(folder, exact)}
     estimates = rows_of(sketches.approx_consumption_quantiles(spark, folder))
     assert len(estimates) == 6 * len(groups)

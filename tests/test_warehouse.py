@@ -138,12 +138,12 @@ def test_no_manifest_is_written_for_an_unfinished_snapshot(spark, small_town, st
 def test_snapshot_refuses_missing_and_mistyped_columns(spark, tmp_path, store):
     source = write_tables(tmp_path / "source")
     pq.write_table(pa.table({"meter_id": ["1"]}), source / "meter.parquet" / "part-000.parquet")
-    with pytest.raises(schema.SchemaError, match="meter_id should be bigint.*installed_on.*missing"):
+    with pytest.raises(schema.SchemaError, match="meter_id .* is string.*installed_on .* missing"):
         snapshot.extract_snapshot(spark, source, store)
     assert not files_in(store.path)
 
 
-def test_one_month_is_exported_again_without_touching_the_others(spark, small_town, tmp_path, store):
+def test_exporting_one_month_again_leaves_the_others_alone(spark, small_town, tmp_path, store):
     first = rows_of(export.export_consumption_wide(spark, small_town, store))
     before = files_in(store.path)
     assert {path.parent.name for path in before} == {f"month={month}" for month in range(1, 13)}
@@ -163,7 +163,8 @@ def test_nightly_run_resumes_without_redoing_finished_stages(spark, odd, store,
     assert_matches_sql(nightly.nightly_run(spark, odd, store), odd, sql.PUBLISHED_REPORT_SIZES)
     assert [files_in(store[spec].path) for spec in (*schema.STAR, schema.ANOMALY)] == finished
     stages = store[nightly.RUN_LOG].read().groupBy("run_id", "stage").count()
-    assert_rows(stages, [("night_1", "load", 5), ("night_1", "detect", 1), ("night_1", "publish", 7)])
+    logged = {"load": 5, "detect": 1, "publish": 7}
+    assert_rows(stages, [("night_1", *entry) for entry in logged.items()])
     for name in map(name_of, nightly.REPORTS):
         published = store.published(f"report_{name}").drop("anomaly_id")
         assert_matches_sql(published, odd, getattr(report_sql, name.upper()))

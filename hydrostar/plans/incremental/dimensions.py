@@ -16,11 +16,26 @@ from hydrostar.plans.warehouse import load
 from hydrostar.session import concurrently
 from hydrostar.sources import schema
 from hydrostar.sources.inputs import Source, open_inputs
+from hydrostar.sources.schema import ID, TIME, TableSpec
 from hydrostar.sources.store import Table, Target, open_store
 
 # A screened change takes its row out of a table when it deletes the row or breaks a rule.
 LEAVES_TABLE = f"{IS_DELETE} or {load.REJECTED}"
 
+SUBSCRIBER_HISTORY = TableSpec(
+    "dim_subscriber_history",
+    {
+        "subscriber_id": ID,
+        "version": "int",
+        "tariff": "string",
+        "neighborhood_id": ID,
+        "valid_from": TIME,
+        "valid_to": TIME,
+        "is_current": "boolean",
+    },
+    key=("subscriber_id", "version"),
+)
+
 
 def merge_quarantine(quarantine: Table, screened: DataFrame, label: str = "") -> None:
     """Hold the screened changes that break a rule, and let go of rows that no longer do."""
@@ -73,7 +88,7 @@ def subscriber_history(spark: SparkSession, source: Source, target: Target = Non
 
     A version opens when either changes or a deleted subscriber returns, and ends at the next such
     change or a delete. A late change can renumber everything after it, so the versions are derived
-    from the stored subscribers and the whole log; the same log always gives the same versions.
+    from the stored subscribers and the whole log, and written only if they differ.
     """
     tables = open_inputs(spark, source)
     tracked = ("subscriber_id", "tariff", "neighborhood_id")
@@ -105,4 +120,7 @@ def subscriber_history(spark: SparkSession, source: Source, target: Target = Non
             "valid_to is null as is_current",
         )
     )
-    return open_store(spark, target).publish("dim_subscriber_history", versions)
+    history = open_store(spark, target)[SUBSCRIBER_HISTORY]
+    if not history.holds(versions):
+        history.replace(versions)
+    return history.read()

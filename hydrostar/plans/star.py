@@ -107,8 +107,12 @@ class LiveStar(Star):
     def owners(self, *attributes: str) -> DataFrame:
         """The meters whose subscriber and neighborhood exist. ``meter_type`` is an attribute."""
         meter = self.tables["meter"] if self._meter is None else self._meter
-        owned = self._by_subscriber(meter, self.subscribers(*attributes))
-        return owned.select("meter_id", *_among(attributes, (*_OWNER, "meter_type")))
+        people = transform.subscriber_dimension(self.tables["subscriber"]).select(
+            "subscriber_id", "neighborhood_id", *_among(attributes, _SUBSCRIBER)
+        )
+        owned = self._by_subscriber(meter, people)
+        placed = _with_place(owned, self.tables["neighborhood"], attributes)
+        return placed.select("meter_id", *_among(attributes, (*_OWNER, "meter_type")))
 
     def facts(self, *attributes: str) -> DataFrame:
         return self._by_meter(self._measured(attributes), self.owners(*attributes))

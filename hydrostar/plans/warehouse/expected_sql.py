@@ -11,7 +11,7 @@ from hydrostar.plans.star_sql import (
     screened,
     season,
 )
-from hydrostar.sources.schema import OPERATIONAL, TableSpec
+from hydrostar.sources.schema import DECLARED, OPERATIONAL, TableSpec
 
 DIM_NEIGHBORHOOD = "SELECT neighborhood_id, neighborhood_name, district FROM neighborhood"
 
@@ -67,6 +67,12 @@ READING_VOLUMES = "SELECT reading_id, meter_id, consumption FROM reading"
 
 ALL_FAULTS = "SELECT * FROM fault"
 
+PROVISIONED_TABLES = " UNION ALL ".join(
+    f"SELECT '{spec.name}' AS table_name, "
+    + (f"count(*) AS row_count FROM {spec.name}" if spec in OPERATIONAL else "0")
+    for spec in DECLARED
+)
+
 _TABLE_SIZES = f"""(
 SELECT 'dim_neighborhood' AS table_name, 1 AS load_order, count(*) AS source_rows,
     count(*) AS good_rows FROM neighborhood

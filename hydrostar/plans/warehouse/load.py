@@ -41,6 +41,7 @@ class FactKind(NamedTuple):
     parents: tuple[TableSpec, ...]
     day: str
     rules: Callable[..., DataFrame]
+    quarantine_only: tuple[str, ...]
 
     def screen(self, tables: Inputs, rows: DataFrame | None = None) -> DataFrame:
         """Screen the source table, or other rows of its shape, against the parent tables."""
@@ -55,6 +56,7 @@ CONSUMPTION = FactKind(
     (schema.METER, schema.SUBSCRIBER, schema.NEIGHBORHOOD),
     transform.READING_DAY,
     transform.screen_readings,
+    quarantine_only=("meter_id", "register_value"),
 )
 FAULTS = FactKind(
     schema.FACT_FAULT,
@@ -63,6 +65,7 @@ FAULTS = FactKind(
     (schema.NEIGHBORHOOD,),
     transform.FAULT_DAY,
     transform.screen_faults,
+    quarantine_only=("ended_at",),
 )
 QUARANTINES = {
     schema.DIM_SUBSCRIBER: schema.SUBSCRIBER_QUARANTINE,
@@ -113,7 +116,8 @@ def store_dates(warehouse: Store, days: DataFrame, labels: Labels = TURKISH) ->
 
 def stage_facts(tables: Inputs, kind: FactKind, rows: DataFrame | None = None) -> Staged:
     """Screen rows once, for the fact table and the quarantine to share."""
-    return stage_for_numbering(kind.screen(tables, rows), where=ACCEPTED)
+    slimmed = {name: F.expr(f"if({REJECTED}, {name}, null)") for name in kind.quarantine_only}
+    return stage_for_numbering(kind.screen(tables, rows).withColumns(slimmed), where=ACCEPTED)
 
 
 def keyed_facts(warehouse: Store, kind: FactKind, staged: Staged, first_id: int = 1) -> DataFrame:
@@ -208,9 +212,7 @@ def load_summary(warehouse: Store) -> DataFrame:
 
 
 def create_tables(
-    spark: SparkSession,
-    target: Target,
-    specs: Sequence[TableSpec] = (*schema.OPERATIONAL, *schema.STAR, schema.ANOMALY),
+    spark: SparkSession, target: Target, specs: Sequence[TableSpec] = schema.DECLARED
 ) -> None:
     """Create the declared tables that the target lacks, typed and empty."""
     store = open_store(spark, target)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hydrostar.operators.integrity import IntegrityError
+from hydrostar.plans.warehouse.load import create_tables, row_counts
 from hydrostar.session import concurrently, literal_frame
 from hydrostar.sources import schema
 from hydrostar.sources.inputs import Inputs, Source, open_inputs
@@ -61,6 +62,18 @@ def append_table(
     return copy.read()
 
 
+def provision_tables(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
+    """Set up a new environment: create all eleven tables and seed the operational ones once.
+
+    Returns the number of rows that each table then holds.
+    """
+    tables, store = open_inputs(spark, source), open_store(spark, target)
+    create_tables(spark, store)
+    seed = partial(append_table, spark, tables, store, batch="seed")
+    concurrently(spark, *[partial(seed, table=spec.name) for spec in schema.OPERATIONAL])
+    return row_counts({spec.name: store[spec].read() for spec in schema.DECLARED})
+
+
 def extract_snapshot(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Copy the five operational tables unchanged, and return a manifest of the copies.
 
@@ -70,9 +83,13 @@ def extract_snapshot(spark: SparkSession, source: Source, target: Target = None)
     """
     tables, landing = open_inputs(spark, source), open_store(spark, target)
     concurrently(spark, *[partial(tables.verify, spec) for spec in schema.OPERATIONAL])
+    manifest = landing[MANIFEST]
+    if manifest.exists():
+        # The old manifest must not vouch for a mix of old and new copies.
+        manifest.replace(manifest.read().limit(0))
     copies = [partial(_copy, tables, landing, spec) for spec in schema.OPERATIONAL]
-    landing[MANIFEST].replace(literal_frame(spark, concurrently(spark, *copies), MANIFEST.columns))
-    return landing[MANIFEST].read()
+    manifest.replace(literal_frame(spark, concurrently(spark, *copies), MANIFEST.columns))
+    return manifest.read()
 
 
 def _copy(tables: Inputs, landing: Store, spec: TableSpec) -> dict:

@@ -80,16 +80,13 @@ def _count_bad_rows(candidates: dict[TableSpec, DataFrame]) -> dict[str, dict]:
 
 
 def _is_current(warehouse: Store, spec: TableSpec, rows: DataFrame) -> bool:
-    """Whether an earlier run stored these very rows, going by their count and a checksum."""
-    table = warehouse[spec]
-    if not table.has(load.LOADED):
+    """Whether an earlier run stored these very rows."""
+    if not load.is_loaded(warehouse, spec):
         return False
     if spec in _FACT_KINDS:
         dim_date = warehouse[schema.DIM_DATE].read()
         rows = transform.with_date_key(rows, dim_date, _FACT_KINDS[spec].day)
-    shared = ", ".join(name for name in spec.columns if name in rows.columns)
-    digest = ("count(*)", f"bit_xor(xxhash64({shared}))")
-    return table.read().selectExpr(*digest).first() == rows.selectExpr(*digest).first()
+    return warehouse[spec].holds(rows)
 
 
 def _store(tables: Inputs, warehouse: Store, spec: TableSpec, rows: DataFrame) -> None:

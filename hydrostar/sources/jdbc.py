@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from hydrostar.sources.schema import TIME, TableSpec
 
@@ -20,24 +20,29 @@ class Database:
     ``options`` are passed to Spark's JDBC source (user, password and so on) and never printed.
     ``connections`` caps the tasks that read or write one table at a time. ``text_type`` overrides
     the SQL type of string columns for databases that want something other than VARCHAR and TEXT.
+    Tables created without ``foreign_keys`` take bulk inserts faster.
     """
 
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     text_type: str | None = None
+    foreign_keys: bool = True
 
     def read(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
         """A table with its declared types, fetched in ranges of its key."""
         key = spec.key[0]
-        extremes = f'SELECT MIN("{key}") AS low, MAX("{key}") AS high FROM {spec.name}'
-        low, high = self._reader(spark).option("query", extremes).load().first()
-        reader = self._reader(spark).option("dbtable", spec.name)
-        if low is not None:
-            reader = reader.options(
-                partitionColumn=key, lowerBound=low, upperBound=high, numPartitions=self.connections
-            )
-        return spec.select(reader.load())
+        low, high = self._ask(spark, spec, f'MIN("{key}")', f'MAX("{key}")')
+        if low is None:
+            return spec.empty(spark)
+        options = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.options}
+        return spec.select(
+            spark.read.jdbc(self.url, spec.name, key, low, high, self.connections, None, options)
+        )
+
+    def count(self, spark: SparkSession, spec: TableSpec) -> int:
+        """The number of rows in a table, as the database counts them."""
+        return self._ask(spark, spec, "COUNT(*)")[0]
 
     def append(self, spec: TableSpec, rows: DataFrame) -> None:
         """Insert rows in batches. Each task's rows go in as one transaction."""
@@ -64,6 +69,7 @@ class Database:
         parts += [
             f'FOREIGN KEY ("{name}") REFERENCES {parent}'
             for name, parent in spec.references.items()
+            if self.foreign_keys
         ]
         return f"CREATE TABLE {spec.name} ({', '.join(parts)})"
 
@@ -74,16 +80,20 @@ class Database:
         length = spec.max_length.get(name)
         return self.text_type or (f"VARCHAR({length})" if length else "TEXT")
 
-    def _reader(self, spark: SparkSession) -> DataFrameReader:
-        options = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.options}
-        return spark.read.format("jdbc").options(url=self.url, **options)
+    def _ask(self, spark: SparkSession, spec: TableSpec, *aggregates: str) -> list[int | None]:
+        with self._statement(spark) as statement:
+            result = statement.executeQuery(f"SELECT {', '.join(aggregates)} FROM {spec.name}")
+            result.next()
+            values = [result.getObject(column + 1) for column in range(len(aggregates))]
+        return [None if value is None else int(value) for value in values]
 
     @contextmanager
     def _statement(self, spark: SparkSession) -> Iterator[JavaObject]:
-        properties = spark._jvm.java.util.Properties()
-        for name, value in self.options.items():
-            properties.setProperty(name, value)
-        connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        # Spark's own connection factory also finds JDBC jars that were added with --jars.
+        sql = spark._jvm.org.apache.spark.sql
+        settings = spark._jvm.PythonUtils.toScalaMap(dict(self.options))
+        options = sql.execution.datasources.jdbc.JDBCOptions(self.url, "unused", settings)
+        connection = sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(options).apply(-1)
         try:
             yield connection.createStatement()
         finally:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from hydrostar.functions.labels import DEFAULT_FAULT_STATUS
 
@@ -47,6 +47,11 @@ class TableSpec:
         typed = [f"cast(`{name}` as {kind}) as `{name}`" for name, kind in self.columns.items()]
         return rows.selectExpr(*typed, *also)
 
+    def empty(self, spark: SparkSession) -> DataFrame:
+        """The table without rows, in a form that lets the planner drop joins against it."""
+        nulls = [f"cast(null as {kind}) as `{name}`" for name, kind in self.columns.items()]
+        return spark.sql(f"select {', '.join(nulls)} where false")
+
     def verify(self, rows: DataFrame) -> None:
         """Raise ``SchemaError`` unless ``rows`` has every declared column with its type."""
         found = dict(rows.dtypes)
@@ -274,6 +279,7 @@ ANOMALY = TableSpec(
 DIMENSIONS = (DIM_NEIGHBORHOOD, DIM_SUBSCRIBER, DIM_DATE)
 FACTS = (FACT_CONSUMPTION, FACT_FAULT)
 STAR = (*DIMENSIONS, *FACTS)
+DECLARED = (*OPERATIONAL, *STAR, ANOMALY)
 
 # Rejected rows wait here with the rule they broke. Contact details stay out of the warehouse.
 SUBSCRIBER_QUARANTINE = TableSpec(

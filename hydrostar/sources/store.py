@@ -84,6 +84,14 @@ class Table:
         """Every row version written since the last full load, or only those under one label."""
         return self._scan([w for w in self.writes() if label in (None, w.label)]).drop(DELETED)
 
+    def holds(self, rows: DataFrame) -> bool:
+        """Whether the table already has these rows, by count and a checksum of shared columns."""
+        shared = ", ".join(f"`{name}`" for name in self.spec.columns if name in rows.columns)
+        digest = ("count(*)", f"bit_xor(xxhash64(string(struct({shared}))))")
+        return self.exists() and (
+            self.read().selectExpr(*digest).first() == rows.selectExpr(*digest).first()
+        )
+
     def create(self) -> None:
         """Store the table empty, with its declared types, unless it exists."""
         if not self.exists():
@@ -146,11 +154,10 @@ class Table:
         return self.spec.select(apply_defaults(rows, self.spec), *also)
 
     def _scan(self, writes: Sequence[Write]) -> DataFrame:
+        if not writes:
+            return self.spec.empty(self.spark).withColumn(DELETED, F.lit(False))
         reader = self.spark.read.schema(f"{self.spec.ddl}, {DELETED} boolean")
-        if writes:
-            return reader.parquet(*map(self.folder, writes))
-        nulls = [f"cast(null as {kind}) as `{name}`" for name, kind in self.spec.columns.items()]
-        return self.spark.range(0).where("false").selectExpr(*nulls, f"false as {DELETED}")
+        return reader.parquet(*map(self.folder, writes))
 
     def _list(self, finished: bool) -> list[Write]:
         pattern = f"{self.path}/*/_SUCCESS" if finished else f"{self.path}/*"

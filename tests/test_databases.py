@@ -17,9 +17,9 @@ def new_database():
 
 
 def test_load_from_one_database_into_another(spark, odd):
-    operational, warehouse = new_database(), new_database()
+    operational, warehouse = replace(new_database(), foreign_keys=False), new_database()
     for spec in schema.OPERATIONAL:
-        operational.create(spark, replace(spec, references={}))
+        operational.create(spark, spec)
         operational.append(spec, open_inputs(spark, odd)[spec.name])
     assert_matches_sql(operational.read(spark, schema.FAULT), odd, sql.ALL_FAULTS)
     assert_matches_sql(load_between_databases(spark, operational, warehouse), odd, sql.LOAD_SUMMARY)

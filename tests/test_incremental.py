@@ -35,7 +35,6 @@ def half_delivered(tmp_path):
 @pytest.mark.parametrize(
     ("job", "expected"),
     [
-        (dimensions.subscriber_history, sql.SUBSCRIBER_HISTORY),
         (facts.merge_fact_consumption, sql.MERGED_CONSUMPTION_FACTS),
         (as_of.attribute_readings_as_of, sql.READINGS_AS_OF),
     ],
@@ -92,10 +91,18 @@ def test_facts_keep_their_ids_and_rejects_are_held(spark, half_delivered, store,
     assert_matches_sql(held, source, rejected)
 
 
-def test_new_dates_are_appended_once(spark, odd, store):
-    dimensions.extend_dim_date(spark, odd, store)
+@pytest.mark.parametrize(
+    ("job", "expected"),
+    [
+        (dimensions.extend_dim_date, sql.EXTENDED_DIM_DATE),
+        (dimensions.subscriber_history, sql.SUBSCRIBER_HISTORY),
+    ],
+    ids=name_of,
+)
+def test_the_same_changes_again_write_nothing(spark, odd, at_scale, store, job, expected):
+    job(spark, odd, store)
     settled = files_in(store.path)
-    assert_matches_sql(dimensions.extend_dim_date(spark, odd, store), odd, sql.EXTENDED_DIM_DATE)
+    assert_matches_sql(job(spark, odd, store), odd, expected)
     assert files_in(store.path) == settled
 
 

@@ -37,6 +37,7 @@ from tests.tables import add_file, small_town_rows, write_tables
         (snapshot.extract_table, sql.ALL_READINGS),
         (snapshot.scan_columns, sql.READING_VOLUMES),
         (snapshot.append_table, sql.ALL_FAULTS),
+        (snapshot.provision_tables, sql.PROVISIONED_TABLES),
         (preview.dim_neighborhood, sql.DIM_NEIGHBORHOOD),
         (preview.dim_subscriber, sql.DIM_SUBSCRIBER),
         (preview.observed_dates, sql.OBSERVED_DATES),
@@ -129,10 +130,11 @@ def test_snapshot_is_an_exact_copy_that_serves_as_a_source(spark, odd, small_tow
     assert_matches_sql(report, odd, report_sql.MONTHLY_CONSUMPTION)
 
 
-def test_no_manifest_is_written_for_an_unfinished_snapshot(spark, small_town, store, stop_before):
+def test_no_manifest_vouches_for_an_unfinished_snapshot(spark, small_town, store, stop_before):
+    snapshot.extract_snapshot(spark, small_town, store)
     with stop_before("fault"):
         snapshot.extract_snapshot(spark, small_town, store)
-    assert not store[snapshot.MANIFEST].exists()
+    assert store[snapshot.MANIFEST].read().isEmpty()
 
 
 def test_snapshot_refuses_missing_and_mistyped_columns(spark, tmp_path, store):

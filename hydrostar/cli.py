@@ -11,6 +11,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date, datetime
 from pathlib import Path
 from typing import Any
@@ -103,6 +104,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif kind == "Pace":
         command.add_argument("--files-per-batch", type=int, help="most files in one micro-batch")
         command.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+        command.add_argument("--state-partitions", type=int, help="stores that hold the state")
     elif element in _PARSERS:
         required = parameter.default is parameter.empty
         command.add_argument(
@@ -125,7 +127,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if stored := options.pop("source_store", None):
         options["source"] = Store(spark, stored)
     if "every" in options:
-        options["pace"] = Pace(options.pop("files_per_batch"), options.pop("every"))
+        options["pace"] = Pace(*[options.pop(field.name) for field in fields(Pace)])
     result = job(spark, **options)
     if result is None:
         return

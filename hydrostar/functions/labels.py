@@ -15,6 +15,7 @@ class Labels:
     low: str
 
 
+# The Turkish month names, seasons, and "high consumption" and "low consumption".
 TURKISH = Labels(
     months=(
         "Ocak",

@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hydrostar.operators.groups import split_by_group_size
-from hydrostar.operators.joins import lookup
+from hydrostar.operators.joins import lookup, union_all
 from hydrostar.sources.scratch import materialize
 
 # A ten-digit amount has under 2^35 values, so a group has at most 2^18 bands of 2^17 values.
 BAND_BITS = 17
 
+# Each of these is twice the median of its expression.
+_MEASURES = {"median_x2": "hundredths", "mad_x4": "abs(2 * hundredths - median_x2)"}
+
 
 def histogram(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each group's distinct values, with how often they occur as ``weight``."""
@@ -46,26 +49,36 @@ def values_at_ranks(
     return candidates.withColumn("reached", reached).groupBy(*keys, "n").agg(*picks)
 
 
-def _twice_median(weighted: DataFrame, key: str, name: str) -> DataFrame:
-    middle = values_at_ranks(weighted, [key], {"low": "(n + 1) div 2", "high": "n div 2 + 1"})
-    return materialize(middle.selectExpr(key, f"low + high as {name}"))
-
-
 def attach_median_and_mad(rows: DataFrame, key: str) -> DataFrame:
     """Add each group's median and median absolute deviation, scaled to stay whole numbers.
 
-    ``median_x2`` is twice the median and ``mad_x4`` four times the deviation. Ordinary groups take
-    one shuffle. Groups beyond the row limit are reduced to a histogram and searched by band.
+    ``median_x2`` is twice the median and ``mad_x4`` four times the deviation. A group within the
+    row limit is measured in one task. A larger one is first reduced to a histogram, and searched by
+    band if even that is beyond the limit. ``rows`` is read several times.
     """
-    distance = "abs(2 * hundredths - median_x2)"
     ordinary, large = split_by_group_size(rows, key)
-    measured = ordinary.selectExpr(
-        "*", f"bigint(2 * median(hundredths) over (partition by {key})) as median_x2"
-    ).selectExpr("*", f"bigint(2 * median({distance}) over (partition by {key})) as mad_x4")
+    measured = _measure_in_tasks(ordinary, key, weight="1")
     if large is None:
         return measured
-    values = materialize(histogram(large, [key]))
-    medians = _twice_median(values, key, "median_x2")
-    distances = lookup(values, medians, key).withColumn("hundredths", F.expr(distance))
-    both = medians.join(_twice_median(distances, key, "mad_x4"), key)
-    return measured.unionByName(lookup(rows, both, key, row_bound=medians))
+    few_values, many_values = split_by_group_size(materialize(histogram(large, [key])), key)
+    groups = [_measure_in_tasks(few_values, key, "weight").select(key, *_MEASURES).distinct()]
+    if many_values is not None:
+        groups.append(_measure_by_band(many_values, key))
+    return measured.unionByName(lookup(rows, materialize(union_all(groups)), key))
+
+
+def _measure_in_tasks(rows: DataFrame, key: str, weight: str) -> DataFrame:
+    for name, value in _MEASURES.items():
+        median = f"percentile({value}, 0.5, {weight}) over (partition by {key})"
+        rows = rows.selectExpr("*", f"bigint(2 * {median}) as {name}")
+    return rows
+
+
+def _measure_by_band(weighted: DataFrame, key: str) -> DataFrame:
+    middle = {"low": "(n + 1) div 2", "high": "n div 2 + 1"}
+    found = []
+    for name, value in _MEASURES.items():
+        ranked = values_at_ranks(weighted.withColumn("hundredths", F.expr(value)), [key], middle)
+        found.append(materialize(ranked.selectExpr(key, f"low + high as {name}")))
+        weighted = lookup(weighted, found[-1], key)
+    return found[0].join(found[1], key)

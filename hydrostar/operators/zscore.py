@@ -51,11 +51,9 @@ def moment_terms(weight: str = "1L") -> dict[str, Column]:
     }
 
 
-def sum_moments(
-    terms: DataFrame, keys: Sequence[str], which: Sequence[str] = MOMENTS
-) -> DataFrame:
+def sum_moments(terms: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add up moments, or the terms of single rows, per key."""
-    return terms.groupBy(*keys).agg(*[F.expr(f"sum({name}) as {name}") for name in which])
+    return terms.groupBy(*keys).agg(*[F.expr(f"sum({name}) as {name}") for name in MOMENTS])
 
 
 def moments(rows: DataFrame, keys: Sequence[str], weight: str = "1L") -> DataFrame:
@@ -114,14 +112,9 @@ def is_outlier() -> Column:
     return F.expr("(hundredths <= low_limit or hundredths >= high_limit) is true")
 
 
-def is_high() -> Column:
-    """Whether the row lies above the mean."""
-    return F.expr(f"{_Z} > 0")
-
-
 def direction(labels: Labels = TURKISH) -> Column:
     """The label for a row above the mean, or the one for any other row."""
-    return F.when(is_high(), labels.high).otherwise(labels.low)
+    return F.when(F.expr(f"{_Z} > 0"), labels.high).otherwise(labels.low)
 
 
 def _sign_of_polynomial(*coefficients: str) -> str:

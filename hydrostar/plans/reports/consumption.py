@@ -150,8 +150,8 @@ def consumption_percentiles(
     """
     group = ["tariff", "season_index"]
     ranks = {f"p{percent:d}": f"(n * {percent} + 99) div 100" for percent in percents}
-    found = values_at_ranks(histogram(open_star(spark, source).facts(*group), group), group, ranks)
-    return found.select(
+    values = materialize(histogram(open_star(spark, source).facts(*group), group))
+    return values_at_ranks(values, group, ranks).select(
         "tariff",
         season_name(F.col("season_index")),
         F.expr("n as reading_count"),

@@ -22,7 +22,7 @@ from hydrostar.session import concurrently
 from hydrostar.sources import schema
 from hydrostar.sources.inputs import Source, open_inputs
 from hydrostar.sources.schema import AMOUNT, COUNT, ID, TIME, TOTAL, TableSpec
-from hydrostar.sources.store import Target, open_store
+from hydrostar.sources.store import Table, Target, open_store
 from hydrostar.streaming.runner import CATCH_UP, Pace, merge_stateful, run_stream
 
 # Alerts are scored against baselines of their own, which no change ever moves.
@@ -65,13 +65,15 @@ def stream_fact_consumption(
     tables, warehouse = open_inputs(spark, source), open_store(spark, target)
     kind = load.CONSUMPTION
     facts, quarantine = warehouse[kind.spec], warehouse[kind.quarantine]
+    if facts.has(load.LOADED):
+        raise ValueError(f"{facts.path} was loaded in batch; the stream would add its rows again")
     concurrently(spark, *load.missing_dimensions(tables, warehouse, kind))
 
     def append(readings: DataFrame, label: str) -> None:
         staged, first_id, _ = concurrently(
             spark,
             partial(load.stage_facts, tables, kind, readings),
-            partial(next_id, facts.read_written(), "fact_id"),
+            partial(_next_fact_id, facts),
             partial(load.store_dates, warehouse, transform.days_of(readings, kind.day)),
         )
         concurrently(
@@ -92,6 +94,12 @@ def stream_fact_consumption(
     )
 
 
+def _next_fact_id(facts: Table) -> int:
+    """Ids ascend from batch to batch, so only the last batch that had any facts is read."""
+    after = (next_id(facts.read_written(write.label), "fact_id") for write in facts.writes()[::-1])
+    return next((fact_id for fact_id in after if fact_id > 1), 1)
+
+
 def stream_monthly_consumption(
     spark: SparkSession, source: Source, target: Target = None, pace: Pace = CATCH_UP
 ) -> DataFrame:

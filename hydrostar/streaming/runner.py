@@ -6,11 +6,13 @@ labelled with that id, and a table skips a label that it already has.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from hydrostar.session import SHUFFLE_PARTITIONS, shuffle_partitions
 from hydrostar.sources.inputs import Inputs
 from hydrostar.sources.scratch import scratch_scope
 from hydrostar.sources.store import Store, Table
@@ -21,11 +23,13 @@ class Pace:
     """How a stream runs. By default it takes in everything that has arrived and returns.
 
     ``files_per_batch`` bounds a micro-batch. With ``every`` (such as "1 minute") the stream keeps
-    looking for new files until it is stopped.
+    looking for new files until it is stopped. ``state_partitions`` fixes, on a stream's first run,
+    how many stores hold its state; a cluster's default is the session's shuffle partitions.
     """
 
     files_per_batch: int | None = None
     every: str | None = None
+    state_partitions: int | None = None
 
     def read(self, tables: Inputs, name: str) -> DataFrame:
         """One input table as a stream."""
@@ -52,19 +56,37 @@ def run_stream(
             apply(batch, f"{name}_{batch_id}")
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    query = (
+    writer = (
         rows.writeStream.foreachBatch(on_batch)
         .outputMode("update")
         .option("checkpointLocation", f"{store.path}/checkpoints/{name}")
         .trigger(**trigger)
-        .start()
     )
+    with _state_partitions(store.spark, pace.state_partitions):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
+@contextmanager
+def _state_partitions(spark: SparkSession, wanted: int | None) -> Iterator[None]:
+    """Let a stream start with its own partition count, which it copies from the session.
+
+    Every state store commits files on every batch, so one machine gets no more than it has cores.
+    """
+    usual, context = shuffle_partitions(spark), spark.sparkContext
+    if wanted is None:
+        is_local = context.master.startswith("local")
+        wanted = min(usual, context.defaultParallelism) if is_local else usual
+    spark.conf.set(SHUFFLE_PARTITIONS, wanted)
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, usual)
+
+
 def merge_stateful(table: Table, rows: DataFrame, label: str, delete_where: str = "false") -> None:
     """Merge the output of a stateful stream, whose state advances only if the batch is computed."""
     if table.has(label):

@@ -1,12 +1,16 @@
 """Streams end in the batch result, whatever the batches, their order and the stops in between."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from hydrostar.plans.warehouse.load import LOADED
 from hydrostar.sources.schema import FACT_CONSUMPTION
 from hydrostar.streaming import expected_sql as sql
 from hydrostar.streaming import faults, readings
 from hydrostar.streaming.runner import Pace
-from tests.compare import assert_gapless, assert_matches_sql, name_of, query
+from tests.compare import assert_gapless, assert_matches_sql, name_of, query, rows_of
 from tests.tables import add_file, odd_rows, write_tables
 
 
@@ -67,3 +71,34 @@ def test_a_stop_between_fact_and_quarantine_loses_nothing(spark, sample_data, st
     result = readings.stream_fact_consumption(spark, folder, store)
     assert_matches_sql(result, folder, sql.READING_VERDICTS)
     assert_gapless(store[FACT_CONSUMPTION].read(), "fact_id")
+
+
+def test_the_fact_stream_refuses_a_table_that_was_loaded_in_batch(spark, small_town, store):
+    store[FACT_CONSUMPTION].replace(FACT_CONSUMPTION.empty(spark), LOADED)
+    with pytest.raises(ValueError, match="loaded in batch"):
+        readings.stream_fact_consumption(spark, small_town, store)
+
+
+def test_a_running_stream_takes_in_files_until_it_is_stopped(spark, tmp_path, store):
+    source = write_tables(tmp_path / "source", reading=[(1, 7, "2024-02-01", 20, 2)])
+    add_file(tmp_path, "reading", [(2, 7, "2024-01-01", 10, 1)])
+
+    def wait_for(state):
+        deadline = time.monotonic() + 120
+        table = store[readings.METER_STATE]
+        while rows_of(table.read().select("last_reading_id", "reading_count")) != [state]:
+            assert time.monotonic() < deadline and not job.done()
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor() as pool:
+        pace = Pace(every="200 milliseconds", state_partitions=2)
+        job = pool.submit(readings.stream_meter_state, spark, source, store, pace)
+        try:
+            wait_for((1, 1))
+            late = source / "reading.parquet" / "late.parquet"
+            late.hardlink_to(tmp_path / "reading.parquet" / "part-000.parquet")
+            wait_for((1, 2))
+        finally:
+            for stream in spark.streams.active:
+                stream.stop()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"

@@ -24,11 +24,12 @@ from hydrostar.plans.faults import outages, repairs
 from hydrostar.plans.incremental import as_of, dimensions, facts, totals
 from hydrostar.plans.intake import checks, ingest
 from hydrostar.plans.metering import accounts, registers, schedule, seasons, shifts
-from hydrostar.plans.reports import consumption, dashboard, sketches
+from hydrostar.plans.reports import consumption, dashboard, sketches, views
 from hydrostar.plans.warehouse import databases, export, load, nightly, snapshot, strict
 from hydrostar.plans.warehouse import preview as load_preview
 from hydrostar.session import build_session
 from hydrostar.sources.jdbc import Database
+from hydrostar.sources.names import NAMES_BY_LANGUAGE
 from hydrostar.sources.store import Store
 from hydrostar.streaming import faults as fault_streams
 from hydrostar.streaming import readings as reading_streams
@@ -37,7 +38,7 @@ from hydrostar.streaming.runner import Pace
 JOB_MODULES = (
     *(load, strict, snapshot, nightly, databases, export, load_preview),
     *(detector, variants, triage, detector_preview),
-    *(dashboard, consumption, sketches),
+    *(dashboard, consumption, sketches, views),
     *(ingest, checks),
     *(registers, schedule, seasons, shifts, accounts),
     *(outages, repairs),
@@ -70,7 +71,9 @@ def jobs() -> dict[str, Callable]:
 
 def read_database(path: str) -> Database:
     """Connection settings from a JSON file, which keeps passwords off the command line."""
-    return Database(**json.loads(Path(path).read_text()))
+    settings = json.loads(Path(path).read_text())
+    names = {**NAMES_BY_LANGUAGE[settings.pop("language", "en")], **settings.pop("names", {})}
+    return Database(**settings, names=names)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -56,8 +56,9 @@ def run_detector(
     warehouse = open_store(spark, target)
     if not warehouse[FACT_CONSUMPTION].exists():
         raise FileNotFoundError(f"no consumption fact has been loaded in {warehouse.path}")
+    star = StoredStar(warehouse.read)
     with scratch_scope(spark):
-        return _run(StoredStar(warehouse), warehouse, threshold, run_number, detected_at, labels)
+        return _run(star, warehouse, threshold, run_number, detected_at, labels)
 
 
 def _run(

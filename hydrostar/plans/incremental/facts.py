@@ -80,7 +80,7 @@ def merge_fact_consumption(spark: SparkSession, source: Source, target: Target =
         .when(F.col("fact_id") <= last_loaded_id, "updated")
         .otherwise("inserted")
     )
-    dated = StoredStar(warehouse).described(facts.read_with_history(), ["read_on"])
+    dated = StoredStar(warehouse.read).described(facts.read_with_history(), ["read_on"])
     return dated.select(
         "fact_id",
         "reading_id",
@@ -96,7 +96,7 @@ def merge_fact_fault(spark: SparkSession, source: Source, target: Target = None)
     """Merge opened, closed, reopened and deleted faults into the fault fact, and return it."""
     warehouse = open_store(spark, target)
     _follow_log(open_inputs(spark, source), warehouse, load.FAULTS, schema.FAULT_CHANGE)
-    faults = StoredStar(warehouse).faults("read_on")
+    faults = StoredStar(warehouse.read).faults("read_on")
     return faults.selectExpr(
         "fault_id", "read_on as started_on", "neighborhood_id", "fault_type", "duration_hours"
     )

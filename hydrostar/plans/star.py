@@ -11,8 +11,8 @@ Callers name the attributes they need and only those are joined in:
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Sequence
-from functools import cached_property
+from collections.abc import Callable, Collection, Sequence
+from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +26,8 @@ from hydrostar.operators.zscore import DEFAULT_THRESHOLD
 from hydrostar.plans import transform
 from hydrostar.sources import schema
 from hydrostar.sources.inputs import Inputs, Source, open_inputs
+from hydrostar.sources.jdbc import Database
+from hydrostar.sources.schema import TableSpec
 from hydrostar.sources.store import Store
 
 _SUBSCRIBER = ("full_name", "tariff", "subscription_year")
@@ -170,13 +172,13 @@ class LiveStar(Star):
 
 
 class StoredStar(Star):
-    """The star schema as a warehouse holds it."""
+    """The star schema as a warehouse holds it. ``read`` fetches one of its tables."""
 
-    def __init__(self, warehouse: Store):
-        self.warehouse = warehouse
+    def __init__(self, read: Callable[[TableSpec], DataFrame]):
+        self.read = cache(read)
 
     def subscribers(self, *attributes: str) -> DataFrame:
-        dimension = self.warehouse[schema.DIM_SUBSCRIBER].read()
+        dimension = self.read(schema.DIM_SUBSCRIBER)
         return self.described(dimension, _among(attributes, _PLACE))
 
     def facts(self, *attributes: str) -> DataFrame:
@@ -192,18 +194,18 @@ class StoredStar(Star):
 
     def facts_with(self, per_subscriber: DataFrame, *attributes: str) -> DataFrame:
         facts, salt = self.facts(*attributes), Salt(self._facts, "reading_id")
-        bound = self.warehouse[schema.DIM_SUBSCRIBER].read_written()
+        bound = self.read(schema.DIM_SUBSCRIBER)
         return lookup(facts, per_subscriber, "subscriber_id", row_bound=bound, salt=salt)
 
     def anomalies(self, *attributes: str) -> DataFrame:
-        return self.described(self.warehouse[schema.ANOMALY].read(), attributes)
+        return self.described(self.read(schema.ANOMALY), attributes)
 
     def faults(self, *attributes: str) -> DataFrame:
-        return self.described(self.warehouse[schema.FACT_FAULT].read(), attributes)
+        return self.described(self.read(schema.FACT_FAULT), attributes)
 
     @cached_property
     def _facts(self) -> DataFrame:
-        facts = self.warehouse[schema.FACT_CONSUMPTION].read()
+        facts = self.read(schema.FACT_CONSUMPTION)
         return facts.withColumn("hundredths", to_hundredths("consumption"))
 
     def described(self, rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
@@ -211,12 +213,12 @@ class StoredStar(Star):
         salt = Salt(rows, "reading_id") if "reading_id" in rows.columns else None
         if _among(attributes, _DAY):
             # At most one row per calendar day.
-            days = self.warehouse[schema.DIM_DATE].read().selectExpr("date_id", "date as read_on")
+            days = self.read(schema.DIM_DATE).selectExpr("date_id", "date as read_on")
             rows = _with_periods(rows.join(F.broadcast(days), "date_id"), attributes)
         if _among(attributes, _PLACE):
-            rows = _with_place(rows, self.warehouse[schema.DIM_NEIGHBORHOOD].read(), attributes)
+            rows = _with_place(rows, self.read(schema.DIM_NEIGHBORHOOD), attributes)
         if personal := _among(attributes, _SUBSCRIBER):
-            dimension = self.warehouse[schema.DIM_SUBSCRIBER].read()
+            dimension = self.read(schema.DIM_SUBSCRIBER)
             people = dimension.select("subscriber_id", *personal)
             rows = lookup(rows, people, "subscriber_id", salt=salt)
         return rows
@@ -225,5 +227,7 @@ class StoredStar(Star):
 def open_star(spark: SparkSession, source: Source) -> Star:
     """The stored star if ``source`` is a loaded warehouse, otherwise the live one."""
     if isinstance(source, Store) and source[schema.DIM_DATE].exists():
-        return StoredStar(source)
+        return StoredStar(source.read)
+    if isinstance(source, Database) and source.has(spark, schema.DIM_DATE):
+        return StoredStar(partial(source.read, spark))
     return LiveStar(open_inputs(spark, source))

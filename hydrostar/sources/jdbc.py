@@ -15,9 +15,10 @@ from hydrostar.sources.schema import TIME, TableSpec
 
 @dataclass(frozen=True)
 class Database:
-    """Where a database is and how hard it may be pressed.
+    """Where a database is, what it calls things, and how hard it may be pressed.
 
     ``options`` are passed to Spark's JDBC source (user, password and so on) and never printed.
+    ``names`` maps declared table and column names to the database's own, where they differ.
     ``connections`` caps the tasks that read or write one table at a time. ``text_type`` overrides
     the SQL type of string columns for databases that want something other than VARCHAR and TEXT.
     Tables created without ``foreign_keys`` take bulk inserts faster.
@@ -25,20 +26,27 @@ class Database:
 
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    names: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     text_type: str | None = None
     foreign_keys: bool = True
 
     def read(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
-        """A table with its declared types, fetched in ranges of its key."""
+        """A table with its declared names and types, fetched in ranges of its key."""
         key = spec.key[0]
-        low, high = self._ask(spark, spec, f'MIN("{key}")', f'MAX("{key}")')
+        low, high = self._ask(spark, spec, f"MIN({self._quoted(key)})", f"MAX({self._quoted(key)})")
         if low is None:
             return spec.empty(spark)
-        options = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.options}
-        return spec.select(
-            spark.read.jdbc(self.url, spec.name, key, low, high, self.connections, None, options)
+        rows = spark.read.jdbc(
+            self.url,
+            self._own(spec.name),
+            column=self._own(key),
+            lowerBound=low,
+            upperBound=high,
+            numPartitions=self.connections,
+            properties={"fetchsize": "10000", "preferTimestampNTZ": "true", **self.options},
         )
+        return spec.select(rows.select(*map(self._own, spec.columns)).toDF(*spec.columns))
 
     def count(self, spark: SparkSession, spec: TableSpec) -> int:
         """The number of rows in a table, as the database counts them."""
@@ -47,42 +55,52 @@ class Database:
     def append(self, spec: TableSpec, rows: DataFrame) -> None:
         """Insert rows in batches. Each task's rows go in as one transaction."""
         options = {"batchsize": "10000", "numPartitions": str(self.connections), **self.options}
-        spec.select(rows).write.jdbc(self.url, spec.name, "append", options)
+        renamed = spec.select(rows).toDF(*map(self._own, spec.columns))
+        renamed.write.jdbc(self.url, self._own(spec.name), "append", options)
 
-    def create(self, spark: SparkSession, spec: TableSpec) -> None:
-        """Create a table with its keys and rules as constraints, unless it exists."""
+    def has(self, spark: SparkSession, spec: TableSpec) -> bool:
+        """Whether a table exists."""
         with self._statement(spark) as statement:
             try:
-                statement.execute(f"SELECT 1 FROM {spec.name} WHERE 1 = 0")
+                statement.execute(f"SELECT 1 FROM {self._own(spec.name)} WHERE 1 = 0")
             except Py4JJavaError:
+                return False
+        return True
+
+    def create(self, spark: SparkSession, spec: TableSpec) -> None:
+        """Create a table with its keys and rules as constraints, unless it exists."""
+        if not self.has(spark, spec):
+            with self._statement(spark) as statement:
                 statement.execute(self.create_statement(spec))
 
     def create_statement(self, spec: TableSpec) -> str:
         """Standard SQL that defines a table."""
-        parts = [
-            f'"{name}" {self._sql_type(spec, name)}{" NOT NULL" if name in spec.required else ""}'
-            for name in spec.columns
-        ]
-        key = ", ".join(f'"{name}"' for name in spec.key)
-        parts.append(f"PRIMARY KEY ({key})")
-        parts += [f'UNIQUE ("{name}")' for name in spec.unique]
+        parts = [self._column_definition(spec, name) for name in spec.columns]
+        parts.append(f"PRIMARY KEY ({', '.join(map(self._quoted, spec.key))})")
+        parts += [f"UNIQUE ({self._quoted(name)})" for name in spec.unique]
         parts += [
-            f'FOREIGN KEY ("{name}") REFERENCES {parent}'
+            f"FOREIGN KEY ({self._quoted(name)}) REFERENCES {self._own(parent)}"
             for name, parent in spec.references.items()
             if self.foreign_keys
         ]
-        return f"CREATE TABLE {spec.name} ({', '.join(parts)})"
+        return f"CREATE TABLE {self._own(spec.name)} ({', '.join(parts)})"
+
+    def _own(self, name: str) -> str:
+        return self.names.get(name, name)
+
+    def _quoted(self, column: str) -> str:
+        return f'"{self._own(column)}"'
 
-    def _sql_type(self, spec: TableSpec, name: str) -> str:
-        kind = spec.columns[name]
-        if kind != "string":
-            return "TIMESTAMP" if kind == TIME else kind.upper()
-        length = spec.max_length.get(name)
-        return self.text_type or (f"VARCHAR({length})" if length else "TEXT")
+    def _column_definition(self, spec: TableSpec, name: str) -> str:
+        kind, length = spec.columns[name], spec.max_length.get(name)
+        text = self.text_type or (f"VARCHAR({length})" if length else "TEXT")
+        sql_type = {"string": text, TIME: "TIMESTAMP"}.get(kind, kind.upper())
+        return f"{self._quoted(name)} {sql_type}{' NOT NULL' if name in spec.required else ''}"
 
     def _ask(self, spark: SparkSession, spec: TableSpec, *aggregates: str) -> list[int | None]:
+        question = f"SELECT {', '.join(aggregates)} FROM {self._own(spec.name)}"
         with self._statement(spark) as statement:
-            result = statement.executeQuery(f"SELECT {', '.join(aggregates)} FROM {spec.name}")
+            result = statement.executeQuery(question)
             result.next()
             values = [result.getObject(column + 1) for column in range(len(aggregates))]
         return [None if value is None else int(value) for value in values]

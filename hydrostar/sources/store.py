@@ -188,6 +188,10 @@ class Store:
     def __getitem__(self, spec: TableSpec) -> Table:
         return Table(self.spark, f"{self.path}/{spec.name}", spec)
 
+    def read(self, spec: TableSpec) -> DataFrame:
+        """The current rows of a table."""
+        return self[spec].read()
+
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a result table whose columns are those of ``rows``, and read it back."""
         table = self[TableSpec(name, dict(rows.dtypes))]

@@ -83,7 +83,7 @@ def stream_fact_consumption(
         )
 
     run_stream(pace.read(tables, "reading"), warehouse, "fact_stream", pace, append)
-    stored = union_all([StoredStar(warehouse).facts("read_on"), quarantine.read()])
+    stored = union_all([StoredStar(warehouse.read).facts("read_on"), quarantine.read()])
     return stored.selectExpr(
         "reading_id",
         "read_on",

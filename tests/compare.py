@@ -80,7 +80,7 @@ def files_in(folder: str | Path) -> dict[Path, int]:
 
 
 def name_of(value) -> str:
-    """A test id for a job, and none for the SQL beside it."""
+    """A test id that names the job and leaves out the long SQL beside it."""
     return getattr(value, "__name__", "sql")
 
 

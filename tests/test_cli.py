@@ -25,9 +25,9 @@ def test_options_are_parsed_by_their_declared_types(tmp_path):
     listed = parse(["consumption_percentiles", "--source", "x", "--percents", "5", "95"])
     assert listed.percents == [5, 95]
     settings = tmp_path / "database.json"
-    settings.write_text(json.dumps({"url": "jdbc:derby:memory:x", "connections": 3}))
+    settings.write_text(json.dumps({"url": "jdbc:derby:memory:x", "language": "tr"}))
     sides = ["--source-database", str(settings), "--target-database", str(settings)]
-    assert parse(["load_between_databases", *sides]).target.connections == 3
+    assert parse(["load_between_databases", *sides]).target.names["meter"] == "sayac"
 
 
 def test_a_job_that_writes_needs_a_target():

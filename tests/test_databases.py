@@ -1,23 +1,27 @@
 """The load between databases, on the in-process Derby engine that Spark bundles."""
 
-from dataclasses import replace
 from uuid import uuid4
 
+from hydrostar.plans.reports import dashboard
+from hydrostar.plans.reports import expected_sql as report_sql
 from hydrostar.plans.warehouse import expected_sql as sql
-from hydrostar.plans.warehouse.databases import load_between_databases
+from hydrostar.plans.warehouse.databases import detect_in_database, load_between_databases
 from hydrostar.sources import schema
 from hydrostar.sources.inputs import open_inputs
 from hydrostar.sources.jdbc import Database
+from hydrostar.sources.names import TURKISH_NAMES
 from tests.compare import assert_gapless, assert_matches_sql, rows_of
 from tests.tables import add_file, small_town_rows, write_tables
 
 
-def new_database():
-    return Database(f"jdbc:derby:memory:{uuid4().hex};create=true", connections=2, text_type="CLOB")
+def new_database(**settings):
+    url = f"jdbc:derby:memory:{uuid4().hex};create=true"
+    return Database(url, connections=2, text_type="CLOB", **settings)
 
 
-def test_load_from_one_database_into_another(spark, odd):
-    operational, warehouse = replace(new_database(), foreign_keys=False), new_database()
+def test_load_detect_and_report_on_databases_with_turkish_names(spark, odd):
+    operational = new_database(names=TURKISH_NAMES, foreign_keys=False)
+    warehouse = new_database(names=TURKISH_NAMES)
     for spec in schema.OPERATIONAL:
         operational.create(spark, spec)
         operational.append(spec, open_inputs(spark, odd)[spec.name])
@@ -25,6 +29,14 @@ def test_load_from_one_database_into_another(spark, odd):
     assert_matches_sql(load_between_databases(spark, operational, warehouse), odd, sql.LOAD_SUMMARY)
     for spec, expected in zip(schema.FACTS, (sql.CONSUMPTION_FACTS, sql.FAULT_FACTS)):
         assert_matches_sql(warehouse.read(spark, spec).drop("fact_id"), odd, expected)
+    assert spark.read.jdbc(warehouse.url, "dim_mahalle").columns[-1] == "ilce"
+
+    counts = detect_in_database(spark, warehouse).first()
+    anomalies = warehouse.read(spark, schema.ANOMALY)
+    assert counts.rows_appended == anomalies.where("detected_at is not null").count()
+    assert_gapless(anomalies, "anomaly_id")
+    detail = dashboard.anomaly_detail(spark, warehouse).drop("anomaly_id")
+    assert_matches_sql(detail, odd, report_sql.ANOMALY_DETAIL)
 
 
 def test_a_later_load_adds_only_what_is_new_even_if_a_task_repeats(spark, tmp_path, monkeypatch):

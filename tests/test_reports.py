@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from hydrostar.plans.reports import consumption, dashboard, sketches
+from hydrostar.plans.reports import consumption, dashboard, sketches, views
 from hydrostar.plans.reports import expected_sql as sql
 from hydrostar.plans.star_sql import FACTS, MONTH
 from hydrostar.plans.warehouse.load import load_warehouse
@@ -55,6 +55,14 @@ def test_analyses_also_run_on_a_loaded_warehouse(spark, odd, store):
         check(spark, report, store, odd)
 
 
+def test_sql_runs_on_either_layer_in_either_language(spark, small_town, store):
+    open_faults = "select count(*) from fault where ended_at is null"
+    assert rows_of(views.run_sql(spark, small_town, open_faults)) == [(2,)]
+    load_warehouse(spark, small_town, store)
+    longest = "select max_by(ay_adi, ariza_suresi_saat) from fact_ariza natural join dim_zaman"
+    assert rows_of(views.run_sql(spark, store, longest, language="tr")) == [("Mart",)]
+
+
 @pytest.mark.parametrize(
     ("report", "expected"),
     [

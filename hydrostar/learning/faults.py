@@ -25,6 +25,8 @@ REPAIR_MODEL = TableSpec(
     "repair_hours_model", {"trait": "string", "value": "string", "effect": "double"}
 )
 WORD_FEATURES = 2**15
+# The size of the model. Types are free text, and a tail of one-off spellings cannot be learned.
+MAX_FAULT_CLASSES = 200
 # The number of faults to come is scaled from those in this many months before the cutoff.
 FAULT_RATE_MONTHS = 24
 
@@ -97,7 +99,8 @@ def classify_fault_type(
     """Infer the type of every later or untyped fault from the words of its whole note.
 
     Naive Bayes learns from the typed faults before the cutoff. Spellings of a type that differ only
-    in case, spaces or accents are one class, which is predicted in its commonest spelling.
+    in case, spaces or accents are one class, which is predicted in its commonest spelling. The
+    stored quality compares its accuracy with that of always naming the commonest type.
     """
     fault, store = open_inputs(spark, source)["fault"], open_store(spark, target)
     words = F.regexp_extract_all(fold("coalesce(description, '')"), F.lit(r"\p{L}+"), 0)
@@ -114,22 +117,29 @@ def classify_fault_type(
         path = save_model(store, "fault_type", model)
         guesses = NaiveBayesModel.load(path).transform(others)
         scored = lookup(guesses.withColumn("label", F.expr("int(prediction)")), classes, "label")
-    accuracy = scored.where("fault_type is not null").select(
-        F.expr("count(*) as scored_rows"),
-        F.expr("avg(int(predicted_type = fault_type)) as model"),
-        F.lit(None).alias("baseline"),
+    stored = store.publish("fault_type", scored.select("fault_id", "fault_type", "predicted_type"))
+    commonest = classes.selectExpr("max_by(predicted_type, training_faults)").scalar()
+    accuracy = stored.withColumn("commonest", commonest).selectExpr(
+        "count(fault_type) as scored_rows",
+        "avg(int(predicted_type = fault_type)) as model",
+        "avg(int(commonest = fault_type)) as baseline",
     )
     report_quality(store, "fault_type", "accuracy", accuracy, path)
-    return scored.select("fault_id", "fault_type", "predicted_type")
+    return stored
 
 
 def _classes(training: DataFrame) -> DataFrame:
-    """Each kind of fault with its commonest spelling, numbered from 0 as Spark ML expects."""
+    """The kinds of fault with their commonest spelling, numbered from 0 as Spark ML expects."""
     return (
         training.groupBy("kind", "fault_type")
         .count()
         .groupBy("kind")
-        .agg(F.expr("max(struct(count, fault_type)).fault_type as predicted_type"))
+        .agg(
+            F.expr("max(struct(count, fault_type)).fault_type as predicted_type"),
+            F.expr("sum(count) as training_faults"),
+        )
+        .orderBy(F.desc("training_faults"), "kind")
+        .limit(MAX_FAULT_CLASSES)
         .withColumn("label", F.expr("row_number() over (order by kind) - 1"))
     )
 
@@ -180,19 +190,22 @@ def forecast_neighborhood_faults(
 
 def _share_out(counts: DataFrame, coming: str) -> DataFrame:
     """Divide the city's ``coming`` faults, a SQL aggregate, among the neighborhoods."""
-    city = counts.selectExpr(
-        f"try_divide({coming}, sum(past_faults)) as scale",
+    figures = counts.selectExpr(
+        f"try_divide({coming}, sum(past_faults)) as coming_per_past",
         "avg(past_faults) as mean",
         "var_pop(past_faults) as variance",
-        "avg(size) as size",
+        "avg(size) as mean_size",
         "var_pop(size) as size_variance",
-        "greatest(least(regr_slope(past_faults, size), try_divide(avg(past_faults), avg(size))), 0)"
-        " as slope",
-    ).fillna(0).first()
-    unexplained = city.variance - city.slope**2 * city.size_variance - city.mean
-    mean_square = city.mean**2 + city.slope**2 * city.size_variance
-    dispersion = max(unexplained, 0) / mean_square if mean_square else 0.0
-    prior = f"greatest({city.mean}d + {city.slope}d * (size - {city.size}d), 0)"
+        "regr_slope(past_faults, size) as slope",
+    )
+    city = figures.fillna(0).first()
+    # The prior is a line through the city's mean that neither falls nor starts below zero.
+    slope = min(max(city.slope, 0), city.mean / city.mean_size) if city.mean_size else 0
+    prior = f"greatest({city.mean}d + {slope}d * (size - {city.mean_size}d), 0)"
+    # Neighborhoods differ by the variance that neither their size nor Poisson chance explains.
+    explained = slope**2 * city.size_variance
+    unexplained = max(city.variance - explained - city.mean, 0)
+    dispersion = unexplained / (city.mean**2 + explained) if unexplained else 0
     blended = f"{prior} * (1 + {dispersion}d * past_faults) / (1 + {dispersion}d * {prior})"
-    expected = f"{city.scale}d * {blended} as expected_faults"
+    expected = f"{city.coming_per_past}d * {blended} as expected_faults"
     return counts.selectExpr("neighborhood_id", "past_faults", "actual_faults", expected)

@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from hydrostar.operators import zscore
 from hydrostar.operators.groups import split_by_group_size
-from hydrostar.operators.joins import lookup, union_all
+from hydrostar.operators.joins import Salt, lookup, union_all
 from hydrostar.operators.quantiles import histogram
 from hydrostar.sources.scratch import materialize
 
@@ -47,7 +47,7 @@ def clip(rows: DataFrame, key: str, threshold: float) -> Clipped:
     Equal values always leave together, so the work is done on histograms. One that fits the group
     row limit is clipped to the end within a task. Larger ones take a Spark pass per round.
     """
-    ordinary, large = split_by_group_size(materialize(histogram(rows, [key])), key)
+    ordinary, large = split_by_group_size(materialize(histogram(rows, [key])), key, "hundredths")
     parts = [_clip_in_tasks(ordinary, key, threshold)]
     if large is not None:
         parts.append(_clip_in_passes(large, key, threshold))
@@ -105,7 +105,7 @@ def _clip_in_passes(weighted: DataFrame, key: str, threshold: float) -> Clipped:
         remaining = "if(round_number is null, weight, 0)"
         baselines = materialize(zscore.baselines(state, [key], threshold, remaining))
         leaves = F.isnull("round_number") & zscore.is_outlier()
-        marked = lookup(state, baselines, key).withColumns(
+        marked = lookup(state, baselines, key, salt=Salt(state, "hundredths")).withColumns(
             {
                 "round_number": F.when(leaves, round_number).otherwise(F.col("round_number")),
                 "z_score": F.when(leaves, zscore.z_score()).otherwise(F.col("z_score")),

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hydrostar.operators.joins import lookup
+from hydrostar.operators.joins import Salt, lookup
 from hydrostar.session import group_row_limit
 from hydrostar.sources.scratch import materialize
 
@@ -25,10 +25,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     moves: list[DataFrame] = []
     while not moves or edges.count() > limit:
         moves.append(materialize(_choose_leaders(edges, seed=len(moves))))
-        edges = materialize(_contract(edges, moves[-1]))
+        edges = materialize(_follow_leaders(edges, moves[-1]))
     labels = edges.coalesce(1).mapInArrow(_label_remainder, "node bigint, component bigint")
     for move in reversed(moves):
-        followed = lookup(move, labels.withColumnRenamed("node", "leader"), "leader", "left", move)
+        leaders = labels.withColumnRenamed("node", "leader")
+        followed = lookup(move, leaders, "leader", "left", row_bound=move, salt=Salt(move, "node"))
         labels = followed.selectExpr("node", "coalesce(component, leader) as component")
     return labels
 
@@ -41,11 +42,12 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.expr(f"min_by(offer, {rank.format('offer')}) as leader"))
 
 
-def _contract(edges: DataFrame, moves: DataFrame) -> DataFrame:
-    for end in ("a", "b"):
-        moved = lookup(edges, moves.withColumnRenamed("node", end), end)
-        edges = moved.drop(end).withColumnRenamed("leader", end)
-    return edges.where("a != b").selectExpr("least(a, b) as a", "greatest(a, b) as b").distinct()
+def _follow_leaders(edges: DataFrame, moves: DataFrame) -> DataFrame:
+    moved = edges
+    for end, other in (("a", "b"), ("b", "a")):
+        moved = lookup(moved, moves.toDF(end, f"new_{end}"), end, salt=Salt(edges, other))
+    ends = ("least(new_a, new_b) as a", "greatest(new_a, new_b) as b")
+    return moved.where("new_a != new_b").selectExpr(*ends).distinct()
 
 
 def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,15 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from hydrostar.operators.joins import lookup
+from hydrostar.operators.joins import Salt, lookup
 from hydrostar.session import group_row_limit
 from hydrostar.sources.scratch import materialize
 
 
-def split_by_group_size(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of groups within the group row limit, and those of larger groups, if any."""
-    limit = group_row_limit(rows.sparkSession)
+def split_by_group_size(
+    rows: DataFrame, key: str, varying: str
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of groups within the group row limit, and those of larger groups, if any.
+
+    ``rows`` is a stored table, and ``varying`` a column that differs between the rows of a group.
+    """
+    limit, salt = group_row_limit(rows.sparkSession), Salt(rows, varying)
     large = materialize(rows.groupBy(key).count().where(f"count > {limit}").select(key))
     if large.isEmpty():
         return rows, None
-    return lookup(rows, large, key, "anti"), lookup(rows, large, key, "semi")
+    return lookup(rows, large, key, "anti", salt=salt), lookup(rows, large, key, "semi", salt=salt)

@@ -24,13 +24,13 @@ class Salt(NamedTuple):
     scan: DataFrame
     by: str
 
-    def hot_keys(self, key: str) -> list[int]:
-        """The commonest integer keys that a sample shows to be beyond the group row limit."""
+    def hot_values(self, digest: str) -> list[int]:
+        """The commonest values of a bigint expression that a sample puts beyond the row limit."""
         limit = group_row_limit(self.scan.sparkSession)
         fraction = min(SAMPLES_AT_LIMIT / limit, 1.0)
-        counts = self.scan.select(key).dropna().sample(fraction, seed=0).groupBy(key).count()
+        counts = self.scan.sample(fraction, seed=0).groupBy(F.expr(digest)).count()
         hot = counts.where(F.col("count") > limit * fraction).orderBy(F.desc("count"))
-        return [row[key] for row in hot.take(MAX_SALTED_KEYS)]
+        return [value for value, _ in hot.take(MAX_SALTED_KEYS)]
 
 
 def fits_broadcast(table: DataFrame, row_bound: DataFrame) -> bool:
@@ -65,15 +65,26 @@ def lookup(
         return _private_join(rows, table, keys, how)
     if fits_broadcast(table, table if row_bound is None else row_bound):
         return _private_join(rows, F.broadcast(table), keys, how)
-    if salt and (hot := salt.hot_keys(keys[0])):
-        is_hot = f"{keys[0]} in ({', '.join(f'{key}L' for key in hot)})"
-        ways = 4 * shuffle_partitions(rows.sparkSession)
-        rows = rows.selectExpr("*", f"if({is_hot}, pmod(hash({salt.by}), {ways}), 0) as _salt")
-        table = table.selectExpr("*", f"explode(sequence(0, if({is_hot}, {ways - 1}, 0))) as _salt")
-        return _private_join(rows, table, [*keys, "_salt"], how).drop("_salt")
+    if salt:
+        return _salted_join(rows, table, keys, how, salt)
     return _private_join(rows, table, keys, how)
 
 
+def _salted_join(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str, salt: Salt
+) -> DataFrame:
+    kinds = dict(rows.dtypes)
+    digest = f"xxhash64({', '.join(f'cast({key} as {kinds[key]})' for key in keys)})"
+    hot = salt.hot_values(digest)
+    if not hot:
+        return _private_join(rows, table, keys, how)
+    is_hot = f"{digest} in ({', '.join(f'{value}L' for value in hot)})"
+    ways = 4 * shuffle_partitions(rows.sparkSession)
+    spread = rows.selectExpr("*", f"if({is_hot}, pmod(hash({salt.by}), {ways}), 0) as _salt")
+    copied = table.selectExpr("*", f"explode(sequence(0, if({is_hot}, {ways - 1}, 0))) as _salt")
+    return _private_join(spread, copied, [*keys, "_salt"], how).drop("_salt")
+
+
 def _private_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
     """An equi-join whose shuffles no other step can share.
 

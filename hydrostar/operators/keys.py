@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from hydrostar.operators.ordering import Ordering, position
 from hydrostar.sources.scratch import materialize
 
+# One offset per staged file. At 128 MB a file, this many cover 500 TB.
+MAX_BROADCAST_OFFSETS = 4_000_000
+
 
 def next_id(rows: DataFrame, column: str) -> int:
     """One above the highest id in use, or 1 when there is none."""
@@ -41,11 +44,12 @@ class Staged(NamedTuple):
 
     def numbered(self, name: str, start: int = 1) -> DataFrame:
         """The chosen rows with gapless ids from ``start``, in no particular order."""
-        # One row for each task that wrote a file.
         files = self.chosen.groupBy("_file").count()
         offsets = files.selectExpr("_file", "sum(count) over (order by _file) - count as _offset")
+        if len(self.chosen._jdf.inputFiles()) <= MAX_BROADCAST_OFFSETS:
+            offsets = F.broadcast(offsets)
         return (
-            self.chosen.join(F.broadcast(offsets), "_file")
+            self.chosen.join(offsets, "_file")
             .withColumn(name, F.expr(f"{start} + _offset + _row_in_file"))
             .drop("_file", "_offset", "_row_in_file")
         )

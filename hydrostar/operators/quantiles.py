@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hydrostar.operators.groups import split_by_group_size
-from hydrostar.operators.joins import lookup, union_all
+from hydrostar.operators.joins import Salt, lookup, union_all
 from hydrostar.sources.scratch import materialize
 
 # A ten-digit amount has under 2^35 values, so a group has at most 2^18 bands of 2^17 values.
@@ -49,22 +49,24 @@ def values_at_ranks(
     return candidates.withColumn("reached", reached).groupBy(*keys, "n").agg(*picks)
 
 
-def attach_median_and_mad(rows: DataFrame, key: str) -> DataFrame:
+def attach_median_and_mad(rows: DataFrame, key: str, row_id: str) -> DataFrame:
     """Add each group's median and median absolute deviation, scaled to stay whole numbers.
 
     ``median_x2`` is twice the median and ``mad_x4`` four times the deviation. A group within the
     row limit is measured in one task. A larger one is first reduced to a histogram, and searched by
     band if even that is beyond the limit. ``rows`` is read several times.
     """
-    ordinary, large = split_by_group_size(rows, key)
+    ordinary, large = split_by_group_size(rows, key, row_id)
     measured = _measure_in_tasks(ordinary, key, weight="1")
     if large is None:
         return measured
-    few_values, many_values = split_by_group_size(materialize(histogram(large, [key])), key)
+    values = materialize(histogram(large, [key]))
+    few_values, many_values = split_by_group_size(values, key, "hundredths")
     groups = [_measure_in_tasks(few_values, key, "weight").select(key, *_MEASURES).distinct()]
     if many_values is not None:
         groups.append(_measure_by_band(many_values, key))
-    return measured.unionByName(lookup(rows, materialize(union_all(groups)), key))
+    summaries = materialize(union_all(groups))
+    return measured.unionByName(lookup(rows, summaries, key, salt=Salt(rows, row_id)))
 
 
 def _measure_in_tasks(rows: DataFrame, key: str, weight: str) -> DataFrame:

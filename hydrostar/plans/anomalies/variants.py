@@ -100,7 +100,7 @@ def anomalies_robust(spark: SparkSession, source: Source, threshold: float = 3.5
     """
     facts = open_star(spark, source).facts("subscriber_id")
     volumes = materialize(facts.select("reading_id", "subscriber_id", "hundredths"))
-    measured = attach_median_and_mad(volumes, "subscriber_id")
+    measured = attach_median_and_mad(volumes, "subscriber_id", "reading_id")
     offset_x4 = "(4 * hundredths - 2 * median_x2)"
     limit = zscore.exact_threshold(threshold) / MAD_TO_STDDEV
     far = f"abs({offset_x4}) * {limit.denominator} >= mad_x4 * {limit.numerator}"

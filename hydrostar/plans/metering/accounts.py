@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hydrostar.functions.text import blank_to_null
 from hydrostar.operators.components import connected_components
-from hydrostar.operators.joins import lookup
+from hydrostar.operators.joins import Salt, lookup
 from hydrostar.operators.ordering import Ordering, group_sum, position
 from hydrostar.plans.star import LiveStar
 from hydrostar.sources.inputs import Source, open_inputs
@@ -23,25 +23,22 @@ def link_subscriber_accounts(spark: SparkSession, source: Source) -> DataFrame:
     subscriber = open_inputs(spark, source)["subscriber"]
     phone = F.expr("if(phone rlike '[1-9]', regexp_replace(phone, '[^0-9]', ''), null)")
     address = F.concat(F.expr("string(neighborhood_id)"), F.lit(" "), blank_to_null("address"))
-    contacts = (
-        subscriber.select("subscriber_id", F.explode(F.array(phone, address)).alias("contact"))
-        .where("contact is not null")
-        .withColumn("digest", F.xxhash64("contact"))
-    )
+    both = F.explode(F.array(phone, address)).alias("contact")
+    contacts = subscriber.select("subscriber_id", both).where("contact is not null")
     # Each account links to the lowest one on its contact: one edge per account, never per pair.
     hubs = (
-        contacts.groupBy("digest", "contact")
+        contacts.groupBy("contact")
         .agg(F.expr("min(subscriber_id) as a"), F.expr("count(*) as accounts"))
         .where("accounts > 1")
     )
-    edges = lookup(contacts, hubs, ["digest", "contact"]).selectExpr("a", "subscriber_id as b")
-    members = materialize(connected_components(edges.where("a != b")))
+    shared = lookup(contacts, hubs, "contact", "inner", subscriber, Salt(contacts, "subscriber_id"))
+    edges = shared.selectExpr("a", "subscriber_id as b").where("a != b")
+    members = materialize(connected_components(edges))
     groups = members.groupBy("component").agg(
         F.expr("min(node) as group_id"), F.expr("count(*) as group_size")
     )
-    linked = lookup(members, groups, "component", row_bound=members).selectExpr(
-        "node as subscriber_id", "group_id", "group_size"
-    )
+    sized = lookup(members, groups, "component", row_bound=members, salt=Salt(members, "node"))
+    linked = sized.selectExpr("node as subscriber_id", "group_id", "group_size")
     return lookup(subscriber, linked, "subscriber_id", "left", row_bound=members).selectExpr(
         "subscriber_id",
         "coalesce(group_id, subscriber_id) as group_id",

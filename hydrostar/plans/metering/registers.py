@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrostar.functions.amounts import from_hundredths, to_hundredths
-from hydrostar.operators.joins import lookup
+from hydrostar.operators.joins import Salt, lookup
 from hydrostar.operators.ordering import Ordering, first, previous, running_sum
 from hydrostar.sources.inputs import Source, open_inputs
 from hydrostar.sources.schema import AMOUNT, COUNT, ID, READING, TableSpec
+from hydrostar.sources.scratch import materialize, scratch_scope
 from hydrostar.sources.store import Target, open_store
 
 CLEAN_READING = TableSpec(
@@ -139,6 +140,7 @@ def clean_readings(spark: SparkSession, source: Source, target: Target = None) -
     )
     cleaned = store[CLEAN_READING].read()
     copied = cleaned.where("copy_count > 1").selectExpr(*same, "reading_id as kept_reading_id")
-    copies = lookup(reading, copied, same).where("reading_id != kept_reading_id")
-    store[DROPPED_COPY].replace(copies)
+    with scratch_scope(spark):
+        copies = lookup(reading, materialize(copied), same, salt=Salt(reading, "reading_id"))
+        store[DROPPED_COPY].replace(copies.where("reading_id != kept_reading_id"))
     return cleaned

@@ -46,9 +46,11 @@ def _with_periods(rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
     return rows.withColumns(periods) if periods else rows
 
 
-def _with_place(rows: DataFrame, neighborhood: DataFrame, attributes: Sequence[str]) -> DataFrame:
+def _with_place(
+    rows: DataFrame, neighborhood: DataFrame, attributes: Sequence[str], salt: Salt | None
+) -> DataFrame:
     places = neighborhood.select("neighborhood_id", *_among(attributes, _PLACE))
-    return lookup(rows, places, "neighborhood_id")
+    return lookup(rows, places, "neighborhood_id", salt=salt)
 
 
 class Star(ABC):
@@ -103,7 +105,8 @@ class LiveStar(Star):
 
     def subscribers(self, *attributes: str) -> DataFrame:
         dimension = transform.subscriber_dimension(self.tables["subscriber"])
-        placed = _with_place(dimension, self.tables["neighborhood"], attributes)
+        salt = Salt(dimension, "subscriber_id")
+        placed = _with_place(dimension, self.tables["neighborhood"], attributes, salt)
         return placed.select(*_among(("subscriber_id", *attributes), _OWNER))
 
     def owners(self, *attributes: str) -> DataFrame:
@@ -112,8 +115,8 @@ class LiveStar(Star):
         people = transform.subscriber_dimension(self.tables["subscriber"]).select(
             "subscriber_id", "neighborhood_id", *_among(attributes, _SUBSCRIBER)
         )
-        owned = self._by_subscriber(meter, people)
-        placed = _with_place(owned, self.tables["neighborhood"], attributes)
+        owned, salt = self._by_subscriber(meter, people), Salt(people, "meter_id")
+        placed = _with_place(owned, self.tables["neighborhood"], attributes, salt)
         return placed.select("meter_id", *_among(attributes, (*_OWNER, "meter_type")))
 
     def facts(self, *attributes: str) -> DataFrame:
@@ -146,7 +149,7 @@ class LiveStar(Star):
     def faults(self, *attributes: str) -> DataFrame:
         timed = transform.with_duration(self.tables["fault"])
         dated = _with_periods(timed.withColumn("read_on", F.expr(transform.FAULT_DAY)), attributes)
-        return _with_place(dated, self.tables["neighborhood"], attributes)
+        return _with_place(dated, self.tables["neighborhood"], attributes, Salt(timed, "fault_id"))
 
     def dates(self) -> DataFrame:
         """The date dimension that a first load of these tables would store."""
@@ -216,7 +219,7 @@ class StoredStar(Star):
             days = self.read(schema.DIM_DATE).selectExpr("date_id", "date as read_on")
             rows = _with_periods(rows.join(F.broadcast(days), "date_id"), attributes)
         if _among(attributes, _PLACE):
-            rows = _with_place(rows, self.read(schema.DIM_NEIGHBORHOOD), attributes)
+            rows = _with_place(rows, self.read(schema.DIM_NEIGHBORHOOD), attributes, salt)
         if personal := _among(attributes, _SUBSCRIBER):
             dimension = self.read(schema.DIM_SUBSCRIBER)
             people = dimension.select("subscriber_id", *personal)

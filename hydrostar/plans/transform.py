@@ -80,19 +80,20 @@ def with_owner(reading: DataFrame, meter: DataFrame, subscriber: DataFrame) -> D
     return lookup(reading, owners, "meter_id", "left", meter, Salt(reading, "reading_id"))
 
 
-def _screen_place(rows: DataFrame, neighborhood: DataFrame) -> DataFrame:
-    placed = mark_known(rows, neighborhood, "neighborhood_id", "_placed")
+def _screen_place(rows: DataFrame, row_id: str, neighborhood: DataFrame) -> DataFrame:
+    placed = mark_known(rows, neighborhood, "neighborhood_id", "_placed", Salt(rows, row_id))
     return placed.withColumn("reason", first_broken(_NEIGHBORHOOD_RULE)).drop("_placed")
 
 
 def screen_subscribers(subscriber: DataFrame, neighborhood: DataFrame) -> DataFrame:
     """Dimension rows; a subscriber needs a known neighborhood."""
-    return _screen_place(subscriber_dimension(subscriber), neighborhood)
+    return _screen_place(subscriber_dimension(subscriber), "subscriber_id", neighborhood)
 
 
 def screen_faults(fault: DataFrame, neighborhood: DataFrame) -> DataFrame:
     """Faults with their duration; a fault needs a known neighborhood."""
-    return _screen_place(with_duration(fault.drop("status", "description")), neighborhood)
+    timed = with_duration(fault.drop("status", "description"))
+    return _screen_place(timed, "fault_id", neighborhood)
 
 
 def screen_readings(

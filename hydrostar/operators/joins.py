@@ -19,7 +19,11 @@ SAMPLES_AT_LIMIT = 50
 
 
 class Salt(NamedTuple):
-    """How to spread hot keys: a cheap ``scan`` to find them in, and a column that varies within."""
+    """How to spread the hot keys of a join.
+
+    They are looked for in ``scan``, a cheap frame in which the same keys are hot as in the joined
+    rows. ``by`` is a column of the joined rows that varies within one key.
+    """
 
     scan: DataFrame
     by: str

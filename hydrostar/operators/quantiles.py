@@ -11,8 +11,8 @@ from hydrostar.operators.groups import split_by_group_size
 from hydrostar.operators.joins import Salt, lookup, union_all
 from hydrostar.sources.scratch import materialize
 
-# A ten-digit amount has under 2^35 values, so a group has at most 2^18 bands of 2^17 values.
-BAND_BITS = 17
+# A ten-digit amount has under 2^35 values, so a group has at most 2^23 bands of 2^12 values.
+BAND_BITS = 12
 
 # Each of these is twice the median of its expression.
 _MEASURES = {"median_x2": "hundredths", "mad_x4": "abs(2 * hundredths - median_x2)"}

@@ -100,8 +100,9 @@ def screen_readings(
     reading: DataFrame, meter: DataFrame, subscriber: DataFrame, neighborhood: DataFrame
 ) -> DataFrame:
     """Readings with their owner; a reading needs a consumption and all three of its parents."""
-    owners = mark_known(meter_owners(meter, subscriber), neighborhood, "neighborhood_id", "_placed")
-    owned = lookup(reading, owners, "meter_id", "left", meter, Salt(reading, "reading_id"))
+    owners, salt = meter_owners(meter, subscriber), Salt(subscriber, "meter_id")
+    placed = mark_known(owners, neighborhood, "neighborhood_id", "_placed", salt)
+    owned = lookup(reading, placed, "meter_id", "left", meter, Salt(reading, "reading_id"))
     return owned.withColumn("reason", first_broken(_READING_RULES)).drop("_placed")
 
 

@@ -7,18 +7,20 @@ or fewer can never reach two standard deviations.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrostar.functions.labels import TURKISH, Labels
-from hydrostar.operators.keys import next_id, stage_for_numbering
+from hydrostar.operators.keys import Staged, next_id, stage_for_numbering
 from hydrostar.operators.zscore import DEFAULT_THRESHOLD
 from hydrostar.plans.star import LiveStar, Star, StoredStar, open_star
 from hydrostar.plans.transform import flag_anomalies
 from hydrostar.plans.warehouse.load import CONSUMPTION, load_facts
+from hydrostar.session import concurrently
 from hydrostar.sources.inputs import Source, open_inputs
 from hydrostar.sources.schema import ANOMALY, COUNT, FACT_CONSUMPTION, ID, TableSpec
 from hydrostar.sources.scratch import scratch_scope
@@ -57,28 +59,44 @@ def run_detector(
     if not warehouse[FACT_CONSUMPTION].exists():
         raise FileNotFoundError(f"no consumption fact has been loaded in {warehouse.path}")
     star = StoredStar(warehouse.read)
-    with scratch_scope(spark):
-        return _run(star, warehouse, threshold, run_number, detected_at, labels)
+    _run(star, warehouse, {run_number: threshold}, detected_at, labels)
+    return warehouse[DETECTOR_RUN].read_written(_label(run_number))
+
+
+def _label(run_number: int | None) -> str:
+    return "run" if run_number is None else f"run_{run_number:d}"
 
 
 def _run(
     star: Star,
     warehouse: Store,
-    threshold: float,
-    run_number: int | None,
+    runs: Mapping[int | None, float],
     detected_at: datetime | None = None,
     labels: Labels = TURKISH,
-) -> DataFrame:
+) -> None:
+    """Carry out the unfinished runs, given as number to threshold, scoring each threshold once."""
+    finished = warehouse[DETECTOR_RUN].has
+    due = {run: runs[run] for run in runs if run is None or not finished(_label(run))}
+
+    def flag(threshold: float) -> tuple[float, Staged]:
+        scored = star.scored(*RECORD_COLUMNS, threshold=threshold)
+        records = flag_anomalies(scored, labels).select(RECORD_COLUMNS)
+        if detected_at:
+            records = records.withColumn("detected_at", F.lit(detected_at.isoformat()))
+        return threshold, stage_for_numbering(records)
+
+    with scratch_scope(warehouse.spark):
+        scorings = [partial(flag, threshold) for threshold in set(due.values())]
+        flagged = dict(concurrently(warehouse.spark, *scorings))
+        for number, threshold in due.items():
+            _store_run(star, warehouse, number, threshold, flagged[threshold])
+
+
+def _store_run(
+    star: Star, warehouse: Store, run_number: int | None, threshold: float, staged: Staged
+) -> None:
     anomalies, runs = warehouse[ANOMALY], warehouse[DETECTOR_RUN]
-    replacing = run_number is None
-    label = "run" if replacing else f"run_{run_number:d}"
-    if not replacing and runs.has(label):
-        return runs.read_written(label)
-    scored = star.scored(*RECORD_COLUMNS, threshold=threshold)
-    records = flag_anomalies(scored, labels).select(RECORD_COLUMNS)
-    if detected_at:
-        records = records.withColumn("detected_at", F.lit(detected_at.isoformat()))
-    staged = stage_for_numbering(records)
+    replacing, label = run_number is None, _label(run_number)
     if replacing:
         anomalies.replace(staged.numbered("anomaly_id"), label)
     else:
@@ -95,7 +113,6 @@ def _run(
         "facts_read": star.facts().selectExpr("count(*)").scalar(),
     }
     (runs.replace if replacing else runs.append)(counts.withColumns(run), label)
-    return runs.read_written(label)
 
 
 def detect_anomalies(
@@ -121,8 +138,7 @@ def append_anomaly_runs(
     """Load the fact, add one numbered detector run per threshold, and describe the stored runs."""
     warehouse = open_store(spark, target)
     load_facts(open_inputs(spark, source), warehouse, [CONSUMPTION])
-    for run_number, threshold in enumerate(thresholds, start=1):
-        run_detector(spark, warehouse, threshold, run_number)
+    _run(StoredStar(warehouse.read), warehouse, dict(enumerate(thresholds, start=1)))
     runs = warehouse[DETECTOR_RUN].read().where(F.col("run_number").between(1, len(thresholds)))
     return runs.withColumn("threshold", F.expr("int(threshold)"))
 
@@ -139,8 +155,7 @@ def append_anomalies_if_any(
     A run that finds none writes no anomaly file. Returns the history's records.
     """
     history = open_store(spark, target)
-    with scratch_scope(spark):
-        _run(LiveStar(open_inputs(spark, source)), history, threshold, run_number)
+    _run(LiveStar(open_inputs(spark, source)), history, {run_number: threshold})
     return history[ANOMALY].read().select(RECORD_COLUMNS)
 
 

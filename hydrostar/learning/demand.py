@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrostar.functions.amounts import from_hundredths
@@ -50,29 +50,15 @@ def forecast_district_demand(
     compares this with a flat twelfth of the district's last year.
     """
     store, start = open_store(spark, target), month_index_of(cutoff)
-    last = start + months - 1
     totals = open_star(spark, source).totals("district", "month_index")
     with scratch_scope(spark):
         monthly = materialize(totals.select("district", "month_index", "total"))
         history = monthly.where(f"month_index < {start}")
         curve = F.lit(_city_curve(history, start, months))
         on_curve = F.get(curve, F.expr(f"month_index - {start - CURVE_MONTHS}"))
-        # Each district's last months in full, an empty one as 0, from its first month with facts.
-        oldest = f"greatest(min(month_index), {start - DISTRICT_LEVEL_MONTHS})"
-        recent, coming = f"sequence({oldest}, {start - 1})", f"sequence({start}, {last})"
-        levels = (
-            history.groupBy("district")
-            .agg(F.expr(f"explode({recent}) as month_index"))
-            .join(history, ["district", "month_index"], "left")
-            .fillna(0, "total")
-            .groupBy("district")
-            .agg(
-                F.median(F.col("total") / on_curve).alias("level"),
-                F.expr("sum(total) / 1200 as flat"),
-            )
-        )
         forecasts = (
-            levels.selectExpr("*", f"explode({coming}) as month_index")
+            _district_levels(history, start, on_curve)
+            .selectExpr("*", f"explode(sequence({start}, {start + months - 1})) as month_index")
             .join(monthly, ["district", "month_index"], "left")
             .select(
                 "district",
@@ -92,6 +78,25 @@ def forecast_district_demand(
     return stored.drop("flat")
 
 
+def _district_levels(history: DataFrame, start: int, on_curve: Column) -> DataFrame:
+    """Each district's ``level`` against the city's curve, and a ``flat`` twelfth of its last year.
+
+    From a district's first month with facts on, a month without any counts as 0.
+    """
+    oldest = f"greatest(min(month_index), {start - DISTRICT_LEVEL_MONTHS})"
+    return (
+        history.groupBy("district")
+        .agg(F.expr(f"explode(sequence({oldest}, {start - 1})) as month_index"))
+        .join(history, ["district", "month_index"], "left")
+        .fillna(0, "total")
+        .groupBy("district")
+        .agg(
+            F.median(F.col("total") / on_curve).alias("level"),
+            F.expr("sum(total) / 100 / 12 as flat"),
+        )
+    )
+
+
 def _city_curve(history: DataFrame, start: int, ahead: int) -> list[float]:
     """Growth times season, positive and near 1, for the months around ``start``."""
     offsets = np.arange(-CURVE_MONTHS, ahead)

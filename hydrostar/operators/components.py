@@ -7,33 +7,33 @@ pass removes a constant share of the nodes, so even a long chain needs only loga
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hydrostar.operators.joins import Salt, lookup
-from hydrostar.session import group_row_limit
 from hydrostar.sources.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` on an edge ``(a, b)``, a ``component`` label: one of its members."""
-    limit = group_row_limit(edges.sparkSession)
     edges = materialize(edges)
     moves: list[DataFrame] = []
-    while not moves or edges.count() > limit:
+    while not moves or not edges.isEmpty():
         moves.append(materialize(_choose_leaders(edges, seed=len(moves))))
         edges = materialize(_follow_leaders(edges, moves[-1]))
-    labels = edges.coalesce(1).mapInArrow(_label_remainder, "node bigint, component bigint")
+    labels = moves.pop().toDF("node", "component")
     for move in reversed(moves):
-        leaders = labels.withColumnRenamed("node", "leader")
-        followed = lookup(move, leaders, "leader", "left", row_bound=move, salt=Salt(move, "node"))
-        labels = followed.selectExpr("node", "coalesce(component, leader) as component")
+        labels = relabel(move.toDF("node", "component"), labels)
     return labels
 
 
+def relabel(members: DataFrame, merged: DataFrame) -> DataFrame:
+    """Move ``members`` (node, component) on to where ``merged`` puts the label of their component."""
+    moves = merged.toDF("component", "merged")
+    moved = lookup(members, moves, "component", "left", members, Salt(members, "node"))
+    return moved.selectExpr("node", "coalesce(merged, component) as component")
+
+
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     # The first pass ranks by id, which folds a star around its lowest id in one step.
     rank = f"xxhash64({{0}}, {seed})" if seed else "{0}"
@@ -48,21 +48,3 @@ def _follow_leaders(edges: DataFrame, moves: DataFrame) -> DataFrame:
         moved = lookup(moved, moves.toDF(end, f"new_{end}"), end, salt=Salt(edges, other))
     ends = ("least(new_a, new_b) as a", "greatest(new_a, new_b) as b")
     return moved.where("new_a != new_b").selectExpr(*ends).distinct()
-
-
-def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Finish with union-find once the edges that are left fit the group row limit."""
-    parent: dict[int, int] = {}
-
-    def root(node: int) -> int:
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for batch in batches:
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            parent[root(b)] = root(a)
-    nodes = list(parent)
-    columns = [pa.array(nodes, pa.int64()), pa.array(map(root, nodes), pa.int64())]
-    yield pa.record_batch(columns, names=["node", "component"])

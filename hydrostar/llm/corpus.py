@@ -6,7 +6,7 @@ An operator reads only the columns that it names, so extra columns never clash w
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,13 +36,18 @@ def texts(documents: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(name, before)
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, send Python small batches, for functions that return more than they get."""
+    return _setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "4m")
 
 
 def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
@@ -53,7 +58,7 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = path or scratch_path(spark)
-    with _releasing_shuffles(spark):
+    with _setting(spark, _SHUFFLE_CLEANUP, "true"):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -2,18 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrostar.llm import warc
 from hydrostar.llm.corpus import read_table, text_or_empty
 from hydrostar.llm.exact_dedup import exact_duplicates
+from hydrostar.llm.jaccard import jaccard_components
 from hydrostar.llm.line_dedup import dedup_lines
 from hydrostar.llm.mixing import Target, fit_mixture
+from hydrostar.llm.neighbours import nearest_neighbours
+from hydrostar.llm.packing import cut_pieces, pack_pieces
+from hydrostar.llm.pii.detector import find_personal_data, span_list, train_span_model
+from hydrostar.llm.pii.examples import starter_examples
+from hydrostar.llm.pii.rules import BASE_KINDS
 from hydrostar.llm.sharding import assign_shards
+from hydrostar.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from hydrostar.sources.scratch import scratch_path
 
 SHARDS = 24
+TOKENIZER = "word_bpe_49k.json"
+# Every vector whose id is a multiple of this is a query.
+QUERY_STRIDE = 50
 LOW_QUALITY = "low_quality"
 # Relative to 1 for each other language.
 DOMAIN_WEIGHTS = {"en": 3.0, LOW_QUALITY: 0.5}
@@ -26,11 +39,60 @@ def labelled_domains(documents: DataFrame, labels: DataFrame) -> DataFrame:
     return rated.select("doc_id", domain.alias("domain"))
 
 
+def held_out() -> Column:
+    """Whether a document is in the fifth whose labels are never learned from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
+    """A classifier trained on the labelled documents that are not held out."""
+    labels = read_table(spark, folder, "labels").where(~held_out())
+    return train_toxicity(read_table(spark, folder, "documents"), labels)
+
+
+def packed_layout(documents: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+    """Where each piece of each document lies, with a checksum in place of its token ids.
+
+    The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
+    """
+    pieces = cut_pieces(documents, Path(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that are within one edit of an earlier line."""
     return dedup_lines(read_table(spark, folder, "documents"))
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's spans of personal data, with counts and a digest of the strict ones."""
+    model = train_span_model(starter_examples(spark))
+    found = find_personal_data(read_table(spark, folder, "documents"), model)
+    base = F.filter("spans", lambda span: span.base)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("bigint")
+
+    return found.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in BASE_KINDS],
+        F.sha2(span_list(base), 256).alias("base_sha256"),
+        span_list(F.col("spans")).alias("spans"),
+    )
+
+
+def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near copies: five-word shingles that are at least 80% similar."""
+    return jaccard_components(read_table(spark, folder, "documents"))
+
+
+def neighbour_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest of all vectors for each query vector, nearest first."""
+    embeddings = read_table(spark, folder, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % QUERY_STRIDE == 0)
+    return nearest_neighbours(embeddings, queries).orderBy("query_id", "rank")
+
+
 def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Archive every page, and describe each record as it is read back."""
     archive = scratch_path(spark)
@@ -50,6 +112,11 @@ def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return exact_duplicates(read_table(spark, folder, "documents"))
 
 
+def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences of at most 2048 tokens."""
+    return packed_layout(read_table(spark, folder, "documents"))
+
+
 def source_mixing(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's domain posteriors, and its rate and copies in the target mixture."""
     documents = read_table(spark, folder, "documents")
@@ -57,6 +124,12 @@ def source_mixing(spark: SparkSession, folder: str) -> DataFrame:
     return fit_mixture(documents, domains, Target(DOMAIN_WEIGHTS)).rates
 
 
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity score, and whether its label was held out from training."""
+    scored = score_toxicity(read_table(spark, folder, "documents"), toxicity_model(spark, folder))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
 def hilbert_sharding(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in shards of equal row counts, clustered by language, source and size.
 

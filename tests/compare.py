@@ -11,18 +11,15 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from hydrostar.sources.schema import INPUTS
-
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
 def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """DuckDB with the input tables of a folder as views."""
     connection = duckdb.connect()
-    for name in INPUTS:
-        path = Path(folder, f"{name}.parquet")
+    for path in Path(folder).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
     return connection
 
 

@@ -126,9 +126,30 @@ def _near_repeats(rows: DataFrame, firsts: DataFrame, max_edits: int) -> DataFra
     lines = lines.select("place", "line")
     with_earlier = lookup(pairs, lines.toDF("earlier", "other"), "earlier", salt=Salt(pairs, "place"))
     compared = lookup(with_earlier, lines, "place")
+    for _ in ("start", "end"):
+        compared = _strip_and_reverse(compared)
     return compared.where(F.levenshtein("line", "other", max_edits) >= 0).select("place")
 
 
+def _strip_and_reverse(pairs: DataFrame) -> DataFrame:
+    """Drop the common start of ``line`` and ``other``, and turn both round; their distance stays.
+
+    Spark's edit distance takes quadratic time even under a bound, so it only gets what differs.
+    """
+    one, other = F.col("line"), F.col("other")
+    top = F.log2(F.greatest(F.octet_length(one), F.lit(1))).cast("int")
+
+    def extend(common: Column, bit: Column) -> Column:
+        longer = common + F.pow(F.lit(2), bit).cast("int")
+        return F.when(F.left(one, longer) == F.left(other, longer), longer).otherwise(common)
+
+    def rests(common: Column) -> Column:
+        return F.struct(*[F.reverse(F.substr(n, common + 1)).alias(n) for n in ("line", "other")])
+
+    common = F.aggregate(F.sequence(top, F.lit(0)), F.lit(0), extend)
+    return pairs.select("place", F.inline_outer(F.transform(F.array(common), rests)))
+
+
 def _in_shared_context(windows: DataFrame) -> DataFrame:
     """The windows that have a possible partner, which takes one window with no extra character."""
     contexts = windows.groupBy("context").agg(F.count("*").alias("n"), F.min("extra").alias("least"))

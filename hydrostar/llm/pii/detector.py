@@ -10,25 +10,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from hydrostar.llm.corpus import text_or_empty
 from hydrostar.llm.pii import boosting
 from hydrostar.llm.pii.candidates import features, propose
-from hydrostar.llm.pii.rules import KINDS, Span, base_spans
+from hydrostar.llm.pii.rules import KINDS, SPAN_TYPE, Span, base_spans
 from hydrostar.llm.words import byte_slices
 
 SCORED_AT_ONCE = 20_000
 
-_FOUND = pa.struct(
-    {
-        "kind": pa.string(),
-        "start": pa.int32(),
-        "end": pa.int32(),
-        "base": pa.bool_(),
-        "probability": pa.float64(),
-    }
-)
-_FOUND_DDL = "array<struct<kind: string, start: int, end: int, base: boolean, probability: double>>"
+_CANDIDATES = pa.list_(pa.struct({"span": SPAN_TYPE, "features": pa.list_(pa.int32())}))
+_FOUND = pa.list_(pa.struct([*SPAN_TYPE, ("base", pa.bool_()), ("probability", pa.float64())]))
 
 
 @dataclass(frozen=True)
@@ -59,9 +52,12 @@ def train_span_model(
     lowest threshold that reaches ``precision``.
     """
 
-    @F.udf("array<struct<span: struct<kind: string, start: int, end: int>, features: array<int>>>")
-    def candidates(text: str) -> list:
-        return [(tuple(span), list(map(int, features(text, span)))) for span in propose(text)]
+    @F.arrow_udf(from_arrow_type(_CANDIDATES))
+    def candidates(batch: pa.Array) -> pa.Array:
+        def described(text: str) -> list[tuple]:
+            return [(span, list(map(int, features(text, span)))) for span in propose(text)]
+
+        return pa.array(list(map(described, batch.to_pylist())), _CANDIDATES)
 
     proposed = examples.select("text", "spans", F.inline_outer(candidates(text_or_empty())))
     labelled = proposed.where(F.col("span").isNotNull()).select(
@@ -99,10 +95,10 @@ def find_personal_data(documents: DataFrame, model: SpanModel) -> DataFrame:
     without an id. Other columns are ignored, and an empty table gives no rows.
     """
 
-    @F.arrow_udf(_FOUND_DDL)
+    @F.arrow_udf(from_arrow_type(_FOUND))
     def personal_data(batch: pa.Array) -> pa.Array:
         parts = (_search(batch[part].to_pylist(), model) for part in byte_slices(batch))
-        return pa.array([spans for part in parts for spans in part], pa.list_(_FOUND))
+        return pa.array([spans for part in parts for spans in part], _FOUND)
 
     @F.arrow_udf("string")
     def redacted(batch: pa.Array, spans: pa.Array) -> pa.Array:

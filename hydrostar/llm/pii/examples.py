@@ -13,9 +13,10 @@ from random import Random
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from hydrostar.llm.pii.candidates import CUES, IMPERSONAL_CUES, iban_remainder
-from hydrostar.llm.pii.rules import KINDS, is_card
+from hydrostar.llm.pii.rules import KINDS, SPAN_TYPE, is_card
 
 # In these formats # is a digit, N a digit from 2, X a hex digit, B a byte and W a word.
 FORMATS = {
@@ -52,20 +53,18 @@ LOOK_ALIKES = (
 )
 _OPENERS = (" ", " ", " ", ": ", ". ", ", ", "\n", " is ", " = ")
 _CLOSERS = (" ", " ", " ", ". ", ", ", "\n", "; ", "!! ", " | ")
-_SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
 
 
 def starter_examples(spark: SparkSession, count: int = 8_000) -> DataFrame:
     """Annotated texts: ``text`` and its ``spans`` (kind, start, end), the same on every run."""
-    schema = pa.schema({"text": pa.string(), "spans": pa.list_(_SPAN)})
+    schema = pa.schema({"text": pa.string(), "spans": pa.list_(SPAN_TYPE)})
 
     def invent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             examples = [_example(Random(seed)) for seed in batch["id"].to_pylist()]
             yield pa.RecordBatch.from_pylist(examples, schema)
 
-    columns = "text string, spans array<struct<kind: string, start: int, end: int>>"
-    return spark.range(count).mapInArrow(invent, columns)
+    return spark.range(count).mapInArrow(invent, from_arrow_schema(schema))
 
 
 def _example(random: Random) -> dict:

@@ -7,8 +7,11 @@ import string
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import pyarrow as pa
+
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "ssn", "iban")
+SPAN_TYPE = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
 
 DIGIT = re.compile("[0-9]")
 _LOCAL_PART = f"{string.ascii_letters}{string.digits}._%+-"

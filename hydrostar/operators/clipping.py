@@ -2,37 +2,19 @@
 
 from __future__ import annotations
 
-import math
-from collections import deque
-from collections.abc import Iterable, Iterator
-from fractions import Fraction
-from functools import partial
-from itertools import batched, chain, count, groupby
-from operator import itemgetter
+from itertools import count
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from hydrostar.operators import zscore
-from hydrostar.operators.groups import split_by_group_size
 from hydrostar.operators.joins import Salt, lookup, union_all
-from hydrostar.operators.quantiles import histogram
 from hydrostar.sources.scratch import materialize
 
-_GROUPS_PER_BATCH = 1000
-_REMOVAL = pa.struct(
-    {"hundredths": pa.int64(), "round_number": pa.int32(), "z_score": pa.float64()}
-)
-_OUTCOME = pa.schema(
-    {"key": pa.int64(), "mean": pa.float64(), "stddev": pa.float64(), "removed": pa.list_(_REMOVAL)}
-)
-
 
 class Clipped(NamedTuple):
-    """``removed`` has each dropped value of a group with its ``round_number`` and ``z_score``.
+    """``removed`` has each dropped row with its ``round_number`` and ``z_score``.
 
     ``settled`` has the ``mean`` and ``stddev`` of what is left of each group.
     """
@@ -41,79 +23,29 @@ class Clipped(NamedTuple):
     settled: DataFrame
 
 
-def clip(rows: DataFrame, key: str, threshold: float) -> Clipped:
+def clip(rows: DataFrame, key: str, row_id: str, threshold: float) -> Clipped:
     """Clip the ``hundredths`` of every group, with no limit on the number of rounds.
 
-    Equal values always leave together, so the work is done on histograms. One that fits the group
-    row limit is clipped to the end within a task. Larger ones take a Spark pass per round.
+    A group's moments, least and greatest value show whether it has any outlier. Only the rows of
+    groups that have one go on to the next round, so the rounds shrink quickly.
     """
-    ordinary, large = split_by_group_size(materialize(histogram(rows, [key])), key, "hundredths")
-    parts = [_clip_in_tasks(ordinary, key, threshold)]
-    if large is not None:
-        parts.append(_clip_in_passes(large, key, threshold))
-    return Clipped(*map(union_all, zip(*parts)))
-
-
-def _clip_group(key: int, bars: Iterable[tuple[int, int, int]], threshold: Fraction) -> tuple:
-    """Clip one ascending histogram in exact integers. Outliers can only be at its two ends."""
-    left, removed, n, total, squares = deque(bars), [], 0, 0, 0
-    for _, value, weight in left:
-        n, total, squares = n + weight, total + value * weight, squares + value * value * weight
-    top, bottom = threshold.numerator**2, threshold.denominator**2
-    for round_number in count(1):
-        spread = n * squares - total * total
-        sigma = math.sqrt(spread / (n * (n - 1))) if spread else 0.0
-        leaving = []
-        for end, take in ((0, left.popleft), (-1, left.pop)):
-            while spread and left:
-                if bottom * (n - 1) * (n * left[end][1] - total) ** 2 < top * n * spread:
-                    break
-                leaving.append(take())
-        if not leaving:
-            return key, total / n / 100 if n else None, sigma / 100, removed
-        removed += [(v, round_number, (n * v - total) / n / sigma) for _, v, _ in leaving]
-        for _, value, weight in leaving:
-            n, total, squares = n - weight, total - value * weight, squares - value * value * weight
-
-
-def _clip_groups(
-    batches: Iterator[pa.RecordBatch], threshold: Fraction
-) -> Iterator[pa.RecordBatch]:
-    bars = chain.from_iterable(
-        zip(*(column.to_numpy().tolist() for column in batch.columns)) for batch in batches
-    )
-    outcomes = (_clip_group(*group, threshold) for group in groupby(bars, itemgetter(0)))
-    for some in batched(outcomes, _GROUPS_PER_BATCH):
-        yield pa.record_batch(list(zip(*some)), schema=_OUTCOME)
-
-
-def _clip_in_tasks(weighted: DataFrame, key: str, threshold: float) -> Clipped:
-    clip_groups = partial(_clip_groups, threshold=zscore.exact_threshold(threshold))
-    stored = materialize(
-        weighted.select(key, "hundredths", "weight")
-        .repartition(key)
-        .sortWithinPartitions(key, "hundredths")
-        .mapInArrow(clip_groups, from_arrow_schema(_OUTCOME))
-        .withColumnRenamed("key", key)
-    )
-    return Clipped(stored.select(key, F.inline("removed")), stored.drop("removed"))
-
-
-def _clip_in_passes(weighted: DataFrame, key: str, threshold: float) -> Clipped:
-    state = weighted.selectExpr("*", "int(null) as round_number", "double(null) as z_score")
+    removed, settled = [], []
+    sums = [F.sum(name).alias(name) for name in zscore.MOMENTS]
+    extremes = F.min("hundredths").alias("low"), F.max("hundredths").alias("high")
     for round_number in count(1):
-        remaining = "if(round_number is null, weight, 0)"
-        baselines = materialize(zscore.baselines(state, [key], threshold, remaining))
-        leaves = F.isnull("round_number") & zscore.is_outlier()
-        marked = lookup(state, baselines, key, salt=Salt(state, "hundredths")).withColumns(
-            {
-                "round_number": F.when(leaves, round_number).otherwise(F.col("round_number")),
-                "z_score": F.when(leaves, zscore.z_score()).otherwise(F.col("z_score")),
-            }
-        )
-        state = materialize(marked.select(*state.columns))
-        if state.where(f"round_number = {round_number}").isEmpty():
-            return Clipped(
-                state.where("round_number is not null").drop("weight"),
-                baselines.select(key, zscore.mean().alias("mean"), zscore.stddev().alias("stddev")),
+        moments = rows.withColumns(zscore.moment_terms()).groupBy(key).agg(*sums, *extremes)
+        groups = materialize(
+            zscore.to_baseline(moments, threshold).selectExpr(
+                key, *zscore.BASELINE, "(low <= low_limit or high >= high_limit) is true as _open"
             )
+        )
+        settled.append(groups.where("not _open"))
+        unsettled = groups.where("_open")
+        scored = lookup(rows, unsettled, key, salt=Salt(unsettled, row_id, weight="n"))
+        z_score = F.when(zscore.is_outlier(), zscore.z_score()).alias("z_score")
+        marked = materialize(scored.select(*rows.columns, z_score))
+        removed.append(marked.dropna(subset="z_score").withColumn("round_number", F.lit(round_number)))
+        rows = marked.where("z_score is null").drop("z_score")
+        if rows.isEmpty():
+            measures = zscore.mean().alias("mean"), zscore.stddev().alias("stddev")
+            return Clipped(union_all(removed), union_all(settled).select(key, *measures))

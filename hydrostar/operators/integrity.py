@@ -10,6 +10,12 @@ from pyspark.sql import functions as F
 from hydrostar.operators.joins import Salt, lookup
 from hydrostar.sources.schema import TableSpec
 
+# Spark's casts complete "2025" to a day and ignore what follows one. A typed insert does neither.
+_WHOLE_VALUE = {
+    "date": r"^\s*\d{4}-\d\d?-\d\d?\s*$",
+    "timestamp_ntz": r"^\s*\d{4}-\d\d?-\d\d?[ T]\d\d?:\d\d(:\d\d(\.\d{1,6})?)?\s*$",
+}
+
 
 class IntegrityError(ValueError):
     """A table breaks a rule that no quarantine can repair, such as its own primary key."""
@@ -31,12 +37,15 @@ def apply_defaults(rows: DataFrame, spec: TableSpec) -> DataFrame:
 def conform_types(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Cast the declared columns that ``rows`` has, as an insert into a typed table would.
 
-    Amounts are rounded to their declared places. A value that cannot be cast, overflows or is too
-    long becomes null, and ``violations`` lists such columns, separated by commas.
+    Amounts are rounded to their declared places. A value that cannot be cast, overflows, is too
+    long, or is a date or time with a part missing or left over, becomes null. ``violations`` lists
+    such columns, separated by commas.
     """
-    typed = {}
+    typed, given = {}, dict(rows.dtypes)
     for name in (name for name in spec.columns if name in rows.columns):
         value, length = f"try_cast(`{name}` as {spec.columns[name]})", spec.max_length.get(name)
+        if given[name] == "string" and (whole := _WHOLE_VALUE.get(spec.columns[name])):
+            value = f"if(`{name}` rlike r'{whole}', {value}, null)"
         typed[name] = f"if(length({value}) <= {length}, {value}, null)" if length else value
     lost = [
         f"if(`{name}` is not null and {value} is null, '{name}', null)"
@@ -46,6 +55,16 @@ def conform_types(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return rows.withColumns({name: F.expr(sql) for name, sql in typed.items()})
 
 
+def overlong(spec: TableSpec) -> str:
+    """SQL for the first text beyond its limit, as ``column_name`` and ``text_length``, or null."""
+    cases = [
+        f"when length({name}) > {limit}"
+        f" then struct('{name}' as column_name, length({name}) as text_length)"
+        for name, limit in spec.max_length.items()
+    ]
+    return f"(case {' '.join(cases)} end)"
+
+
 def count_nulls(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column with ``checked_rows`` and its nulls as ``violations``, in one pass."""
     counts = [
@@ -81,20 +100,27 @@ def orphans(child: DataFrame, child_id: str, parent: DataFrame, key: str) -> Dat
     return lookup(referring, parent.select(key), key, "anti", salt=Salt(child, child_id))
 
 
-def broken_constraints(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """A ``problem`` for each empty required value and each stretch of ids with a repeated key.
+def survey(rows: DataFrame, spec: TableSpec, day: str | None = None) -> DataFrame:
+    """Each ``problem`` with a table's key or required values, and each ``date`` of a ``day``.
 
-    Ids are packed 64 to a word before the shuffle, so proving a dense key unique moves a small
-    fraction of the rows. The search for nulls is answered from Parquet statistics.
+    It takes one pass. Ids are packed 64 to a word before the shuffle, so proving a dense key unique
+    moves a small fraction of the rows.
     """
     (key,) = spec.key
-    repeats = (
-        rows.where(f"{key} is not null")
-        .groupBy(F.expr(f"shiftright({key}, 6) * 64 as low"))
-        .agg(F.expr(f"count(*) > bit_count(bit_or(shiftleft(1L, int({key} & 63)))) as repeated"))
-        .where("repeated")
-        .selectExpr(f"concat('{key} repeats between ', low, ' and ', low + 63) as problem")
+    gaps = " ".join(f"when `{name}` is null then {at}" for at, name in enumerate(spec.required))
+    marked = rows.selectExpr(
+        f"shiftright({key}, 6) * 64 as low",
+        f"shiftleft(1L, int({key} & 63)) as bit",
+        f"date({day or 'null'}) as date",
+        f"case {gaps} end as gap",
+    )
+    groups = marked.groupBy("low", "date")
+    if day:
+        groups = marked.groupingSets([["low"], ["date"]], "low", "date")
+    repeated = F.expr("count(*) > bit_count(bit_or(bit)) as repeated")
+    missing = f"get(array({', '.join(map(repr, spec.required))}), gap) || ' is null'"
+    repeats = f"if(repeated, concat('{key} repeats between ', low, ' and ', low + 63), null)"
+    found = groups.agg(repeated, F.min("gap").alias("gap")).selectExpr(
+        "date", f"'{spec.name}.' || coalesce({missing}, {repeats}) as problem"
     )
-    rules = {f"{name} is null": f"`{name}` is null" for name in spec.required}
-    gaps = rows.where(" or ".join(rules.values())).select(first_broken(rules))
-    return repeats.union(gaps).selectExpr(f"concat('{spec.name}.', problem) as problem")
+    return found.dropna("all")

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import math
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from typing import NamedTuple
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,29 +15,47 @@ from pyspark.sql.types import IntegralType
 
 from hydrostar.session import group_row_limit, shuffle_partitions
 
-# Enough for every key with a hundredth of the rows. Adaptive execution sees to lesser ones.
-MAX_SALTED_KEYS = 100
+# A hot key is cut into pieces of at most this fraction of an average task.
+PIECES_PER_TASK = 4
 # A key at the group row limit is expected to show up this often in the sample.
 SAMPLES_AT_LIMIT = 50
+SAMPLE_WEIGHT = "_weight"
+
+_hot_keys_of: WeakKeyDictionary[DataFrame, dict] = WeakKeyDictionary()
+
+
+def sampled(rows: DataFrame) -> DataFrame:
+    """Enough rows to show every hot key, each with the number of rows that it stands for."""
+    fraction = min(SAMPLES_AT_LIMIT / group_row_limit(rows.sparkSession), 1.0)
+    return rows.sample(fraction, seed=0).withColumn(SAMPLE_WEIGHT, F.lit(1 / fraction))
 
 
 class Salt(NamedTuple):
     """How to spread the hot keys of a join.
 
-    They are looked for in ``scan``, a cheap frame in which the same keys are hot as in the joined
-    rows. ``by`` is a column of the joined rows that varies within one key.
+    They are looked for in ``scan``: a cheap frame in which the same keys are hot as in the joined
+    rows, or a function that makes one. It is sampled, unless its column ``weight`` already says how
+    many rows each stands for. ``by`` is a column of the joined rows that varies within one key.
     """
 
-    scan: DataFrame
+    scan: DataFrame | Callable[[], DataFrame]
     by: str
+    weight: str | None = None
 
-    def hot_values(self, digest: str) -> list[int]:
-        """The commonest values of a bigint expression that a sample puts beyond the row limit."""
-        limit = group_row_limit(self.scan.sparkSession)
-        fraction = min(SAMPLES_AT_LIMIT / limit, 1.0)
-        counts = self.scan.sample(fraction, seed=0).groupBy(F.expr(digest)).count()
-        hot = counts.where(F.col("count") > limit * fraction).orderBy(F.desc("count"))
-        return [value for value, _ in hot.take(MAX_SALTED_KEYS)]
+    def hot_values(self, digest: str) -> dict[int, float]:
+        """The values of a bigint expression that are beyond the row limit, with their rows.
+
+        A value that is left out has less than one piece's share of the rows. The answer is kept
+        with the frame, so a job that joins a table several times samples it once.
+        """
+        scan = self.scan if isinstance(self.scan, DataFrame) else self.scan()
+        limit, known = group_row_limit(scan.sparkSession), _hot_keys_of.setdefault(scan, {})
+        if (question := (digest, self.weight, limit)) not in known:
+            rows = F.sum(self.weight or SAMPLE_WEIGHT).alias("rows")
+            counts = (scan if self.weight else sampled(scan)).groupBy(F.expr(digest)).agg(rows)
+            hot = counts.where(F.col("rows") > limit).orderBy(F.desc("rows"))
+            known[question] = dict(hot.take(PIECES_PER_TASK * shuffle_partitions(scan.sparkSession)))
+        return known[question]
 
 
 def fits_broadcast(table: DataFrame, row_bound: DataFrame) -> bool:
@@ -61,7 +82,7 @@ def lookup(
     """Join ``rows`` to a table with one row per key.
 
     A table that is small, by its own size or by that of ``row_bound``, is broadcast. Otherwise both
-    sides are shuffled. With ``salt``, the rows of each hot key then go to all partitions, where
+    sides are shuffled. With ``salt``, the rows of each hot key then go to many partitions, where
     copies of that key's table row meet them. Any other skew is left to adaptive execution.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
@@ -82,10 +103,15 @@ def _salted_join(
     hot = salt.hot_values(digest)
     if not hot:
         return _private_join(rows, table, keys, how)
-    is_hot = f"{digest} in ({', '.join(f'{value}L' for value in hot)})"
-    ways = 4 * shuffle_partitions(rows.sparkSession)
-    spread = rows.selectExpr("*", f"if({is_hot}, pmod(hash({salt.by}), {ways}), 0) as _salt")
-    copied = table.selectExpr("*", f"explode(sequence(0, if({is_hot}, {ways - 1}, 0))) as _salt")
+    # Each key is cut by its share, in powers of four, so the copies grow only with the tasks.
+    piece = sum(hot.values()) / (PIECES_PER_TASK * shuffle_partitions(rows.sparkSession))
+    by_ways = defaultdict(list)
+    for value, size in hot.items():
+        by_ways[4 ** max(math.ceil(math.log(size / piece, 4)), 1)].append(f"{value}L")
+    cases = [f"when {digest} in ({', '.join(values)}) then {n}" for n, values in by_ways.items()]
+    ways = f"case {' '.join(cases)} else 1 end"
+    spread = rows.selectExpr("*", f"pmod(hash({salt.by}), {ways}) as _salt")
+    copied = table.selectExpr("*", f"explode(sequence(0, {ways} - 1)) as _salt")
     return _private_join(spread, copied, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -106,11 +132,6 @@ def _private_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str)
     return rows.selectExpr("*", route).join(routed, ["_route", *keys], how).drop("_route")
 
 
-def matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows whose key occurs in ``wanted``, for keys that neither side repeats much."""
-    return rows.join(wanted.select(key), key, "semi").select(*rows.columns)
-
-
 def mark_known(
     rows: DataFrame, parent: DataFrame, key: str, flag: str, salt: Salt | None = None
 ) -> DataFrame:

@@ -46,7 +46,7 @@ class Staged(NamedTuple):
         """The chosen rows with gapless ids from ``start``, in no particular order."""
         files = self.chosen.groupBy("_file").count()
         offsets = files.selectExpr("_file", "sum(count) over (order by _file) - count as _offset")
-        if len(self.chosen._jdf.inputFiles()) <= MAX_BROADCAST_OFFSETS:
+        if len(self.chosen.inputFiles()) <= MAX_BROADCAST_OFFSETS:
             offsets = F.broadcast(offsets)
         return (
             self.chosen.join(offsets, "_file")

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from hydrostar.session import group_row_limit, shuffle_partitions
 
 MIN_BLOCKS = 64
-MAX_BLOCKS = 16_384
 SAMPLES_PER_BLOCK = 20
 
 _THROUGH_HERE = "rows between unbounded preceding and current row"
@@ -122,7 +121,7 @@ class Ordering:
         filtered or aggregated from it. Without keys, the whole table is one group and always cut.
         """
         spark = rows.sparkSession
-        blocks = min(max(4 * shuffle_partitions(spark), MIN_BLOCKS), MAX_BLOCKS)
+        blocks = max(4 * shuffle_partitions(spark), MIN_BLOCKS)
         count = rows.count()
         block_rows = max(count / blocks, group_row_limit(spark) if keys else 1)
         if count <= block_rows:
@@ -151,7 +150,7 @@ class Ordering:
             f"{measure.combine.format(local=name, carried=f'_carried_{name}')} as {name}"
             for name, measure in measures.items()
         ]
-        # A cut adds at most two blocks, so the carries stay within twice MAX_BLOCKS rows.
+        # A cut adds at most two blocks, so the carries are a few rows per shuffle partition.
         carries = F.broadcast(self._carries(blocked, measures))
         return scanned.join(carries, F.expr(" and ".join(matches)), "left").selectExpr(
             *rows.columns, *combined

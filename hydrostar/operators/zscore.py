@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 
 from hydrostar.functions.amounts import from_hundredths, half_even_sql
 from hydrostar.functions.labels import TURKISH, Labels
-from hydrostar.operators.joins import lookup
+from hydrostar.operators.joins import Salt, lookup
+from hydrostar.sources.scratch import materialize
 
 # Standard deviations from the mean at which a reading becomes an anomaly.
 DEFAULT_THRESHOLD = 2.0
@@ -81,10 +82,18 @@ def baselines(
 
 
 def attach_baseline(
-    rows: DataFrame, keys: Sequence[str], threshold: float = DEFAULT_THRESHOLD
+    rows: DataFrame,
+    keys: Sequence[str],
+    threshold: float = DEFAULT_THRESHOLD,
+    spread_by: str = "hundredths",
 ) -> DataFrame:
-    """Give every row the baseline of its whole group, itself and later rows included."""
-    return lookup(rows, baselines(rows, keys, threshold), keys)
+    """Give every row the baseline of its whole group, itself and later rows included.
+
+    The baselines are stored first, so that they are broadcast if their true size allows. Otherwise
+    their own counts tell which groups to spread, by a column that varies within a group.
+    """
+    stored = materialize(baselines(rows, keys, threshold))
+    return lookup(rows, stored, keys, salt=Salt(stored, spread_by, weight="n"))
 
 
 def mean() -> Column:

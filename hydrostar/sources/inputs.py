@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from functools import partial
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hydrostar.session import concurrently
 from hydrostar.sources.jdbc import Database
 from hydrostar.sources.schema import INPUTS, TableSpec
 from hydrostar.sources.store import Store
@@ -16,7 +18,8 @@ from hydrostar.sources.store import Store
 class Inputs(ABC):
     """The input tables by name, as in ``tables["reading"]``.
 
-    Each table is opened once, so every step of a job sees the same files.
+    Each table is opened once, so every step of a job sees the same files. Opening one that lacks a
+    declared column, or holds it under another type, raises before the job can write anything.
     """
 
     def __init__(self, spark: SparkSession):
@@ -28,14 +31,15 @@ class Inputs(ABC):
             self._opened.setdefault(name, self._open(INPUTS[name]))
         return self._opened[name]
 
+    def open_all(self, specs: Iterable[TableSpec]) -> None:
+        """Open several tables side by side."""
+        if closed := [spec.name for spec in specs if spec.name not in self._opened]:
+            concurrently(self.spark, *[partial(self.__getitem__, name) for name in closed])
+
     @abstractmethod
     def _open(self, spec: TableSpec) -> DataFrame:
         """One table with its declared columns and types."""
 
-    def verify(self, spec: TableSpec) -> None:
-        """Raise ``SchemaError`` if the stored table does not have the declared columns."""
-        spec.verify(self[spec.name])
-
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """One table as a stream of the files that arrive in it."""
         raise TypeError("only a folder of Parquet tables can be read as a stream")
@@ -49,14 +53,15 @@ class ParquetInputs(Inputs):
         self.folder = str(folder).rstrip("/")
 
     def _open(self, spec: TableSpec) -> DataFrame:
-        return self.spark.read.schema(spec.ddl).parquet(f"{self.folder}/{spec.name}.parquet")
-
-    def verify(self, spec: TableSpec) -> None:
         # Under a declared schema a missing column would quietly read as nulls.
-        spec.verify(self.spark.read.parquet(f"{self.folder}/{spec.name}.parquet"))
+        stored = self.spark.read.parquet(f"{self.folder}/{spec.name}.parquet")
+        spec.verify(stored)
+        return stored if stored.columns == list(spec.columns) else stored.select(*spec.columns)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        reader = self.spark.readStream.schema(INPUTS[name].ddl)
+        declared = INPUTS[name].ddl
+        arrived = self.spark.read.schema(declared).parquet(f"{self.folder}/{name}.parquet")
+        reader = self.spark.readStream.schema(self[name].schema if arrived.inputFiles() else declared)
         # Spark would otherwise skip a file that is a week older than the newest one it has seen.
         reader = reader.option("maxFileAge", "36500d")
         if files_per_batch:

@@ -36,6 +36,12 @@ class TableSpec:
     max_length: Mapping[str, int] = field(default_factory=dict)
     references: Mapping[str, str] = field(default_factory=dict)
     defaults: Mapping[str, str] = field(default_factory=dict)
+    partition_by: tuple[str, ...] = ()
+
+    @property
+    def names(self) -> str:
+        """The columns as a SQL list."""
+        return ", ".join(f"`{name}`" for name in self.columns)
 
     @property
     def ddl(self) -> str:
@@ -276,12 +282,26 @@ ANOMALY = TableSpec(
     references=FACT_CONSUMPTION.references,
     defaults={"detected_at": "localtimestamp()"},
 )
+DETECTOR_RUN = TableSpec(
+    "anomaly_run",
+    {
+        "run_number": "int",
+        "threshold": "double",
+        "facts_read": COUNT,
+        "rows_appended": COUNT,
+        "first_anomaly_id": ID,
+        "last_anomaly_id": ID,
+    },
+)
 DIMENSIONS = (DIM_NEIGHBORHOOD, DIM_SUBSCRIBER, DIM_DATE)
 FACTS = (FACT_CONSUMPTION, FACT_FAULT)
 STAR = (*DIMENSIONS, *FACTS)
 DECLARED = (*OPERATIONAL, *STAR, ANOMALY)
 
 # Rejected rows wait here with the rule they broke. Contact details stay out of the warehouse.
+NEIGHBORHOOD_QUARANTINE = TableSpec(
+    "quarantine_neighborhood", {**NEIGHBORHOOD.columns, "reason": "string"}, NEIGHBORHOOD.key
+)
 SUBSCRIBER_QUARANTINE = TableSpec(
     "quarantine_subscriber", {**DIM_SUBSCRIBER.columns, "reason": "string"}, SUBSCRIBER.key
 )

@@ -2,15 +2,17 @@
 
 Overwriting Parquet in place loses the table when a job dies halfway, and appending in place
 doubles rows when it is retried. So every write goes to a new numbered folder, such as
-``fact_consumption/000002-merge-reading_change_1``, and counts once Spark has marked it
-``_SUCCESS``. Nothing is ever changed or removed, and a merge costs only the rows it touches.
+``fact_consumption/000002-merge-reading_change_1``, and counts once it is marked ``_SUCCESS``.
+Nothing is ever changed or removed, and a merge costs only the rows it touches. The current rows are
+one SQL query over those folders, which can also stand in the catalog as a view.
 A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from bisect import bisect
+from collections.abc import Callable, Sequence
 from itertools import takewhile
 from os import PathLike
 from typing import NamedTuple
@@ -18,21 +20,30 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydrostar.operators.changes import latest_per_key
 from hydrostar.operators.integrity import apply_defaults
-from hydrostar.operators.joins import union_all
 from hydrostar.sources.schema import TableSpec
 from hydrostar.sources.scratch import hadoop_path, session_path
 
 # Only merges write this column: true for a key that is removed, false for a row that is put.
 DELETED = "_deleted"
-MERGES_BEFORE_COMPACTION = 16
+WRITES_PER_COMPACTION = 16
 
-_FOLDER = re.compile(r"(\d+)-(replace|append|merge|compact)-([\w.-]*)")
+_FULL_LOADS = ("replace", "numbered")
+_FOLDER = re.compile(r"(\d+)-(replace|numbered|append|merge|partition|compact)-([\w.-]*)")
+# Spark's increasing ids hold the task above this many bits, and the row within the task below.
+_ROW_BITS = 33
+_OFFSETS = "_task bigint, _offset bigint"
+_VIEW_MARK = "_view-"
+
+# Gives what stands after FROM for a folder of Parquet files with the given schema.
+Relation = Callable[[str, str], str]
 
 
 class Write(NamedTuple):
-    """One folder of a table. ``label`` names the batch or run that wrote it."""
+    """One folder of a table. ``label`` names the batch, run or partition that it holds.
+
+    A compaction's label is the number of the first write that it stands for.
+    """
 
     number: int
     kind: str
@@ -42,10 +53,9 @@ class Write(NamedTuple):
     def folder(self) -> str:
         return f"{self.number:06d}-{self.kind}-{self.label}"
 
-
-def _since_last(writes: Sequence[Write], *kinds: str) -> Sequence[Write]:
-    starts = [index for index, write in enumerate(writes) if write.kind in kinds]
-    return writes[max(starts, default=0) :]
+    @property
+    def since(self) -> int:
+        return int(self.label) if self.kind == "compact" else self.number
 
 
 class Table:
@@ -56,9 +66,13 @@ class Table:
         self.path = path
         self.spec = spec
 
-    def writes(self) -> Sequence[Write]:
-        """The finished writes from the last full load on, oldest first."""
-        return _since_last(self._list(finished=True), "replace")
+    def writes(self) -> list[Write]:
+        """The finished writes from the last full load on, oldest first, without compactions."""
+        return [write for write in self._history() if write.kind != "compact"]
+
+    def live(self) -> list[Write]:
+        """The few folders that hold the current rows."""
+        return _live(self._history())
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -70,19 +84,26 @@ class Table:
 
     def read(self, before: Write | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before a given write."""
-        return self._resolve(before).drop(DELETED)
+        history = [write for write in self._history() if before is None or write < before]
+        return self._resolve(history).drop(DELETED)
+
+    def read_before(self, label: str) -> DataFrame:
+        """The rows that the write with this label starts from, whether or not it has happened."""
+        return self.read(next((write for write in self.writes() if write.label == label), None))
 
     def read_with_history(self) -> DataFrame:
         """The current rows, with ``was_merged`` true for those that a merge put there."""
-        return self._resolve().withColumn("was_merged", F.isnotnull(DELETED)).drop(DELETED)
+        rows = self._resolve(self._history())
+        return rows.withColumn("was_merged", F.isnotnull(DELETED)).drop(DELETED)
 
     def read_loaded(self) -> DataFrame:
         """The rows of the last full load, without anything appended or merged since."""
-        return self._scan(self.writes()[:1]).drop(DELETED)
+        return self._resolve(self.writes()[:1], versions=True).drop(DELETED)
 
     def read_written(self, label: str | None = None) -> DataFrame:
-        """Every row version written since the last full load, or only those under one label."""
-        return self._scan([w for w in self.writes() if label in (None, w.label)]).drop(DELETED)
+        """The rows written under a label, or at least one version of every key that was written."""
+        history = [write for write in self.writes() if write.label == label]
+        return self._resolve(history if label else self._history(), versions=True).drop(DELETED)
 
     def holds(self, rows: DataFrame) -> bool:
         """Whether the table already has these rows, by count and a checksum of shared columns."""
@@ -95,16 +116,43 @@ class Table:
     def create(self) -> None:
         """Store the table empty, with its declared types, unless it exists."""
         if not self.exists():
-            self.replace(self._scan([]))
+            self.clear()
+
+    def clear(self) -> None:
+        """Make the table empty. Its earlier folders stay where they are."""
+        self.replace(self.spec.empty(self.spark))
 
-    def replace(self, rows: DataFrame, label: str = "", partition_by: Sequence[str] = ()) -> None:
+    def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the whole table."""
-        self._write("replace", label, self._typed(rows), partition_by)
+        self._commit(self._write("replace", label, self._typed(rows), self.spec.partition_by))
 
-    def append(self, rows: DataFrame, label: str = "", partition_by: Sequence[str] = ()) -> None:
+    def replace_numbered(self, rows: DataFrame, label: str, where: str) -> DataFrame:
+        """Make the rows that match ``where`` the whole table, and return the others.
+
+        The first column gets gapless ids from 1 in a single write with no shuffle: each task counts
+        its own rows, and the offsets between tasks are stored beside them once all have finished.
+        """
+        serial = next(iter(self.spec.columns))
+        sides = rows.withColumn("_aside", F.expr(f"if({where}, 0, 1)")).sortWithinPartitions("_aside")
+        counted = sides.withColumn(serial, F.monotonically_increasing_id())
+        typed = self._typed(counted, *[name for name in sides.columns if name not in self.spec.columns])
+        folder = self._write("numbered", label, typed, ["_aside"])
+        written = self.spark.read.schema(typed.schema).parquet(folder)
+        task = F.shiftright(serial, _ROW_BITS).alias("_task")
+        offset = "1 + sum(count) over (order by _task) - count as _offset"
+        offsets = written.where("_aside = 0").groupBy(task).count().selectExpr("_task", offset)
+        offsets.write.parquet(_offsets_of(folder))
+        self._commit(folder)
+        return written.where("_aside = 1").drop("_aside", serial)
+
+    def replace_partition(self, rows: DataFrame, values: Sequence) -> None:
+        """Make ``rows`` the whole of the partition with these values, and leave the others alone."""
+        label = ".".join(map(str, values))
+        self._commit(self._write("partition", label, self._typed(rows), self.spec.partition_by))
+
+    def append(self, rows: DataFrame, label: str = "") -> None:
         """Add rows, matching columns by name. A label that was written before adds nothing."""
-        if not (label and self.has(label)):
-            self._write("append", label, self._typed(rows), partition_by)
+        self._add("append", label, self._typed(rows))
 
     def append_if_any(self, rows: DataFrame, label: str = "") -> None:
         """Like ``append``, but leave no trace when there are no rows."""
@@ -116,66 +164,166 @@ class Table:
 
         ``rows`` holds each key at most once. A label that was written before changes nothing.
         """
-        if label and self.has(label):
-            return
-        self._write("merge", label, self._typed(rows, f"({delete_where}) as {DELETED}"))
-        if len(_since_last(self.writes(), "compact")) > MERGES_BEFORE_COMPACTION:
-            self.compact()
+        self._add("merge", label, self._typed(rows, f"({delete_where}) as {DELETED}"))
 
-    def compact(self) -> None:
-        """Rewrite the current rows as one folder, so that reading them is a plain scan again."""
-        self._write("compact", "", self._resolve())
+    def register(self, namespace: str) -> None:
+        """Show the current rows as a view in a catalog namespace, now and after every later write."""
+        filesystem, mark = hadoop_path(self.spark, f"{self.path}/{_VIEW_MARK}{namespace}")
+        filesystem.mkdirs(mark)
+        self._refresh_views()
 
     def folder(self, write: Write) -> str:
         """Where the files of a write are."""
         return f"{self.path}/{write.folder}"
 
     def superseded(self) -> list[str]:
-        """Folders from before the last full load, which a retention policy may expire."""
-        current = self.writes()
-        return [self.folder(w) for w in self._list(finished=False) if current and w < current[0]]
-
-    def _resolve(self, before: Write | None = None) -> DataFrame:
-        writes = [write for write in self.writes() if before is None or write < before]
-        live = _since_last(writes, "replace", "compact")
-        settled = list(takewhile(lambda write: write.kind != "merge", live))
-        rows, later = self._scan(settled), live[len(settled) :]
-        if not later:
-            return rows
-        key = list(self.spec.key)
-        changed = newest = self._scan(later)
-        if len(later) > 1:
-            numbered = union_all(self._scan([w]).withColumn("_at", F.lit(w.number)) for w in later)
-            newest = latest_per_key(numbered, key, "_at").drop("_at")
-        present = newest.where(f"{DELETED} is not true")
-        return rows.join(changed, key, "anti").unionByName(present).select(*rows.columns)
+        """The folders that a retention policy may expire.
+
+        These are all from before the last full load, and replaced compactions and partitions.
+        """
+        history = self._history()
+        earlier = [write for write in self._list("*") if history and write < history[0]]
+        replaced = {w for w in history if w.kind in ("compact", "partition")} - set(_live(history))
+        return [self.folder(write) for write in (*earlier, *sorted(replaced))]
+
+    def _history(self) -> list[Write]:
+        writes = self._list("*/_SUCCESS")
+        loads = [at for at, write in enumerate(writes) if write.kind in _FULL_LOADS]
+        return writes[max(loads, default=0) :]
+
+    def _resolve(self, history: Sequence[Write], **options: bool) -> DataFrame:
+        """Run ``_query`` on scans with declared schemas, which spares Spark from inferring them."""
+        if not history:
+            return self.spec.empty(self.spark).withColumn(DELETED, F.lit(False))
+        if not self.spec.partition_by and {w.kind for w in history}.isdisjoint(["merge", "numbered"]):
+            reader = self.spark.read.schema(f"{self.spec.ddl}, {DELETED} boolean")
+            return reader.parquet(*map(self.folder, _live(history)))
+        scans: dict[str, DataFrame] = {}
+
+        def scan(folder: str, schema: str) -> str:
+            scans[name := f"scan{len(scans)}"] = self.spark.read.schema(schema).parquet(folder)
+            return f"{{{name}}}"
+
+        return self.spark.sql(self._query(history, scan, **options), **scans)
+
+    def _query(
+        self, history: Sequence[Write], relation: Relation, versions=False, removals=False
+    ) -> str:
+        """SQL for the rows after some writes; optionally with all ``versions``, or with ``removals``."""
+        live = _live(history)
+        merges = [write.number for write in history if write.kind == "merge" and not versions]
+        settled = list(takewhile(lambda write: not merges or write.number < merges[0], live))
+        names, key = self.spec.names, ", ".join(self.spec.key)
+
+        def stacked(writes: Sequence[Write]) -> str:
+            return " union all ".join(self._select(write, live, relation) for write in writes)
+
+        parts = [f"select {names}, {DELETED} from ({stacked(settled)})"] if settled else []
+        if later := live[len(settled) :]:
+            newest = changed = stacked(later)
+            if len(later) > 1:
+                age = f"row_number() over (partition by {key} order by _at desc) as _age"
+                newest = f"select * from (select *, {age} from ({changed})) where _age = 1"
+            present = "true" if removals else f"{DELETED} is not true"
+            parts = [f"{part} anti join ({changed}) using ({key})" for part in parts]
+            parts.append(f"select {names}, {DELETED} from ({newest}) where {present}")
+        return " union all ".join(parts)
+
+    def _select(self, write: Write, live: Sequence[Write], relation: Relation) -> str:
+        folder, values = self.folder(write), {name: f"`{name}`" for name in self.spec.columns}
+        hint, schema = "", f"{self.spec.ddl}, {DELETED} boolean"
+        if write.kind == "numbered":
+            # One offset per task. Grouping them lets Spark drop the join when no id is asked for.
+            serial, stored = next(iter(values)), relation(_offsets_of(folder), _OFFSETS)
+            values[serial] = f"_offset + (`{serial}` & {2**_ROW_BITS - 1})"
+            hint, rows = "/*+ broadcast(offsets) */", (
+                f"{relation(folder, f'{schema}, _aside int')} left join"
+                f" (select _task, min(_offset) as _offset from {stored} group by _task) offsets"
+                f" on shiftright(`{serial}`, {_ROW_BITS}) = _task where _aside = 0"
+            )
+        else:
+            rows = relation(folder, schema)
+        if redone := [f"'{w.label}'" for w in live if w.kind == "partition" and w > write]:
+            partition = f"concat_ws('.', {', '.join(self.spec.partition_by)})"
+            rows += f" where {partition} not in ({', '.join(redone)})"
+        typed = [f"cast({values[n]} as {kind}) as `{n}`" for n, kind in self.spec.columns.items()]
+        deleted = DELETED if write.kind in ("merge", "compact") else f"boolean(null) as {DELETED}"
+        return f"select {hint} {', '.join(typed)}, {deleted}, {write.number} as _at from {rows}"
+
+    def _refresh_views(self) -> None:
+        def by_path(folder: str, schema: str) -> str:
+            if self.spark.read.schema(schema).parquet(folder).inputFiles():
+                filesystem, located = hadoop_path(self.spark, folder)
+                return f"parquet.`{filesystem.makeQualified(located).toString()}`"
+            return f"(select inline(cast(array() as array<struct<{schema}>>)))"
+
+        for mark in self._names(f"{_VIEW_MARK}*"):
+            view = f"{mark.removeprefix(_VIEW_MARK)}.{self.spec.name}"
+            rows = f"select {self.spec.names} from ({self._query(self._history(), by_path)})"
+            self.spark.sql(f"create or replace view {view} as {rows}")
 
     def _typed(self, rows: DataFrame, *also: str) -> DataFrame:
         return self.spec.select(apply_defaults(rows, self.spec), *also)
 
-    def _scan(self, writes: Sequence[Write]) -> DataFrame:
-        if not writes:
-            return self.spec.empty(self.spark).withColumn(DELETED, F.lit(False))
-        reader = self.spark.read.schema(f"{self.spec.ddl}, {DELETED} boolean")
-        return reader.parquet(*map(self.folder, writes))
-
-    def _list(self, finished: bool) -> list[Write]:
-        pattern = f"{self.path}/*/_SUCCESS" if finished else f"{self.path}/*"
-        filesystem, glob = hadoop_path(self.spark, pattern)
+    def _names(self, pattern: str) -> list[str]:
+        filesystem, glob = hadoop_path(self.spark, f"{self.path}/{pattern}")
         paths = [status.getPath().toString() for status in filesystem.globStatus(glob) or ()]
-        names = [_FOLDER.fullmatch(path.removesuffix("/_SUCCESS").split("/")[-1]) for path in paths]
+        return [path.removesuffix("/_SUCCESS").split("/")[-1] for path in paths]
+
+    def _list(self, pattern: str) -> list[Write]:
+        names = map(_FOLDER.fullmatch, self._names(pattern))
         return sorted(Write(int(name[1]), name[2], name[3]) for name in names if name)
 
-    def _write(
-        self, kind: str, label: str, rows: DataFrame, partition_by: Sequence[str] = ()
-    ) -> None:
+    def _add(self, kind: str, label: str, rows: DataFrame) -> None:
+        if not (label and self.has(label)):
+            self._commit(self._write(kind, label, rows))
+            self._compact()
+
+    def _compact(self) -> None:
+        """Join the newest folders into one as soon as enough of them hold equally many writes.
+
+        So a row is rewritten only logarithmically often, and a full load never. The rows are sorted
+        by key, which lets a later batch skip the files that it does not touch.
+        """
+        history = self._history()
+        newest = [w for w in _live(history) if w.kind not in _FULL_LOADS][-WRITES_PER_COMPACTION:]
+        batches = [write.number for write in history if write.kind != "compact"]
+        sizes = [bisect(batches, write.number) - bisect(batches, write.since - 1) for write in newest]
+        if len(newest) == WRITES_PER_COMPACTION and sizes[0] < WRITES_PER_COMPACTION * sizes[-1]:
+            rows = self._resolve([w for w in history if w.since >= newest[0].since], removals=True)
+            packed = rows.orderBy(*self.spec.key) if self.spec.key else rows.hint("rebalance")
+            self._commit(self._write("compact", str(newest[0].since), packed))
+            self._compact()
+
+    def _write(self, kind: str, label: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         # Unfinished folders keep their number, so a retry never has to clear one away.
-        taken = max((write.number for write in self._list(finished=False)), default=0)
-        write = Write(taken + 1, kind, label)
+        write = Write(max((write.number for write in self._list("*")), default=0) + 1, kind, label)
         if not _FOLDER.fullmatch(write.folder):
             raise ValueError(f"a label may hold letters, digits, '_', '.' and '-': {label!r}")
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
         writer.parquet(self.folder(write), partitionBy=list(partition_by))
+        return self.folder(write)
+
+    def _commit(self, folder: str) -> None:
+        filesystem, mark = hadoop_path(self.spark, f"{folder}/_SUCCESS")
+        filesystem.create(mark).close()
+        self._refresh_views()
+
+
+def _offsets_of(folder: str) -> str:
+    table, _, name = folder.rpartition("/")
+    return f"{table}/offsets/{name}"
+
+
+def _live(history: Sequence[Write]) -> list[Write]:
+    live: list[Write] = []
+    for write in history:
+        while live and live[-1].since >= write.since:
+            live.pop()
+        if write.kind == "partition":
+            live = [other for other in live if other[1:] != write[1:]]
+        live.append(write)
+    return live
 
 
 class Store:

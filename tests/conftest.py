@@ -15,6 +15,9 @@ from tests.tables import odd_rows, small_town_rows, write_tables
 def spark(tmp_path_factory):
     """A session in a zone with daylight saving, which must not affect any result."""
     scratch = tmp_path_factory.mktemp("spark")
+    # On tiny tables the optimising compiler costs more time than it wins back.
+    java_options = ["-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m", "-XX:+UseParallelGC"]
+    java_options.append(f"-Dderby.stream.error.file={scratch / 'derby.log'}")
     session = build_session(
         "local[*]",
         {
@@ -25,7 +28,7 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch / 'derby.log'}",
+            "spark.driver.extraJavaOptions": " ".join(java_options),
         },
     )
     yield session
@@ -54,6 +57,8 @@ def at_scale(spark):
 @pytest.fixture(scope="session")
 def sample_data():
     """The folder that holds the sample tables at three scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -90,7 +95,7 @@ def stop_before(monkeypatch):
         def dying(table, write_kind, *arguments):
             if table.spec.name == table_name and kind in (None, write_kind):
                 raise Stopped("stopped on purpose")
-            write(table, write_kind, *arguments)
+            return write(table, write_kind, *arguments)
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
             patch.setattr(Table, "_write", dying)

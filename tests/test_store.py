@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from hydrostar.sources import scratch
 from hydrostar.sources import store as stores
 from hydrostar.sources.schema import TableSpec
-from tests.compare import assert_rows, files_in
+from tests.compare import assert_gapless, assert_rows, files_in
 
 PAIRS = TableSpec("pair", {"key": "bigint", "value": "string"}, key=("key",))
 
@@ -19,7 +19,7 @@ def pairs(spark, *rows):
 
 
 def test_writes_apply_in_order_and_survive_compaction(spark, store, monkeypatch):
-    monkeypatch.setattr(stores, "MERGES_BEFORE_COMPACTION", 4)
+    monkeypatch.setattr(stores, "WRITES_PER_COMPACTION", 4)
     table = store[PAIRS]
     assert table.read().dtypes == [("key", "bigint"), ("value", "string")]
     table.replace(pairs(spark, (1, "a"), (2, "b"), (3, "c")))
@@ -28,11 +28,33 @@ def test_writes_apply_in_order_and_survive_compaction(spark, store, monkeypatch)
     table.merge(pairs(spark, (1, "back"), (4, "gone")), delete_where="value = 'gone'")
     assert_rows(table.read(), [(1, "back"), (2, "B"), (3, "c"), (5, "e")])
     table.merge(pairs(spark, (5, "E")), "last")
-    assert table.writes()[-1].kind == "compact" and table.has("last")
+    assert table.live()[-1].kind == "compact" and table.has("last")
     assert_rows(table.read(), [(1, "back"), (2, "B"), (3, "c"), (5, "E")])
     assert_rows(table.read_loaded(), [(1, "a"), (2, "b"), (3, "c")])
 
 
+def test_appends_are_compacted_in_tiers_that_spare_the_full_load(spark, store, monkeypatch):
+    monkeypatch.setattr(stores, "WRITES_PER_COMPACTION", 3)
+    table = store[PAIRS]
+    table.replace(pairs(spark, (0, "a")))
+    for key in range(1, 11):
+        table.append(pairs(spark, (key, "a")), f"batch_{key}")
+    assert [write.kind for write in table.live()] == ["replace", "compact", "append"]
+    assert [folder.split("-")[-2] for folder in table.superseded()] == ["compact"] * 3
+    assert_rows(table.read(), [(key, "a") for key in range(11)])
+    assert_rows(table.read_written("batch_2"), [(2, "a")])
+
+
+def test_a_numbered_load_writes_each_row_once(spark, store):
+    table = store[PAIRS]
+    rows = spark.range(0, 1000, 1, 7).selectExpr("string(id) as value", "id as extra")
+    others = table.replace_numbered(rows, "load", where="extra % 10 > 0 and extra > 200")
+    assert_gapless(table.read(), "key")
+    assert (table.read().count(), others.count()) == (720, 280)
+    assert spark.read.parquet(table.folder(table.writes()[0])).count() == 1000
+    assert "Join" not in table.read().select("value")._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_failed_write_is_invisible_and_a_retry_counts_once(spark, store):
     table = store[PAIRS]
     table.replace(pairs(spark, (1, "a")))

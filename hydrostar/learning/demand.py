@@ -19,8 +19,14 @@ from hydrostar.sources.schema import ID, TableSpec
 from hydrostar.sources.scratch import materialize, scratch_scope
 from hydrostar.sources.store import Store, Target, open_store
 
-CURVE_MONTHS = 36
-DISTRICT_LEVEL_MONTHS = 12
+# Every month counts. Its weight halves over this many months, for the city's curve and for a
+# district's level, and also halves when it lies this share away from the fit.
+CURVE_HALF_LIFE = 24
+LEVEL_HALF_LIFE = 6
+CURVE_TOLERANCE = 0.05
+LEVEL_TOLERANCE = 0.1
+# Holds growth and seasons near none while there is too little history to tell them apart.
+CURVE_RIDGE = 0.02
 # In logarithms: how far one month may pull a meter's fit, and how firmly a meter with little
 # history is held to the city's seasonal swing.
 LARGEST_PULL = 0.7
@@ -46,16 +52,15 @@ def forecast_district_demand(
     """Forecast each district's consumption from the cutoff's month on, beside what happened.
 
     Trend and seasons are learned from the whole city, where misreadings weigh least. A district is
-    forecast at its median share of that curve over its last twelve months. The stored quality
-    compares this with a flat twelfth of the district's last year.
+    forecast at its usual share of that curve. Both fits use all earlier months, recent ones most. The
+    stored quality compares this with a flat twelfth of the district's last year.
     """
     store, start = open_store(spark, target), month_index_of(cutoff)
     totals = open_star(spark, source).totals("district", "month_index")
     with scratch_scope(spark):
         monthly = materialize(totals.select("district", "month_index", "total"))
         history = monthly.where(f"month_index < {start}")
-        curve = F.lit(_city_curve(history, start, months))
-        on_curve = F.get(curve, F.expr(f"month_index - {start - CURVE_MONTHS}"))
+        on_curve = _city_curve(history, start)
         forecasts = (
             _district_levels(history, start, on_curve)
             .selectExpr("*", f"explode(sequence({start}, {start + months - 1})) as month_index")
@@ -83,35 +88,45 @@ def _district_levels(history: DataFrame, start: int, on_curve: Column) -> DataFr
 
     From a district's first month with facts on, a month without any counts as 0.
     """
-    oldest = f"greatest(min(month_index), {start - DISTRICT_LEVEL_MONTHS})"
+    recency = f"pow(0.5, ({start - 1} - month_index) / {LEVEL_HALF_LIFE})"
+    middle = "percentile(share, 0.5, ceil(recency * 1e6)) over (partition by district)"
+    miss = f"coalesce(try_divide(share - middle, {LEVEL_TOLERANCE}d * middle), 0)"
     return (
         history.groupBy("district")
-        .agg(F.expr(f"explode(sequence({oldest}, {start - 1})) as month_index"))
+        .agg(F.expr(f"explode(sequence(min(month_index), {start - 1})) as month_index"))
         .join(history, ["district", "month_index"], "left")
         .fillna(0, "total")
+        .withColumns({"share": F.try_divide("total", on_curve), "recency": F.expr(recency)})
+        .withColumn("middle", F.expr(middle))
+        .withColumn("weight", F.expr(f"recency / (1 + pow({miss}, 2))"))
         .groupBy("district")
         .agg(
-            F.median(F.col("total") / on_curve).alias("level"),
-            F.expr("sum(total) / 100 / 12 as flat"),
+            F.expr("try_divide(sum(weight * share), sum(weight)) as level"),
+            F.expr(f"sum(if(month_index >= {start - 12}, total, 0)) / 100 / 12 as flat"),
         )
     )
 
 
-def _city_curve(history: DataFrame, start: int, ahead: int) -> list[float]:
-    """Growth times season, positive and near 1, for the months around ``start``."""
-    offsets = np.arange(-CURVE_MONTHS, ahead)
-    city = np.zeros(len(offsets))
-    recent = history.where(f"month_index >= {start - CURVE_MONTHS}")
-    for index, total in recent.groupBy("month_index").sum("total").collect():
-        city[index - start + CURVE_MONTHS] = total
-    seen = city > 0
-    paired = seen[12:] & seen[:-12]
-    yearly = np.median(city[12:][paired] / city[:-12][paired]) if paired.any() else 1.0
-    growth = np.clip(yearly, 0.5, 2.0) ** (offsets / 12)
-    flat, season = city / growth, np.ones(12)
-    for month in np.unique(offsets[seen] % 12):
-        season[month] = np.median(flat[seen & (offsets % 12 == month)]) / np.median(flat[seen])
-    return (growth * season[offsets % 12]).tolist()
+def _city_curve(history: DataFrame, start: int) -> Column:
+    """Growth times season at each ``month_index``, positive and near 1 around ``start``.
+
+    A robust line with twelve month effects is fitted to the logarithms of the city's monthly totals.
+    """
+    totals = history.groupBy("month_index").agg(F.sum("total").alias("total")).where("total > 0")
+    months, volumes = np.array(sorted(totals.collect()), np.int64).reshape(-1, 2).T
+    if not len(months):
+        return F.lit(1.0)
+    logs, recency = np.log(volumes), 0.5 ** ((months[-1] - months) / CURVE_HALF_LIFE)
+    design = np.column_stack((np.ones(len(months)), (months - start) / 12, np.eye(12)[months % 12]))
+    ridge = np.diag([0, *[CURVE_RIDGE] * 13])
+    weights, fit, moved = recency, np.zeros(14), np.inf
+    while moved > 1e-8:
+        weighted = design.T * weights
+        better = np.linalg.solve(weighted @ design + ridge, weighted @ logs)
+        fit, moved = better, np.abs(better - fit).max()
+        weights = recency / np.sqrt(1 + 3 * ((logs - design @ fit) / CURVE_TOLERANCE) ** 2)
+    season = F.lit(fit[2:].tolist())[F.expr("month_index % 12")]
+    return F.exp(F.expr(f"{fit[1]}d * (month_index - {start}) / 12") + season)
 
 
 def estimate_reading_consumption(

@@ -9,14 +9,13 @@ from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hydrostar.operators.ordering import Ordering, running_sum
+from hydrostar.sources.scratch import materialize
 from hydrostar.sources.store import Store
 
 # Models learn from what happened before this day and are measured on what came after.
 DEFAULT_CUTOFF = date(2024, 7, 1)
 
-# Probabilities closer than one part in this many count as ties in the ranking quality.
-RANKING_STEPS = 10_000
-
 
 def save_model(store: Store, name: str, model: MLWritable) -> str:
     """Save a model beside its earlier versions, and return the folder to load it from."""
@@ -42,12 +41,16 @@ def report_quality(
 
 def ranking_quality(rows: DataFrame, label: str, probability: str) -> DataFrame:
     """The chance that a true row outscores a false one, against the half that guessing gets."""
-    steps = (
+    # Two 60-bit digits hold every bit of a probability above 1e-20, so the order is exact.
+    scaled = f"{probability} * {2**60}d"
+    digits = f"floor({scaled}) as high", f"floor({scaled} % 1 * {2**60}d) as low"
+    levels = materialize(
         rows.where(f"{label} is not null")
-        .groupBy(F.expr(f"int({probability} * {RANKING_STEPS}) as step"))
+        .groupBy(*map(F.expr, digits))
         .agg(F.expr(f"count_if({label}) as hits"), F.expr(f"count_if(not {label}) as misses"))
-        .withColumn("beaten", F.expr("sum(misses) over (order by step) - misses / 2"))
     )
+    summed = Ordering.of(levels, (), ("high", "low")).scan(levels, so_far=running_sum("misses"))
+    steps = summed.withColumn("beaten", F.expr("so_far - misses / 2"))
     return steps.selectExpr(
         "coalesce(sum(hits + misses), 0) as scored_rows",
         "try_divide(sum(hits * beaten), double(sum(hits)) * sum(misses)) as model",

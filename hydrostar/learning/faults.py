@@ -4,15 +4,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrostar.functions.calendar import MICROS_PER_HOUR, to_micros
 from hydrostar.functions.text import fold
-from hydrostar.learning.evaluation import DEFAULT_CUTOFF, report_quality, save_model
-from hydrostar.operators.joins import lookup, union_all
+from hydrostar.learning.evaluation import DEFAULT_CUTOFF, report_quality
+from hydrostar.operators.joins import Salt, lookup, union_all
 from hydrostar.plans.transform import FAULT_DAY
 from hydrostar.sources.inputs import Source, open_inputs
 from hydrostar.sources.schema import TableSpec
@@ -24,11 +22,12 @@ EFFECT_PRIOR_FAULTS = {"kind": 1, "place": 20}
 REPAIR_MODEL = TableSpec(
     "repair_hours_model", {"trait": "string", "value": "string", "effect": "double"}
 )
-WORD_FEATURES = 2**15
-# The size of the model. Types are free text, and a tail of one-off spellings cannot be learned.
-MAX_FAULT_CLASSES = 200
-# The number of faults to come is scaled from those in this many months before the cutoff.
-FAULT_RATE_MONTHS = 24
+# The share of a note's words that are put down to its type rather than to notes in general.
+TYPE_SHARE = 0.9
+# Weights are whole multiples of this, so that their sum does not depend on the order of the rows.
+WEIGHT_UNIT = 1e-6
+# Every past fault counts towards the city's rate, by a weight that halves over this many days.
+RATE_HALF_LIFE_DAYS = 730
 
 
 def predict_repair_hours(
@@ -56,14 +55,14 @@ def predict_repair_hours(
         "percentile_approx(abs(predicted_hours - actual_hours), 0.5) as model",
         f"percentile_approx(abs({usual_hours}d - actual_hours), 0.5) as baseline",
     )
-    report_quality(store, "repair_hours", "median absolute error", errors)
+    report_quality(store, "repair_hours", "approximate median absolute error", errors)
     return scored.select("fault_id", "actual_hours", "predicted_hours")
 
 
 def _with_effect(faults: DataFrame, effects: DataFrame, trait: str) -> DataFrame:
     """Add a trait's effect to ``log_hours``. A value that training never saw has none."""
     known = effects.where(f"trait = '{trait}'").selectExpr(f"value as {trait}", "effect")
-    joined = lookup(faults, known, trait, "left")
+    joined = lookup(faults, known, trait, "left", salt=Salt(faults, "fault_id"))
     return joined.withColumn("log_hours", F.expr("log_hours + coalesce(effect, 0)")).drop("effect")
 
 
@@ -100,36 +99,39 @@ def classify_fault_type(
 
     Naive Bayes learns from the typed faults before the cutoff. Spellings of a type that differ only
     in case, spaces or accents are one class, which is predicted in its commonest spelling. The
-    stored quality compares its accuracy with that of always naming the commonest type.
+    model is stored as two tables, so it can hold any number of classes and words. The stored quality
+    compares its accuracy with that of always naming the commonest type.
     """
     fault, store = open_inputs(spark, source)["fault"], open_store(spark, target)
     words = F.regexp_extract_all(fold("coalesce(description, '')"), F.lit(r"\p{L}+"), 0)
-    faults = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_FEATURES).transform(
-        fault.withColumns({"words": words, "kind": fold("fault_type")})
-    )
+    faults = fault.withColumns({"words": words, "kind": fold("fault_type")})
     is_training = F.isnotnull("fault_type") & (F.expr(FAULT_DAY) < cutoff)
     training, others = faults.where(is_training), faults.where(~is_training)
     classes = store.publish("fault_type_class", _classes(training))
-    if classes.isEmpty():
-        path, scored = None, others.withColumn("predicted_type", F.lit(None).cast("string"))
-    else:
-        model = NaiveBayes(smoothing=0.01).fit(lookup(training, classes, "kind"))
-        path = save_model(store, "fault_type", model)
-        guesses = NaiveBayesModel.load(path).transform(others)
-        scored = lookup(guesses.withColumn("label", F.expr("int(prediction)")), classes, "label")
-    stored = store.publish("fault_type", scored.select("fault_id", "fault_type", "predicted_type"))
-    commonest = classes.selectExpr("max_by(predicted_type, training_faults)").scalar()
+    weights = store.publish("fault_type_word", _word_weights(training, classes))
+    # A class that shares no word with a note scores just its prior, so the commonest stands for all.
+    commonest = classes.selectExpr("max(struct(prior as score, predicted_type))").scalar()
+    used = others.select("fault_id", F.explode("words").alias("word"))
+    guesses = (
+        lookup(used, weights, "word", salt=Salt(used, "fault_id"))
+        .groupBy("fault_id", "predicted_type", "prior")
+        .agg(F.expr("sum(weight) + prior as score"))
+        .groupBy("fault_id")
+        .agg(F.expr("max(struct(score, predicted_type)) as guess"))
+    )
+    scored = others.join(guesses, "fault_id", "left").withColumn("guess", F.greatest("guess", commonest))
+    stored = store.publish("fault_type", scored.select("fault_id", "fault_type", "guess.predicted_type"))
     accuracy = stored.withColumn("commonest", commonest).selectExpr(
         "count(fault_type) as scored_rows",
         "avg(int(predicted_type = fault_type)) as model",
-        "avg(int(commonest = fault_type)) as baseline",
+        "avg(int(commonest.predicted_type = fault_type)) as baseline",
     )
-    report_quality(store, "fault_type", "accuracy", accuracy, path)
+    report_quality(store, "fault_type", "accuracy", accuracy, f"{store.path}/fault_type_word")
     return stored
 
 
 def _classes(training: DataFrame) -> DataFrame:
-    """The kinds of fault with their commonest spelling, numbered from 0 as Spark ML expects."""
+    """The kinds of fault with their commonest spelling and the logarithm of their number."""
     return (
         training.groupBy("kind", "fault_type")
         .count()
@@ -137,10 +139,23 @@ def _classes(training: DataFrame) -> DataFrame:
         .agg(
             F.expr("max(struct(count, fault_type)).fault_type as predicted_type"),
             F.expr("sum(count) as training_faults"),
+            F.expr(f"bigint(ln(sum(count)) / {WEIGHT_UNIT}d) as prior"),
         )
-        .orderBy(F.desc("training_faults"), "kind")
-        .limit(MAX_FAULT_CLASSES)
-        .withColumn("label", F.expr("row_number() over (order by kind) - 1"))
+    )
+
+
+def _word_weights(training: DataFrame, classes: DataFrame) -> DataFrame:
+    """How much each word speaks for each class that has used it, against one that has not."""
+    used = training.select("kind", F.explode("words").alias("word"))
+    uses = materialize(used.groupBy("kind", "word").count())
+    by_word = materialize(uses.groupBy("word").agg(F.sum("count").alias("of_word")))
+    sizes = uses.groupBy("kind").agg(F.sum("count").alias("of_kind"))
+    by_kind = materialize(sizes.join(classes, "kind"))
+    counted = lookup(uses, by_word, "word", salt=Salt(uses, "kind"))
+    counted = lookup(counted, by_kind, "kind", salt=Salt(uses, "word"))
+    lift = f"{TYPE_SHARE / (1 - TYPE_SHARE)}d * (count / of_kind) / (of_word / of_all)"
+    return counted.withColumn("of_all", by_kind.selectExpr("sum(of_kind)").scalar()).selectExpr(
+        "word", "predicted_type", "prior", f"bigint(log1p({lift}) / {WEIGHT_UNIT}d) as weight"
     )
 
 
@@ -159,7 +174,8 @@ def forecast_neighborhood_faults(
     """
     tables, store = open_inputs(spark, source), open_store(spark, target)
     start = f"date'{cutoff.isoformat()}'"
-    end, rate_start = (f"add_months({start}, {shift})" for shift in (months, -FAULT_RATE_MONTHS))
+    end, decay = f"add_months({start}, {months})", 0.5 ** (1 / RATE_HALF_LIFE_DAYS)
+    weight = f"if(day < {start}, pow({decay}d, datediff({start}, day) - 1), 0)"
     faults = tables["fault"].selectExpr("neighborhood_id", f"{FAULT_DAY} as day")
     subscribers = tables["subscriber"].select("neighborhood_id", "subscribed_on")
     counts = (
@@ -169,14 +185,14 @@ def forecast_neighborhood_faults(
             F.expr("count(district) > 0 as is_known"),
             F.expr(f"count_if(subscribed_on < {start}) as size"),
             F.expr(f"count_if(day < {start}) as past_faults"),
-            F.expr(f"count_if(day >= {rate_start} and day < {start}) as recent_faults"),
+            F.expr(f"sum({weight}) as weighted_faults"),
             F.expr(f"min(day) filter (where day < {start}) as first_day"),
             F.expr(f"count_if(day >= {start} and day < {end}) as actual_faults"),
         )
         .where("is_known")
     )
-    observed_days = f"datediff({start}, greatest(min(first_day), {rate_start}))"
-    coming = f"sum(recent_faults) * datediff({end}, {start}) / {observed_days}"
+    weighted_days = f"(1 - pow({decay}d, datediff({start}, min(first_day)))) / {1 - decay}d"
+    coming = f"sum(weighted_faults) * datediff({end}, {start}) / ({weighted_days})"
     with scratch_scope(spark):
         stored = store.publish("fault_forecast", _share_out(materialize(counts), coming))
     errors = stored.selectExpr(

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +32,8 @@ _SIGNALS = {
 }
 # Each signal enters the model piecewise, so a hundredfold misreading need not look like a leak.
 _KNOTS = (-0.5, 0.0, 0.3, 0.7, 1.5, 2.5)
+# A fit that has not converged by then is refused.
+MAX_FIT_STEPS = 200
 
 
 def predict_leak_findings(
@@ -40,7 +42,8 @@ def predict_leak_findings(
     """Give every inspection from the cutoff on the probability that it finds a leak.
 
     A logistic regression learns from the earlier inspections with a finding. It sees only the
-    readings dated up to each visit. Without any such inspection, every probability is one half.
+    readings dated up to each visit. If those all agree, or there are none, every probability is their
+    share of leaks with one leak and one other finding added.
     """
     tables, store = open_inputs(spark, source), open_store(spark, target)
     visits = materialize(_describe_visits(tables["inspection"], tables["reading"]))
@@ -52,14 +55,17 @@ def predict_leak_findings(
     visits = visits.withColumn("features", array_to_vector(F.expr(f"array({', '.join(pieces)})")))
     is_past = F.col("day") < cutoff
     training = visits.where(is_past).selectExpr("features", "double(is_leak) as label").dropna()
-    if training.isEmpty():
-        path, scored = None, visits.where(~is_past).withColumn("leak_probability", F.lit(0.5))
+    seen, leaks = training.selectExpr("count(*)", "count_if(label = 1)").first()
+    if leaks in (0, seen):
+        share = F.lit((leaks + 1) / (seen + 2))
+        path, scored = None, visits.where(~is_past).withColumn("leak_probability", share)
     else:
-        learner = GeneralizedLinearRegression(
-            family="binomial", regParam=0.05, tol=0.01, maxIter=8, predictionCol="leak_probability"
-        )
-        path = save_model(store, "leak_finding", learner.fit(training))
-        scored = GeneralizedLinearRegressionModel.load(path).transform(visits.where(~is_past))
+        model = LogisticRegression(regParam=0.01, maxIter=MAX_FIT_STEPS).fit(training)
+        if model.summary.totalIterations >= MAX_FIT_STEPS:
+            raise RuntimeError(f"the leak model did not converge in {MAX_FIT_STEPS} steps")
+        path = save_model(store, "leak_finding", model)
+        scored = LogisticRegressionModel.load(path).transform(visits.where(~is_past))
+        scored = scored.withColumn("leak_probability", vector_to_array("probability")[1])
     quality = ranking_quality(scored, "is_leak", "leak_probability")
     report_quality(store, "leak_finding", "area under the ROC curve", quality, path)
     return scored.select("inspection_id", "meter_id", "is_leak", "leak_probability")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hydrostar.functions.calendar import month_factor_percent
 from hydrostar.functions.text import fold
-from hydrostar.operators.joins import lookup
+from hydrostar.operators.joins import Salt, lookup
 from hydrostar.operators.keys import number_in_order
 from hydrostar.plans.metering.registers import dial_steps
 from hydrostar.plans.metering.schedule import PERIOD_DAYS
@@ -99,7 +99,7 @@ def score_unusual_meters(spark: SparkSession, source: Source, target: Target = N
         traits = materialize(_meter_traits(open_inputs(spark, source)))
         usual = traits.groupBy("tariff_kind").agg(F.expr("avg(level) as usual_level"))
         meters = materialize(
-            lookup(traits, usual, "tariff_kind", row_bound=traits)
+            lookup(traits, materialize(usual), "tariff_kind", salt=Salt(traits, "meter_id"))
             .withColumn("level", F.expr("level - usual_level"))
             .fillna(0.0, list(METER_TRAITS))
         )

@@ -2,6 +2,7 @@
 
 import math
 from datetime import date
+from itertools import product
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from hydrostar.plans.star_sql import FACTS, MONTH
 from hydrostar.sources.inputs import open_inputs
 from hydrostar.sources.schema import INPUTS
 from tests.compare import assert_rows, name_of, query, rows_of
+from tests.tables import add_file, small_town_rows, write_tables
 
 LATER = "'2024-07-01'"
 
@@ -60,7 +62,7 @@ def test_leaks_are_ranked_first(spark, sample_data, store):
     labels, scores = zip(*[row[2:] for row in scored if row[2] is not None])
     chance = chance_of_outscoring(scores, labels)
     assert chance > 0.85
-    assert quality(store, "leak_finding").model == pytest.approx(chance, abs=0.005)
+    assert quality(store, "leak_finding").model == pytest.approx(chance, abs=1e-12)
 
 
 def test_repair_hours_beat_the_overall_median(spark, sample_data, store):
@@ -83,6 +85,37 @@ def test_fault_types_are_recovered_from_notes(spark, sample_data, store):
     assert quality(store, "fault_type").model == pytest.approx(accuracy)
 
 
+def test_hundreds_of_separable_fault_types_are_all_predicted(spark, tmp_path):
+    kinds = ["".join(letters) for letters in product("abcdefg", repeat=3)]
+    days = ("2024-01-01", "2024-02-01", "2024-08-01")
+    rows = [
+        (key, 1, kind, day, None, None, f"crew sent, {kind}")
+        for key, (kind, day) in enumerate(product(kinds, days))
+    ]
+    scored = rows_of(faults.classify_fault_type(spark, write_tables(tmp_path, fault=rows)))
+    assert sorted(guess for _, actual, guess in scored if guess == actual) == kinds
+
+
+def test_the_oldest_of_sixty_months_reaches_both_forecasts(spark, tmp_path):
+    days = [date(2019 + month // 12, month % 12 + 1, 1) for month in range(6, 66)]
+    history = {
+        "reading": [(key, 1, day, 1, 100 + day.month) for key, day in enumerate(days)],
+        "fault": [(key, 1, None, day, None, None, None) for key, day in enumerate(days)],
+    }
+    source = write_tables(tmp_path, **small_town_rows() | history)
+
+    def forecasts():
+        volume = demand.forecast_district_demand(spark, source).agg(F.sum("forecast"))
+        count = faults.forecast_neighborhood_faults(spark, source).agg(F.sum("expected_faults"))
+        return np.array([volume.first()[0], count.first()[0]])
+
+    before = forecasts()
+    assert before == pytest.approx([657, 6], rel=0.02)
+    add_file(source, "reading", [(99, 1, days[0], 1, 10)])
+    add_file(source, "fault", [(99, 1, None, days[0], None, None, None)])
+    assert np.all(np.abs(forecasts() - before) > 0.01)
+
+
 def test_fault_forecast_beats_an_even_spread(spark, sample_data):
     scored = rows_of(faults.forecast_neighborhood_faults(spark, sample_data / "sf0.1"))
     _, _, actual, expected = np.array(scored).T

@@ -4,19 +4,21 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrostar.functions.amounts import from_hundredths, to_hundredths
 from hydrostar.functions.calendar import MICROS_PER_HOUR, from_micros, to_micros
 from hydrostar.operators.changes import IS_DELETE, accumulate, latest_per_key, supersede
-from hydrostar.operators.joins import lookup, union_all
+from hydrostar.operators.joins import Salt, lookup, union_all
+from hydrostar.operators.pruning import near
 from hydrostar.plans.transform import FAULT_DAY, with_owner
 from hydrostar.plans.warehouse.load import LOADED
 from hydrostar.session import concurrently
 from hydrostar.sources.inputs import Inputs, Source, open_inputs
 from hydrostar.sources.schema import COUNT, ID, TIME, TOTAL, TableSpec
-from hydrostar.sources.store import Target, open_store
+from hydrostar.sources.scratch import materialize
+from hydrostar.sources.store import Table, Target, open_store
 from hydrostar.streaming.runner import CATCH_UP, Pace, merge_stateful, run_stream
 
 # Faults of one district belong together when each starts within this time of the one before.
@@ -48,6 +50,7 @@ FAULT_SLOT = TableSpec(
         "latest": "bigint",
         "faults": COUNT,
     },
+    key=("slot", "neighborhood_id"),
 )
 FAULT_BURST = TableSpec(
     "fault_burst",
@@ -58,11 +61,14 @@ FAULT_BURST = TableSpec(
         "fault_count": COUNT,
         "neighborhood_count": COUNT,
     },
-    key=("district", "first_start"),
+    key=("first_start", "last_start", "district"),
 )
-_PLACE_DAY = ["neighborhood_id", "day"]
+# The day comes first, so that compacted files can be skipped by it.
+_PLACE_DAY = ["day", "neighborhood_id"]
 _READ = {"reading_count": COUNT, "zero_count": COUNT, "total_consumption": TOTAL}
-FAULT_START = TableSpec("fault_start", {"fault_id": ID, "neighborhood_id": ID, "day": "date"})
+FAULT_START = TableSpec(
+    "fault_start", {"fault_id": ID, "neighborhood_id": ID, "day": "date"}, key=("day", "fault_id")
+)
 DAYS_AHEAD = TableSpec(
     "readings_ahead", {"neighborhood_id": ID, "day": "date", **_READ}, key=tuple(_PLACE_DAY)
 )
@@ -101,25 +107,58 @@ def stream_fault_bursts(
 ) -> DataFrame:
     """Detect bursts: three or more faults in a district, each within two hours of the last.
 
-    Arriving faults are reduced to two-hour slots, whose faults always belong together. The bursts
-    of the districts they touch are then rebuilt from the slots, so a late fault can join two.
+    Arriving faults are reduced to two-hour slots, whose faults always belong together. Only the
+    bursts next to those slots are then rebuilt, so a late fault can join two at little cost.
     """
     tables, store = open_inputs(spark, source), open_store(spark, target)
     slots, bursts = store[FAULT_SLOT], store[FAULT_BURST]
 
     def update(faults: DataFrame, label: str) -> None:
-        slots.append(_slots(lookup(faults, tables["neighborhood"], "neighborhood_id")), label)
-        touched = slots.read_written(label).select("district").distinct()
-        stale = bursts.read().join(touched, "district", "semi")
-        fresh = _bursts(slots.read().join(touched, "district", "semi"))
-        bursts.merge(supersede(stale, fresh, FAULT_BURST.key), label, delete_where="dropped")
+        salt = Salt(faults, "fault_id")
+        placed = lookup(faults, tables["neighborhood"], "neighborhood_id", salt=salt)
+        slots.append(_slots(placed), label)
+        _rebuild_bursts(slots, bursts, label)
 
     run_stream(pace.read(tables, "fault"), store, "burst_stream", pace, update)
     return bursts.read()
 
 
+def _rebuild_bursts(slots: Table, bursts: Table, label: str) -> None:
+    """Rebuild every chain that has a slot at or beside one of the batch.
+
+    Such a chain is a stored burst, whose slots are known, or too short to reach much further.
+    """
+    place, reach = ["district", "slot"], MIN_BURST_FAULTS - 1
+    around = materialize(
+        slots.read_written(label)
+        .selectExpr(*place, f"explode(sequence(-{reach}, {reach})) as step")
+        .groupBy("district", F.expr(f"slot + step * {BURST_GAP_MICROS} as slot"))
+        .agg(F.expr("min(abs(step)) <= 1 as beside"))
+    )
+    first, last = around.selectExpr("min(slot)", "max(slot)").first()
+    if first is None:
+        return
+    ends = [_slot_of(to_micros(name)) for name in ("first_start", "last_start")]
+    each_slot = F.explode(F.sequence(*ends, F.lit(BURST_GAP_MICROS))).alias("slot")
+    in_time = (
+        bursts.read()
+        .where(F.col("last_start") >= from_micros(f"{first}L"))
+        .where(F.col("first_start") <= from_micros(f"{last + BURST_GAP_MICROS}L"))
+    )
+    touched = in_time.select("*", each_slot).join(around.where("beside"), place, "semi")
+    stale = materialize(touched.drop("slot").distinct())
+    wanted = union_all([around, stale.select("district", each_slot)])
+    region = materialize(wanted.groupBy(*place).agg(F.max("beside").alias("beside")))
+    fresh = _bursts(near(slots.read(), region, "slot").join(region, place))
+    bursts.merge(supersede(stale, fresh, FAULT_BURST.key), label, delete_where="dropped")
+
+
+def _slot_of(micros: Column) -> Column:
+    return micros - F.pmod(micros, F.lit(BURST_GAP_MICROS))
+
+
 def _slots(faults: DataFrame) -> DataFrame:
-    slot = F.expr(f"start - pmod(start, {BURST_GAP_MICROS}) as slot")
+    slot = _slot_of(F.col("start")).alias("slot")
     return (
         faults.withColumn("start", to_micros("started_at"))
         .groupBy("district", slot, "neighborhood_id")
@@ -149,9 +188,10 @@ def _bursts(slots: DataFrame) -> DataFrame:
             from_micros("max(latest)").alias("last_start"),
             F.expr("sum(faults) as fault_count"),
             F.expr("count(distinct neighborhood_id) as neighborhood_count"),
+            F.expr("max(beside) as beside"),
         )
-        .where(f"fault_count >= {MIN_BURST_FAULTS}")
-        .drop("chain")
+        .where(f"beside and fault_count >= {MIN_BURST_FAULTS}")
+        .drop("chain", "beside")
     )
 
 
@@ -168,15 +208,18 @@ def stream_readings_after_faults(
 
     def update(batch: DataFrame, label: str) -> None:
         readings = batch.where("consumption is not null").drop("neighborhood_id")
-        totals = accumulate(ahead.read(), _totals_ahead(tables, readings), _PLACE_DAY)
+        added = materialize(_totals_ahead(tables, readings))
+        totals = accumulate(near(ahead.read(), added, "day"), added, _PLACE_DAY)
         concurrently(
             spark,
             partial(starts.append, batch.where("fault_id is not null"), label),
             partial(ahead.merge, totals, label),
         )
         moved = union_all(table.read_written(label).select(_PLACE_DAY) for table in (starts, ahead))
-        affected = lookup(starts.read(), moved.distinct(), _PLACE_DAY, "semi")
-        figures.merge(lookup(affected, ahead.read(), _PLACE_DAY, "left").fillna(0), label)
+        begun, sums = (near(table.read(), moved, "day") for table in (starts, ahead))
+        salt = Salt(begun, "fault_id")
+        affected = lookup(begun, moved.distinct(), _PLACE_DAY, "semi", salt=salt)
+        figures.merge(lookup(affected, sums, _PLACE_DAY, "left", salt=salt).fillna(0), label)
 
     faults = pace.read(tables, "fault").withColumn("day", F.expr(FAULT_DAY))
     arrivals = union_all([FAULT_START.select(faults), pace.read(tables, "reading")])

@@ -13,15 +13,15 @@ from hydrostar.operators import zscore
 from hydrostar.operators.changes import IS_INSERT, accumulate
 from hydrostar.operators.joins import Salt, lookup, mark_known, union_all
 from hydrostar.operators.keys import next_id
+from hydrostar.operators.pruning import near
 from hydrostar.plans import transform
-from hydrostar.plans.incremental.journal import Journal
 from hydrostar.plans.incremental.totals import BASELINES, CURRENT_ANOMALY, MONTH_TOTALS
 from hydrostar.plans.star import StoredStar
 from hydrostar.plans.warehouse import load
 from hydrostar.session import concurrently
-from hydrostar.sources import schema
 from hydrostar.sources.inputs import Source, open_inputs
 from hydrostar.sources.schema import AMOUNT, COUNT, ID, TIME, TOTAL, TableSpec
+from hydrostar.sources.scratch import materialize, scratch_scope
 from hydrostar.sources.store import Table, Target, open_store
 from hydrostar.streaming.runner import CATCH_UP, Pace, merge_stateful, run_stream
 
@@ -72,15 +72,11 @@ def stream_fact_consumption(
     def append(readings: DataFrame, label: str) -> None:
         staged, first_id, _ = concurrently(
             spark,
-            partial(load.stage_facts, tables, kind, readings),
+            partial(load.stage_facts, kind, kind.screen_stored(tables, warehouse, readings)),
             partial(_next_fact_id, facts),
             partial(load.store_dates, warehouse, transform.days_of(readings, kind.day)),
         )
-        concurrently(
-            spark,
-            partial(facts.append, load.keyed_facts(warehouse, kind, staged, first_id), label),
-            partial(quarantine.append, staged.others, label),
-        )
+        load.append_facts(warehouse, kind, staged, first_id, label)
 
     run_stream(pace.read(tables, "reading"), warehouse, "fact_stream", pace, append)
     stored = union_all([StoredStar(warehouse.read).facts("read_on"), quarantine.read()])
@@ -108,7 +104,7 @@ def stream_monthly_consumption(
     MONTH_TOTALS.build_once(tables, store)
 
     def restate(changes: DataFrame, _label: str) -> None:
-        Journal(store, schema.READING_CHANGE).record(changes)
+        MONTH_TOTALS.journal(store).record(changes)
         MONTH_TOTALS.catch_up(tables, store)
 
     run_stream(pace.read(tables, "reading_change"), store, "month_stream", pace, restate)
@@ -130,26 +126,26 @@ def stream_anomaly_alerts(
     tables, store = open_inputs(spark, source), open_store(spark, target)
     ALERT_BASELINES.build_once(tables, store)
     baselines = zscore.to_baseline(store[ALERT_BASELINES.spec].read(), threshold)
-    meters = lookup(tables["meter"], baselines, "subscriber_id").select(
-        "meter_id", "subscriber_id", *zscore.BASELINE
-    )
+    owned = lookup(tables["meter"], baselines, "subscriber_id", salt=Salt(tables["meter"], "meter_id"))
 
-    def alert(inserts: DataFrame, label: str) -> None:
-        salt = Salt(inserts, "change_id")
+    def alert(limits: DataFrame, inserts: DataFrame, label: str) -> None:
         flagged = (
-            lookup(inserts, meters, "meter_id", row_bound=tables["meter"], salt=salt)
+            lookup(inserts, limits, "meter_id", salt=Salt(inserts, "change_id"))
             .where(zscore.is_outlier())
             .withColumns({"z_score": zscore.z_score(), "anomaly_type": zscore.direction()})
         )
-        unheard = ALERT.select(flagged).distinct().join(store[ALERT].read(), "change_id", "anti")
-        store[ALERT].append(unheard, label)
+        raised = materialize(ALERT.select(flagged).distinct())
+        heard = near(store[ALERT].read(), raised, "change_id")
+        store[ALERT].append(raised.join(heard, "change_id", "anti"), label)
 
     arrivals = (
         pace.read(tables, "reading_change")
         .where(f"{IS_INSERT} and consumption is not null")
         .withColumn("hundredths", to_hundredths("consumption"))
     )
-    run_stream(arrivals, store, "alert_stream", pace, alert)
+    with scratch_scope(spark):
+        limits = materialize(owned.select("meter_id", "subscriber_id", *zscore.BASELINE))
+        run_stream(arrivals, store, "alert_stream", pace, partial(alert, limits))
     return store[ALERT].read()
 
 
@@ -181,7 +177,7 @@ def stream_upload_rates(
 ) -> DataFrame:
     """Count deliveries, distinct uploads and unknown meters in 24-hour windows, one every 6 hours.
 
-    The stream's state is the set of upload ids seen, which tells a first delivery from a repeat.
+    The stream's state is the set of upload ids seen, on disk. It tells a first delivery from a repeat.
     """
     tables, store = open_inputs(spark, source), open_store(spark, target)
     rates = store[UPLOAD_RATE]

@@ -6,17 +6,26 @@ labelled with that id, and a table skips a label that it already has.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hydrostar.session import SHUFFLE_PARTITIONS, shuffle_partitions
+from hydrostar.session import SHUFFLE_PARTITIONS, overriding, shuffle_partitions
 from hydrostar.sources.inputs import Inputs
 from hydrostar.sources.scratch import scratch_scope
 from hydrostar.sources.store import Store, Table
 
+# No row may be dropped for being late, so state only grows. These keep it on disk, off the heap,
+# and upload only what a batch changed.
+_STATE = "spark.sql.streaming.stateStore"
+STATE_DEFAULTS = {
+    f"{_STATE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -62,7 +71,7 @@ def run_stream(
         .option("checkpointLocation", f"{store.path}/checkpoints/{name}")
         .trigger(**trigger)
     )
-    with _state_partitions(store.spark, pace.state_partitions):
+    with overriding(store.spark, _state_settings(store.spark, pace.state_partitions)):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -70,9 +79,8 @@ def run_stream(
         query.stop()
 
 
-@contextmanager
-def _state_partitions(spark: SparkSession, wanted: int | None) -> Iterator[None]:
-    """Let a stream start with its own partition count, which it copies from the session.
+def _state_settings(spark: SparkSession, wanted: int | None) -> dict[str, str]:
+    """What a stream copies from the session as it starts: its state store and partition count.
 
     Every state store commits files on every batch, so one machine gets no more than it has cores.
     """
@@ -80,11 +88,8 @@ def _state_partitions(spark: SparkSession, wanted: int | None) -> Iterator[None]
     if wanted is None:
         is_local = context.master.startswith("local")
         wanted = min(usual, context.defaultParallelism) if is_local else usual
-    spark.conf.set(SHUFFLE_PARTITIONS, wanted)
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, usual)
+    chosen = {name: spark.conf.get(name, default) for name, default in STATE_DEFAULTS.items()}
+    return {**chosen, SHUFFLE_PARTITIONS: str(wanted)}
 
 
 def merge_stateful(table: Table, rows: DataFrame, label: str, delete_where: str = "false") -> None:

@@ -18,14 +18,23 @@ from typing import Any
 
 from hydrostar.learning import demand, leaks, profiles
 from hydrostar.learning import faults as fault_models
-from hydrostar.plans.anomalies import detector, triage, variants
+from hydrostar.plans.anomalies import backtest, detector, triage, variants
 from hydrostar.plans.anomalies import preview as detector_preview
 from hydrostar.plans.faults import outages, repairs
-from hydrostar.plans.incremental import as_of, dimensions, facts, totals
-from hydrostar.plans.intake import checks, ingest
+from hydrostar.plans.incremental import as_of, dimensions, facts, refresh, totals
+from hydrostar.plans.intake import checks, ingest, loading
 from hydrostar.plans.metering import accounts, registers, schedule, seasons, shifts
 from hydrostar.plans.reports import consumption, dashboard, sketches, views
-from hydrostar.plans.warehouse import databases, export, load, nightly, snapshot, strict
+from hydrostar.plans.warehouse import (
+    catalog,
+    databases,
+    export,
+    load,
+    nightly,
+    reconcile,
+    snapshot,
+    strict,
+)
 from hydrostar.plans.warehouse import preview as load_preview
 from hydrostar.session import build_session
 from hydrostar.sources.jdbc import Database
@@ -36,13 +45,13 @@ from hydrostar.streaming import readings as reading_streams
 from hydrostar.streaming.runner import Pace
 
 JOB_MODULES = (
-    *(load, strict, snapshot, nightly, databases, export, load_preview),
-    *(detector, variants, triage, detector_preview),
+    *(load, strict, snapshot, nightly, databases, export, catalog, reconcile, load_preview),
+    *(detector, variants, triage, backtest, detector_preview),
     *(dashboard, consumption, sketches, views),
-    *(ingest, checks),
+    *(ingest, checks, loading),
     *(registers, schedule, seasons, shifts, accounts),
     *(outages, repairs),
-    *(dimensions, facts, totals, as_of),
+    *(dimensions, facts, totals, as_of, refresh),
     *(reading_streams, fault_streams),
     *(demand, leaks, fault_models, profiles),
 )
@@ -92,7 +101,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    kind = parameter.annotation.removesuffix(" | None")
+    kind = parameter.annotation.removesuffix(" | None").removesuffix(" | Store")
     element = kind.removeprefix("Sequence[").removesuffix("]")
     settings = {"type": read_database, "metavar": "JSON", "help": "file of connection settings"}
     if kind == "Source":

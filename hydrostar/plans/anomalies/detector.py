@@ -17,30 +17,18 @@ from pyspark.sql import functions as F
 from hydrostar.functions.labels import TURKISH, Labels
 from hydrostar.operators.keys import Staged, next_id, stage_for_numbering
 from hydrostar.operators.zscore import DEFAULT_THRESHOLD
-from hydrostar.plans.star import LiveStar, Star, StoredStar, open_star
-from hydrostar.plans.transform import flag_anomalies
-from hydrostar.plans.warehouse.load import CONSUMPTION, load_facts
+from hydrostar.plans.star import LiveStar, Star, StoredStar, open_star, run_label
+from hydrostar.plans.transform import event_days, flag_anomalies
+from hydrostar.plans.warehouse.load import CONSUMPTION, load_facts, store_dates
 from hydrostar.session import concurrently
 from hydrostar.sources.inputs import Source, open_inputs
-from hydrostar.sources.schema import ANOMALY, COUNT, FACT_CONSUMPTION, ID, TableSpec
+from hydrostar.sources.schema import ANOMALY, DETECTOR_RUN, DIM_DATE, FACT_CONSUMPTION
 from hydrostar.sources.scratch import scratch_scope
 from hydrostar.sources.store import Store, Target, open_store
 
 # What the detector finds out about a reading; the table adds an id and the time of detection.
 RECORD_COLUMNS = [name for name in ANOMALY.columns if name not in ("anomaly_id", "detected_at")]
 
-DETECTOR_RUN = TableSpec(
-    "anomaly_run",
-    {
-        "run_number": "int",
-        "threshold": "double",
-        "facts_read": COUNT,
-        "rows_appended": COUNT,
-        "first_anomaly_id": ID,
-        "last_anomaly_id": ID,
-    },
-)
-
 
 def run_detector(
     spark: SparkSession,
@@ -60,11 +48,7 @@ def run_detector(
         raise FileNotFoundError(f"no consumption fact has been loaded in {warehouse.path}")
     star = StoredStar(warehouse.read)
     _run(star, warehouse, {run_number: threshold}, detected_at, labels)
-    return warehouse[DETECTOR_RUN].read_written(_label(run_number))
-
-
-def _label(run_number: int | None) -> str:
-    return "run" if run_number is None else f"run_{run_number:d}"
+    return warehouse[DETECTOR_RUN].read_written(run_label(run_number))
 
 
 def _run(
@@ -76,17 +60,19 @@ def _run(
 ) -> None:
     """Carry out the unfinished runs, given as number to threshold, scoring each threshold once."""
     finished = warehouse[DETECTOR_RUN].has
-    due = {run: runs[run] for run in runs if run is None or not finished(_label(run))}
+    due = {run: runs[run] for run in runs if run is None or not finished(run_label(run))}
 
-    def flag(threshold: float) -> tuple[float, Staged]:
-        scored = star.scored(*RECORD_COLUMNS, threshold=threshold)
+    def flag(threshold: float, scored: DataFrame) -> tuple[float, Staged]:
         records = flag_anomalies(scored, labels).select(RECORD_COLUMNS)
         if detected_at:
             records = records.withColumn("detected_at", F.lit(detected_at.isoformat()))
         return threshold, stage_for_numbering(records)
 
     with scratch_scope(warehouse.spark):
-        scorings = [partial(flag, threshold) for threshold in set(due.values())]
+        scorings = [
+            partial(flag, threshold, star.scored(*RECORD_COLUMNS, threshold=threshold))
+            for threshold in set(due.values())
+        ]
         flagged = dict(concurrently(warehouse.spark, *scorings))
         for number, threshold in due.items():
             _store_run(star, warehouse, number, threshold, flagged[threshold])
@@ -96,7 +82,7 @@ def _store_run(
     star: Star, warehouse: Store, run_number: int | None, threshold: float, staged: Staged
 ) -> None:
     anomalies, runs = warehouse[ANOMALY], warehouse[DETECTOR_RUN]
-    replacing, label = run_number is None, _label(run_number)
+    replacing, label = run_number is None, run_label(run_number)
     if replacing:
         anomalies.replace(staged.numbered("anomaly_id"), label)
     else:
@@ -110,7 +96,7 @@ def _store_run(
     run = {
         "run_number": F.lit(run_number),
         "threshold": F.lit(threshold),
-        "facts_read": star.facts().selectExpr("count(*)").scalar(),
+        "facts_read": star.subscriber_totals().selectExpr("coalesce(sum(n), 0)").scalar(),
     }
     (runs.replace if replacing else runs.append)(counts.withColumns(run), label)
 
@@ -124,7 +110,7 @@ def detect_anomalies(
 ) -> DataFrame:
     """Load the consumption fact, run the detector on it, and return the stored anomalies."""
     warehouse = open_store(spark, target)
-    load_facts(open_inputs(spark, source), warehouse, [CONSUMPTION])
+    load_facts(open_inputs(spark, source), warehouse, [CONSUMPTION], replacing=[ANOMALY])
     run_detector(spark, warehouse, threshold, detected_at=detected_at)
     return warehouse[ANOMALY].read()
 
@@ -152,16 +138,24 @@ def append_anomalies_if_any(
 ) -> DataFrame:
     """Append the anomalies of the operational tables to a history, without loading any facts.
 
-    A run that finds none writes no anomaly file. Returns the history's records.
+    Date keys are those of the target's own dimension, which is extended first. A run that finds no
+    anomaly writes no anomaly file. Returns the history's records.
     """
-    history = open_store(spark, target)
-    _run(LiveStar(open_inputs(spark, source)), history, {run_number: threshold})
+    tables, history = open_inputs(spark, source), open_store(spark, target)
+    store_dates(history, event_days(tables["reading"], tables["fault"]))
+    _run(LiveStar(tables, dim_date=history.read(DIM_DATE)), history, {run_number: threshold})
     return history[ANOMALY].read().select(RECORD_COLUMNS)
 
 
-def top_anomalies(spark: SparkSession, source: Source, count: int = 5) -> DataFrame:
-    """List the most striking anomalies, high or low, by the size of their rounded z-score."""
-    anomalies = open_star(spark, source).anomalies(*RECORD_COLUMNS).select(RECORD_COLUMNS)
+def top_anomalies(
+    spark: SparkSession, source: Source, count: int = 5, run_number: int | None = None
+) -> DataFrame:
+    """List the most striking anomalies, high or low, by the size of their rounded z-score.
+
+    In a warehouse these are of the last detector run that finished, or else of ``run_number``.
+    """
+    star = open_star(spark, source, run_number)
+    anomalies = star.anomalies(*RECORD_COLUMNS).select(RECORD_COLUMNS)
     leaders = anomalies.orderBy(F.abs("z_score").desc(), "reading_id").limit(count)
     return leaders.selectExpr(
         "row_number() over (order by abs(z_score) desc, reading_id) as position", "*"

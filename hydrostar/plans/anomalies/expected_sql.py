@@ -125,3 +125,23 @@ FROM {ANOMALIES} a LEFT JOIN fault f ON f.neighborhood_id = a.neighborhood_id
     AND started_at::DATE BETWEEN read_on - 30 AND read_on
 GROUP BY ALL
 """
+
+SIGNALS_BY_FINDING = f"""
+WITH evidence AS (
+    SELECT meter_id, read_on, reading_id,
+        CASE WHEN NOT {beyond(2)} THEN 'normal' WHEN z > 0 THEN 'high' ELSE 'low' END AS seen
+    FROM {SCORED}
+), visits AS (
+    SELECT inspection_id, finding,
+        coalesce(arg_max(seen, (read_on, reading_id)), 'unread') AS signal
+    FROM inspection i LEFT JOIN evidence e ON i.meter_id = e.meter_id AND read_on <= inspected_on
+    WHERE finding IS NOT NULL GROUP BY ALL
+)
+SELECT finding, signal, count(inspection_id) AS inspection_count,
+    inspection_count / nullif(sum(inspection_count) OVER (PARTITION BY finding), 0)
+        AS share_of_finding,
+    inspection_count / nullif(sum(inspection_count) OVER (PARTITION BY signal), 0)
+        AS share_of_signal
+FROM (SELECT DISTINCT finding, unnest(['high', 'low', 'normal', 'unread']) AS signal FROM visits)
+LEFT JOIN visits USING (finding, signal) GROUP BY finding, signal
+"""

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from hydrostar.operators import zscore
 from hydrostar.operators.joins import lookup
-from hydrostar.operators.ordering import running_sum
+from hydrostar.operators.ordering import position
 from hydrostar.plans.metering.registers import meter_order
 from hydrostar.plans.star import LiveStar, open_star
 from hydrostar.plans.transform import FAULT_DAY
 from hydrostar.sources.inputs import Source, open_inputs
+from hydrostar.sources.scratch import materialize
 
 
 def anomaly_threshold_sweep(
@@ -61,17 +62,19 @@ def leak_episodes(
     ``excess_volume`` is the water used during the run beyond the subscriber's mean.
     """
     tables = open_inputs(spark, source)
-    facts = (
-        LiveStar(tables)
-        .scored("subscriber_id", threshold=threshold)
-        .withColumn("excess", F.when(F.expr("hundredths >= high_limit"), zscore.deviation()))
-        .select("meter_id", "read_on", "reading_id", "subscriber_id", "excess")
+    order = meter_order(tables["reading"])
+    measured = tables["reading"].where("consumption is not null").drop("register_value")
+    highs = materialize(
+        LiveStar(tables, reading=order.scan(measured, place=position()))
+        .facts_with(LiveStar(tables).baselines(threshold))
+        .where("hundredths >= high_limit")
+        .withColumn("excess", zscore.deviation())
+        .select("meter_id", "read_on", "reading_id", "subscriber_id", "place", "excess")
     )
     # The facts of one run are those with equally many ordinary facts before them.
-    numbered = meter_order(tables["reading"]).scan(facts, run=running_sum("int(excess is null)"))
     return (
-        numbered.where("excess is not null")
-        .groupBy("meter_id", "subscriber_id", "run")
+        order.scan(highs, place_among_highs=position())
+        .groupBy("meter_id", "subscriber_id", F.expr("place - place_among_highs"))
         .agg(
             F.expr("min(struct(read_on, reading_id)) as first"),
             F.expr("max(read_on) as ended_on"),
@@ -113,8 +116,8 @@ def anomalies_near_faults(spark: SparkSession, source: Source, days: int = 30) -
         .groupBy("neighborhood_id", "read_on")
         .agg(*summary)
     )
-    anomalies = LiveStar(tables).anomalies("neighborhood_id")
-    return lookup(anomalies, recent, ["neighborhood_id", "read_on"], "left").selectExpr(
+    star, key = LiveStar(tables), ["neighborhood_id", "read_on"]
+    return lookup(star.anomalies(*key), recent, key, "left", salt=star.salt(*key)).selectExpr(
         "reading_id",
         "read_on",
         "neighborhood_id",

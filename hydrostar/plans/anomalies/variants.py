@@ -32,7 +32,8 @@ def anomalies_past_only(
     often a meter reports. Only days whose lowest or highest fact stands out are joined back.
     """
     day = ["subscriber_id", "read_on"]
-    facts = open_star(spark, source).facts(*day)
+    star = open_star(spark, source)
+    facts = star.facts(*day)
     days = (
         facts.withColumns(zscore.moment_terms())
         .groupBy(*day)
@@ -51,7 +52,7 @@ def anomalies_past_only(
     suspect = zscore.may_be_outlier(threshold, "low") | zscore.may_be_outlier(threshold, "high")
     baselines = zscore.to_baseline(history.where(suspect), threshold)
     return (
-        lookup(facts, baselines, day)
+        lookup(facts, baselines, day, salt=star.salt(*day))
         .where(zscore.is_outlier())
         .select(
             "reading_id",
@@ -122,13 +123,13 @@ def anomalies_peer_group(
     It needs no history of the subscriber's own, so it also covers new accounts.
     """
     peers = ["month_index", "district", "tariff"]
-    months = (
+    months = materialize(
         open_star(spark, source)
         .totals("subscriber_id", *peers)
         .selectExpr("subscriber_id", *peers, "total as hundredths")
     )
     return (
-        zscore.attach_baseline(months, peers, threshold)
+        zscore.attach_baseline(months, peers, threshold, spread_by="subscriber_id")
         .where(zscore.is_outlier())
         .select(
             "subscriber_id",
@@ -153,9 +154,11 @@ def anomalies_iterative_clipping(
     mean and deviation as ``clipped_baseline``.
     """
     facts = open_star(spark, source).facts("subscriber_id")
-    clipped = clip(facts, "subscriber_id", threshold)
+    volumes = facts.select("reading_id", "subscriber_id", "hundredths")
+    clipped = clip(volumes, "subscriber_id", "reading_id", threshold)
     settled = clipped.settled.toDF("subscriber_id", "subscriber_mean", "subscriber_stddev")
     open_store(spark, target).publish("clipped_baseline", settled)
-    return lookup(facts, clipped.removed, ["subscriber_id", "hundredths"]).select(
-        "reading_id", "subscriber_id", "consumption", "round_number", "z_score"
+    consumption = from_hundredths("hundredths", 10).alias("consumption")
+    return clipped.removed.select(
+        "reading_id", "subscriber_id", consumption, "round_number", "z_score"
     )

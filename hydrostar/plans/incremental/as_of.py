@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrostar.operators.changes import IS_DELETE, apply_changes, latest_per_key
-from hydrostar.operators.joins import Salt, lookup, union_all
+from hydrostar.operators.joins import SAMPLE_WEIGHT, Salt, lookup, sampled, union_all
 from hydrostar.plans.transform import meter_owners
 from hydrostar.sources.inputs import Source, open_inputs
 
@@ -21,8 +21,12 @@ def attribute_readings_as_of(spark: SparkSession, source: Source) -> DataFrame:
     winners = latest_per_key(tables["reading_change"], ["reading_id"])
     current = apply_changes(tables["reading"], winners, ["reading_id"])
     owners = meter_owners(tables["meter"], tables["subscriber"], "tariff")
-    salt = Salt(tables["reading"], "reading_id")
-    readings = lookup(current, owners, "meter_id", row_bound=tables["meter"], salt=salt).select(
+
+    def owned(rows: DataFrame) -> DataFrame:
+        salt = Salt(tables["reading"], "reading_id")
+        return lookup(rows, owners, "meter_id", row_bound=tables["meter"], salt=salt)
+
+    readings = owned(current).select(
         "reading_id", "read_on", "subscriber_id", "tariff", "neighborhood_id", "consumption"
     )
     changes = tables["subscriber_change"].selectExpr(
@@ -35,10 +39,12 @@ def attribute_readings_as_of(spark: SparkSession, source: Source) -> DataFrame:
         return readings
     # The readings from before the log began, which is most of them, need no search.
     recent = F.col("read_on") >= first_change
-    return readings.where(~recent).unionByName(_restate(readings.where(recent), changes))
+    sample = sampled(union_all([tables["reading"], tables["reading_change"]]).where(recent))
+    busy_days = Salt(lambda: owned(sample), "reading_id", SAMPLE_WEIGHT)
+    return readings.where(~recent).unionByName(_restate(readings.where(recent), changes, busy_days))
 
 
-def _restate(readings: DataFrame, changes: DataFrame) -> DataFrame:
+def _restate(readings: DataFrame, changes: DataFrame, salt: Salt) -> DataFrame:
     """An as-of join on a timeline with one row per subscriber and day, however busy the day."""
     day = ["subscriber_id", "read_on"]
     so_far = "max(state) over (partition by subscriber_id order by read_on)"
@@ -53,4 +59,4 @@ def _restate(readings: DataFrame, changes: DataFrame) -> DataFrame:
         name: F.expr(f"if(state is null, {name}, if(state.gone, null, state.{name}))")
         for name in ("tariff", "neighborhood_id")
     }
-    return lookup(readings, timeline, day, "left").withColumns(restated).drop("state")
+    return lookup(readings, timeline, day, "left", salt=salt).withColumns(restated).drop("state")

@@ -8,19 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrostar.operators.changes import IS_DELETE
-from hydrostar.operators.joins import mark_known, union_all
+from hydrostar.operators.joins import Salt, lookup, union_all
 from hydrostar.operators.ordering import Ordering, following, previous, running_sum
 from hydrostar.plans import transform
 from hydrostar.plans.incremental.journal import Journal
+from hydrostar.plans.incremental.merging import LEAVES_TABLE, merge_quarantine, merge_screened
+from hydrostar.plans.star import StoredStar
 from hydrostar.plans.warehouse import load
 from hydrostar.session import concurrently
 from hydrostar.sources import schema
-from hydrostar.sources.inputs import Source, open_inputs
+from hydrostar.sources.inputs import Inputs, Source, open_inputs
 from hydrostar.sources.schema import ID, TIME, TableSpec
-from hydrostar.sources.store import Table, Target, open_store
-
-# A screened change takes its row out of a table when it deletes the row or breaks a rule.
-LEAVES_TABLE = f"{IS_DELETE} or {load.REJECTED}"
+from hydrostar.sources.scratch import materialize, scratch_scope
+from hydrostar.sources.store import Store, Target, open_store
 
 SUBSCRIBER_HISTORY = TableSpec(
     "dim_subscriber_history",
@@ -37,14 +37,6 @@ SUBSCRIBER_HISTORY = TableSpec(
 )
 
 
-def merge_quarantine(quarantine: Table, screened: DataFrame, label: str = "") -> None:
-    """Hold the screened changes that break a rule, and let go of rows that no longer do."""
-    (key,) = quarantine.spec.key
-    released = f"({IS_DELETE} or {load.ACCEPTED})"
-    marked = mark_known(screened, quarantine.read(), key, "_held")
-    quarantine.merge(marked.where(f"_held or not {released}"), label, delete_where=released)
-
-
 def extend_dim_date(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Add the days that the change logs mention to the date dimension, moving no existing key.
 
@@ -63,26 +55,61 @@ def extend_dim_date(spark: SparkSession, source: Source, target: Target = None)
 def upsert_dim_subscriber(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Merge subscriber changes into the dimension, keeping only the current state.
 
-    A subscriber who moves to an unknown neighborhood leaves the dimension for the quarantine.
+    A subscriber who moves to an unknown neighborhood leaves the dimension for the quarantine. Stored
+    facts follow in the same batch: to a new neighborhood, into their quarantine, or out of it again.
     """
     tables, warehouse = open_inputs(spark, source), open_store(spark, target)
     dimension = warehouse[schema.DIM_SUBSCRIBER]
     quarantine = warehouse[schema.SUBSCRIBER_QUARANTINE]
-    journal = Journal(warehouse, schema.SUBSCRIBER_CHANGE)
-    preparations = [partial(journal.record, tables["subscriber_change"])]
+    changes = tables["subscriber_change"]
     if not load.is_loaded(warehouse, schema.DIM_SUBSCRIBER):
-        preparations.append(partial(load.store_subscribers, tables, warehouse))
-    concurrently(spark, *preparations)
-    for batch in journal.pending(dimension, quarantine):
+        load.store_subscribers(tables, warehouse)
+    journal = Journal(dimension, schema.SUBSCRIBER_CHANGE)
+    journal.record(changes)
+    readings = [warehouse[schema.FACT_CONSUMPTION], warehouse[schema.READING_QUARANTINE]]
+    dependants = readings if all(table.exists() for table in readings) else []
+    for batch in journal.pending(dimension, quarantine, *dependants):
         screened = transform.screen_subscribers(batch.changes, tables["neighborhood"])
-        concurrently(
-            spark,
+        merges = [
             partial(dimension.merge, screened, batch.label, delete_where=LEAVES_TABLE),
             partial(merge_quarantine, quarantine, screened, batch.label),
-        )
+        ]
+        if dependants:
+            merges.append(partial(_move_readings, tables, warehouse, screened, batch.label))
+        concurrently(spark, *merges)
     return dimension.read()
 
 
+def _move_readings(tables: Inputs, warehouse: Store, subscribers: DataFrame, label: str) -> None:
+    """Give the stored readings of changed subscribers their new neighborhood and verdict."""
+    facts, quarantine = warehouse[schema.FACT_CONSUMPTION], warehouse[schema.READING_QUARANTINE]
+    # A job may have stopped between the two merges, so both tables are read as they were before.
+    loaded = StoredStar(warehouse.read).described(facts.read_before(label), ["read_on"])
+    stored = union_all([loaded.drop("fact_id", "date_id"), quarantine.read_before(label)])
+    barred = (
+        f"case when {IS_DELETE} then 'unknown_subscriber'"
+        f" when reason = 'unknown_neighborhood' then reason"
+        f" when {load.REJECTED} then 'rejected_parent' end as _barred"
+    )
+    reason = "coalesce(_barred, if(consumption is null, 'null_consumption', null))"
+    with scratch_scope(warehouse.spark):
+        home = f"if({IS_DELETE}, null, neighborhood_id) as _home"
+        homes = materialize(subscribers.selectExpr("subscriber_id", home, barred))
+        moved = materialize(
+            lookup(stored, homes, "subscriber_id", salt=Salt(stored, "reading_id"))
+            .where(f"not (neighborhood_id <=> _home and reason <=> {reason})")
+            .withColumns({"neighborhood_id": F.col("_home"), "reason": F.expr(reason)})
+        )
+        # A fact does not keep its meter and dial, which the quarantine wants.
+        sources = Journal(facts, schema.READING_CHANGE).current_rows(tables["reading"], moved)
+        extras = load.CONSUMPTION.quarantine_only
+        details = sources.select("reading_id", F.struct(*extras).alias("_source"))
+        filled = {name: F.coalesce(name, f"_source.{name}") for name in extras}
+        changes = moved.join(details, "reading_id", "left").withColumns(filled)
+        screened = materialize(schema.READING_QUARANTINE.select(changes, "'U' as op"))
+        merge_screened(warehouse, load.CONSUMPTION, screened, label)
+
+
 def subscriber_history(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Store dated versions of each subscriber's tariff and neighborhood.
 

@@ -102,3 +102,32 @@ LEFT JOIN (FROM subscriber UNION ALL BY NAME FROM subscriber_change) s
     ON s.subscriber_id = m.subscriber_id AND coalesce(changed_at::DATE, '-infinity') <= read_on
 QUALIFY row_number() OVER (PARTITION BY reading_id ORDER BY s.change_id DESC NULLS LAST) = 1
 """
+
+
+def _holdings(batch: int, delivered: str) -> str:
+    people = f"""(SELECT subscriber_id, n.neighborhood_id FROM {changed("subscriber", delivered)}
+        LEFT JOIN neighborhood n USING (neighborhood_id))"""
+    readings = f"""(
+        SELECT subscriber_id, consumption, (consumption * 100)::HUGEINT AS x,
+            CASE WHEN consumption IS NOT NULL THEN neighborhood_id END AS neighborhood_id
+        FROM {changed("reading", delivered)} LEFT JOIN meter USING (meter_id)
+        LEFT JOIN {people} USING (subscriber_id))"""
+    return f"""
+    SELECT {batch} AS batch, neighborhood_id, count(subscriber) AS subscriber_count,
+        count(reading) AS reading_count, count(anomaly) AS anomaly_count,
+        count(fault) AS fault_count, count(unended) AS open_fault_count,
+        coalesce(sum(consumption), 0)::DECIMAL(20, 2) AS total_consumption
+    FROM (
+        (SELECT neighborhood_id FROM neighborhood UNION ALL SELECT NULL)
+        UNION ALL BY NAME SELECT neighborhood_id, 1 AS subscriber FROM {people}
+        UNION ALL BY NAME SELECT neighborhood_id, 1 AS reading, consumption FROM {readings}
+        UNION ALL BY NAME SELECT neighborhood_id, 1 AS anomaly
+            FROM {scored(f"(FROM {readings} WHERE neighborhood_id IS NOT NULL)")} WHERE {beyond(2)}
+        UNION ALL BY NAME
+            SELECT n.neighborhood_id, 1 AS fault, nullif(ended_at IS NULL, false) AS unended
+            FROM {changed("fault", delivered)} LEFT JOIN neighborhood n USING (neighborhood_id))
+    GROUP BY ALL"""
+
+
+_DELIVERED = ("false", "changed_at < '2025-02-01'", "changed_at < '2025-03-01'", "true")
+HOLDINGS_AFTER_EACH_DELIVERY = " UNION ALL ".join(_holdings(*b) for b in enumerate(_DELIVERED))

@@ -2,67 +2,39 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrostar.operators.changes import apply_changes, latest_per_key
-from hydrostar.operators.joins import matching, union_all
-from hydrostar.operators.keys import next_id, stage_for_numbering
+from hydrostar.operators.joins import union_all
+from hydrostar.operators.pruning import matching
 from hydrostar.plans import transform
-from hydrostar.plans.incremental.dimensions import LEAVES_TABLE, merge_quarantine
 from hydrostar.plans.incremental.journal import Journal
+from hydrostar.plans.incremental.merging import (
+    LEAVES_TABLE,
+    merge_facts,
+    merge_quarantine,
+    merge_screened,
+)
 from hydrostar.plans.star import StoredStar
 from hydrostar.plans.warehouse import load
-from hydrostar.session import concurrently
 from hydrostar.sources import schema
 from hydrostar.sources.inputs import Inputs, Source, open_inputs
-from hydrostar.sources.schema import TableSpec
 from hydrostar.sources.scratch import materialize, scratch_scope
 from hydrostar.sources.store import Store, Target, open_store
 
 
-def merge_facts(
-    warehouse: Store, kind: load.FactKind, screened: DataFrame, keys: DataFrame, label: str = ""
-) -> None:
-    """Apply screened changes to a fact table. ``keys`` is a stored table of their source keys.
-
-    A fact keeps its id for good, even if it is deleted and restored. New facts get ids above any
-    that was ever given, and their days are added to the date dimension first.
-    """
-    facts, (key,) = warehouse[kind.spec], kind.spec.key
-    stays = f"not ({LEAVES_TABLE})"
-    given = matching(facts.read_written().select(key, "fact_id"), keys, key).distinct()
-    known = screened.join(given, key, "left")
-    days = transform.days_of(screened.where(stays), kind.day)
-    with scratch_scope(warehouse.spark):
-        staged, first_id, _ = concurrently(
-            warehouse.spark,
-            partial(stage_for_numbering, known, where=f"fact_id is null and {stays}"),
-            partial(next_id, facts.read_written(), "fact_id"),
-            partial(load.store_dates, warehouse, days),
-        )
-        stored_before = staged.others.where("fact_id is not null")
-        changed = staged.numbered("fact_id", first_id).unionByName(stored_before)
-        dated = transform.with_date_key(changed, warehouse[schema.DIM_DATE].read(), kind.day)
-        facts.merge(dated, label, delete_where=LEAVES_TABLE)
-
-
-def _follow_log(tables: Inputs, warehouse: Store, kind: load.FactKind, log: TableSpec) -> None:
-    journal = Journal(warehouse, log)
-    concurrently(
-        tables.spark,
-        partial(load.load_facts_once, tables, warehouse, kind),
-        partial(journal.record, tables[log.name]),
-    )
+def follow_log(tables: Inputs, warehouse: Store, kind: load.FactKind) -> None:
+    """Bring a fact table and its quarantine up to date with their change log."""
+    log = schema.INPUTS[f"{kind.source.name}_change"]
+    changes = tables[log.name]
+    load.load_facts_once(tables, warehouse, kind)
+    journal = Journal(warehouse[kind.spec], log)
+    journal.record(changes)
     for batch in journal.pending(warehouse[kind.spec], warehouse[kind.quarantine]):
-        screened = kind.screen(tables, batch.changes)
-        concurrently(
-            tables.spark,
-            partial(merge_facts, warehouse, kind, screened, batch.changes, batch.label),
-            partial(merge_quarantine, warehouse[kind.quarantine], screened, batch.label),
-        )
+        with scratch_scope(tables.spark):
+            screened = materialize(kind.screen_stored(tables, warehouse, batch.changes))
+            merge_screened(warehouse, kind, screened, batch.label)
 
 
 def merge_fact_consumption(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
@@ -72,7 +44,7 @@ def merge_fact_consumption(spark: SparkSession, source: Source, target: Target =
     or 'inserted'. A change that breaks a rule moves its reading to the quarantine.
     """
     warehouse = open_store(spark, target)
-    _follow_log(open_inputs(spark, source), warehouse, load.CONSUMPTION, schema.READING_CHANGE)
+    follow_log(open_inputs(spark, source), warehouse, load.CONSUMPTION)
     facts = warehouse[schema.FACT_CONSUMPTION]
     last_loaded_id = facts.read_loaded().selectExpr("count(*)").scalar()
     origin = (
@@ -95,7 +67,7 @@ def merge_fact_consumption(spark: SparkSession, source: Source, target: Target =
 def merge_fact_fault(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Merge opened, closed, reopened and deleted faults into the fault fact, and return it."""
     warehouse = open_store(spark, target)
-    _follow_log(open_inputs(spark, source), warehouse, load.FAULTS, schema.FAULT_CHANGE)
+    follow_log(open_inputs(spark, source), warehouse, load.FAULTS)
     faults = StoredStar(warehouse.read).faults("read_on")
     return faults.selectExpr(
         "fault_id", "read_on as started_on", "neighborhood_id", "fault_type", "duration_hours"
@@ -120,7 +92,7 @@ def replay_quarantine(spark: SparkSession, source: Source, target: Target = None
             needed = released.select("subscriber_id").distinct()
             owners = matching(subscribers, needed, "subscriber_id")
             warehouse[schema.DIM_SUBSCRIBER].merge(transform.subscriber_dimension(owners))
-            merge_facts(warehouse, load.CONSUMPTION, released, released)
+            merge_facts(warehouse, load.CONSUMPTION, released)
         # Last, so that a job stopped before this finds the same readings waiting.
         merge_quarantine(quarantine, retried)
     return _fate_of_rejects(warehouse)

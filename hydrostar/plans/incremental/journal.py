@@ -5,6 +5,9 @@ only the changes that are newer than all it has seen for their row, deletes incl
 recorded before any table is touched, and a table notes each batch it has applied. So a replayed
 log changes nothing, a stale change never undoes a newer one, and a stopped job picks up where it
 was.
+
+A journal belongs to one full load of one table. The next full load already contains whatever had
+happened by then, so it starts a journal of its own and the old one is never offered again.
 """
 
 from __future__ import annotations
@@ -16,10 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hydrostar.operators.changes import IS_DELETE, apply_changes, latest_per_key
-from hydrostar.operators.joins import matching
+from hydrostar.operators.pruning import matching
 from hydrostar.sources.schema import TableSpec
 from hydrostar.sources.scratch import materialize, scratch_scope
-from hydrostar.sources.store import Store, Table
+from hydrostar.sources.store import Table
 
 
 class Batch(NamedTuple):
@@ -42,33 +45,42 @@ class Batch(NamedTuple):
         winners = latest_per_key(matching(self.earlier, self.changes, self.key), [self.key])
         return apply_changes(touched, winners, [self.key])
 
-    def table_after(self, snapshot: DataFrame) -> DataFrame:
-        """The whole source table once this batch is applied."""
-        winners = self.changes
-        if self.earlier is not None:
-            winners = latest_per_key(self.earlier.union(self.changes), [self.key])
-        return apply_changes(snapshot, winners, [self.key])
+    def with_earlier(self) -> Batch:
+        """This batch and all before it, as if they had come as one."""
+        if self.earlier is None:
+            return self
+        winners = materialize(latest_per_key(self.earlier.union(self.changes), [self.key]))
+        return Batch(self.label, self.key, winners, None)
 
 
 class Journal:
-    """The journal of one change log, shared by all the tables of a store that follow it."""
+    """The journal of one change log for the table that follows it, since its last full load.
 
-    def __init__(self, store: Store, log: TableSpec):
-        self.log = log
+    For a table that is loaded only ``once``, the journal can be opened while that is under way.
+    """
+
+    def __init__(self, follower: Table, log: TableSpec, once: bool = False):
         (self.key,) = log.key
-        self.table = store[TableSpec(f"journal_{log.name}", log.columns)]
+        self.name = log.name if once else f"{log.name}.{follower.writes()[0].number}"
+        self.table = Table(follower.spark, f"{follower.path}_journal/{self.name}", log)
+
+    def current_rows(self, snapshot: DataFrame, keys: DataFrame) -> DataFrame:
+        """The rows with the keys of a stored table, after everything recorded so far."""
+        return Batch("", self.key, keys, self.table.read()).old_rows(snapshot)
 
     def record(self, changes: DataFrame) -> None:
         """Add the news among ``changes`` as the next batch, if there are any."""
         winners = latest_per_key(changes, [self.key])
         batches = len(self.table.writes())
-        label = f"{self.log.name}_{batches + 1}"
+        label = f"{self.name}_{batches + 1}"
         if not batches:
             self.table.append(winners, label)
             return
-        seen = self.table.read().selectExpr(f"{self.key} as _key", "change_id as _seen")
-        news = winners.join(seen, F.expr(f"{self.key} = _key and change_id <= _seen"), "anti")
         with scratch_scope(self.table.spark):
+            winners = materialize(winners)
+            before = matching(self.table.read(), winners, self.key)
+            seen = before.selectExpr(f"{self.key} as _key", "change_id as _seen")
+            news = winners.join(seen, F.expr(f"{self.key} = _key and change_id <= _seen"), "anti")
             self.table.append_if_any(materialize(news), label)
 
     def pending(self, *followers: Table) -> Iterator[Batch]:

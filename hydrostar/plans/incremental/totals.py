@@ -18,7 +18,7 @@ from hydrostar.functions.amounts import from_hundredths
 from hydrostar.functions.calendar import year_month
 from hydrostar.operators import zscore
 from hydrostar.operators.changes import accumulate, supersede
-from hydrostar.operators.joins import lookup
+from hydrostar.operators.joins import Salt, lookup
 from hydrostar.plans.incremental.journal import Batch, Journal
 from hydrostar.plans.star import LiveStar
 from hydrostar.plans.warehouse.load import LOADED
@@ -40,11 +40,15 @@ class Aggregate(NamedTuple):
         if not store[self.spec].has(LOADED):
             store[self.spec].replace(self.describe(LiveStar(tables).totals(*self.spec.key)), LOADED)
 
+    def journal(self, store: Store) -> Journal:
+        """The reading changes that the table has been given."""
+        return Journal(store[self.spec], READING_CHANGE, once=True)
+
     def catch_up(self, tables: Inputs, store: Store) -> None:
         """Apply the journal's new batches. Groups that they leave as they were are not written."""
         table, key = store[self.spec], self.spec.key
         kept = [name for name in zscore.MOMENTS if name in self.spec.columns]
-        for batch in Journal(store, READING_CHANGE).pending(table):
+        for batch in self.journal(store).pending(table):
             star = LiveStar(tables, reading=_signed_rows(tables, batch))
             delta = star.totals(*key, weight="sign").select(*key, *kept)
             moved = delta.where(" or ".join(f"{name} != 0" for name in kept))
@@ -53,7 +57,7 @@ class Aggregate(NamedTuple):
 
     def follow(self, tables: Inputs, store: Store) -> Table:
         """Bring the table up to date with the whole change log."""
-        record = partial(Journal(store, READING_CHANGE).record, tables["reading_change"])
+        record = partial(self.journal(store).record, tables["reading_change"])
         concurrently(tables.spark, partial(self.build_once, tables, store), record)
         self.catch_up(tables, store)
         return store[self.spec]
@@ -158,10 +162,11 @@ def refresh_anomalies(spark: SparkSession, source: Source, target: Target = None
     reading can be raised or cleared too, because its subscriber's baseline moved.
     """
     tables, store = open_inputs(spark, source), open_store(spark, target)
-    alerts, journal = store[CURRENT_ANOMALY], Journal(store, READING_CHANGE)
+    alerts = store[CURRENT_ANOMALY]
+    journal = Journal(alerts, READING_CHANGE, once=True)
     preparations = [partial(journal.record, tables["reading_change"])]
     if not alerts.has(LOADED):
-        preparations.append(partial(alerts.replace, _alerts(LiveStar(tables)), LOADED))
+        preparations.append(partial(alerts.replace, _alerts(LiveStar(tables).scored()), LOADED))
     concurrently(spark, *preparations)
     for batch in journal.pending(alerts):
         with scratch_scope(spark):
@@ -174,16 +179,28 @@ def refresh_anomalies(spark: SparkSession, source: Source, target: Target = None
     )
 
 
-def _alerts(star: LiveStar) -> DataFrame:
+def _alerts(scored: DataFrame) -> DataFrame:
     described = {"z_score": zscore.z_score(), "anomaly_type": zscore.direction()}
-    flagged = star.scored("subscriber_id").where(zscore.is_outlier()).withColumns(described)
-    return CURRENT_ANOMALY.select(flagged)
+    return scored.where(zscore.is_outlier()).withColumns(described)
 
 
 def _rescore(tables: Inputs, alerts: Table, batch: Batch) -> None:
-    touched = LiveStar(tables, reading=_signed_rows(tables, batch)).totals("subscriber_id")
-    affected = materialize(touched.select("subscriber_id"))
-    meters = lookup(tables["meter"], affected, "subscriber_id", "semi")
-    fresh = _alerts(LiveStar(tables, reading=batch.table_after(tables["reading"]), meter=meters))
-    stale = lookup(alerts.read(), affected, "subscriber_id", "semi")
+    """Score the affected subscribers on a ledger: the snapshot plus signed corrections.
+
+    A withdrawn row and its withdrawal cancel, in the moments and among the outliers alike. So the
+    snapshot is never shuffled by reading id.
+    """
+    signed = corrections = materialize(_signed_rows(tables, batch))
+    if batch.earlier is not None:
+        corrections = materialize(_signed_rows(tables, batch.with_earlier()))
+    meter, stored = tables["meter"], alerts.read()
+    touched = meter.join(signed.select("meter_id").distinct(), "meter_id")
+    affected = materialize(touched.select("subscriber_id").distinct())
+    meters = materialize(lookup(meter, affected, "subscriber_id", salt=Salt(meter, "meter_id")))
+    ledger = tables["reading"].withColumn("sign", F.lit(1)).unionByName(corrections)
+    star = LiveStar(tables, reading=ledger, meter=meters)
+    baselines = zscore.to_baseline(star.totals("subscriber_id", weight="sign"))
+    flagged = _alerts(star.facts_with(baselines)).groupBy(*CURRENT_ANOMALY.columns)
+    fresh = flagged.agg(F.sum("sign").alias("net")).where("net > 0").drop("net")
+    stale = lookup(stored, affected, "subscriber_id", "semi", salt=Salt(stored, "reading_id"))
     alerts.merge(supersede(stale, fresh, ["reading_id"]), batch.label, delete_where="dropped")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hydrostar.functions.text import parse_json_strings
 from hydrostar.operators import integrity
 from hydrostar.operators.changes import IS_INSERT
 from hydrostar.operators.joins import union_all
@@ -67,6 +68,32 @@ def check_upload_types(spark: SparkSession, source: Source) -> DataFrame:
     return integrity.conform_types(uploads, schema.READING)
 
 
+def check_report_types(spark: SparkSession, source: Source) -> DataFrame:
+    """Cast the members of the fault reports to the fault table's types, and name what fails.
+
+    A payload that is no JSON object of texts is a violation as a whole.
+    """
+    members = [name for name in schema.FAULT.columns if not name.endswith("_id")]
+    reports = open_inputs(spark, source)["fault_report"].distinct()
+    decoded = reports.withColumn("_json", parse_json_strings("payload", members))
+    texts = decoded.withColumns({name: F.col("_json")[name] for name in members})
+    typed = integrity.conform_types(texts, schema.FAULT)
+    violations = "if(_json is null and payload is not null, 'payload', violations) as violations"
+    return typed.selectExpr("report_id", "neighborhood_id", *members, violations)
+
+
+def check_intake_types(spark: SparkSession, source: Source) -> DataFrame:
+    """Type both raw feeds as one list, with the columns that are lost, too long or incomplete."""
+    tables = open_inputs(spark, source)
+    feeds = {schema.READING_UPLOAD: check_upload_types, schema.FAULT_REPORT: check_report_types}
+    return union_all(
+        check(spark, tables)
+        .withColumnRenamed(feed.key[0], "message_id")
+        .selectExpr(f"'{feed.name}' as feed", "*")
+        for feed, check in feeds.items()
+    )
+
+
 def approx_source_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Profile every operational column in one pass: nulls, longest text and distinct values.
 

@@ -12,6 +12,7 @@ from hydrostar.functions.amounts import to_hundredths
 from hydrostar.operators.ordering import following, group_sum, position, running_sum
 from hydrostar.plans.metering.registers import meter_order
 from hydrostar.sources.inputs import Source, open_inputs
+from hydrostar.sources.scratch import materialize
 
 
 def consumption_level_shifts(spark: SparkSession, source: Source, min_side: int = 6) -> DataFrame:
@@ -51,14 +52,17 @@ def consumption_level_shifts(spark: SparkSession, source: Source, min_side: int
     )
     # One split per day is left. Those that rounding cannot tell from the best are compared exactly.
     fields = "shift_on, count_before, count_after, sum_before, sum_after, gain"
-    finalists = (
+    finalists = materialize(
         splits.withColumn("best", F.expr("max(gain) over (partition by meter_id)"))
         .where("gain >= best * (1 - 1e-12)")
         .groupBy("meter_id")
         .agg(F.expr(f"sort_array(collect_list(struct({fields}))) as splits"))
     )
+    clear = finalists.where("size(splits) = 1").withColumn("best", F.lit(0))
+    tied = finalists.where("size(splits) > 1").withColumn("best", _index_of_best("splits"))
     return (
-        finalists.select("meter_id", F.get("splits", _index_of_best("splits")).alias("split"))
+        clear.union(tied)
+        .select("meter_id", F.get("splits", F.col("best")).alias("split"))
         .select("meter_id", "split.*")
         .selectExpr(
             "meter_id",
@@ -82,7 +86,7 @@ def _exact_gain(split: dict) -> Fraction:
 def _index_of_best(splits: str) -> Column:
     @F.arrow_udf("int")
     def first_greatest(tied: pa.Array) -> pa.Array:
-        gains = ([_exact_gain(split) for split in each or ()] for each in tied.to_pylist())
-        return pa.array([each.index(max(each)) if each else 0 for each in gains], pa.int32())
+        gains = ([_exact_gain(split) for split in each] for each in tied.to_pylist())
+        return pa.array([each.index(max(each)) for each in gains], pa.int32())
 
-    return first_greatest(F.expr(f"if(size({splits}) > 1, {splits}, null)"))
+    return first_greatest(splits)

@@ -1,6 +1,7 @@
 """The seven dashboard reports. The source is a loaded warehouse or the operational tables.
 
-Reports group by label, exactly as it is spelled, and leave out groups without rows.
+Reports group by label, exactly as it is spelled, and leave out groups without rows. The two on
+anomalies show one detector run: the last that finished, unless a ``run_number`` is given.
 """
 
 from __future__ import annotations
@@ -77,10 +78,10 @@ def consumption_by_season(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def anomaly_detail(spark: SparkSession, source: Source) -> DataFrame:
+def anomaly_detail(spark: SparkSession, source: Source, run_number: int | None = None) -> DataFrame:
     """List every anomaly with its place, day and subscriber, from highest to lowest z-score."""
     return (
-        open_star(spark, source)
+        open_star(spark, source, run_number)
         .anomalies("anomaly_id", "neighborhood_name", "district", "read_on", "full_name")
         .selectExpr(
             "anomaly_id",
@@ -98,10 +99,12 @@ def anomaly_detail(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def anomalies_by_neighborhood(spark: SparkSession, source: Source) -> DataFrame:
+def anomalies_by_neighborhood(
+    spark: SparkSession, source: Source, run_number: int | None = None
+) -> DataFrame:
     """Count the anomalies per neighborhood name, across districts, most first."""
     return (
-        open_star(spark, source)
+        open_star(spark, source, run_number)
         .anomalies("neighborhood_name")
         .groupBy("neighborhood_name")
         .agg(F.expr("count(*) as anomaly_count"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from hydrostar.functions.amounts import to_hundredths
 from hydrostar.functions.calendar import month_index, season_index
 from hydrostar.operators import zscore
-from hydrostar.operators.joins import Salt, fits_broadcast, lookup
+from hydrostar.operators.joins import SAMPLE_WEIGHT, Salt, fits_broadcast, lookup, sampled
 from hydrostar.operators.keys import stage_for_numbering
 from hydrostar.operators.zscore import DEFAULT_THRESHOLD
 from hydrostar.plans import transform
@@ -28,6 +28,7 @@ from hydrostar.sources import schema
 from hydrostar.sources.inputs import Inputs, Source, open_inputs
 from hydrostar.sources.jdbc import Database
 from hydrostar.sources.schema import TableSpec
+from hydrostar.sources.scratch import materialize
 from hydrostar.sources.store import Store
 
 _SUBSCRIBER = ("full_name", "tariff", "subscription_year")
@@ -53,6 +54,13 @@ def _with_place(
     return lookup(rows, places, "neighborhood_id", salt=salt)
 
 
+def _with_person(
+    rows: DataFrame, dimension: DataFrame, attributes: Sequence[str], salt: Salt | None
+) -> DataFrame:
+    people = dimension.select("subscriber_id", *_among(attributes, _SUBSCRIBER))
+    return lookup(rows, people, "subscriber_id", salt=salt)
+
+
 class Star(ABC):
     """Facts and anomalies with the attributes of their dimensions."""
 
@@ -74,15 +82,23 @@ class Star(ABC):
 
     @abstractmethod
     def anomalies(self, *attributes: str) -> DataFrame:
-        """The anomalies with their rounded measures. ``anomaly_id`` is an attribute too."""
+        """One run's anomalies with their rounded measures. ``anomaly_id`` is an attribute too."""
 
     @abstractmethod
     def faults(self, *attributes: str) -> DataFrame:
         """The faults whose neighborhood exists, with ``duration_hours``; dated by their start."""
 
+    @abstractmethod
+    def salt(self, *attributes: str) -> Salt:
+        """How to spread a join of facts on these attributes, found without joining all the facts."""
+
+    def subscriber_totals(self) -> DataFrame:
+        """The moments of each subscriber, over all their facts on all their meters."""
+        return self.totals("subscriber_id")
+
     def baselines(self, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-        """One baseline per subscriber, over all their facts on all their meters."""
-        return zscore.to_baseline(self.totals("subscriber_id"), threshold).drop("total", "squares")
+        """One baseline per subscriber."""
+        return zscore.to_baseline(self.subscriber_totals(), threshold).drop("total", "squares")
 
     def scored(self, *attributes: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
         """The facts with the baseline of their subscriber."""
@@ -93,15 +109,20 @@ class LiveStar(Star):
     """The star schema computed on the fly from the operational tables.
 
     ``reading`` and ``meter`` stand in for those tables, for jobs that work on changed readings or
-    on some of the meters. Facts also carry their ``meter_id``.
+    on some of the meters. ``dim_date`` gives stored date keys. Facts also carry their ``meter_id``.
     """
 
     def __init__(
-        self, tables: Inputs, reading: DataFrame | None = None, meter: DataFrame | None = None
+        self,
+        tables: Inputs,
+        reading: DataFrame | None = None,
+        meter: DataFrame | None = None,
+        dim_date: DataFrame | None = None,
     ):
         self.tables = tables
         self._reading = reading
         self._meter = meter
+        self._dim_date = dim_date
 
     def subscribers(self, *attributes: str) -> DataFrame:
         dimension = transform.subscriber_dimension(self.tables["subscriber"])
@@ -111,6 +132,7 @@ class LiveStar(Star):
 
     def owners(self, *attributes: str) -> DataFrame:
         """The meters whose subscriber and neighborhood exist. ``meter_type`` is an attribute."""
+        self.tables.open_all((schema.METER, schema.SUBSCRIBER, schema.NEIGHBORHOOD))
         meter = self.tables["meter"] if self._meter is None else self._meter
         people = transform.subscriber_dimension(self.tables["subscriber"]).select(
             "subscriber_id", "neighborhood_id", *_among(attributes, _SUBSCRIBER)
@@ -141,10 +163,28 @@ class LiveStar(Star):
         return self._by_meter(self._measured(attributes), owners)
 
     def anomalies(self, *attributes: str) -> DataFrame:
-        flagged = transform.flag_anomalies(self.scored(*attributes))
+        # Only keys go through the join of all readings. The rest is looked up for the outliers.
+        placed = _among(attributes, ("neighborhood_id", *_PLACE))
+        keys = ["subscriber_id", "neighborhood_id"] if placed else ["subscriber_id"]
+        rows = transform.flag_anomalies(self.scored(*keys)).drop(*zscore.BASELINE)
+        salt = self.salt(*keys)
         if "anomaly_id" in attributes:
-            return stage_for_numbering(flagged.drop(*zscore.BASELINE)).numbered("anomaly_id")
-        return flagged
+            staged = stage_for_numbering(rows)
+            rows, salt = staged.numbered("anomaly_id"), Salt(staged.chosen, "reading_id")
+        if "date_id" in attributes:
+            rows = transform.with_date_key(rows, self.dates(), transform.READING_DAY)
+        if _among(attributes, _PLACE):
+            rows = _with_place(rows, self.tables["neighborhood"], attributes, salt)
+        if _among(attributes, _SUBSCRIBER):
+            people = transform.subscriber_dimension(self.tables["subscriber"])
+            rows = _with_person(rows, people, attributes, salt)
+        return _with_periods(rows, attributes)
+
+    def salt(self, *attributes: str) -> Salt:
+        def sampled_facts() -> DataFrame:
+            return LiveStar(self.tables, sampled(self.tables["reading"])).facts(*attributes)
+
+        return Salt(sampled_facts, "reading_id", SAMPLE_WEIGHT)
 
     def faults(self, *attributes: str) -> DataFrame:
         timed = transform.with_duration(self.tables["fault"])
@@ -152,7 +192,9 @@ class LiveStar(Star):
         return _with_place(dated, self.tables["neighborhood"], attributes, Salt(timed, "fault_id"))
 
     def dates(self) -> DataFrame:
-        """The date dimension that a first load of these tables would store."""
+        """The given date dimension, or else the one that a first load of these tables would store."""
+        if self._dim_date is not None:
+            return self._dim_date
         days = transform.event_days(self.tables["reading"], self.tables["fault"])
         return transform.date_dimension(days)
 
@@ -175,10 +217,20 @@ class LiveStar(Star):
 
 
 class StoredStar(Star):
-    """The star schema as a warehouse holds it. ``read`` fetches one of its tables."""
+    """The star schema as a warehouse holds it.
+
+    ``read`` fetches one of its tables, and ``read_run`` the anomalies of one detector run. Without
+    that, the run is told by the latest time of detection.
+    """
 
-    def __init__(self, read: Callable[[TableSpec], DataFrame]):
+    def __init__(
+        self,
+        read: Callable[[TableSpec], DataFrame],
+        read_run: Callable[[], DataFrame] | None = None,
+    ):
         self.read = cache(read)
+        self.read_run = read_run or self._last_detected
+        self._subscriber_totals: DataFrame | None = None
 
     def subscribers(self, *attributes: str) -> DataFrame:
         dimension = self.read(schema.DIM_SUBSCRIBER)
@@ -196,12 +248,28 @@ class StoredStar(Star):
         return zscore.sum_moments(self.described(terms, groups), groups)
 
     def facts_with(self, per_subscriber: DataFrame, *attributes: str) -> DataFrame:
-        facts, salt = self.facts(*attributes), Salt(self._facts, "reading_id")
+        facts, salt = self.facts(*attributes), self.salt("subscriber_id")
+        if self._subscriber_totals is not None:
+            salt = Salt(self._subscriber_totals, "reading_id", weight="n")
         bound = self.read(schema.DIM_SUBSCRIBER)
         return lookup(facts, per_subscriber, "subscriber_id", row_bound=bound, salt=salt)
 
+    def subscriber_totals(self) -> DataFrame:
+        """Stored once, they serve every threshold and also tell which subscribers are hot."""
+        if self._subscriber_totals is None:
+            self._subscriber_totals = materialize(super().subscriber_totals())
+        return self._subscriber_totals
+
+    def salt(self, *attributes: str) -> Salt:
+        sampled_facts = partial(self.described, sampled(self._facts), attributes)
+        return Salt(sampled_facts, "reading_id", SAMPLE_WEIGHT)
+
     def anomalies(self, *attributes: str) -> DataFrame:
-        return self.described(self.read(schema.ANOMALY), attributes)
+        return self.described(self.read_run(), attributes)
+
+    def _last_detected(self) -> DataFrame:
+        stored = self.read(schema.ANOMALY)
+        return stored.where(F.col("detected_at") == stored.selectExpr("max(detected_at)").scalar())
 
     def faults(self, *attributes: str) -> DataFrame:
         return self.described(self.read(schema.FACT_FAULT), attributes)
@@ -220,17 +288,42 @@ class StoredStar(Star):
             rows = _with_periods(rows.join(F.broadcast(days), "date_id"), attributes)
         if _among(attributes, _PLACE):
             rows = _with_place(rows, self.read(schema.DIM_NEIGHBORHOOD), attributes, salt)
-        if personal := _among(attributes, _SUBSCRIBER):
-            dimension = self.read(schema.DIM_SUBSCRIBER)
-            people = dimension.select("subscriber_id", *personal)
-            rows = lookup(rows, people, "subscriber_id", salt=salt)
+        if _among(attributes, _SUBSCRIBER):
+            rows = _with_person(rows, self.read(schema.DIM_SUBSCRIBER), attributes, salt)
+        return rows
+
+
+def run_label(run_number: int | None) -> str:
+    """The label of a detector run's writes. A run without a number replaces all before it."""
+    return "run" if run_number is None else f"run_{run_number:d}"
+
+
+def _anomalies_of_run(warehouse: Store, run_number: int | None) -> DataFrame:
+    """A finished run's anomalies, without those of subscribers who have since left the warehouse."""
+    table, people = warehouse[schema.ANOMALY], warehouse[schema.DIM_SUBSCRIBER]
+    finished = [write.label for write in warehouse[schema.DETECTOR_RUN].writes()]
+    if run_number is not None and run_label(run_number) not in finished:
+        raise ValueError(f"detector run {run_number} has not finished in {warehouse.path}")
+    label = finished[-1] if finished and run_number is None else run_label(run_number)
+    if label == run_label(None):
+        rows = table.read(next((write for write in table.writes() if write.kind == "append"), None))
+    else:
+        rows = table.read_written(label)
+    if not people.exists():
         return rows
+    present = people.read().select("subscriber_id")
+    return lookup(rows, present, "subscriber_id", "semi", salt=Salt(rows, "reading_id"))
+
 
+def open_star(spark: SparkSession, source: Source, run_number: int | None = None) -> Star:
+    """The stored star if ``source`` is a loaded warehouse, otherwise the live one.
 
-def open_star(spark: SparkSession, source: Source) -> Star:
-    """The stored star if ``source`` is a loaded warehouse, otherwise the live one."""
+    Its anomalies are those of ``run_number``, or by default of the last run that finished.
+    """
     if isinstance(source, Store) and source[schema.DIM_DATE].exists():
-        return StoredStar(source.read)
+        return StoredStar(source.read, partial(_anomalies_of_run, source, run_number))
+    if run_number is not None:
+        raise ValueError("only a warehouse folder keeps numbered detector runs")
     if isinstance(source, Database) and source.has(spark, schema.DIM_DATE):
         return StoredStar(partial(source.read, spark))
     return LiveStar(open_inputs(spark, source))

@@ -26,11 +26,11 @@ def micros(start: str, end: str) -> str:
     return f"(epoch_us({end}) - epoch_us({start}))"
 
 
-def changed(table: str) -> str:
-    """A table after its change log, with the winning ``change_id`` if there is one."""
+def changed(table: str, delivered: str = "true") -> str:
+    """A table after its delivered changes, with the winning ``change_id`` if there is one."""
     return f"""(
         SELECT * EXCLUDE (op, changed_at) FROM (
-            SELECT * FROM (FROM {table} UNION ALL BY NAME FROM {table}_change)
+            SELECT * FROM (FROM {table} UNION ALL BY NAME FROM {table}_change WHERE {delivered})
             QUALIFY row_number() OVER (
                 PARTITION BY {table}_id ORDER BY change_id DESC NULLS LAST) = 1)
         WHERE op IS DISTINCT FROM 'D')"""

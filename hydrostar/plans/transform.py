@@ -12,17 +12,18 @@ from pyspark.sql import functions as F
 from hydrostar.functions.calendar import calendar_columns, duration_hours
 from hydrostar.functions.labels import TURKISH, Labels
 from hydrostar.operators import zscore
-from hydrostar.operators.integrity import first_broken
-from hydrostar.operators.joins import Salt, lookup, mark_known
+from hydrostar.operators.integrity import first_broken, overlong
+from hydrostar.operators.joins import Salt, lookup
+from hydrostar.sources.schema import DIM_NEIGHBORHOOD, DIM_SUBSCRIBER, FACT_FAULT, TableSpec
 
 READING_DAY = "read_on"
 FAULT_DAY = "date(started_at)"
 
-_NEIGHBORHOOD_RULE = {"unknown_neighborhood": "_placed is null"}
+_PLACE_RULES = {"unknown_neighborhood": "_place_fits is null", "rejected_parent": "not _place_fits"}
 _READING_RULES = {
     "unknown_meter": "subscriber_id is null",
     "unknown_subscriber": "neighborhood_id is null",
-    **_NEIGHBORHOOD_RULE,
+    **_PLACE_RULES,
     "null_consumption": "consumption is null",
 }
 
@@ -80,30 +81,49 @@ def with_owner(reading: DataFrame, meter: DataFrame, subscriber: DataFrame) -> D
     return lookup(reading, owners, "meter_id", "left", meter, Salt(reading, "reading_id"))
 
 
-def _screen_place(rows: DataFrame, row_id: str, neighborhood: DataFrame) -> DataFrame:
-    placed = mark_known(rows, neighborhood, "neighborhood_id", "_placed", Salt(rows, row_id))
-    return placed.withColumn("reason", first_broken(_NEIGHBORHOOD_RULE)).drop("_placed")
+def _with_place(rows: DataFrame, neighborhood: DataFrame, salt: Salt) -> DataFrame:
+    fits = f"{overlong(DIM_NEIGHBORHOOD)} is null as _place_fits"
+    places = neighborhood.selectExpr("neighborhood_id", fits)
+    return lookup(rows, places, "neighborhood_id", "left", salt=salt)
+
+
+def _too_long(spec: TableSpec) -> dict[str, str]:
+    return {"too_long": f"{overlong(spec)} is not null"}
+
+
+def _screen_placed(rows: DataFrame, spec: TableSpec, neighborhood: DataFrame) -> DataFrame:
+    placed = _with_place(rows, neighborhood, Salt(rows, spec.key[0]))
+    reason = first_broken(_too_long(spec) | _PLACE_RULES)
+    return placed.withColumn("reason", reason).drop("_place_fits")
+
+
+def screen_neighborhoods(neighborhood: DataFrame) -> DataFrame:
+    """Dimension rows; like those of every table, their texts must fit the declared lengths."""
+    return neighborhood.withColumn("reason", first_broken(_too_long(DIM_NEIGHBORHOOD)))
 
 
 def screen_subscribers(subscriber: DataFrame, neighborhood: DataFrame) -> DataFrame:
-    """Dimension rows; a subscriber needs a known neighborhood."""
-    return _screen_place(subscriber_dimension(subscriber), "subscriber_id", neighborhood)
+    """Dimension rows; a subscriber needs a neighborhood that is loaded."""
+    return _screen_placed(subscriber_dimension(subscriber), DIM_SUBSCRIBER, neighborhood)
 
 
 def screen_faults(fault: DataFrame, neighborhood: DataFrame) -> DataFrame:
-    """Faults with their duration; a fault needs a known neighborhood."""
+    """Faults with their duration; a fault needs a neighborhood that is loaded."""
     timed = with_duration(fault.drop("status", "description"))
-    return _screen_place(timed, "fault_id", neighborhood)
+    return _screen_placed(timed, FACT_FAULT, neighborhood)
 
 
 def screen_readings(
     reading: DataFrame, meter: DataFrame, subscriber: DataFrame, neighborhood: DataFrame
 ) -> DataFrame:
-    """Readings with their owner; a reading needs a consumption and all three of its parents."""
-    owners, salt = meter_owners(meter, subscriber), Salt(subscriber, "meter_id")
-    placed = mark_known(owners, neighborhood, "neighborhood_id", "_placed", salt)
-    owned = lookup(reading, placed, "meter_id", "left", meter, Salt(reading, "reading_id"))
-    return owned.withColumn("reason", first_broken(_READING_RULES)).drop("_placed")
+    """Readings with their owner; a reading needs a consumption and an owner who is loaded."""
+    people = subscriber.withColumn("_fits", F.expr(f"{overlong(DIM_SUBSCRIBER)} is null"))
+    owners = meter_owners(meter, people, "_fits")
+    placed = _with_place(owners, neighborhood, Salt(subscriber, "meter_id"))
+    both_fit = F.expr("if(_place_fits, _fits, _place_fits)")
+    parents = placed.withColumn("_place_fits", both_fit).drop("_fits")
+    owned = lookup(reading, parents, "meter_id", "left", meter, Salt(reading, "reading_id"))
+    return owned.withColumn("reason", first_broken(_READING_RULES)).drop("_place_fits")
 
 
 def flag_anomalies(scored: DataFrame, labels: Labels = TURKISH) -> DataFrame:

@@ -8,6 +8,8 @@ from hydrostar.plans.star_sql import (
     FACTS,
     FAULTS,
     MONTH,
+    changed,
+    facts,
     screened,
     season,
 )
@@ -134,3 +136,23 @@ SELECT reading_id, read_on AS date, year(read_on)::INT AS year, month(read_on)::
     district, consumption
 FROM {FACTS}
 """
+
+MONTHS_AFTER_EACH_STAGE = f"""
+WITH versions AS (
+    SELECT false AS merged, {MONTH} AS year_month, consumption FROM {FACTS}
+    UNION ALL SELECT true, {MONTH}, consumption FROM {facts(changed("reading"))}
+), stages AS (
+    SELECT unnest([1, 2, 3, 4]) AS stage
+)
+SELECT stage, year_month, count(fact) AS fact_count,
+    coalesce(sum(fact), 0)::DECIMAL(20, 2) AS fact_total, count(fault_id) AS fault_count,
+    count(exported) AS export_count, coalesce(sum(exported), 0)::DECIMAL(20, 2) AS export_total
+FROM (
+    SELECT stage, year_month, consumption AS fact FROM versions, stages
+    WHERE merged = (stage IN (2, 3))
+    UNION ALL BY NAME SELECT stage, year_month, consumption AS exported FROM versions, stages
+    WHERE merged = (stage >= 3 AND year_month = '2024-12')
+    UNION ALL BY NAME SELECT stage, strftime(started_at, '%Y-%m') AS year_month, fault_id
+    FROM {FAULTS}, stages)
+GROUP BY ALL
+"""

@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrostar.functions.calendar import calendar_columns
-from hydrostar.operators.joins import union_all
 from hydrostar.plans.star import open_star
 from hydrostar.sources.inputs import Source
 from hydrostar.sources.schema import AMOUNT, ID, TableSpec
-from hydrostar.sources.store import Store, Target, open_store
+from hydrostar.sources.store import Target, open_store
 
 CONSUMPTION_WIDE = TableSpec(
     "consumption_wide",
@@ -32,8 +31,8 @@ CONSUMPTION_WIDE = TableSpec(
         "district": "string",
         "consumption": AMOUNT,
     },
+    partition_by=("year", "month"),
 )
-_FOLDERS = ("year", "month")
 
 
 def export_consumption_wide(
@@ -51,21 +50,10 @@ def export_consumption_wide(
         facts = facts.where(F.col("read_on").between(opening, F.last_day(F.lit(opening))))
     wide = facts.withColumns({"date": F.col("read_on"), **calendar_columns("read_on")})
     # Rebalancing gives each month a few full-sized files, and a large month many tasks.
-    wide = CONSUMPTION_WIDE.select(wide).hint("rebalance", *_FOLDERS)
+    wide = CONSUMPTION_WIDE.select(wide).hint("rebalance", *CONSUMPTION_WIDE.partition_by)
     table = store[CONSUMPTION_WIDE]
     if month:
-        table.append(wide, f"{opening:%Y-%m}.{len(table.writes())}", _FOLDERS)
+        table.replace_partition(wide, (opening.year, opening.month))
     else:
-        table.replace(wide, partition_by=_FOLDERS)
-    return read_export(store)
-
-
-def read_export(store: Store) -> DataFrame:
-    """The export, with each month taken from the latest write that covers it."""
-    table = store[CONSUMPTION_WIDE]
-    parts, redone = [], []
-    for write in reversed(table.writes()):
-        rows = store.spark.read.schema(CONSUMPTION_WIDE.ddl).parquet(table.folder(write))
-        parts.append(rows.where(~F.format_string("%04d-%02d", *_FOLDERS).isin(redone)))
-        redone.append(write.label.partition(".")[0])
-    return CONSUMPTION_WIDE.select(union_all(parts)) if parts else table.read()
+        table.replace(wide)
+    return table.read()

@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrostar.functions.labels import TURKISH, Labels
-from hydrostar.operators.integrity import IntegrityError, broken_constraints
+from hydrostar.operators.integrity import IntegrityError, overlong, survey
 from hydrostar.operators.joins import union_all
 from hydrostar.operators.keys import Staged, next_id, stage_for_numbering
 from hydrostar.plans import transform
-from hydrostar.session import concurrently
+from hydrostar.session import concurrently, literal_frame
 from hydrostar.sources import schema
 from hydrostar.sources.inputs import Inputs, Source, open_inputs
 from hydrostar.sources.schema import TableSpec
@@ -48,6 +48,22 @@ class FactKind(NamedTuple):
         candidates = tables[self.source.name] if rows is None else rows
         return self.rules(candidates, *[tables[parent.name] for parent in self.parents])
 
+    def screen_stored(self, tables: Inputs, warehouse: Store, rows: DataFrame) -> DataFrame:
+        """Screen rows against the warehouse's own dimensions, which merges may have moved on."""
+
+        def known(parent: TableSpec) -> DataFrame:
+            if dimension := _DIMENSION_OF.get(parent):
+                held = warehouse.read(QUARANTINES[dimension]).drop("reason")
+                return warehouse.read(dimension).unionByName(held)
+            return tables[parent.name]
+
+        return self.rules(rows, *map(known, self.parents))
+
+    def slimmed(self, screened: DataFrame) -> DataFrame:
+        """Screened rows with what only the quarantine needs blanked out on the accepted ones."""
+        blanked = {name: F.expr(f"if({REJECTED}, {name}, null)") for name in self.quarantine_only}
+        return screened.withColumns(blanked)
+
 
 CONSUMPTION = FactKind(
     schema.FACT_CONSUMPTION,
@@ -68,40 +84,60 @@ FAULTS = FactKind(
     quarantine_only=("ended_at",),
 )
 QUARANTINES = {
+    schema.DIM_NEIGHBORHOOD: schema.NEIGHBORHOOD_QUARANTINE,
     schema.DIM_SUBSCRIBER: schema.SUBSCRIBER_QUARANTINE,
     schema.FACT_CONSUMPTION: schema.READING_QUARANTINE,
     schema.FACT_FAULT: schema.FAULT_QUARANTINE,
 }
+_DIMENSION_OF = {
+    schema.NEIGHBORHOOD: schema.DIM_NEIGHBORHOOD,
+    schema.SUBSCRIBER: schema.DIM_SUBSCRIBER,
+}
+_DATED = (*schema.FACTS, schema.ANOMALY)
+
 
+def check_sources(
+    tables: Inputs, specs: Sequence[TableSpec], dated: Sequence[FactKind] = ()
+) -> DataFrame:
+    """Raise ``IntegrityError`` if a table repeats a key or lacks a required value.
 
-def check_sources(tables: Inputs, specs: Sequence[TableSpec]) -> None:
-    """Raise ``IntegrityError`` if a table repeats a key or lacks a required value."""
-    problems = union_all(broken_constraints(tables[spec.name], spec) for spec in specs)
-    examples = [row.problem for row in problems.orderBy("problem").take(5)]
-    if examples:
-        raise IntegrityError("; ".join(dict.fromkeys(examples)))
+    The same pass gathers the days of the ``dated`` sources, which are returned.
+    """
+    days = {kind.source: kind.day for kind in dated}
+    tables.open_all({*specs, *days})
+    findings = [survey(tables[spec.name], spec, days.pop(spec, None)) for spec in specs]
+    findings += [transform.days_of(tables[spec.name], day) for spec, day in days.items()]
+    # At most one row per calendar day.
+    found = union_all(findings).groupBy("date").agg(F.min("problem").alias("problem")).collect()
+    if problems := sorted({row.problem for row in found if row.problem}):
+        raise IntegrityError("; ".join(problems))
+    return literal_frame(tables.spark, [{"date": row.date} for row in found], {"date": "date"})
+
+
+def _store_screened(warehouse: Store, spec: TableSpec, screened: DataFrame) -> None:
+    concurrently(
+        warehouse.spark,
+        partial(warehouse[spec].replace, screened.where(ACCEPTED), LOADED),
+        partial(warehouse[QUARANTINES[spec]].replace, screened.where(REJECTED), LOADED),
+    )
 
 
 def store_neighborhoods(tables: Inputs, warehouse: Store) -> None:
-    """Replace the neighborhood dimension."""
-    warehouse[schema.DIM_NEIGHBORHOOD].replace(tables["neighborhood"], LOADED)
+    """Replace the neighborhood dimension and its quarantine."""
+    screened = transform.screen_neighborhoods(tables["neighborhood"])
+    _store_screened(warehouse, schema.DIM_NEIGHBORHOOD, screened)
 
 
 def store_subscribers(tables: Inputs, warehouse: Store) -> None:
     """Replace the subscriber dimension and its quarantine."""
     screened = transform.screen_subscribers(tables["subscriber"], tables["neighborhood"])
-    concurrently(
-        tables.spark,
-        partial(warehouse[schema.DIM_SUBSCRIBER].replace, screened.where(ACCEPTED), LOADED),
-        partial(warehouse[schema.SUBSCRIBER_QUARANTINE].replace, screened.where(REJECTED), LOADED),
-    )
+    _store_screened(warehouse, schema.DIM_SUBSCRIBER, screened)
 
 
 def store_dates(warehouse: Store, days: DataFrame, labels: Labels = TURKISH) -> None:
-    """Make sure that every given day has a key.
+    """Make sure that every given day has a key, without moving any key that exists.
 
-    A first load numbers the days in ascending order. After that no key ever moves, because stored
-    facts and anomalies point at it: new days get the next ids, even if they are earlier.
+    A first load numbers the days in ascending order. Later days get the next ids, even if earlier.
     """
     dim_date = warehouse[schema.DIM_DATE]
     if not dim_date.has(LOADED):
@@ -114,48 +150,94 @@ def store_dates(warehouse: Store, days: DataFrame, labels: Labels = TURKISH) ->
             dim_date.append(transform.date_dimension(unseen, next_id(stored, "date_id"), labels))
 
 
-def stage_facts(tables: Inputs, kind: FactKind, rows: DataFrame | None = None) -> Staged:
-    """Screen rows once, for the fact table and the quarantine to share."""
-    slimmed = {name: F.expr(f"if({REJECTED}, {name}, null)") for name in kind.quarantine_only}
-    return stage_for_numbering(kind.screen(tables, rows).withColumns(slimmed), where=ACCEPTED)
+def rebuild_dates(
+    warehouse: Store, days: DataFrame, labels: Labels = TURKISH, replacing: Sequence[TableSpec] = ()
+) -> None:
+    """Number exactly these distinct days afresh, unless a table that stays points at the old keys.
 
+    In that case the dimension is only extended. If keys do move, the tables that the caller is
+    ``replacing`` are emptied first, so that no row is ever seen under a wrong date.
+    """
+    dim_date = warehouse[schema.DIM_DATE]
+    filled = [spec for spec in _DATED if dim_date.has(LOADED) and not warehouse.read(spec).isEmpty()]
+    if not set(filled) <= set(replacing):
+        store_dates(warehouse, days, labels)
+        return
+    ranked = transform.date_dimension(days, labels=labels)
+    if filled and not dim_date.read().join(ranked, ["date_id", "date"], "anti").isEmpty():
+        concurrently(warehouse.spark, *[warehouse[spec].clear for spec in filled])
+    dim_date.replace(ranked, LOADED)
 
-def keyed_facts(warehouse: Store, kind: FactKind, staged: Staged, first_id: int = 1) -> DataFrame:
-    """The accepted rows with their ``fact_id`` and stored date key."""
-    numbered = staged.numbered("fact_id", first_id)
-    return transform.with_date_key(numbered, warehouse[schema.DIM_DATE].read(), kind.day)
 
+def stage_facts(kind: FactKind, screened: DataFrame) -> Staged:
+    """Compute screened rows once, for the fact table and the quarantine to share."""
+    return stage_for_numbering(kind.slimmed(screened), where=ACCEPTED)
 
-def store_facts(warehouse: Store, kind: FactKind, staged: Staged) -> None:
-    """Replace a fact table and its quarantine. The date dimension must be in place."""
+
+def append_facts(
+    warehouse: Store, kind: FactKind, staged: Staged, first_id: int, label: str
+) -> None:
+    """Add new rows to a fact table and its quarantine. Their days must have keys."""
+    numbered = staged.numbered("fact_id", first_id)
+    keyed = transform.with_date_key(numbered, warehouse.read(schema.DIM_DATE), kind.day)
     concurrently(
         warehouse.spark,
-        partial(warehouse[kind.spec].replace, keyed_facts(warehouse, kind, staged), LOADED),
-        partial(warehouse[kind.quarantine].replace, staged.others, LOADED),
+        partial(warehouse[kind.spec].append, keyed, label),
+        partial(warehouse[kind.quarantine].append, staged.others, label),
     )
 
 
+def store_facts(warehouse: Store, kind: FactKind, screened: DataFrame) -> None:
+    """Replace a fact table, in one write, and its quarantine. Their days must have keys."""
+    dated = transform.with_date_key(screened, warehouse.read(schema.DIM_DATE), kind.day)
+    rejected = warehouse[kind.spec].replace_numbered(kind.slimmed(dated), LOADED, where=ACCEPTED)
+    warehouse[kind.quarantine].replace(rejected, LOADED)
+
+
 def load_facts(
-    tables: Inputs, warehouse: Store, kinds: Sequence[FactKind], labels: Labels = TURKISH
+    tables: Inputs,
+    warehouse: Store,
+    kinds: Sequence[FactKind],
+    labels: Labels = TURKISH,
+    replacing: Sequence[TableSpec] = (),
 ) -> None:
-    """Check the sources, then load the dimensions that the given facts refer to, then the facts."""
-    days = transform.event_days(tables["reading"], tables["fault"])
+    """Check the sources, then load the dimensions that the given facts refer to, then the facts.
+
+    ``replacing`` names further tables with date keys that the caller will replace afterwards.
+    """
+    days = check_sources(tables, _sources_of(kinds), dated=(CONSUMPTION, FAULTS))
+    replaced = [*replacing, *[kind.spec for kind in kinds]]
     dimensions = [
-        partial(store_dates, warehouse, days, labels),
+        partial(rebuild_dates, warehouse, days, labels, replaced),
         partial(store_neighborhoods, tables, warehouse),
     ]
     if CONSUMPTION in kinds:
         dimensions.append(partial(store_subscribers, tables, warehouse))
-    _load(tables, warehouse, kinds, dimensions)
+    screens = [partial(kind.screen, tables) for kind in kinds]
+    screened = concurrently(tables.spark, *screens, *dimensions)
+    concurrently(tables.spark, *[partial(store_facts, warehouse, *job) for job in zip(kinds, screened)])
 
 
 def load_facts_once(tables: Inputs, warehouse: Store, kind: FactKind) -> None:
     """Give an incremental job its starting point: load a fact table unless that has been done."""
     if is_loaded(warehouse, kind.spec):
         return
-    days = transform.days_of(tables[kind.source.name], kind.day)
-    dimensions = [partial(store_dates, warehouse, days)]
-    _load(tables, warehouse, [kind], dimensions + missing_dimensions(tables, warehouse, kind))
+    days = check_sources(tables, _sources_of([kind]), dated=[kind])
+    dimensions = missing_dimensions(tables, warehouse, kind)
+    concurrently(tables.spark, partial(store_dates, warehouse, days), *dimensions)
+    store_facts(warehouse, kind, kind.screen_stored(tables, warehouse, tables[kind.source.name]))
+
+
+def load_star_once(tables: Inputs, warehouse: Store) -> None:
+    """Load whichever parts of the star schema have not been loaded yet."""
+    if not any(is_loaded(warehouse, spec) for spec in schema.FACTS):
+        store_dates(warehouse, transform.event_days(tables["reading"], tables["fault"]))
+    for kind in (CONSUMPTION, FAULTS):
+        load_facts_once(tables, warehouse, kind)
+
+
+def _sources_of(kinds: Sequence[FactKind]) -> list[TableSpec]:
+    return list(dict.fromkeys(spec for kind in kinds for spec in (kind.source, *kind.parents)))
 
 
 def missing_dimensions(tables: Inputs, warehouse: Store, kind: FactKind) -> list[Callable]:
@@ -173,22 +255,6 @@ def is_loaded(warehouse: Store, spec: TableSpec) -> bool:
     return all(warehouse[each].has(LOADED) for each in {spec, QUARANTINES.get(spec, spec)})
 
 
-def _load(
-    tables: Inputs, warehouse: Store, kinds: Sequence[FactKind], dimensions: Sequence[Callable]
-) -> None:
-    spark = tables.spark
-    sources = list(dict.fromkeys(spec for kind in kinds for spec in (kind.source, *kind.parents)))
-
-    def store_dimensions() -> None:
-        check_sources(tables, sources)
-        concurrently(spark, *dimensions)
-
-    with scratch_scope(spark):
-        staging = [partial(stage_facts, tables, kind) for kind in kinds]
-        _, *staged = concurrently(spark, store_dimensions, *staging)
-        concurrently(spark, *[partial(store_facts, warehouse, *job) for job in zip(kinds, staged)])
-
-
 def row_counts(frames: Mapping[str, DataFrame], column: str = "row_count") -> DataFrame:
     """One row per frame with its ``table_name`` and size, empty frames included."""
     return union_all(
@@ -211,6 +277,32 @@ def load_summary(warehouse: Store) -> DataFrame:
     )
 
 
+def rejected_rows(spark: SparkSession, target: Target) -> DataFrame:
+    """List every quarantined row of a warehouse by its source table and id, with the reason.
+
+    The reason is 'too_long', with the column and its length, 'missing_parent', 'rejected_parent' or
+    'null_consumption'. A reading's parent is its meter's owner.
+    """
+    warehouse = open_store(spark, target)
+
+    def listed(source: TableSpec, spec: TableSpec) -> DataFrame:
+        no_place = "rejected_parent" if source is schema.READING else "missing_parent"
+        reason = (
+            f"case when reason = 'unknown_neighborhood' then '{no_place}'"
+            " when startswith(reason, 'unknown_') then 'missing_parent' else reason end as reason"
+        )
+        details = ("column_name", "text_length") if spec.max_length else ()
+        return warehouse.read(QUARANTINES[spec]).selectExpr(
+            f"'{source.name}' as source_table",
+            f"{source.key[0]} as source_id",
+            reason,
+            *[f"{overlong(spec)}.{detail} as {detail}" for detail in details],
+        )
+
+    loaded_into = _DIMENSION_OF | {kind.source: kind.spec for kind in (CONSUMPTION, FAULTS)}
+    return union_all(listed(*pair) for pair in loaded_into.items())
+
+
 def create_tables(
     spark: SparkSession, target: Target, specs: Sequence[TableSpec] = schema.DECLARED
 ) -> None:
@@ -226,9 +318,10 @@ def load_warehouse(
 
     Nothing is cleaned: double entries, negative volumes and open faults all load. Subscribers and
     faults without a neighborhood, and readings without a consumption or an owner, are quarantined.
+    So is a row with a text beyond its declared length, uncut, and every row that depends on it.
     """
     tables, warehouse = open_inputs(spark, source), open_store(spark, target)
-    concurrently(spark, *[partial(tables.verify, spec) for spec in schema.OPERATIONAL])
+    tables.open_all(schema.OPERATIONAL)
     create_tables(spark, warehouse, schema.STAR)
     load_facts(tables, warehouse, [CONSUMPTION, FAULTS], labels)
     return load_summary(warehouse)
@@ -251,9 +344,12 @@ def load_dim_subscriber(spark: SparkSession, source: Source, target: Target = No
 
 
 def load_dim_date(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
-    """Key the days that have a reading or the start of a fault, and return the stored dimension."""
+    """Key the days that have a reading or the start of a fault, and return the stored dimension.
+
+    The keys ascend with the date, unless stored facts or anomalies hold the old ones in place.
+    """
     tables, warehouse = open_inputs(spark, source), open_store(spark, target)
-    store_dates(warehouse, transform.event_days(tables["reading"], tables["fault"]))
+    rebuild_dates(warehouse, transform.event_days(tables["reading"], tables["fault"]))
     return warehouse[schema.DIM_DATE].read()
 
 

@@ -31,9 +31,7 @@ MANIFEST = TableSpec(
 
 def extract_table(spark: SparkSession, source: Source, table: str = "reading") -> DataFrame:
     """Read one input table in full, after checking its columns against the declared schema."""
-    tables = open_inputs(spark, source)
-    tables.verify(schema.INPUTS[table])
-    return tables[table]
+    return open_inputs(spark, source)[table]
 
 
 def scan_columns(
@@ -82,7 +80,7 @@ def extract_snapshot(spark: SparkSession, source: Source, target: Target = None)
     then serve as the source of any other job.
     """
     tables, landing = open_inputs(spark, source), open_store(spark, target)
-    concurrently(spark, *[partial(tables.verify, spec) for spec in schema.OPERATIONAL])
+    tables.open_all(schema.OPERATIONAL)
     manifest = landing[MANIFEST]
     if manifest.exists():
         # The old manifest must not vouch for a mix of old and new copies.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,6 @@ from hydrostar.session import concurrently, literal_frame
 from hydrostar.sources import schema
 from hydrostar.sources.inputs import Inputs, Source, open_inputs
 from hydrostar.sources.schema import COUNT, TableSpec
-from hydrostar.sources.scratch import scratch_scope
 from hydrostar.sources.store import Store, Target, open_store
 
 _FACT_KINDS = {kind.spec: kind for kind in (load.CONSUMPTION, load.FAULTS)}
@@ -29,9 +29,9 @@ _OUTCOME_COLUMNS = {
 def load_warehouse_strict(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Load the five tables in order, whole or not at all, stopping at the first with a bad row.
 
-    That table is reported as 'refused' and the ones after it as 'skipped'; their bad rows are
-    counted all the same, so that one run shows everything that needs repair. A later run leaves
-    tables that are still current alone and resumes at the refused one.
+    That table is reported as 'refused' and the ones after it as 'skipped', and all of them are left
+    empty. Their bad rows are counted all the same, so that one run shows everything that needs
+    repair. A later run leaves tables that are still current alone and resumes at the refused one.
     """
     tables, warehouse = open_inputs(spark, source), open_store(spark, target)
     candidates = _candidates(tables)
@@ -41,16 +41,18 @@ def load_warehouse_strict(spark: SparkSession, source: Source, target: Target =
         partial(load.create_tables, spark, warehouse, schema.STAR),
         partial(_count_bad_rows, candidates),
     )
-    outcome = "loaded"
-    for order, (spec, rows) in enumerate(candidates.items(), start=1):
-        verdict = verdicts[spec.name]
-        if outcome != "loaded":
-            outcome = "skipped"
-        elif verdict["bad_rows"]:
-            outcome = "refused"
-        elif not _is_current(warehouse, spec, rows):
-            _store(tables, warehouse, spec, rows)
-        verdict.update(load_order=order, outcome=outcome)
+    clean = list(takewhile(lambda spec: not verdicts[spec.name]["bad_rows"], candidates))
+    if schema.DIM_DATE not in clean and warehouse[schema.ANOMALY].exists():
+        # Their date keys are about to lose their meaning.
+        warehouse[schema.ANOMALY].clear()
+    for at, spec in reversed(list(enumerate(candidates))):
+        outcome = "loaded" if spec in clean else "refused" if at == len(clean) else "skipped"
+        verdicts[spec.name].update(load_order=at + 1, outcome=outcome)
+        if spec not in clean and not warehouse.read(spec).isEmpty():
+            warehouse[spec].clear()
+    for spec in clean:
+        if not _is_current(warehouse, spec, candidates[spec]):
+            _store(tables, warehouse, spec, candidates[spec])
     stored = {spec.name: warehouse[spec].read() for spec in candidates}
     outcomes = literal_frame(spark, verdicts.values(), _OUTCOME_COLUMNS)
     return outcomes.join(load.row_counts(stored, "loaded_rows"), "table_name")
@@ -61,7 +63,7 @@ def _candidates(tables: Inputs) -> dict[TableSpec, DataFrame]:
     days = transform.event_days(tables["reading"], tables["fault"])
     neighborhood = tables["neighborhood"]
     return {
-        schema.DIM_NEIGHBORHOOD: neighborhood.selectExpr("*", "null as reason"),
+        schema.DIM_NEIGHBORHOOD: transform.screen_neighborhoods(neighborhood),
         schema.DIM_SUBSCRIBER: transform.screen_subscribers(tables["subscriber"], neighborhood),
         schema.DIM_DATE: days.selectExpr("*", "null as reason"),
         schema.FACT_CONSUMPTION: load.CONSUMPTION.screen(tables),
@@ -95,8 +97,6 @@ def _store(tables: Inputs, warehouse: Store, spec: TableSpec, rows: DataFrame) -
     elif spec is schema.DIM_SUBSCRIBER:
         load.store_subscribers(tables, warehouse)
     elif spec is schema.DIM_DATE:
-        load.store_dates(warehouse, rows.select("date"))
+        load.rebuild_dates(warehouse, rows.select("date"), replacing=schema.FACTS)
     else:
-        kind = _FACT_KINDS[spec]
-        with scratch_scope(tables.spark):
-            load.store_facts(warehouse, kind, load.stage_facts(tables, kind))
+        load.store_facts(warehouse, _FACT_KINDS[spec], rows)

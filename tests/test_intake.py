@@ -170,6 +170,15 @@ def test_type_check_names_the_columns_that_a_cast_would_lose(spark, tmp_path):
     assert_rows(result, expected)
 
 
+def test_type_check_reports_incomplete_dates_and_overlong_texts(spark, tmp_path):
+    uploads = [(key, SENT, 1, day, "1", "1") for key, day in enumerate(["2025", "2025-04-01 junk"])]
+    payloads = ['{"status": "%s", "started_at": "2025-04"}' % ("x" * 31), "[]", '{"status": "x"}']
+    reports = [(key, SENT, 1, payload) for key, payload in enumerate(payloads, start=2)]
+    source = write_tables(tmp_path, reading_upload=uploads, fault_report=reports)
+    found = checks.check_intake_types(spark, source).select("message_id", "violations")
+    assert_rows(found, enumerate(["read_on", "read_on", "started_at,status", "payload", None]))
+
+
 def test_profile_is_exact_but_for_close_distinct_counts(spark, sample_data):
     folder = sample_data / "sf0.01"
     profile = {row[:2]: row[2:] for row in rows_of(checks.approx_source_profile(spark, folder))}

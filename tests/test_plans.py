@@ -4,13 +4,20 @@ import re
 
 import pytest
 
-from hydrostar.plans.anomalies import triage, variants
+from hydrostar.learning import profiles
+from hydrostar.operators import joins, pruning
+from hydrostar.plans.anomalies import backtest, triage, variants
+from hydrostar.plans.anomalies.expected_sql import SIGNALS_BY_FINDING
 from hydrostar.plans.faults import outages, repairs
+from hydrostar.plans.incremental import as_of, totals
 from hydrostar.plans.intake import checks, ingest
 from hydrostar.plans.metering import registers
 from hydrostar.plans.reports import consumption, dashboard
 from hydrostar.plans.warehouse import preview
-from tests.compare import name_of
+from hydrostar.session import GROUP_ROW_LIMIT
+from hydrostar.sources.scratch import materialize
+from hydrostar.streaming import readings
+from tests.compare import assert_matches_sql, assert_rows, name_of
 from tests.conftest import settings
 
 
@@ -56,6 +63,51 @@ def test_large_lookups_are_salted_equi_joins_without_python(spark, odd, at_scale
     assert not re.search("Broadcast|Cartesian|Python|Arrow", plan)
 
 
+@pytest.mark.parametrize(
+    ("job", "keys"),
+    [
+        (variants.anomalies_past_only, ["subscriber_id", "read_on"]),
+        (variants.anomalies_iterative_clipping, ["subscriber_id"]),
+        (variants.anomalies_peer_group, ["month_index", "district", "tariff"]),
+        (triage.anomalies_near_faults, ["neighborhood_id", "read_on"]),
+        (as_of.attribute_readings_as_of, ["subscriber_id", "read_on"]),
+        (profiles.score_unusual_meters, ["tariff_kind"]),
+        (totals.refresh_anomalies, ["subscriber_id"]),
+        (readings.stream_anomaly_alerts, ["subscriber_id"]),
+    ],
+    ids=name_of,
+)
+def test_every_join_on_a_hot_key_is_salted(spark, odd, at_scale, monkeypatch, job, keys):
+    joined_on, join = [], joins._private_join
+
+    def recording(rows, table, on, how):
+        joined_on.append(on)
+        return join(rows, table, on, how)
+
+    monkeypatch.setattr(joins, "_private_join", recording)
+    with settings(spark, {GROUP_ROW_LIMIT: "2", "spark.sql.adaptive.skewJoin.enabled": "false"}):
+        job(spark, odd)
+    assert [*keys, "_salt"] in joined_on and keys not in joined_on
+
+
+def test_a_small_batch_reads_no_more_of_a_history_ten_times_as_long(spark, at_scale):
+    batch = materialize(spark.sql("select explode(array(-5L, 7, 2500, 90000)) as id"))
+
+    def rows_read(files):
+        history = materialize(spark.range(0, 1000 * files, 1, files))
+        assert_rows(pruning.matching(history, batch, "id"), [(7,), (2500,)])
+        narrowed = pruning.near(history, batch, "id")
+        narrowed.collect()
+        scan = narrowed._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
+
+    assert rows_read(4) == rows_read(40) == 2000
+
+
+def test_the_backtest_needs_no_join_of_visits_with_readings(spark, odd, at_scale):
+    assert_matches_sql(backtest.backtest_detector(spark, odd), odd, SIGNALS_BY_FINDING)
+
+
 def test_with_small_dimensions_readings_are_pruned_and_never_shuffled(spark, odd):
     plan = plan_of(spark, dashboard.consumption_by_neighborhood(spark, odd))
     assert "ReadSchema: struct<meter_id:bigint,consumption:decimal(10,2)>" in plan

@@ -5,12 +5,13 @@ An operator reads only the columns that it names, so extra columns never clash w
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager, contextmanager
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hydrostar.session import overriding
 from hydrostar.sources.scratch import scratch_path, scratch_scope
 
 # The characters that separate words: space, tab, line feed, vertical tab, form feed, return.
@@ -35,19 +36,9 @@ def texts(documents: DataFrame) -> DataFrame:
     return identified.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
 
 
-@contextmanager
-def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
 def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, send Python small batches, for functions that return more than they get."""
-    return _setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+    return overriding(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"})
 
 
 def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
@@ -58,7 +49,7 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = path or scratch_path(spark)
-    with _setting(spark, _SHUFFLE_CLEANUP, "true"):
+    with overriding(spark, {_SHUFFLE_CLEANUP: "true"}):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 

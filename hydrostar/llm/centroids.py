@@ -76,13 +76,14 @@ class CentroidGraph:
     def lists_of(self, vectors: np.ndarray, replicas: int, ratio: float) -> np.ndarray:
         """The posting lists of each vector, padded with -1.
 
-        Beyond its nearest, a vector joins the lists within ``ratio`` of that distance. A centre that
-        is nearer to one already chosen than to the vector is skipped, so replicas spread out.
+        Beyond its nearest, a vector joins the lists within ``ratio`` of that distance. A centre
+        that is nearer to one already chosen than to the vector is skipped, so replicas spread out.
         """
         found, apart = nearest(vectors, self.centres, 2 * replicas)
         chosen = apart <= ratio * apart[:, :1]
         for rank in range(1, found.shape[1]):
-            cosines = np.einsum("vd,vrd->vr", self.centres[found[:, rank]], self.centres[found[:, :rank]])
+            this, nearer = self.centres[found[:, rank]], self.centres[found[:, :rank]]
+            cosines = np.einsum("vd,vrd->vr", this, nearer)
             shadowed = chosen[:, :rank] & (distance(cosines) < apart[:, [rank]])
             chosen[:, rank] &= ~shadowed.any(axis=1) & (chosen[:, :rank].sum(axis=1) < replicas)
         return np.where(chosen, found, -1)

@@ -6,7 +6,8 @@ WITH normalised AS (
         regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') AS content
     FROM documents
 ), grouped AS (
-    SELECT *, first_value(doc_id) OVER (PARTITION BY content ORDER BY chars DESC, doc_id) AS keep_id,
+    SELECT *,
+        first_value(doc_id) OVER (PARTITION BY content ORDER BY chars DESC, doc_id) AS keep_id,
         count(*) OVER (PARTITION BY content) AS group_size
     FROM normalised
 )

@@ -22,7 +22,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def rank_among(value: Column, bounds: Sequence, kind: str) -> Column:
-    """How many of the ascending ``bounds`` are at most ``value``, by binary search. Null gives 0."""
+    """How many of the ascending ``bounds`` are at most ``value``, by bisection. Null gives 0."""
     table = literal_array(bounds, kind)
     strides = literal_array([2**bit for bit in reversed(range(len(bounds).bit_length()))], "int")
 

@@ -2,8 +2,8 @@
 
 Sort every set by one global order. Two sets that are similar enough must then share a token among
 their first few (Chaudhuri, Ganti and Kaushik, ICDE 2006), and that holds for any order. Candidates
-come from the prefixes under the rarest-first order, must also share a prefix token under each of the
-other orders, and only then have their sets compared.
+come from the prefixes under the rarest-first order, must also share a prefix token under each of
+the other orders, and only then have their sets compared.
 
 The result is the connected components, so a pair that is already connected need not be compared.
 That keeps a large group of near copies linear: every set is first tried against one pivot per
@@ -50,9 +50,9 @@ def jaccard_components(
     Shingles are compared by 64-bit hashes, and ``orders`` is the number of token orders.
 
     A null, empty or blank text has no shingles and links with nothing. Texts of any length count
-    whole, and a pair exactly on the threshold links. Rows that share an id are one document, and each
-    gets its result. Rows without an id are left out, other columns are ignored, and an empty table
-    gives no rows.
+    whole, and a pair exactly on the threshold links. Rows that share an id are one document, and
+    each gets its result. Rows without an id are left out, other columns are ignored, and an empty
+    table gives no rows.
     """
     if not 0 < percent <= 100 or min(words, orders) < 1:
         raise ValueError("needs a percentage from 1 to 100, and at least one word and one order")
@@ -109,8 +109,8 @@ def _profiles(rows: DataFrame, words: int, threshold: _Threshold, orders: int) -
     Tokens of a single set come first in every order and match nothing, so they are only counted.
     """
     sets = rows.select(F.col("doc_id").alias("node"), shingle_set("text", words).alias("tokens"))
-    size = F.size("tokens").cast("bigint").alias("size")
-    uses = stored(sets.dropDuplicates(["node"])).select("node", size, F.explode("tokens").alias("token"))
+    size, token = F.size("tokens").cast("bigint").alias("size"), F.explode("tokens").alias("token")
+    uses = stored(sets.dropDuplicates(["node"])).select("node", size, token)
     common = uses.groupBy("token").agg(F.count("*").alias("frequency")).where("frequency > 1")
     counted = lookup(uses, common, "token", salt=Salt(uses, "node"))
     gathered = counted.groupBy("node", "size").agg(
@@ -152,7 +152,7 @@ def _components(profiles: DataFrame, threshold: _Threshold) -> DataFrame:
 
 
 def _pivot_pairs(postings: DataFrame, threshold: _Threshold) -> DataFrame:
-    """Pair each set with the pivot of each of its prefix tokens: the set with the least before it."""
+    """Pair each set with the pivot of each prefix token: the set with the least before it."""
     centrality = F.struct((F.col("size") - F.col("rest")).alias("before"), "node", "size", "rest")
     pivots = postings.groupBy("token").agg(F.min(centrality).alias("pivot"))
     met = lookup(postings, pivots, "token", salt=Salt(postings, "node"))
@@ -174,11 +174,11 @@ def _crossing_pairs(postings: DataFrame, threshold: _Threshold) -> DataFrame:
     best_cases = smaller.groupBy("token", "b").agg(
         F.min("other_size").alias("other_size"), F.max("other_rest").alias("other_rest")
     )
-    other_size = F.col("other_size")
-    possible = (other_size <= size) & threshold.reached(F.least(rest, "other_rest"), size, other_size)
+    other_size, most_shared = F.col("other_size"), F.least(rest, "other_rest")
+    possible = (other_size <= size) & threshold.reached(most_shared, size, other_size)
     larger = postings.withColumnRenamed("component", "a")
     tried = lookup(larger, best_cases, "token", salt=Salt(larger, "node"))
-    hopeful = stored(tried.where(possible & (F.col("a") != F.col("b"))).select(*larger.columns, "b"))
+    hopeful = stored(tried.where(possible).where("a != b").select(*larger.columns, "b"))
     met = lookup(hopeful, smaller, ["token", "b"], salt=Salt(hopeful, "node"))
     once = (other_size < size) | (F.col("other") < F.col("node"))
     return met.where(possible & once).select("node", "other", "a", "b").distinct()
@@ -190,7 +190,7 @@ def _verified(pairs: DataFrame, profiles: DataFrame, threshold: _Threshold) -> D
     others = profiles.select(F.col("node").alias("other"), F.struct("*").alias("partner"))
     both = lookup(pairs, others, "other", salt=Salt(pairs, "node"))
     both = lookup(both, profiles, "node", salt=Salt(pairs, "other"))
-    filters = F.zip_with("prefixes", "partner.prefixes", lambda own, its: F.arrays_overlap(own, its))
+    filters = F.zip_with("prefixes", "partner.prefixes", lambda x, y: F.arrays_overlap(x, y))
     overlap = F.size(F.array_intersect("shared", "partner.shared"))
     similar = threshold.reached(overlap, F.col("size"), F.col("partner.size"))
     return both.where(F.when(F.array_min(filters), similar)).select("a", "b")

@@ -27,7 +27,7 @@ HALVES = 4
 
 
 class _Window(NamedTuple):
-    """A stretch of a line. It is ``extra`` (0 or 1) characters longer than its partner's ``size``."""
+    """A stretch of a line, ``extra`` (0 or 1) characters longer than its partner's ``size``."""
 
     context: Column
     text: Column
@@ -40,7 +40,8 @@ class _Window(NamedTuple):
         size = F.least(width, self.size - before)
         after = F.substr(self.text, before + size + self.extra + 1)
         context = F.xxhash64(self.context, index, F.left(self.text, before), after)
-        return _Window(context, F.substr(self.text, before + 1, size + self.extra), size, self.extra)
+        text = F.substr(self.text, before + 1, size + self.extra)
+        return _Window(context, text, size, self.extra)
 
     def columns(self) -> list[Column]:
         return [value.alias(name) for name, value in zip(self._fields, self)]
@@ -53,9 +54,9 @@ def dedup_lines(documents: DataFrame, max_edits: int = 1) -> DataFrame:
     earlier line counts even if it is removed itself. Returns ``doc_id``, the remaining ``text``,
     ``n_lines`` and ``n_removed``. Beyond one edit, a line has about length ** max_edits variants.
 
-    Lines of white space only always stay. A null text is empty, which is one such line. Lines of any
-    length are compared whole. Rows that share an id are one document, and each gets its result. Rows
-    without an id are left out, other columns are ignored, and an empty table gives no rows.
+    Lines of white space only always stay. A null text is empty, which is one such line. Lines of
+    any length are compared whole. Rows that share an id are one document, and each gets its result.
+    Rows without an id are left out, other columns are ignored, and an empty table gives no rows.
     """
     if max_edits < 0:
         raise ValueError("max_edits cannot be negative")
@@ -94,7 +95,7 @@ def _half(line: Column, number: Column) -> _Window:
 
 
 def _staying_lines(rows: DataFrame, max_edits: int) -> DataFrame:
-    """Per document, the ``line_numbers`` of the non-blank lines with nothing similar before them."""
+    """Per document, the ``line_numbers`` of non-blank lines with nothing similar before them."""
     lines = rows.select("doc_id", F.posexplode_outer(_lines()).alias("number", "line"))
     halves = [_half(F.col("line"), F.lit(number)).context for number in range(HALVES)]
     keyed = lines.where(~_is_blank(F.col("line"))).select(
@@ -123,9 +124,9 @@ def _near_repeats(rows: DataFrame, firsts: DataFrame, max_edits: int) -> DataFra
         lines = stored(_fetch_lines(rows, halves))
         windows = lines.select("place", F.lit(0).alias("context"), F.col("line").alias("text"))
     pairs = stored(_join_variants(stored(_variants(windows, max_edits))))
-    lines = lines.select("place", "line")
-    with_earlier = lookup(pairs, lines.toDF("earlier", "other"), "earlier", salt=Salt(pairs, "place"))
-    compared = lookup(with_earlier, lines, "place")
+    others = lines.selectExpr("place as earlier", "line as other")
+    with_earlier = lookup(pairs, others, "earlier", salt=Salt(pairs, "place"))
+    compared = lookup(with_earlier, lines.select("place", "line"), "place")
     for _ in ("start", "end"):
         compared = _strip_and_reverse(compared)
     return compared.where(F.levenshtein("line", "other", max_edits) >= 0).select("place")
@@ -152,8 +153,8 @@ def _strip_and_reverse(pairs: DataFrame) -> DataFrame:
 
 def _in_shared_context(windows: DataFrame) -> DataFrame:
     """The windows that have a possible partner, which takes one window with no extra character."""
-    contexts = windows.groupBy("context").agg(F.count("*").alias("n"), F.min("extra").alias("least"))
-    shared = contexts.where("n > 1 and least = 0").select("context")
+    contexts = windows.groupBy("context").agg(F.count("*").alias("n"), F.min("extra").alias("low"))
+    shared = contexts.where("n > 1 and low = 0").select("context")
     return lookup(windows, shared, "context", "semi", salt=Salt(windows, "place"))
 
 
@@ -161,7 +162,8 @@ def _fetch_lines(rows: DataFrame, halves: DataFrame) -> DataFrame:
     """The ``line`` at each place, with the list of its ``halves`` that are still in question."""
     places = halves.select("place.*", "half").repartition("doc_id")
     per_line = places.groupBy("doc_id", "number").agg(F.collect_set("half").alias("halves"))
-    wanted = per_line.groupBy("doc_id").agg(F.collect_list(F.struct("number", "halves")).alias("at"))
+    entry = F.struct("number", "halves")
+    wanted = per_line.groupBy("doc_id").agg(F.collect_list(entry).alias("at"))
     found = let(
         _lines(),
         lambda lines: F.transform("at", lambda at: at.withField("line", F.get(lines, at.number))),
@@ -182,17 +184,15 @@ def _blocks(lines: DataFrame) -> DataFrame:
 
 
 def _variants(windows: DataFrame, max_edits: int) -> DataFrame:
-    """A hashed ``variant`` for every way to delete up to ``max_edits`` characters, with its ``gaps``."""
+    """A hashed ``variant`` and its ``gaps`` for each way to delete up to that many characters."""
     variants = windows.withColumns({"gaps": F.lit(0).cast("bigint"), "at": F.lit(1)})
     for _ in range(max_edits):
         # Deletions go from left to right, and position 0 stands for deleting no more.
         at, end = F.col("at"), F.length("text")
         further = F.when(at.between(1, end), F.sequence(at, end)).otherwise(F.array())
+        shorter = F.when(at > 0, F.overlay("text", F.lit(""), at, 1)).otherwise(F.col("text"))
         variants = variants.withColumn("at", F.explode(F.array_append(further, 0))).withColumns(
-            {
-                "text": F.when(at > 0, F.overlay("text", F.lit(""), at, 1)).otherwise(F.col("text")),
-                "gaps": F.xxhash64("gaps", at),
-            }
+            {"text": shorter, "gaps": F.xxhash64("gaps", at)}
         )
     return variants.select("place", F.xxhash64("context", "text").alias("variant"), "gaps")
 

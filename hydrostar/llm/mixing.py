@@ -95,9 +95,9 @@ def fit_mixture(
 
     A null or empty text has no tokens and the prior as its posterior. Texts of any length count
     whole. Rows that share an id are one document of their joint length. Labels with a null are
-    ignored, and without any label all documents form one domain. Of equally likely domains the first
-    by name is shown. Rows without an id are left out, other columns are ignored, and an empty table
-    gives no rates.
+    ignored, and without any label all documents form one domain. Of equally likely domains the
+    first by name is shown. Rows without an id are left out, other columns are ignored, and an empty
+    table gives no rates.
     """
     rows = texts(documents)
     priors, model = _train(rows, labelled, max_examples)
@@ -119,7 +119,7 @@ def fit_mixture(
 
 
 def _word_buckets(rows: DataFrame, key: str) -> DataFrame:
-    """A row per word. Every text gives at least one row, with a null ``bucket`` if it is no word."""
+    """A row per word. Every text gives at least one, with a null ``bucket`` if it is no word."""
     words = rows.select(key, F.explode_outer(F.split("text", f"[{WHITESPACE}]")).alias("word"))
     bucket = F.when(F.col("word") != "", F.xxhash64("word").bitwiseAND(WORD_BUCKETS - 1))
     return words.select(key, bucket.alias("bucket"))
@@ -205,7 +205,7 @@ def _descend(
 
 
 def _after_steps(steps: Sequence[Sequence[float]], max_rate: float) -> Column:
-    """The stored rate after the steps taken since, each followed by the projection onto its range."""
+    """The stored rate after the steps taken since, each projected back onto its range."""
 
     def step(rate: Column, gradient: Column) -> Column:
         pulls = F.zip_with("posteriors", gradient, lambda share, pull: share * pull)

@@ -1,9 +1,9 @@
 """Approximate nearest neighbours by cosine, from balanced posting lists.
 
 After Chen et al., "SPANN", NeurIPS 2021. Equally full clusters of a bounded sample give the
-centroids. Every vector joins its nearest list, and those near a boundary join several. A query walks
-a graph over the centroids and probes the lists within a ratio of the nearest one's distance. That
-ratio is calibrated against brute force, so the wanted recall holds whatever the data are like.
+centroids. Every vector joins its nearest list, and those near a boundary join several. A query
+walks a graph over the centroids and probes the lists within a ratio of the nearest one's distance.
+That ratio is calibrated against brute force, so the wanted recall holds whatever the data are like.
 
 Lists are laid out in blocks of bounded size, and a query is sent once to each block that it needs.
 A list too large for one block is dealt over several, all of which are searched.
@@ -125,8 +125,8 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Index ``embeddings`` and find the ``k`` nearest for each query, both as vec_id and embedding.
 
-    Returns ``query_id``, ``rank`` from 1, ``vec_id``, and the cosine in double precision as ``score``.
-    A query never finds its own id, and ties go to the smaller id.
+    Returns ``query_id``, ``rank`` from 1, ``vec_id``, and the cosine in double precision as
+    ``score``. A query never finds its own id, and ties go to the smaller id.
 
     Vectors that are null, zero, or hold a null or non-finite number take no part, nor do those of
     another length than the commonest. Of rows that share an id the greatest vector counts. Rows
@@ -145,8 +145,8 @@ def measure_recall(found: DataFrame, exact: DataFrame) -> float:
 def build_index(embeddings: DataFrame, settings: IndexSettings = IndexSettings()) -> VectorIndex:
     """Put every usable vector into posting lists.
 
-    Copies of one vector tie in every search, so those behind the ``max_neighbours + 1`` smallest ids
-    can never be returned. They are folded away before the shuffle, which changes no result.
+    Copies of one vector tie in every search, so those behind the ``max_neighbours + 1`` smallest
+    ids can never be returned. They are folded away before the shuffle, which changes no result.
     """
     usable = _usable(embeddings)
     lengths = usable.groupBy(F.size("embedding").alias("length")).count()

@@ -1,10 +1,11 @@
 """Packing documents into training sequences by vector best-fit.
 
 A sequence has three capacities: tokens, documents, and attention cost, which under per-document
-masks is the sum of the squared lengths. Pieces are placed longest first, each into the open sequence
-where it fits under all three and leaves the least weighted room (Panigrahy et al., "Heuristics for
-vector bin packing", 2011). A hash deals the pieces into pools of bounded size that are packed side by
-side. Every pool sees the whole spread of lengths, so each wastes only about one sequence.
+masks is the sum of the squared lengths. Pieces are placed longest first, each into the open
+sequence where it fits under all three and leaves the least weighted room (Panigrahy et al.,
+"Heuristics for vector bin packing", 2011). A hash deals the pieces into pools of bounded size that
+are packed side by side. Every pool sees the whole spread of lengths, so each wastes only about one
+sequence.
 """
 
 from __future__ import annotations
@@ -52,7 +53,8 @@ class Capacity:
 
     @property
     def limits(self) -> tuple[int, int, int]:
-        return self.tokens, self.documents, self.tokens**2 if self.attention is None else self.attention
+        attention = self.tokens**2 if self.attention is None else self.attention
+        return self.tokens, self.documents, attention
 
     @property
     def longest_piece(self) -> int:
@@ -91,7 +93,8 @@ def pack_pieces(
     """Add each piece's ``sequence_id`` and its gapless ``offset`` in that sequence.
 
     ``pieces`` needs ``doc_id``, ``piece`` and ``length``; other columns ride along. Equally long
-    pieces are taken by id and equally good sequences by age, so the layout of the rows plays no part.
+    pieces are taken by id and equally good sequences by age, so the layout of the rows plays no
+    part.
     """
     table = stored(pieces.drop("sequence_id", "offset"))
     pools = max(math.ceil(table.count() / pool_pieces), 1)
@@ -112,15 +115,16 @@ def pack_pieces(
 def pack_documents(
     documents: DataFrame, tokenizer: str | PathLike, capacity: Capacity = Capacity()
 ) -> DataFrame:
-    """The training sequences: ``sequence_id``, their joined ``ids``, and the ``pieces`` in order."""
+    """The training sequences: ``sequence_id``, the joined ``ids`` and the ordered ``pieces``."""
     packed = pack_pieces(cut_pieces(documents, tokenizer, capacity.longest_piece), capacity)
     members = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "piece", "ids")))
+    joined = F.aggregate("members.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         packed.groupBy("sequence_id")
         .agg(members.alias("members"))
         .select(
             "sequence_id",
-            F.aggregate("members.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            joined.alias("ids"),
             F.transform("members", lambda member: member.dropFields("ids")).alias("pieces"),
         )
     )

@@ -1,6 +1,7 @@
 """Finding and redacting personal data by candidate gradient boosting.
 
-``rules`` finds the spans that always count. ``candidates`` proposes many more, overlapping and mostly
-wrong, with features of their format and context. ``boosting`` scores those with calibrated trees, and
-``detector`` trains the model and applies it to a table. ``examples`` is a starter training set.
+``rules`` finds the spans that always count. ``candidates`` proposes many more, overlapping and
+mostly wrong, with features of their format and context. ``boosting`` scores those with calibrated
+trees, and ``detector`` trains the model and applies it to a table. ``examples`` is a starter
+training set.
 """

@@ -16,7 +16,7 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 class Tree(NamedTuple):
-    """A complete tree. Per depth, each node sends a row right if its feature exceeds its threshold."""
+    """A complete tree. Per depth, a node sends a row right if a feature exceeds a threshold."""
 
     splits: list[tuple[np.ndarray, np.ndarray]]
     leaves: np.ndarray

@@ -48,8 +48,8 @@ def train_span_model(
     """Fit a model to annotated texts: ``text`` and its true ``spans`` (kind, start, end).
 
     A candidate is positive if it is exactly a true span. At most ``max_candidates`` are used. Those
-    from a quarter of the texts are held out to calibrate the scores, and to choose for each kind the
-    lowest threshold that reaches ``precision``.
+    from a quarter of the texts are held out to calibrate the scores, and to choose for each kind
+    the lowest threshold that reaches ``precision``.
     """
 
     @F.arrow_udf(from_arrow_type(_CANDIDATES))
@@ -86,13 +86,13 @@ def train_span_model(
 def find_personal_data(documents: DataFrame, model: SpanModel) -> DataFrame:
     """``doc_id``, the ``spans`` of personal data in its whole text, and the ``redacted`` text.
 
-    A span has a ``kind``, ``start`` and ``end`` in code points, and a ``probability``. It is ``base``
-    if a strict pattern found it, and then it always stays. The model adds spans, likeliest first, that
-    overlap no other, unless they widen one base span of their kind. Spans are ordered by start, then
-    by kind as in ``KINDS``.
+    A span has a ``kind``, ``start`` and ``end`` in code points, and a ``probability``. It is
+    ``base`` if a strict pattern found it, and then it always stays. The model adds spans, likeliest
+    first, that overlap no other, unless they widen one base span of their kind. Spans are ordered
+    by start, then by kind as in ``KINDS``.
 
-    A null text is empty and has no spans. Rows are searched one by one, also repeated ones and those
-    without an id. Other columns are ignored, and an empty table gives no rows.
+    A null text is empty and has no spans. Rows are searched one by one, also repeated ones and
+    those without an id. Other columns are ignored, and an empty table gives no rows.
     """
 
     @F.arrow_udf(from_arrow_type(_FOUND))

@@ -25,8 +25,8 @@ FORMATS = {
         *("W [at] W [dot] com", "W[at]W[dot]org", "W.W (at) W (dot) es", "W at W dot com"),
     ),
     "ip": (
-        *("B.B.B.B", "B[.]B[.]B[.]B", "B.B.B[.]B", "2001:db8::XXXX:XXX", "fe80::XXX:XXXX:XXXX:XXXX"),
-        "2XXX:XXXX:XXXX:XXX:XXXX:XX:XXXX:XXXX",
+        *("B.B.B.B", "B[.]B[.]B[.]B", "B.B.B[.]B", "2001:db8::XXXX:XXX"),
+        *("fe80::XXX:XXXX:XXXX:XXXX", "2XXX:XXXX:XXXX:XXX:XXXX:XX:XXXX:XXXX"),
     ),
     "card": (
         *("4###############", "5###############", "6###############", "37#############"),

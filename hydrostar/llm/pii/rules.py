@@ -55,12 +55,12 @@ def is_phone(text: str) -> bool:
 
 
 def base_spans(text: str) -> list[Span]:
-    """The leftmost, non-overlapping matches of each kind. One that fails its test is not retried."""
+    """The leftmost, non-overlapping matches of each kind. One that fails is not retried."""
     spans = list(_emails(text))
     if DIGIT.search(text):
         numeric = ("ip", _IP, is_ipv4), ("card", _CARD, is_card), ("phone", _PHONE, is_phone)
         for kind, pattern, passes in numeric:
-            spans += [Span(kind, *found.span()) for found in pattern.finditer(text) if passes(found[0])]
+            spans += [Span(kind, *hit.span()) for hit in pattern.finditer(text) if passes(hit[0])]
     return spans
 
 

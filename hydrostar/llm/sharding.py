@@ -150,7 +150,7 @@ def _quantiles(
     histogram, total = _accumulate(counts.withColumnRenamed("count", "weight"), order)
     rows = max(total // len(values), 1)
     passed = f"least(((weight_before + {{}} - axis * {rows}L) * {cells}) div {rows}, {cells - 1})"
-    crossing = histogram.withColumn("cuts", F.expr(f"{passed.format('weight')} - {passed.format(0)}"))
+    crossing = histogram.selectExpr("*", f"{passed.format('weight')} - {passed.format(0)} as cuts")
     cuts: list[list] = [[] for _ in values]
     for entry in sorted(crossing.where("cuts > 0").collect(), key=lambda entry: entry.place):
         if (value := entry[kinds[entry.axis]]) is not None:

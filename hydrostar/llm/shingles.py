@@ -40,4 +40,5 @@ def _hashed_sets(batch: pa.Array, width: int) -> Iterator[np.ndarray]:
         runs.append(mix(runs[-1][:-1]) + hashes[more:])
     for start, end in pairwise(words.bounds.tolist()):
         size = max(min(width, end - start), 1)
-        yield np.unique(runs[size - 1][start : end - size + 1].view(np.int64), return_counts=True)[0]
+        ordered = np.sort(runs[size - 1][start : end - size + 1].view(np.int64))
+        yield np.concatenate((ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]))

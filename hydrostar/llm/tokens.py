@@ -73,8 +73,8 @@ class Encoder:
     def _by_word(self, texts: pa.Array) -> pa.LargeListArray:
         words = split_words(texts)
         stem, mark, rest = pc.extract_regex(words.vocabulary, _STEM_AND_REST).flatten()
-        stems = pc.utf8_lower(stem).dictionary_encode()
-        rests = pc.binary_join_element_wise(mark, rest, pa.scalar("", rest.type)).dictionary_encode()
+        rest = pc.binary_join_element_wise(mark, rest, pa.scalar("", rest.type))
+        stems, rests = pc.utf8_lower(stem).dictionary_encode(), rest.dictionary_encode()
         parts = pa.concat_arrays([self._stems(stems.dictionary), self._whole(rests.dictionary)])
         both = np.column_stack((stems.indices, rests.indices.to_numpy() + len(stems.dictionary)))
         by_word = _concatenate(parts, both.ravel(), np.arange(0, both.size + 1, 2))

@@ -1,9 +1,9 @@
-"""Toxicity from a bag of subwords (Joulin et al., "Bag of tricks for efficient text classification").
+"""Toxicity from a bag of subwords (Joulin et al., "Bag of tricks", EACL 2017).
 
 Every word stands for its hashed character n-grams, so a misspelling that was never seen shares most
-of its vectors with the word it imitates. A text is the average of its n-gram embeddings, and a linear
-softmax turns that into a probability. Embeddings and softmax are trained together on a bounded
-sample of the labelled rows. Scoring is a single pass over whole texts, with no shuffle.
+of its vectors with the word it imitates. A text is the average of its n-gram embeddings, and a
+linear softmax turns that into a probability. Embeddings and softmax are trained together on a
+bounded sample of the labelled rows. Scoring is a single pass over whole texts, with no shuffle.
 """
 
 from __future__ import annotations
@@ -36,10 +36,10 @@ class Training:
     """How the model is fitted.
 
     The sample has at most ``max_examples`` texts and ``max_bytes`` of them, half for either label.
-    An n-gram gets a vector only if it is commoner in toxic texts, by a third as many standard errors
-    as the most telling one; ``evidence`` holds the least and the most that are asked of it.
-    ``sparsity`` is the strength of the penalty that pulls weak vectors back to zero.
-    Training ends once ten epochs change the loss by less than ``tolerance``.
+    An n-gram gets a vector only if it is commoner in toxic texts, by a third as many standard
+    errors as the most telling one; ``evidence`` holds the least and the most that are asked of it.
+    ``sparsity`` is the strength of the penalty that pulls weak vectors back to zero. Training ends
+    once ten epochs change the loss by less than ``tolerance``.
     """
 
     max_examples: int = 6_000
@@ -96,8 +96,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id``, ``score`` and ``predicted`` (1 from a score of 0.5 on) for every row.
 
     Only the text counts, and all of it. A null or empty text gets the score of the bias alone. Rows
-    are scored one by one, also repeated ones and those without an id. Other columns are ignored, and
-    an empty table gives no rows.
+    are scored one by one, also repeated ones and those without an id. Other columns are ignored,
+    and an empty table gives no rows.
     """
     scored = documents.select("doc_id", model.score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
@@ -130,7 +130,7 @@ class _Bags:
         return np.bincount(self.ngrams, np.repeat(per_word, np.diff(self.word_bounds)))
 
     def restrict(self, wanted: np.ndarray) -> None:
-        """Keep the n-grams that a mask selects, numbered from 0, and only the words that have any."""
+        """Keep the n-grams that a mask selects, numbered from 0, and the words that have any."""
         kept = np.flatnonzero(wanted[self.ngrams])
         self.ngrams = (np.cumsum(wanted, dtype=np.int32) - 1)[self.ngrams[kept]]
         per_word = np.diff(np.searchsorted(kept, self.word_bounds))
@@ -163,11 +163,9 @@ def _sample(documents: DataFrame, labels: DataFrame, training: Training) -> Data
     toxic = F.col("toxic").cast("int")
     known = labels.where(toxic.isin(0, 1)).groupBy("doc_id").agg(F.max(toxic).alias("toxic"))
     present = known.join(rows.select("doc_id"), "doc_id", "semi")
-    drawn = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"))
-    first = [
-        present.where(toxic == label).orderBy(F.xxhash64("doc_id")).limit(training.max_examples // 2)
-        for label in (0, 1)
-    ]
+    draw, each = F.xxhash64("doc_id"), training.max_examples // 2
+    first = [present.where(toxic == label).orderBy(draw).limit(each) for label in (0, 1)]
+    drawn = Window.partitionBy("toxic").orderBy(draw)
     fitting = rows.where(F.octet_length("text") <= training.max_bytes // 2)
     chosen = stored(fitting.join(F.broadcast(first[0].union(first[1])), "doc_id").distinct())
     filled = chosen.withColumn("bytes", F.sum(F.octet_length("text")).over(drawn))

@@ -47,8 +47,9 @@ def archive_pages(
 ) -> None:
     """Write a new archive with a record for each ``page_id``, ``url`` and ``html``.
 
-    Of the pages with one payload of at least ``min_revisit_bytes``, the largest id is a response and
-    the others are revisits of it. Smaller payloads are responses every time, though stored once.
+    Of the pages with one payload of at least ``min_revisit_bytes``, the largest id is a response
+    and the others are revisits of it. Smaller payloads are responses every time, though stored
+    once.
 
     A null html is the empty payload, and payloads of any length are stored whole. A null url is
     ``about:blank``, and white space in a url is percent-encoded. A repeated row gives one record.

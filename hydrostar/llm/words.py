@@ -28,7 +28,8 @@ def split_words(texts: pa.Array) -> Words:
     codes, bounds = encoded.indices.to_numpy(), offsets_of(pieces.value_lengths().to_numpy())
     # White space at either end of a text leaves an empty piece there.
     empty = np.flatnonzero(codes == encoded.dictionary.index("").as_py())
-    return Words(encoded.dictionary, np.delete(codes, empty), bounds - np.searchsorted(empty, bounds))
+    bounds -= np.searchsorted(empty, bounds)
+    return Words(encoded.dictionary, np.delete(codes, empty), bounds)
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:

@@ -31,7 +31,8 @@ def test_groups_that_span_ranges_and_odd_rows(spark):
         *("hot" + " " * random.randrange(4) + "copy" for _ in range(300)),
         *("the same long opening of many texts " * 3 + prose(random, 1, "ab") for _ in range(300)),
     ]
-    rows = [*enumerate(random.sample(texts, len(texts)), start=-5), (None, "x"), *[(2**40, "y")] * 2]
+    rows = [*enumerate(random.sample(texts, len(texts)), start=-5), (None, "x")]
+    rows += [(2**40, "y")] * 2
     assert_rows(exact_duplicates(documents(spark, rows)), grouped_in_python(rows))
 
 

@@ -40,8 +40,8 @@ def edited(random, line):
 @pytest.mark.parametrize(("edits", "longest"), [(0, 9), (1, 40), (2, 4)])
 def test_matches_comparing_all_pairs(spark, at_scale, edits, longest):
     random = Random(edits)
-    stock = ["", "a", "aaaa", *(prose(random, random.randint(1, longest), "abé") for _ in range(25))]
-    stock += stock[-1:] * 12
+    stock = [prose(random, random.randint(1, longest), "abé") for _ in range(25)]
+    stock = ["", "a", "aaaa", *stock, *stock[-1:] * 12]
     texts = ["\n".join(edited(random, s) for s in random.choices(stock, k=8)) for _ in range(60)]
     rows = list(enumerate([*ODD_TEXTS, *texts], start=-9))
     assert_rows(dedup_lines(documents(spark, rows), edits), all_pairs(rows, edits))
@@ -49,9 +49,9 @@ def test_matches_comparing_all_pairs(spark, at_scale, edits, longest):
 
 def test_very_long_lines_repeated_rows_and_missing_ids(spark):
     long = prose(Random(3), 40_000)
-    rows = [(1, long), (1, long), (2, f"{long[:-9]}#{long[-9:]}\nnew"), (3, f"#{long}#"), (None, "new")]
+    rows = [(1, long), (1, long), (2, f"{long[:-9]}#{long[-9:]}\nnew"), (3, f"#{long}#")]
     expected = [(1, long, 1, 0), (1, long, 1, 0), (2, "new", 2, 1), (3, f"#{long}#", 1, 0)]
-    assert_rows(dedup_lines(documents(spark, rows)), expected)
+    assert_rows(dedup_lines(documents(spark, [*rows, (None, "new")])), expected)
 
 
 def test_empty_table(spark):

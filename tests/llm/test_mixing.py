@@ -26,7 +26,8 @@ def corpus(spark):
     random = Random(1)
     texts = [prose(random, random.randint(5, 40), ALPHABETS[domain]) for domain in DOMAINS]
     blends = [f"{prose(random, 9, 'ab')} {prose(random, 9, 'ef')}" for _ in range(200)]
-    return documents(spark, enumerate(texts + blends)), labels(spark, list(enumerate(DOMAINS[:200])))
+    known = list(enumerate(DOMAINS[:200]))
+    return documents(spark, enumerate(texts + blends)), labels(spark, known)
 
 
 def test_expected_tokens_meet_the_targets(corpus):
@@ -46,13 +47,15 @@ def test_expected_tokens_meet_the_targets(corpus):
 
 def test_a_target_out_of_reach_ends_at_the_bounds(corpus):
     mixture = fit_mixture(*corpus, Target({"news": 1}, default_weight=0, max_rate=2, tokens=10_000))
-    rates = mixture.rates.where("doc_id < 800 and tokens > 20").selectExpr("domain", "round(rate, 1)")
+    pure = mixture.rates.where("doc_id < 800 and tokens > 20")
+    rates = pure.selectExpr("domain", "round(rate, 1)")
     assert_rows(rates.distinct(), [("code", 0.0), ("news", 2.0), ("web", 0.0)])
 
 
 def test_odd_rows_and_no_usable_labels(spark):
     rows = [*enumerate(ODD_TEXTS), (6, "one"), (None, "x"), (9, "word " * 200_000)]
-    mixture = fit_mixture(documents(spark, rows), labels(spark, [(1, None), (None, "a"), (77, "b")]))
+    unusable = labels(spark, [(1, None), (None, "a"), (77, "b")])
+    mixture = fit_mixture(documents(spark, rows), unusable)
     expected = [(key, size, UNLABELLED, 1) for key, size in enumerate([0, 0, 0, 1, 5, 1, 2])]
     found = mixture.rates.select("doc_id", "tokens", "domain", "copies")
     assert_rows(found, [*expected, (9, 200_000, UNLABELLED, 1)])

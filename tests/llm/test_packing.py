@@ -44,8 +44,8 @@ def plain_pieces(tokenizer_file, rows, size=2048):
 
 
 def filled_sequences(packed):
-    filled = defaultdict(int)
-    for sequence, offset, length in sorted(rows_of(packed.select("sequence_id", "offset", "length"))):
+    filled, places = defaultdict(int), packed.select("sequence_id", "offset", "length")
+    for sequence, offset, length in sorted(rows_of(places)):
         assert offset == filled[sequence]
         filled[sequence] += length
     return list(filled.values())
@@ -74,7 +74,8 @@ def test_query_packs_the_sample_documents_tightly(spark, sample_data, tokenizer_
 
 
 def test_odd_rows(spark, tokenizer_file):
-    rows = [*enumerate([*ODD_TEXTS, "a " * 2047, "a " * 2048, prose(Random(1), 50_000)]), (6, "one")]
+    long = ["a " * 2047, "a " * 2048, prose(Random(1), 50_000)]
+    rows = [*enumerate([*ODD_TEXTS, *long]), (6, "one")]
     packed = queries.packed_layout(documents(spark, [*rows, (None, "x")]))
     assert_rows(packed.drop("sequence_id", "offset"), plain_pieces(tokenizer_file, rows))
     assert max(filled_sequences(packed)) == 2048

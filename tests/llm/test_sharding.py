@@ -4,7 +4,6 @@ from collections import defaultdict
 from random import Random
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from hydrostar.llm import queries

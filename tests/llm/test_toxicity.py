@@ -56,7 +56,8 @@ def test_labels_that_teach_nothing_flag_nothing(spark, values):
 
 def test_query_on_held_out_sample_documents(spark, sample_data):
     folder = sample_data / "sf0.1"
-    rows = queries.toxicity(spark, folder).join(read_table(spark, folder, "labels"), "doc_id").collect()
+    known = read_table(spark, folder, "labels")
+    rows = queries.toxicity(spark, folder).join(known, "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
     for label, least in ((1, 0.9), (0, 0.98)):
         right = [row.predicted == label for row in rows if row.held_out and row.toxic == label]

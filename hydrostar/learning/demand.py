@@ -52,8 +52,8 @@ def forecast_district_demand(
     """Forecast each district's consumption from the cutoff's month on, beside what happened.
 
     Trend and seasons are learned from the whole city, where misreadings weigh least. A district is
-    forecast at its usual share of that curve. Both fits use all earlier months, recent ones most. The
-    stored quality compares this with a flat twelfth of the district's last year.
+    forecast at its usual share of that curve. Both fits use all earlier months, recent ones most.
+    The stored quality compares this with a flat twelfth of the district's last year.
     """
     store, start = open_store(spark, target), month_index_of(cutoff)
     totals = open_star(spark, source).totals("district", "month_index")
@@ -110,7 +110,8 @@ def _district_levels(history: DataFrame, start: int, on_curve: Column) -> DataFr
 def _city_curve(history: DataFrame, start: int) -> Column:
     """Growth times season at each ``month_index``, positive and near 1 around ``start``.
 
-    A robust line with twelve month effects is fitted to the logarithms of the city's monthly totals.
+    A robust line with twelve month effects is fitted to the logarithms of the city's monthly
+    totals.
     """
     totals = history.groupBy("month_index").agg(F.sum("total").alias("total")).where("total > 0")
     months, volumes = np.array(sorted(totals.collect()), np.int64).reshape(-1, 2).T

@@ -99,8 +99,8 @@ def classify_fault_type(
 
     Naive Bayes learns from the typed faults before the cutoff. Spellings of a type that differ only
     in case, spaces or accents are one class, which is predicted in its commonest spelling. The
-    model is stored as two tables, so it can hold any number of classes and words. The stored quality
-    compares its accuracy with that of always naming the commonest type.
+    model is stored as two tables, so it can hold any number of classes and words. The stored
+    quality compares its accuracy with that of always naming the commonest type.
     """
     fault, store = open_inputs(spark, source)["fault"], open_store(spark, target)
     words = F.regexp_extract_all(fold("coalesce(description, '')"), F.lit(r"\p{L}+"), 0)
@@ -109,7 +109,7 @@ def classify_fault_type(
     training, others = faults.where(is_training), faults.where(~is_training)
     classes = store.publish("fault_type_class", _classes(training))
     weights = store.publish("fault_type_word", _word_weights(training, classes))
-    # A class that shares no word with a note scores just its prior, so the commonest stands for all.
+    # A class that shares no word with a note scores just its prior, at best the commonest's.
     commonest = classes.selectExpr("max(struct(prior as score, predicted_type))").scalar()
     used = others.select("fault_id", F.explode("words").alias("word"))
     guesses = (
@@ -119,8 +119,9 @@ def classify_fault_type(
         .groupBy("fault_id")
         .agg(F.expr("max(struct(score, predicted_type)) as guess"))
     )
-    scored = others.join(guesses, "fault_id", "left").withColumn("guess", F.greatest("guess", commonest))
-    stored = store.publish("fault_type", scored.select("fault_id", "fault_type", "guess.predicted_type"))
+    best = F.greatest("guess", commonest)["predicted_type"].alias("predicted_type")
+    scored = others.join(guesses, "fault_id", "left").select("fault_id", "fault_type", best)
+    stored = store.publish("fault_type", scored)
     accuracy = stored.withColumn("commonest", commonest).selectExpr(
         "count(fault_type) as scored_rows",
         "avg(int(predicted_type = fault_type)) as model",

@@ -42,8 +42,8 @@ def predict_leak_findings(
     """Give every inspection from the cutoff on the probability that it finds a leak.
 
     A logistic regression learns from the earlier inspections with a finding. It sees only the
-    readings dated up to each visit. If those all agree, or there are none, every probability is their
-    share of leaks with one leak and one other finding added.
+    readings dated up to each visit. If those all agree, or there are none, every probability is
+    their share of leaks with one leak and one other finding added.
     """
     tables, store = open_inputs(spark, source), open_store(spark, target)
     visits = materialize(_describe_visits(tables["inspection"], tables["reading"]))

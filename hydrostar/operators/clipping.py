@@ -44,7 +44,8 @@ def clip(rows: DataFrame, key: str, row_id: str, threshold: float) -> Clipped:
         scored = lookup(rows, unsettled, key, salt=Salt(unsettled, row_id, weight="n"))
         z_score = F.when(zscore.is_outlier(), zscore.z_score()).alias("z_score")
         marked = materialize(scored.select(*rows.columns, z_score))
-        removed.append(marked.dropna(subset="z_score").withColumn("round_number", F.lit(round_number)))
+        outliers = marked.where("z_score is not null")
+        removed.append(outliers.withColumn("round_number", F.lit(round_number)))
         rows = marked.where("z_score is null").drop("z_score")
         if rows.isEmpty():
             measures = zscore.mean().alias("mean"), zscore.stddev().alias("stddev")

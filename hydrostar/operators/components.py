@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def relabel(members: DataFrame, merged: DataFrame) -> DataFrame:
-    """Move ``members`` (node, component) on to where ``merged`` puts the label of their component."""
+    """Move ``members`` (node, component) on to where ``merged`` puts their component's label."""
     moves = merged.toDF("component", "merged")
     moved = lookup(members, moves, "component", "left", members, Salt(members, "node"))
     return moved.selectExpr("node", "coalesce(merged, component) as component")

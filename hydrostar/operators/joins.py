@@ -54,7 +54,8 @@ class Salt(NamedTuple):
             rows = F.sum(self.weight or SAMPLE_WEIGHT).alias("rows")
             counts = (scan if self.weight else sampled(scan)).groupBy(F.expr(digest)).agg(rows)
             hot = counts.where(F.col("rows") > limit).orderBy(F.desc("rows"))
-            known[question] = dict(hot.take(PIECES_PER_TASK * shuffle_partitions(scan.sparkSession)))
+            pieces = PIECES_PER_TASK * shuffle_partitions(scan.sparkSession)
+            known[question] = dict(hot.take(pieces))
         return known[question]
 
 

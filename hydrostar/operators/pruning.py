@@ -24,12 +24,13 @@ def key_ranges(wanted: DataFrame, key: str) -> str:
     if low is None:
         return "false"
     cell = F.shiftright("value", ((high - low) // KEY_CELLS).bit_length())
-    cells = sorted(row[1:] for row in values.groupBy(cell).agg(F.min("value"), F.max("value")).collect())
+    extents = values.groupBy(cell).agg(F.min("value"), F.max("value"))
+    cells = sorted(row[1:] for row in extents.collect())
     widest_first = sorted(range(1, len(cells)), key=lambda at: cells[at - 1][1] - cells[at][0])
     starts = [0, *sorted(widest_first[: KEY_RANGES - 1])]
     literal = "date_from_unix_date({})" if is_date else "{}L"
     return " or ".join(
-        f"({key} >= {literal.format(cells[start][0])} and {key} <= {literal.format(cells[end - 1][1])})"
+        f"({key} >= {literal} and {key} <= {literal})".format(cells[start][0], cells[end - 1][1])
         for start, end in zip(starts, [*starts[1:], len(cells)])
     )
 

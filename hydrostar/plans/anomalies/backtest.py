@@ -18,7 +18,7 @@ SIGNALS = ("high", "low", "normal", "unread")
 def backtest_detector(
     spark: SparkSession, source: Source, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
-    """Count the inspections by their finding and by the signal of the meter's last fact before them.
+    """Count the inspections by finding and by the signal of the meter's last fact up to that day.
 
     ``share_of_finding`` tells how much of a finding the detector saw, and ``share_of_signal`` how
     often a signal meant that finding.
@@ -60,12 +60,14 @@ def _visits_with_evidence(tables: Inputs) -> DataFrame:
         .groupBy("meter_id", F.expr("inspected_on as read_on"), "finding")
         .agg(F.expr("count(*) as visits"))
     )
-    reading, inspected = tables["reading"], tables["inspection"].select("meter_id").distinct()
+    reading, inspection = tables["reading"], tables["inspection"]
+    inspected = inspection.select("meter_id").distinct()
     days = (
-        lookup(reading, inspected, "meter_id", "semi", tables["inspection"], Salt(reading, "reading_id"))
+        lookup(reading, inspected, "meter_id", "semi", inspection, Salt(reading, "reading_id"))
         .where("consumption is not null")
         .groupBy("meter_id", "read_on")
         .agg(F.max_by(to_hundredths("consumption"), "reading_id").alias("hundredths"))
     )
     latest = "last(hundredths, true) over (partition by meter_id order by read_on)"
-    return union_all([days, visits]).withColumn("hundredths", F.expr(latest)).dropna(subset="visits")
+    timeline = union_all([days, visits]).withColumn("hundredths", F.expr(latest))
+    return timeline.where("visits is not null")

@@ -55,8 +55,9 @@ def extend_dim_date(spark: SparkSession, source: Source, target: Target = None)
 def upsert_dim_subscriber(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Merge subscriber changes into the dimension, keeping only the current state.
 
-    A subscriber who moves to an unknown neighborhood leaves the dimension for the quarantine. Stored
-    facts follow in the same batch: to a new neighborhood, into their quarantine, or out of it again.
+    A subscriber who moves to an unknown neighborhood leaves the dimension for the quarantine.
+    Stored facts follow in the same batch: to a new neighborhood, into their quarantine, or out of
+    it again.
     """
     tables, warehouse = open_inputs(spark, source), open_store(spark, target)
     dimension = warehouse[schema.DIM_SUBSCRIBER]

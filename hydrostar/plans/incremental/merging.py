@@ -29,7 +29,9 @@ def merge_quarantine(quarantine: Table, screened: DataFrame, label: str = "") ->
     quarantine.merge(marked.where(f"_held or not {released}"), label, delete_where=released)
 
 
-def merge_facts(warehouse: Store, kind: load.FactKind, screened: DataFrame, label: str = "") -> None:
+def merge_facts(
+    warehouse: Store, kind: load.FactKind, screened: DataFrame, label: str = ""
+) -> None:
     """Apply a stored table of screened changes to a fact table.
 
     A fact keeps its id for good, even if it is deleted and restored. New facts get ids above any

@@ -35,8 +35,8 @@ def refresh_warehouse(
 ) -> DataFrame:
     """Merge the source's change logs into the dimensions, facts, quarantine and anomalies.
 
-    An empty target is loaded first. Changes that were delivered before do nothing, and a stopped run
-    is completed by the next. Returns what each neighborhood then holds, and under a null
+    An empty target is loaded first. Changes that were delivered before do nothing, and a stopped
+    run is completed by the next. Returns what each neighborhood then holds, and under a null
     ``neighborhood_id`` what the quarantine holds.
     """
     tables, warehouse = open_inputs(spark, source), open_store(spark, target)
@@ -97,7 +97,7 @@ def check_star(warehouse: Store) -> None:
 
 
 def _refresh_anomaly_table(warehouse: Store, threshold: float) -> None:
-    """Make the anomalies those of the current facts. Each merge names the fact write it reflects."""
+    """Make the anomalies those of the current facts. A merge names the fact write it reflects."""
     facts, anomalies = warehouse[schema.FACT_CONSUMPTION], warehouse[schema.ANOMALY]
     writes = facts.writes()
     labels = [f"facts_{write.number}_at_{float(threshold)}" for write in writes]
@@ -120,9 +120,11 @@ def _rescore(warehouse: Store, subscribers: DataFrame, threshold: float, label:
         lookup(rows, subscribers, "subscriber_id", "semi", salt=Salt(rows, "reading_id"))
         for rows in (warehouse.read(schema.FACT_CONSUMPTION), anomalies.read())
     )
-    measured = materialize(facts.drop("fact_id")).withColumn("hundredths", to_hundredths("consumption"))
+    stored = materialize(facts.drop("fact_id"))
+    measured = stored.withColumn("hundredths", to_hundredths("consumption"))
     fresh = flag_anomalies(attach_baseline(measured, ["subscriber_id"], threshold, "reading_id"))
-    both = fresh.select(RECORD_COLUMNS).join(stale.select("reading_id", "anomaly_id"), "reading_id", "full")
+    given = stale.select("reading_id", "anomaly_id")
+    both = fresh.select(RECORD_COLUMNS).join(given, "reading_id", "full")
     staged = stage_for_numbering(both, where="anomaly_id is null")
     raised = staged.numbered("anomaly_id", next_id(anomalies.read_written(), "anomaly_id"))
     anomalies.merge(raised.unionByName(staged.others), label, delete_where="z_score is null")

@@ -58,7 +58,9 @@ _FEEDS = (
 )
 
 
-def load_intake_to_warehouse(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
+def load_intake_to_warehouse(
+    spark: SparkSession, source: Source, target: Target = None
+) -> DataFrame:
     """Type, key and load the uploads and fault reports; return what became of each accepted one.
 
     An empty target is loaded from the stored tables first. New messages get their ids as a batch,
@@ -68,8 +70,8 @@ def load_intake_to_warehouse(spark: SparkSession, source: Source, target: Target
     tables.open_all((*schema.OPERATIONAL, *(feed.raw for feed in _FEEDS)))
     load.load_star_once(tables, warehouse)
     with scratch_scope(spark):
-        batches = concurrently(spark, *[partial(_stage, tables, warehouse, feed) for feed in _FEEDS])
-        due = [(feed.kind, *batch) for feed, found in zip(_FEEDS, batches) for batch in found.items()]
+        found = concurrently(spark, *[partial(_stage, tables, warehouse, feed) for feed in _FEEDS])
+        due = [(feed.kind, *batch) for feed, each in zip(_FEEDS, found) for batch in each.items()]
         days = [transform.days_of(rows, kind.day) for kind, _, staged in due for rows in staged]
         if days:
             load.store_dates(warehouse, union_all(days))
@@ -89,13 +91,15 @@ def _stage(tables: Inputs, warehouse: Store, feed: _Feed) -> dict[str, Staged]:
     new = materialize(unkeyed.withColumn("sent", to_micros("sent_at")))
     if not new.isEmpty():
         written = [warehouse[spec].read_written() for spec in (kind.spec, kind.quarantine)]
-        first_id = next_id(union_all([*written, keys.read().toDF(message_id, source_id)]), source_id)
+        written.append(keys.read().toDF(message_id, source_id))
+        first_id = next_id(union_all(written), source_id)
         numbered = number_in_order(new, "source_id", ["sent", "message_id"], first_id)
         keys.append(numbered, f"intake_{len(keys.writes()) + 1}")
 
     def screened(label: str) -> Staged:
         batch = keys.read_written(label).toDF(message_id, source_id)
-        rows = materialize(kind.source.select(warehouse.read(feed.accepted).join(batch, message_id)))
+        accepted = matching(warehouse.read(feed.accepted), batch, message_id)
+        rows = materialize(kind.source.select(accepted.join(batch, message_id)))
         return load.stage_facts(kind, kind.screen_stored(tables, warehouse, rows))
 
     return {
@@ -108,7 +112,8 @@ def _stage(tables: Inputs, warehouse: Store, feed: _Feed) -> dict[str, Staged]:
 def _outcomes(warehouse: Store, feed: _Feed) -> DataFrame:
     kind, (source_id,) = feed.kind, feed.kind.source.key
     keys = feed.keys(warehouse).read().toDF("message_id", source_id)
-    loaded, held = (matching(warehouse.read(s), keys, source_id) for s in (kind.spec, kind.quarantine))
+    stored = map(warehouse.read, (kind.spec, kind.quarantine))
+    loaded, held = (matching(rows, keys, source_id) for rows in stored)
     loaded = StoredStar(warehouse.read).described(loaded, ["read_on"])
     held = transform.with_date_key(held, warehouse.read(schema.DIM_DATE), kind.day)
     owner = "subscriber_id" if "subscriber_id" in kind.spec.columns else "bigint(null)"

@@ -90,7 +90,7 @@ class Star(ABC):
 
     @abstractmethod
     def salt(self, *attributes: str) -> Salt:
-        """How to spread a join of facts on these attributes, found without joining all the facts."""
+        """How to spread a join of facts on these attributes, found from a sample of the facts."""
 
     def subscriber_totals(self) -> DataFrame:
         """The moments of each subscriber, over all their facts on all their meters."""
@@ -192,7 +192,7 @@ class LiveStar(Star):
         return _with_place(dated, self.tables["neighborhood"], attributes, Salt(timed, "fault_id"))
 
     def dates(self) -> DataFrame:
-        """The given date dimension, or else the one that a first load of these tables would store."""
+        """The given date dimension, or else the one that a first load would store."""
         if self._dim_date is not None:
             return self._dim_date
         days = transform.event_days(self.tables["reading"], self.tables["fault"])
@@ -299,7 +299,7 @@ def run_label(run_number: int | None) -> str:
 
 
 def _anomalies_of_run(warehouse: Store, run_number: int | None) -> DataFrame:
-    """A finished run's anomalies, without those of subscribers who have since left the warehouse."""
+    """A finished run's anomalies, without those of subscribers who have since been removed."""
     table, people = warehouse[schema.ANOMALY], warehouse[schema.DIM_SUBSCRIBER]
     finished = [write.label for write in warehouse[schema.DETECTOR_RUN].writes()]
     if run_number is not None and run_label(run_number) not in finished:

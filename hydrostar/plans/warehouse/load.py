@@ -159,7 +159,8 @@ def rebuild_dates(
     ``replacing`` are emptied first, so that no row is ever seen under a wrong date.
     """
     dim_date = warehouse[schema.DIM_DATE]
-    filled = [spec for spec in _DATED if dim_date.has(LOADED) and not warehouse.read(spec).isEmpty()]
+    dated = _DATED if dim_date.has(LOADED) else ()
+    filled = [spec for spec in dated if not warehouse.read(spec).isEmpty()]
     if not set(filled) <= set(replacing):
         store_dates(warehouse, days, labels)
         return
@@ -215,7 +216,8 @@ def load_facts(
         dimensions.append(partial(store_subscribers, tables, warehouse))
     screens = [partial(kind.screen, tables) for kind in kinds]
     screened = concurrently(tables.spark, *screens, *dimensions)
-    concurrently(tables.spark, *[partial(store_facts, warehouse, *job) for job in zip(kinds, screened)])
+    writes = [partial(store_facts, warehouse, *job) for job in zip(kinds, screened)]
+    concurrently(tables.spark, *writes)
 
 
 def load_facts_once(tables: Inputs, warehouse: Store, kind: FactKind) -> None:

@@ -26,8 +26,8 @@ def reconcile_warehouse(
 ) -> DataFrame:
     """List the rows in which a warehouse differs from a fresh load of the source.
 
-    A row is 'missing' from the warehouse, 'surplus' there, or 'stale' in its ``changed_columns``. The
-    warehouse is only read, and the list is stored in the target as ``warehouse_difference``.
+    A row is 'missing' from the warehouse, 'surplus' there, or 'stale' in its ``changed_columns``.
+    The warehouse is only read, and the list is stored in the target as ``warehouse_difference``.
     """
     tables, audited = open_inputs(spark, source), open_store(spark, warehouse)
     people = transform.screen_subscribers(tables["subscriber"], tables["neighborhood"])

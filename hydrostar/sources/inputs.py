@@ -59,9 +59,10 @@ class ParquetInputs(Inputs):
         return stored if stored.columns == list(spec.columns) else stored.select(*spec.columns)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        declared = INPUTS[name].ddl
-        arrived = self.spark.read.schema(declared).parquet(f"{self.folder}/{name}.parquet")
-        reader = self.spark.readStream.schema(self[name].schema if arrived.inputFiles() else declared)
+        arrived = self.spark.read.schema(INPUTS[name].ddl).parquet(f"{self.folder}/{name}.parquet")
+        # Opening the table verifies it, which takes a first file.
+        verified = self[name] if arrived.inputFiles() else arrived
+        reader = self.spark.readStream.schema(verified.schema)
         # Spark would otherwise skip a file that is a week older than the newest one it has seen.
         reader = reader.option("maxFileAge", "36500d")
         if files_per_batch:

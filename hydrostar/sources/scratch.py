@@ -27,7 +27,7 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. A local session that names none uses its warehouse folder."""
+    """The session's checkpoint folder. A local session without one uses its warehouse folder."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if folder:

@@ -133,9 +133,10 @@ class Table:
         its own rows, and the offsets between tasks are stored beside them once all have finished.
         """
         serial = next(iter(self.spec.columns))
-        sides = rows.withColumn("_aside", F.expr(f"if({where}, 0, 1)")).sortWithinPartitions("_aside")
-        counted = sides.withColumn(serial, F.monotonically_increasing_id())
-        typed = self._typed(counted, *[name for name in sides.columns if name not in self.spec.columns])
+        sides = rows.withColumn("_aside", F.expr(f"if({where}, 0, 1)"))
+        extras = [name for name in sides.columns if name not in self.spec.columns]
+        ordered = sides.sortWithinPartitions("_aside")
+        typed = self._typed(ordered.withColumn(serial, F.monotonically_increasing_id()), *extras)
         folder = self._write("numbered", label, typed, ["_aside"])
         written = self.spark.read.schema(typed.schema).parquet(folder)
         task = F.shiftright(serial, _ROW_BITS).alias("_task")
@@ -146,7 +147,7 @@ class Table:
         return written.where("_aside = 1").drop("_aside", serial)
 
     def replace_partition(self, rows: DataFrame, values: Sequence) -> None:
-        """Make ``rows`` the whole of the partition with these values, and leave the others alone."""
+        """Make ``rows`` the whole of the partition with these values, leaving the others alone."""
         label = ".".join(map(str, values))
         self._commit(self._write("partition", label, self._typed(rows), self.spec.partition_by))
 
@@ -167,7 +168,7 @@ class Table:
         self._add("merge", label, self._typed(rows, f"({delete_where}) as {DELETED}"))
 
     def register(self, namespace: str) -> None:
-        """Show the current rows as a view in a catalog namespace, now and after every later write."""
+        """Show the current rows as a view in a catalog namespace, now and after every write."""
         filesystem, mark = hadoop_path(self.spark, f"{self.path}/{_VIEW_MARK}{namespace}")
         filesystem.mkdirs(mark)
         self._refresh_views()
@@ -195,7 +196,8 @@ class Table:
         """Run ``_query`` on scans with declared schemas, which spares Spark from inferring them."""
         if not history:
             return self.spec.empty(self.spark).withColumn(DELETED, F.lit(False))
-        if not self.spec.partition_by and {w.kind for w in history}.isdisjoint(["merge", "numbered"]):
+        is_plain = all(write.kind in ("replace", "append", "compact") for write in history)
+        if is_plain and not self.spec.partition_by:
             reader = self.spark.read.schema(f"{self.spec.ddl}, {DELETED} boolean")
             return reader.parquet(*map(self.folder, _live(history)))
         scans: dict[str, DataFrame] = {}
@@ -209,7 +211,7 @@ class Table:
     def _query(
         self, history: Sequence[Write], relation: Relation, versions=False, removals=False
     ) -> str:
-        """SQL for the rows after some writes; optionally with all ``versions``, or with ``removals``."""
+        """SQL for the rows after some writes, on request with all ``versions`` or ``removals``."""
         live = _live(history)
         merges = [write.number for write in history if write.kind == "merge" and not versions]
         settled = list(takewhile(lambda write: not merges or write.number < merges[0], live))
@@ -288,14 +290,16 @@ class Table:
         history = self._history()
         newest = [w for w in _live(history) if w.kind not in _FULL_LOADS][-WRITES_PER_COMPACTION:]
         batches = [write.number for write in history if write.kind != "compact"]
-        sizes = [bisect(batches, write.number) - bisect(batches, write.since - 1) for write in newest]
+        sizes = [bisect(batches, w.number) - bisect(batches, w.since - 1) for w in newest]
         if len(newest) == WRITES_PER_COMPACTION and sizes[0] < WRITES_PER_COMPACTION * sizes[-1]:
             rows = self._resolve([w for w in history if w.since >= newest[0].since], removals=True)
             packed = rows.orderBy(*self.spec.key) if self.spec.key else rows.hint("rebalance")
             self._commit(self._write("compact", str(newest[0].since), packed))
             self._compact()
 
-    def _write(self, kind: str, label: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+    def _write(
+        self, kind: str, label: str, rows: DataFrame, partition_by: Sequence[str] = ()
+    ) -> str:
         # Unfinished folders keep their number, so a retry never has to clear one away.
         write = Write(max((write.number for write in self._list("*")), default=0) + 1, kind, label)
         if not _FOLDER.fullmatch(write.folder):

@@ -126,7 +126,8 @@ def stream_anomaly_alerts(
     tables, store = open_inputs(spark, source), open_store(spark, target)
     ALERT_BASELINES.build_once(tables, store)
     baselines = zscore.to_baseline(store[ALERT_BASELINES.spec].read(), threshold)
-    owned = lookup(tables["meter"], baselines, "subscriber_id", salt=Salt(tables["meter"], "meter_id"))
+    meter = tables["meter"]
+    owned = lookup(meter, baselines, "subscriber_id", salt=Salt(meter, "meter_id"))
 
     def alert(limits: DataFrame, inserts: DataFrame, label: str) -> None:
         flagged = (
@@ -177,7 +178,8 @@ def stream_upload_rates(
 ) -> DataFrame:
     """Count deliveries, distinct uploads and unknown meters in 24-hour windows, one every 6 hours.
 
-    The stream's state is the set of upload ids seen, on disk. It tells a first delivery from a repeat.
+    The stream's state is the set of upload ids seen, on disk. It tells a first delivery from a
+    repeat.
     """
     tables, store = open_inputs(spark, source), open_store(spark, target)
     rates = store[UPLOAD_RATE]

@@ -15,9 +15,11 @@ from tests.tables import odd_rows, small_town_rows, write_tables
 def spark(tmp_path_factory):
     """A session in a zone with daylight saving, which must not affect any result."""
     scratch = tmp_path_factory.mktemp("spark")
-    # On tiny tables the optimising compiler costs more time than it wins back.
-    java_options = ["-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m", "-XX:+UseParallelGC"]
-    java_options.append(f"-Dderby.stream.error.file={scratch / 'derby.log'}")
+    java_options = [
+        # On tiny tables the optimising compiler costs more time than it wins back.
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        f"-Dderby.stream.error.file={scratch / 'derby.log'}",
+    ]
     session = build_session(
         "local[*]",
         {

@@ -28,12 +28,12 @@ def town(tmp_path):
     return write_tables(tmp_path / "town", **small_town_rows())
 
 
-def test_merges_after_a_newer_nightly_load_do_not_bring_old_changes_back(spark, town, tmp_path, store):
+def test_merges_after_a_newer_nightly_load_bring_no_old_change_back(spark, town, tmp_path, store):
     def merge_all(source):
         consumption = facts.merge_fact_consumption(spark, source, store).where("reading_id = 501")
         fault = facts.merge_fact_fault(spark, source, store).where("fault_id = 5")
-        subscriber = dimensions.upsert_dim_subscriber(spark, source, store).where("subscriber_id = 5")
-        return *consumption.first()[-2:], fault.first().fault_type, subscriber.first().tariff
+        owner = dimensions.upsert_dim_subscriber(spark, source, store).where("subscriber_id = 5")
+        return *consumption.first()[-2:], fault.first().fault_type, owner.first().tariff
 
     def rows(volume, word):
         return {
@@ -62,7 +62,8 @@ def test_merges_after_a_newer_nightly_load_do_not_bring_old_changes_back(spark,
 
 def test_reports_show_one_detector_run(spark, small_town, store):
     detector.append_anomaly_runs(spark, small_town, store, thresholds=(3, 2, 2))
-    for report in (detector.top_anomalies, dashboard.anomaly_detail, dashboard.anomalies_by_neighborhood):
+    reports = detector.top_anomalies, dashboard.anomaly_detail, dashboard.anomalies_by_neighborhood
+    for report in reports:
         stored, fresh = (report(spark, source).drop("anomaly_id") for source in (store, small_town))
         assert_rows(stored, rows_of(fresh))
     assert_rows(dashboard.anomalies_by_neighborhood(spark, store, run_number=1), [("Center", 2)])
@@ -74,7 +75,7 @@ def test_reports_show_one_detector_run(spark, small_town, store):
 
 def test_date_keys_ascend_again_unless_stored_rows_hold_them(spark, town, store):
     def days():
-        return [day for day, in rows_of(store.read(schema.DIM_DATE).orderBy("date_id").select("date"))]
+        return [row[1] for row in sorted(rows_of(store.read(schema.DIM_DATE)))]
 
     load.load_warehouse(spark, town, store)
     add_file(town, "reading", [(900, 5, "2019-01-01", 1, 1)])
@@ -103,10 +104,10 @@ def test_a_missing_column_raises_before_any_write(spark, town, store):
 
 def test_overlong_texts_are_held_with_all_that_depends_on_them(spark, town, store):
     add_file(town, "neighborhood", [(8, "ş" * 100, "x" * 101), (9, "ş" * 100, "😀" * 100)])
-    people = [(8, "S8", 8), (9, "n" * 151, 9), (10, "n" * 150, 9)]
-    add_file(town, "subscriber", [(k, name, None, at, "Konut", "2020-01-01", None) for k, name, at in people])
-    add_file(town, "meter", [(10 * key, key, None, "2020-01-01") for key, _, _ in people])
-    add_file(town, "reading", [(100 * key, 10 * key, "2024-01-01", 1, 1) for key, _, _ in people])
+    people = [(8, "S8", None, 8), (9, "n" * 151, None, 9), (10, "n" * 150, None, 9)]
+    add_file(town, "subscriber", [(*person, "Konut", "2020-01-01", None) for person in people])
+    add_file(town, "meter", [(10 * key, key, None, "2020-01-01") for key, *_ in people])
+    add_file(town, "reading", [(100 * key, 10 * key, "2024-01-01", 1, 1) for key, *_ in people])
     add_file(town, "fault", [(8, 8, None, "2024-01-01", None, None, None)])
     load.load_warehouse(spark, town, store)
     dependants = [("subscriber", 8), ("reading", 800), ("reading", 900), ("fault", 8)]
@@ -123,10 +124,14 @@ def test_a_strict_rerun_empties_refused_and_skipped_tables(spark, town, store):
     strict.load_warehouse_strict(spark, town, store)
     add_file(town, "reading", [(900, 99, "2024-01-01", 5, 5)])
     result = strict.load_warehouse_strict(spark, town, store).where("load_order > 2")
-    assert_rows(result.select("outcome", "loaded_rows"), [("loaded", 15), ("refused", 0), ("skipped", 0)])
+    expected = [("loaded", 15), ("refused", 0), ("skipped", 0)]
+    assert_rows(result.select("outcome", "loaded_rows"), expected)
 
 
 def test_facts_follow_a_subscriber_out_of_the_warehouse_and_back(spark, town, store, stop_before):
+    def summed(report):
+        return sum(row[-1] for row in rows_of(report(spark, store)))
+
     detector.detect_anomalies(spark, town, store)
     ids = rows_of(store.read(schema.FACT_CONSUMPTION).select("reading_id", "fact_id"))
     steps = [("D", 1, "unknown_subscriber"), ("I", 99, "unknown_neighborhood"), ("U", 2, None)]
@@ -137,14 +142,15 @@ def test_facts_follow_a_subscriber_out_of_the_warehouse_and_back(spark, town, st
             dimensions.upsert_dim_subscriber(spark, town, store)
         dimensions.upsert_dim_subscriber(spark, town, store)
         count, total, anomalies = (45, "1432.80", 3) if reason else (57, "1582.80", 4)
-        assert sum(row[2] for row in rows_of(dashboard.consumption_by_tariff(spark, store))) == count
+        assert summed(dashboard.consumption_by_tariff) == count
         for report in (dashboard.monthly_consumption, dashboard.consumption_by_neighborhood):
-            assert sum(row[-1] for row in rows_of(report(spark, store))) == Decimal(total)
-        assert sum(row[1] for row in rows_of(dashboard.anomalies_by_neighborhood(spark, store))) == anomalies
+            assert summed(report) == Decimal(total)
+        assert summed(dashboard.anomalies_by_neighborhood) == anomalies
         held = store.read(schema.READING_QUARANTINE).select("meter_id", "reason")
         assert rows_of(held) == [(1, reason)] * (57 - count)
-    assert_rows(store.read(schema.FACT_CONSUMPTION).select("reading_id", "fact_id"), ids)
-    assert store.read(schema.FACT_CONSUMPTION).where("reading_id = 101").first().neighborhood_id == 2
+    restored = store.read(schema.FACT_CONSUMPTION)
+    assert_rows(restored.select("reading_id", "fact_id"), ids)
+    assert restored.where("reading_id = 101").first().neighborhood_id == 2
 
 
 def test_deliveries_keep_all_tables_consistent_across_a_stop(spark, odd, store, stop_before):
@@ -168,7 +174,8 @@ def test_published_names_stay_current(spark, odd, store):
     assert_gapless(spark.table("water.fact_consumption"), "fact_id")
     export.export_consumption_wide(spark, store, store, month="2024-12")
     assert len(store[export.CONSUMPTION_WIDE].superseded()) == 2
-    assert spark.table("water.consumption_wide").count() == spark.table("water.fact_consumption").count()
+    exported = spark.table("water.consumption_wide")
+    assert exported.count() == spark.table("water.fact_consumption").count()
 
 
 def test_an_audit_finds_missing_surplus_and_stale_rows(spark, town, tmp_path, store):

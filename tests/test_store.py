@@ -52,7 +52,8 @@ def test_a_numbered_load_writes_each_row_once(spark, store):
     assert_gapless(table.read(), "key")
     assert (table.read().count(), others.count()) == (720, 280)
     assert spark.read.parquet(table.folder(table.writes()[0])).count() == 1000
-    assert "Join" not in table.read().select("value")._jdf.queryExecution().executedPlan().toString()
+    without_ids = table.read().select("value")
+    assert "Join" not in without_ids._jdf.queryExecution().executedPlan().toString()
 
 
 def test_a_failed_write_is_invisible_and_a_retry_counts_once(spark, store):

@@ -8,7 +8,6 @@ bounded sample of the labelled rows. Scoring is a single pass over whole texts,
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,10 +20,13 @@ from hydrostar.llm.corpus import stored, text_or_empty, texts
 from hydrostar.llm.words import byte_slices, mix, offsets_of, segment_sums, split_words
 
 NGRAM_SIZES = range(3, 7)
-BUCKET_BITS = 22
+# Only buckets that are used get a vector, so there can be enough to make collisions rare.
+BUCKET_BITS = 31
 DIMENSIONS = 8
 # Every bag also holds this many zero vectors, so that one odd word cannot decide a tiny text.
 PADDING = 200
+# A longer text is scored by its worst stretch of this many words, so that length hides nothing.
+PASSAGE_WORDS = 384
 THRESHOLD = 0.5
 # Topic and language make an n-gram's share vary between texts by about twice its mean.
 DISPERSION = 4.0
@@ -64,20 +66,16 @@ class ToxicityModel:
         """The probability that a text is toxic. Null counts as empty."""
 
         @F.arrow_udf("double")
-        def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            margins = self._margins()
-            for batch in batches:
-                bags = (_Bags(batch[part]) for part in byte_slices(batch, 2 << 20))
-                logits = np.concatenate([[], *(bag.average(margins) for bag in bags)])
-                yield pa.array(_sigmoid(logits + self.bias))
+        def toxicity(batch: pa.Array) -> pa.Array:
+            logits = (self._logits(batch[part]) for part in byte_slices(batch, 2 << 20))
+            return pa.array(_sigmoid(np.concatenate([[], *logits])))
 
         return toxicity(F.coalesce(text.cast("string"), F.lit("")))
 
-    def _margins(self) -> np.ndarray:
+    def _logits(self, batch: pa.Array) -> np.ndarray:
         """Averaging commutes with the linear layer, so each vector goes through that only once."""
-        margins = np.zeros(1 << BUCKET_BITS, np.float32)
-        margins[self.buckets] = self.embeddings @ (self.softmax[1] - self.softmax[0])
-        return margins
+        margins = np.append(self.embeddings @ (self.softmax[1] - self.softmax[0]), 0)
+        return _Bags(batch, self.buckets).peak(margins, PASSAGE_WORDS) + self.bias
 
 
 def train_toxicity(
@@ -109,19 +107,37 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 class _Bags:
-    """Texts as bags of n-grams, held in two levels: words per text, and n-grams per word."""
+    """Texts as bags of n-grams, held in two levels: words per text, and n-grams per word.
 
-    def __init__(self, batch: pa.Array):
+    N-grams are numbered by their place in ``buckets``, with one more number for all others. A word
+    that is repeated straight away counts once, or a page of one harmless word would look extreme.
+    """
+
+    def __init__(self, batch: pa.Array, buckets: np.ndarray | None = None):
         words = split_words(pc.utf8_lower(batch))
-        self.words, self.text_bounds = words.codes, words.bounds
-        self.ngrams, self.word_bounds = _ngram_buckets(words.vocabulary)
+        repeats = np.flatnonzero(words.codes[1:] == words.codes[:-1]) + 1
+        _, self.words, self.text_bounds = words.without(np.setdiff1d(repeats, words.bounds))
+        hashed, self.word_bounds = _ngram_buckets(words.vocabulary)
+        self.buckets = pc.unique(hashed).to_numpy() if buckets is None else buckets
+        places = pc.index_in(hashed, pa.array(self.buckets))
+        self.ngrams = places.fill_null(len(self.buckets)).to_numpy()
         per_word = np.diff(self.word_bounds)
         self.sizes = segment_sums(per_word[self.words], self.text_bounds) + PADDING
 
     def average(self, per_ngram: np.ndarray) -> np.ndarray:
         """For each text, the mean of a value over its n-grams."""
-        per_word = segment_sums(per_ngram[self.ngrams].astype(np.float64), self.word_bounds)
-        return segment_sums(per_word[self.words], self.text_bounds) / self.sizes
+        return segment_sums(self._by_word(per_ngram), self.text_bounds) / self.sizes
+
+    def peak(self, per_ngram: np.ndarray, window: int) -> np.ndarray:
+        """Like ``average``, but for a longer text the most over ``window`` words in a row."""
+        values, sizes = self._by_word(per_ngram), np.diff(self.word_bounds)[self.words]
+        peaks = segment_sums(values, self.text_bounds) / self.sizes
+        for text in np.flatnonzero(np.diff(self.text_bounds) > window):
+            words = slice(*self.text_bounds[text : text + 2])
+            total, size = (np.cumsum(np.append(0, each[words])) for each in (values, sizes))
+            means = (total[window:] - total[:-window]) / (size[window:] - size[:-window] + PADDING)
+            peaks[text] = means.max()
+        return peaks
 
     def spread(self, per_text: np.ndarray) -> np.ndarray:
         """The transpose of ``average``, which carries a gradient back to the n-grams."""
@@ -138,6 +154,10 @@ class _Bags:
         kept = np.flatnonzero((per_word > 0)[self.words])
         self.words = (np.cumsum(per_word > 0) - 1)[self.words[kept]]
         self.text_bounds = np.searchsorted(kept, self.text_bounds)
+        self.buckets = self.buckets[wanted]
+
+    def _by_word(self, per_ngram: np.ndarray) -> np.ndarray:
+        return segment_sums(per_ngram.astype(np.float64)[self.ngrams], self.word_bounds)[self.words]
 
 
 def _ngram_buckets(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -215,15 +235,12 @@ def _choose_vocabulary(
     bags: _Bags, toxic: np.ndarray, weights: np.ndarray, evidence: tuple[float, float]
 ) -> tuple[np.ndarray, np.ndarray]:
     """Restrict the bags to telling n-grams. Returns their buckets and their standard errors."""
-    seen = np.zeros(1 << BUCKET_BITS, bool)
-    seen[bags.ngrams] = True
-    bags.restrict(seen)
     counting = bags.spread(weights**2 / bags.sizes)
     noise = np.sqrt(counting + DISPERSION * bags.spread(weights) ** 2 * (weights @ weights))
     scores = bags.spread(weights * (2 * toxic - 1)) / noise
     telling = scores > np.clip(scores.max(initial=0) / 3, *evidence)
     bags.restrict(telling)
-    return np.flatnonzero(seen)[telling], noise[telling]
+    return bags.buckets, noise[telling]
 
 
 def _best_bias(logits: np.ndarray, weights: np.ndarray) -> float:

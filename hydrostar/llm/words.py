@@ -20,6 +20,11 @@ class Words(NamedTuple):
     codes: np.ndarray
     bounds: np.ndarray
 
+    def without(self, places: np.ndarray) -> Words:
+        """The same texts without the words at these ascending places of ``codes``."""
+        bounds = self.bounds - np.searchsorted(places, self.bounds)
+        return Words(self.vocabulary, np.delete(self.codes, places), bounds)
+
 
 def split_words(texts: pa.Array) -> Words:
     """Split non-null texts at ASCII white space."""
@@ -28,8 +33,7 @@ def split_words(texts: pa.Array) -> Words:
     codes, bounds = encoded.indices.to_numpy(), offsets_of(pieces.value_lengths().to_numpy())
     # White space at either end of a text leaves an empty piece there.
     empty = np.flatnonzero(codes == encoded.dictionary.index("").as_py())
-    bounds -= np.searchsorted(empty, bounds)
-    return Words(encoded.dictionary, np.delete(codes, empty), bounds)
+    return Words(encoded.dictionary, codes, bounds).without(empty)
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:

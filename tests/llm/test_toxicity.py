@@ -32,7 +32,7 @@ def model(spark):
 def test_unseen_misspellings_and_the_end_of_a_long_text_count(spark, model):
     random = Random(2)
     toxic = [f"{prose(random, 12)} {word}" for word in ("ZORGWUMPS!", "snottvurst", "z0rgwump")]
-    toxic.append(prose(random, 100_000) + " zorgwump" * 5000)
+    toxic.append(prose(random, 100_000) + " zorgwump snotvurst" * 5)
     clean = [prose(random, size) for size in (1, 30, 100_000)]
     found = score_toxicity(documents(spark, enumerate(toxic + clean)), model)
     assert_rows(found.select("doc_id", "predicted"), enumerate([1, 1, 1, 1, 0, 0, 0]))

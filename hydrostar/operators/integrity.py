@@ -100,7 +100,7 @@ def orphans(child: DataFrame, child_id: str, parent: DataFrame, key: str) -> Dat
     return lookup(referring, parent.select(key), key, "anti", salt=Salt(child, child_id))
 
 
-def survey(rows: DataFrame, spec: TableSpec, day: str | None = None) -> DataFrame:
+def problems_and_days(rows: DataFrame, spec: TableSpec, day: str | None = None) -> DataFrame:
     """Each ``problem`` with a table's key or required values, and each ``date`` of a ``day``.
 
     It takes one pass. Ids are packed 64 to a word before the shuffle, so proving a dense key unique

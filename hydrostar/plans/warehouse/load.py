@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrostar.functions.labels import TURKISH, Labels
-from hydrostar.operators.integrity import IntegrityError, overlong, survey
+from hydrostar.operators.integrity import IntegrityError, overlong, problems_and_days
 from hydrostar.operators.joins import union_all
 from hydrostar.operators.keys import Staged, next_id, stage_for_numbering
 from hydrostar.plans import transform
@@ -105,7 +105,7 @@ def check_sources(
     """
     days = {kind.source: kind.day for kind in dated}
     tables.open_all({*specs, *days})
-    findings = [survey(tables[spec.name], spec, days.pop(spec, None)) for spec in specs]
+    findings = [problems_and_days(tables[spec.name], spec, days.pop(spec, None)) for spec in specs]
     findings += [transform.days_of(tables[spec.name], day) for spec, day in days.items()]
     # At most one row per calendar day.
     found = union_all(findings).groupBy("date").agg(F.min("problem").alias("problem")).collect()

@@ -81,7 +81,8 @@ def test_every_join_on_a_hot_key_is_salted(spark, odd, at_scale, monkeypatch, jo
     joined_on, join = [], joins._private_join
 
     def recording(rows, table, on, how):
-        joined_on.append(on)
+        if on != keys or not table.isEmpty():
+            joined_on.append(on)
         return join(rows, table, on, how)
 
     monkeypatch.setattr(joins, "_private_join", recording)

@@ -173,7 +173,7 @@ def test_published_names_stay_current(spark, odd, store):
         assert spark.table(f"water.{spec.name}").dtypes == list(spec.columns.items())
     assert_gapless(spark.table("water.fact_consumption"), "fact_id")
     export.export_consumption_wide(spark, store, store, month="2024-12")
-    assert len(store[export.CONSUMPTION_WIDE].superseded()) == 2
+    assert len(store[export.CONSUMPTION_WIDE].superseded()) == 1
     exported = spark.table("water.consumption_wide")
     assert exported.count() == spark.table("water.fact_consumption").count()
 

@@ -5,15 +5,17 @@ their first few (Chaudhuri, Ganti and Kaushik, ICDE 2006), and that holds for an
 come from the prefixes under the rarest-first order, must also share a prefix token under each of
 the other orders, and only then have their sets compared.
 
-The result is the connected components, so a pair that is already connected need not be compared.
-That keeps a large group of near copies linear: every set is first tried against one pivot per
-prefix token, and after that only pairs from different components are left to try. Nothing is capped
-or sampled, and no link that would change a component is missed.
+``jaccard_links`` lists every link between different sets. ``jaccard_components`` gives only the
+groups that links connect, so a pair that is already connected need not be compared. That keeps a
+large group of near copies linear: every set is first tried against one pivot per prefix token, and
+after that only pairs from different components are left to try. Nothing is capped or sampled, and
+no link that would change a component is missed.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +43,52 @@ class _Threshold:
         return overlap.cast("bigint") * (100 + self.percent) >= (size + other_size) * self.percent
 
 
+class Links(NamedTuple):
+    """The whole join, without spelling out the pairs among copies.
+
+    ``members`` gives each ``doc_id`` its ``n_shingles`` and its ``class_id``, the smallest id with
+    the same set. ``pairs`` has one row for every two classes that link: ``class_id``, the larger
+    ``other_id``, the ``overlap`` of their sets and their ``similarity``.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+    def per_document(self) -> DataFrame:
+        """``members`` with ``n_links``, the number of other documents that each one links with."""
+        members = self.members
+        classes = members.where("n_shingles > 0").groupBy("class_id")
+        sizes = classes.agg(F.count_distinct("doc_id").alias("documents"))
+        both_ways = "stack(2, class_id, other_id, other_id, class_id) as (class_id, other_id)"
+        ends, others = self.pairs.selectExpr(both_ways), sizes.toDF("other_id", "documents")
+        partners = lookup(ends, others, "other_id", salt=Salt(ends, "class_id")).drop("other_id")
+        linked = partners.unionByName(sizes.selectExpr("class_id", "documents - 1 as documents"))
+        totals = linked.groupBy("class_id").agg(F.sum("documents").alias("n_links"))
+        counted = lookup(members, totals, "class_id", "left", members, Salt(members, "doc_id"))
+        return counted.selectExpr(*members.columns, "coalesce(n_links, 0) as n_links")
+
+
+def jaccard_links(
+    documents: DataFrame, percent: int = 80, words: int = 5, orders: int = 3
+) -> Links:
+    """Find every two different sets of shingles that are at least ``percent`` similar.
+
+    Copies cost nothing, but the result itself grows with the square of a group of different texts
+    that are all alike. To group or drop documents, use ``jaccard_components``. Its parameters and
+    its rules for odd rows hold here too; a text without shingles is a class of its own.
+    """
+    _check_parameters(percent, words, orders)
+    spark, rows, threshold = documents.sparkSession, texts(documents), _Threshold(percent)
+    with small_batches(spark):
+        members = result_of(spark, lambda: _screen(rows, words, threshold))
+        open_sets = _open_sets(rows, members)
+        pairs = result_of(
+            spark, lambda: _all_links(_profiles(open_sets, words, threshold, orders), threshold)
+        )
+    classes = members.selectExpr("doc_id", "n_shingles", "coalesce(node, doc_id) as class_id")
+    return Links(classes, pairs)
+
+
 def jaccard_components(
     documents: DataFrame, percent: int = 80, words: int = 5, orders: int = 3
 ) -> DataFrame:
@@ -54,13 +102,12 @@ def jaccard_components(
     each gets its result. Rows without an id are left out, other columns are ignored, and an empty
     table gives no rows.
     """
-    if not 0 < percent <= 100 or min(words, orders) < 1:
-        raise ValueError("needs a percentage from 1 to 100, and at least one word and one order")
+    _check_parameters(percent, words, orders)
     spark, rows, threshold = documents.sparkSession, texts(documents), _Threshold(percent)
 
     def steps() -> DataFrame:
         members = result_of(spark, lambda: _screen(rows, words, threshold))
-        open_sets = beside(rows, members.where("open and doc_id = node").select("doc_id"), "semi")
+        open_sets = _open_sets(rows, members)
         profiles = result_of(spark, lambda: _profiles(open_sets, words, threshold, orders))
         return _label_documents(members, _components(profiles, threshold))
 
@@ -74,6 +121,11 @@ def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
     return keep_documents(documents, leaders)
 
 
+def _check_parameters(percent: int, words: int, orders: int) -> None:
+    if not 0 < percent <= 100 or min(words, orders) < 1:
+        raise ValueError("needs a percentage from 1 to 100, and at least one word and one order")
+
+
 def _screen(rows: DataFrame, words: int, threshold: _Threshold) -> DataFrame:
     """Per document, the ``node`` that stands for all with its set, and whether that is ``open``.
 
@@ -103,6 +155,11 @@ def _screen(rows: DataFrame, words: int, threshold: _Threshold) -> DataFrame:
     return lookup(narrow, nodes, key, "left", salt=Salt(narrow, "doc_id")).drop("set", "set_check")
 
 
+def _open_sets(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """One text for each set that the screen left open."""
+    return beside(rows, members.where("open and doc_id = node").select("doc_id"), "semi")
+
+
 def _profiles(rows: DataFrame, words: int, threshold: _Threshold, orders: int) -> DataFrame:
     """Each ``node`` that can still link: its ``size``, ``shared`` tokens and one prefix per order.
 
@@ -137,18 +194,37 @@ def _rank(entry: Column, order: int) -> Column:
     return F.struct(rarity.alias("rarity"), shuffle.alias("shuffle"), entry.token.alias("token"))
 
 
-def _components(profiles: DataFrame, threshold: _Threshold) -> DataFrame:
-    """A ``component`` label for every ``node`` with a profile."""
+def _postings(profiles: DataFrame) -> DataFrame:
+    """A row for each ``token`` of each ``node``'s rarest-first prefix."""
     listed = profiles.select("*", F.posexplode(F.col("prefixes")[0]).alias("at", "token"))
     # If this is the first token that two sets share, they overlap in at most ``rest`` tokens.
     rest = (F.size("shared") - F.col("at")).cast("bigint").alias("rest")
-    postings = stored(listed.select("token", "node", "size", rest))
-    joined = connected_components(_verified(_pivot_pairs(postings, threshold), profiles, threshold))
+    return stored(listed.select("token", "node", "size", rest))
+
+
+def _all_links(profiles: DataFrame, threshold: _Threshold) -> DataFrame:
+    """Every pair of profiles that link, once."""
+    profiles = stored(profiles)
+    postings = _postings(profiles)
+    met = lookup(postings, _as_smaller(postings, threshold), "token", salt=Salt(postings, "node"))
+    candidates = met.where(_could_link(threshold) & _one_way()).select("node", "other").distinct()
+    return _verified(candidates, profiles, threshold).selectExpr(
+        "least(node, other) as class_id",
+        "greatest(node, other) as other_id",
+        "bigint(overlap) as overlap",
+        "overlap / (size + partner.size - overlap) as similarity",
+    )
+
+
+def _components(profiles: DataFrame, threshold: _Threshold) -> DataFrame:
+    """A ``component`` label for every ``node`` with a profile."""
+    postings = _postings(profiles)
+    spokes = _verified(_pivot_pairs(postings, threshold), profiles, threshold)
     alone = profiles.select("node", F.col("node").alias("component"))
-    labels = stored(relabel(alone, joined))
+    labels = stored(relabel(alone, connected_components(spokes.select("a", "b"))))
     labelled = stored(lookup(postings, labels, "node"))
     bridges = _verified(_crossing_pairs(labelled, threshold), profiles, threshold)
-    return stored(relabel(labels, connected_components(bridges)))
+    return stored(relabel(labels, connected_components(bridges.select("a", "b"))))
 
 
 def _pivot_pairs(postings: DataFrame, threshold: _Threshold) -> DataFrame:
@@ -167,25 +243,38 @@ def _crossing_pairs(postings: DataFrame, threshold: _Threshold) -> DataFrame:
     A set is first held against the best case of each component that has its token, and meets the
     members only where that could link.
     """
-    size, rest = F.col("size"), F.col("rest")
-    smaller = postings.where(threshold.reached(rest, size, size)).selectExpr(
-        "token", "component as b", "node as other", "size as other_size", "rest as other_rest"
-    )
+    smaller, possible = _as_smaller(postings, threshold, "component as b"), _could_link(threshold)
     best_cases = smaller.groupBy("token", "b").agg(
         F.min("other_size").alias("other_size"), F.max("other_rest").alias("other_rest")
     )
-    other_size, most_shared = F.col("other_size"), F.least(rest, "other_rest")
-    possible = (other_size <= size) & threshold.reached(most_shared, size, other_size)
     larger = postings.withColumnRenamed("component", "a")
     tried = lookup(larger, best_cases, "token", salt=Salt(larger, "node"))
     hopeful = stored(tried.where(possible).where("a != b").select(*larger.columns, "b"))
     met = lookup(hopeful, smaller, ["token", "b"], salt=Salt(hopeful, "node"))
-    once = (other_size < size) | (F.col("other") < F.col("node"))
-    return met.where(possible & once).select("node", "other", "a", "b").distinct()
+    return met.where(possible & _one_way()).select("node", "other", "a", "b").distinct()
+
+
+def _as_smaller(postings: DataFrame, threshold: _Threshold, *also: str) -> DataFrame:
+    """The postings by which a set, as the ``other``, can meet one that is at least as large."""
+    early = postings.where(threshold.reached(F.col("rest"), F.col("size"), F.col("size")))
+    return early.selectExpr(
+        "token", *also, "node as other", "size as other_size", "rest as other_rest"
+    )
+
+
+def _could_link(threshold: _Threshold) -> Column:
+    """Whether a set and a smaller one could link if this token is the first that they share."""
+    size, other_size = F.col("size"), F.col("other_size")
+    return (other_size <= size) & threshold.reached(F.least("rest", "other_rest"), size, other_size)
+
+
+def _one_way() -> Column:
+    """Sets of one size meet in both directions, of which this keeps one."""
+    return (F.col("other_size") < F.col("size")) | (F.col("other") < F.col("node"))
 
 
 def _verified(pairs: DataFrame, profiles: DataFrame, threshold: _Threshold) -> DataFrame:
-    """The edges ``(a, b)`` of the pairs that pass every order's filter and then the comparison."""
+    """The pairs that pass every order's filter and then the comparison, with their ``overlap``."""
     pairs = stored(pairs)
     others = profiles.select(F.col("node").alias("other"), F.struct("*").alias("partner"))
     both = lookup(pairs, others, "other", salt=Salt(pairs, "node"))
@@ -193,7 +282,7 @@ def _verified(pairs: DataFrame, profiles: DataFrame, threshold: _Threshold) -> D
     filters = F.zip_with("prefixes", "partner.prefixes", lambda x, y: F.arrays_overlap(x, y))
     overlap = F.size(F.array_intersect("shared", "partner.shared"))
     similar = threshold.reached(overlap, F.col("size"), F.col("partner.size"))
-    return both.where(F.when(F.array_min(filters), similar)).select("a", "b")
+    return both.where(F.when(F.array_min(filters), similar)).withColumn("overlap", overlap)
 
 
 def _label_documents(members: DataFrame, labels: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The filtered join against comparing every pair of shingle sets."""
 
 import re
+from collections import Counter
 from itertools import combinations
 from random import Random
 
@@ -8,22 +9,33 @@ import pyarrow.parquet as pq
 import pytest
 
 from hydrostar.llm import queries
-from hydrostar.llm.jaccard import jaccard_components
+from hydrostar.llm.jaccard import jaccard_components, jaccard_links
 from tests.compare import assert_rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
 
-def all_pairs(rows, percent=80, width=5):
+def shingle_sets(rows, width):
     sets = {}
     for doc_id, text in rows:
         words = re.findall(rb"[^ \t-\r]+", (text or "").encode().lower())
         starts = range(max(len(words) - width + 1, 1) if words else 0)
         sets[doc_id] = {tuple(words[at : at + width]) for at in starts}
-    groups = {doc_id: {doc_id} for doc_id in sets}
-    for a, b in combinations(sets, 2):
+    return sets
+
+
+def links_among(sets, percent):
+    for a, b in combinations(sorted(sets), 2):
         shared = len(sets[a] & sets[b])
-        if shared and 100 * shared >= percent * (len(sets[a]) + len(sets[b]) - shared):
-            groups.update(dict.fromkeys(groups[a] | groups[b], groups[a] | groups[b]))
+        union = len(sets[a]) + len(sets[b]) - shared
+        if shared and 100 * shared >= percent * union:
+            yield a, b, shared, shared / union
+
+
+def all_pairs(rows, percent=80, width=5):
+    sets = shingle_sets(rows, width)
+    groups = {doc_id: {doc_id} for doc_id in sets}
+    for a, b, *_ in links_among(sets, percent):
+        groups.update(dict.fromkeys(groups[a] | groups[b], groups[a] | groups[b]))
     return [(doc_id, len(sets[doc_id]), min(groups[doc_id])) for doc_id, _ in rows]
 
 
@@ -59,8 +71,21 @@ def test_dense_sets_whose_links_avoid_the_pivots(spark, percent):
     assert_rows(found, all_pairs(rows, percent, 1))
 
 
+def test_every_link_between_different_sets_is_listed_and_counted(spark, at_scale):
+    rows = list(enumerate([*ODD_TEXTS, *ODD_TEXTS, *drifting_copies(Random(3), 300)], start=-3))
+    rows += rows[-5:]
+    sets = shingle_sets(rows, 5)
+    classes = {a: min(b for b in sets if sets[b] == sets[a]) if sets[a] else a for a in sets}
+    links = list(links_among(sets, 80))
+    counts = Counter(end for link in links for end in link[:2])
+    found = jaccard_links(documents(spark, [*rows, (None, "one")]))
+    assert_rows(found.pairs, [link for link in links if set(link[:2]) <= set(classes.values())])
+    assert_rows(found.per_document(), [(a, len(sets[a]), classes[a], counts[a]) for a, _ in rows])
+
+
 def test_empty_table(spark):
     assert jaccard_components(documents(spark, [])).isEmpty()
+    assert jaccard_links(documents(spark, [])).per_document().isEmpty()
 
 
 def test_query_on_the_sample_documents(spark, sample_data):

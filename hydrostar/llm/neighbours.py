@@ -6,7 +6,8 @@ walks a graph over the centroids and probes the lists within a ratio of the near
 That ratio is calibrated against brute force, so the wanted recall holds whatever the data are like.
 
 Lists are laid out in blocks of bounded size, and a query is sent once to each block that it needs.
-A list too large for one block is dealt over several, all of which are searched.
+A list too large for one block is dealt over several, all of which are searched. A block that very
+many queries need is copied, and they are dealt over its copies.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from hydrostar.llm.centroids import BLOCK_CELLS, CentroidGraph, balanced_centroi
 from hydrostar.llm.corpus import stored
 from hydrostar.llm.expressions import literal_array, uniform_draw
 from hydrostar.llm.words import offsets_of
+from hydrostar.operators.joins import Salt, lookup
 
 _MATCHES = "query_id bigint, vec_id bigint, score double"
 # Matrix products round by position, so everything this near the k-th best is scored again.
@@ -35,13 +37,15 @@ class IndexSettings:
 
     Lists aim at ``list_size`` vectors of their own. The centroids are fitted on a sample of about
     ``sample_values`` numbers at most, with at least eight sampled vectors each, which bounds the
-    graph. Searches can ask for up to ``max_neighbours``.
+    graph. A task holds about ``block_size`` postings and ``block_queries`` queries at a time.
+    Searches can ask for up to ``max_neighbours``.
     """
 
     list_size: int = 64
     replicas: int = 6
     replica_ratio: float = 1.5
     block_size: int = 8192
+    block_queries: int = 4096
     sample_values: int = 8_000_000
     max_neighbours: int = 10
 
@@ -73,8 +77,9 @@ class VectorIndex:
             .groupBy("vec_id", "block")
             .agg(F.first("embedding").alias("embedding"), F.collect_list("list").alias("lists"))
         )
-        together = self.postings.groupBy("block").cogroup(stored(per_block).groupBy("block"))
-        matches = together.applyInArrow(lambda held, asking: _scan_block(held, asking, k), _MATCHES)
+        held, asking = self._deal(stored(per_block))
+        together = held.groupBy("block", "copy").cogroup(asking.groupBy("block", "copy"))
+        matches = together.applyInArrow(lambda block, some: _scan_block(block, some, k), _MATCHES)
         return _ranked(matches, k)
 
     def exact_search(self, queries: DataFrame, k: int, max_queries: int = 256) -> DataFrame:
@@ -106,6 +111,17 @@ class VectorIndex:
         needed = np.where(lists >= 0, ratios[asking[:, None], lists], np.inf).min(axis=1)
         return float(np.quantile(needed, recall, method="higher")) * (1 + 1e-4)
 
+    def _deal(self, probes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The postings and the probes by ``block`` and ``copy``, with few queries for each copy."""
+        needed = F.ceil(F.count("*") / self.settings.block_queries).alias("copies")
+        demand = stored(probes.groupBy("block").agg(needed))
+        held = lookup(self.postings, demand, "block")
+        asking = lookup(probes, demand, "block", salt=Salt(probes, "vec_id"))
+        return (
+            held.selectExpr("* except (copies)", "explode(sequence(0L, copies - 1)) as copy"),
+            asking.selectExpr("* except (copies)", "pmod(xxhash64(vec_id), copies) as copy"),
+        )
+
     def _queries(self, queries: DataFrame, k: int) -> DataFrame:
         if not 0 < k <= self.settings.max_neighbours:
             raise ValueError(f"this index finds 1 to {self.settings.max_neighbours} neighbours")

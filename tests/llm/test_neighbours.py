@@ -53,6 +53,16 @@ def test_clustered_vectors_with_a_hot_copy_and_split_lists(spark):
     assert len(probed) < len(index.graph.centres) / 4
 
 
+def test_queries_that_crowd_one_block_are_dealt_over_its_copies(spark):
+    vectors = np.random.default_rng(3).normal(size=(600, 8)).astype(np.float32)
+    vectors[::3] = vectors[0]
+    table = embeddings(spark, list(enumerate(vectors)))
+    index = build_index(table, IndexSettings(block_queries=50))
+    assert recall_of(index.search(table, 5, ratio=np.inf), vectors, 1) == 1
+    _, asking = index._deal(table.selectExpr("vec_id", "0L as block"))
+    assert asking.groupBy("copy").count().where("count > 100").isEmpty()
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0, 0], [1, None], [1, np.nan], [np.inf, 1], [1, 2, 3]]
     rows = [(0, [3e38, 0]), (2, [0, 1]), (1, [0, 2]), (3, [-1, 0]), (3, [-1, 0]), (None, [1, 0])]

@@ -315,6 +315,21 @@ def _anomalies_of_run(warehouse: Store, run_number: int | None) -> DataFrame:
     return lookup(rows, present, "subscriber_id", "semi", salt=Salt(rows, "reading_id"))
 
 
+def _anomalies_in_database(
+    spark: SparkSession, database: Database, run_number: int | None
+) -> DataFrame:
+    """A finished run's anomalies. The database is asked only for that run's range of ids."""
+    runs = database.read(spark, schema.NUMBERED_RUN)
+    wanted = runs if run_number is None else runs.where(F.col("run_number") == run_number)
+    run = wanted.orderBy(F.desc("run_number")).first()
+    if run is None and run_number is not None:
+        raise ValueError(f"detector run {run_number} has not finished in the database")
+    if run is None or not run.rows_appended:
+        return schema.ANOMALY.empty(spark)
+    of_run = F.col("anomaly_id").between(run.first_anomaly_id, run.last_anomaly_id)
+    return database.read(spark, schema.ANOMALY).where(of_run)
+
+
 def open_star(spark: SparkSession, source: Source, run_number: int | None = None) -> Star:
     """The stored star if ``source`` is a loaded warehouse, otherwise the live one.
 
@@ -322,8 +337,11 @@ def open_star(spark: SparkSession, source: Source, run_number: int | None = None
     """
     if isinstance(source, Store) and source[schema.DIM_DATE].exists():
         return StoredStar(source.read, partial(_anomalies_of_run, source, run_number))
+    if isinstance(source, Database) and source.has(spark, schema.NUMBERED_RUN):
+        read_run = partial(_anomalies_in_database, spark, source, run_number)
+        return StoredStar(partial(source.read, spark), read_run)
     if run_number is not None:
-        raise ValueError("only a warehouse folder keeps numbered detector runs")
+        raise ValueError("the source keeps no numbered detector runs")
     if isinstance(source, Database) and source.has(spark, schema.DIM_DATE):
         return StoredStar(partial(source.read, spark))
     return LiveStar(open_inputs(spark, source))

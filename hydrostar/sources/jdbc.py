@@ -94,7 +94,8 @@ class Database:
     def _column_definition(self, spec: TableSpec, name: str) -> str:
         kind, length = spec.columns[name], spec.max_length.get(name)
         text = self.text_type or (f"VARCHAR({length})" if length else "TEXT")
-        sql_type = {"string": text, TIME: "TIMESTAMP"}.get(kind, kind.upper())
+        spelled = {"string": text, "double": "DOUBLE PRECISION", TIME: "TIMESTAMP"}
+        sql_type = spelled.get(kind, kind.upper())
         return f"{self._quoted(name)} {sql_type}{' NOT NULL' if name in spec.required else ''}"
 
     def _ask(self, spark: SparkSession, spec: TableSpec, *aggregates: str) -> list[int | None]:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -293,6 +293,8 @@ DETECTOR_RUN = TableSpec(
         "last_anomaly_id": ID,
     },
 )
+# In a database every run has a number.
+NUMBERED_RUN = replace(DETECTOR_RUN, key=("run_number",), required=("run_number",))
 DIMENSIONS = (DIM_NEIGHBORHOOD, DIM_SUBSCRIBER, DIM_DATE)
 FACTS = (FACT_CONSUMPTION, FACT_FAULT)
 STAR = (*DIMENSIONS, *FACTS)

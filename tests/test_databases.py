@@ -2,6 +2,8 @@
 
 from uuid import uuid4
 
+import pytest
+
 from hydrostar.plans.reports import dashboard
 from hydrostar.plans.reports import expected_sql as report_sql
 from hydrostar.plans.warehouse import expected_sql as sql
@@ -60,6 +62,27 @@ def test_a_later_load_adds_only_what_is_new_even_if_a_task_repeats(spark, tmp_pa
     assert_gapless(facts, "fact_id")
 
 
+def test_reports_show_the_last_finished_run_even_an_empty_one(spark, small_town, monkeypatch):
+    warehouse, append = new_database(), Database.append
+    load_between_databases(spark, small_town, warehouse)
+    assert rows_of(detect_in_database(spark, warehouse)) == [(1, 2.0, 57, 4, 1, 4)]
+    assert rows_of(detect_in_database(spark, warehouse, 9.0)) == [(2, 9.0, 57, 0, None, None)]
+
+    def stop_before_the_record(database, spec, rows):
+        if spec is schema.NUMBERED_RUN:
+            raise InterruptedError
+        append(database, spec, rows)
+
+    monkeypatch.setattr(Database, "append", stop_before_the_record)
+    with pytest.raises(InterruptedError):
+        detect_in_database(spark, warehouse)
+    assert warehouse.count(spark, schema.ANOMALY) == 8
+    assert dashboard.anomaly_detail(spark, warehouse).isEmpty()
+    assert dashboard.anomaly_detail(spark, warehouse, run_number=1).count() == 4
+    with pytest.raises(ValueError, match="run 3 has not finished"):
+        dashboard.anomaly_detail(spark, warehouse, run_number=3)
+
+
 def test_tables_are_defined_with_their_rules_and_secrets_stay_out_of_logs():
     # The address and password are made up for the test.
     database = Database("jdbc:postgresql://db.example/dw", {"password": "not-a-real-one"})

@@ -46,6 +46,8 @@ def check_unique(spark: SparkSession, source: Source) -> DataFrame:
 def check_references(spark: SparkSession, source: Source) -> DataFrame:
     """List the input rows whose declared foreign key finds no parent, each row once."""
     tables = open_inputs(spark, source)
+    children = [spec for spec in schema.INPUTS.values() if spec.references]
+    tables.open_all([*children, schema.NEIGHBORHOOD])
     return union_all(
         integrity.orphans(tables[child.name], child.key[0], tables[parent], column).selectExpr(
             f"'{child.name}' as child_table",
@@ -53,7 +55,7 @@ def check_references(spark: SparkSession, source: Source) -> DataFrame:
             f"'{parent}' as parent_table",
             f"{column} as missing_id",
         )
-        for child in schema.INPUTS.values()
+        for child in children
         for column, parent in child.references.items()
     ).distinct()
 

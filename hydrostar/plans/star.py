@@ -34,6 +34,7 @@ from hydrostar.sources.store import Store
 _SUBSCRIBER = ("full_name", "tariff", "subscription_year")
 _PLACE = ("neighborhood_name", "district")
 _OWNER = ("subscriber_id", "neighborhood_id", *_SUBSCRIBER, *_PLACE)
+_OWNER_TABLES = (schema.METER, schema.SUBSCRIBER, schema.NEIGHBORHOOD)
 _PERIODS = {"year": F.year, "month_index": month_index, "season_index": season_index}
 _DAY = ("read_on", *_PERIODS)
 
@@ -132,7 +133,7 @@ class LiveStar(Star):
 
     def owners(self, *attributes: str) -> DataFrame:
         """The meters whose subscriber and neighborhood exist. ``meter_type`` is an attribute."""
-        self.tables.open_all((schema.METER, schema.SUBSCRIBER, schema.NEIGHBORHOOD))
+        self.tables.open_all(_OWNER_TABLES)
         meter = self.tables["meter"] if self._meter is None else self._meter
         people = transform.subscriber_dimension(self.tables["subscriber"]).select(
             "subscriber_id", "neighborhood_id", *_among(attributes, _SUBSCRIBER)
@@ -199,7 +200,9 @@ class LiveStar(Star):
         return transform.date_dimension(days)
 
     def _measured(self, attributes: Sequence[str]) -> DataFrame:
-        reading = self.tables["reading"] if self._reading is None else self._reading
+        if (reading := self._reading) is None:
+            self.tables.open_all((schema.READING, *_OWNER_TABLES))
+            reading = self.tables["reading"]
         rows = reading.where("consumption is not null").drop("register_value")
         if "date_id" in attributes:
             rows = transform.with_date_key(rows, self.dates(), transform.READING_DAY)

@@ -31,6 +31,8 @@ THRESHOLD = 0.5
 # Topic and language make an n-gram's share vary between texts by about twice its mean.
 DISPERSION = 4.0
 UNTRAINED_BIAS = -10.0
+# A word has dozens of n-grams, so wide temporary arrays are made for only this many at a time.
+WORDS_AT_ONCE = 8192
 
 
 @dataclass(frozen=True)
@@ -118,9 +120,12 @@ class _Bags:
         repeats = np.flatnonzero(words.codes[1:] == words.codes[:-1]) + 1
         _, self.words, self.text_bounds = words.without(np.setdiff1d(repeats, words.bounds))
         hashed, self.word_bounds = _ngram_buckets(words.vocabulary)
+        del words
         self.buckets = pc.unique(hashed).to_numpy() if buckets is None else buckets
         places = pc.index_in(hashed, pa.array(self.buckets))
         self.ngrams = places.fill_null(len(self.buckets)).to_numpy()
+        # NumPy cannot reuse the memory that Arrow's hash tables have left in its pool.
+        pa.default_memory_pool().release_unused()
         per_word = np.diff(self.word_bounds)
         self.sizes = segment_sums(per_word[self.words], self.text_bounds) + PADDING
 
@@ -143,7 +148,12 @@ class _Bags:
         """The transpose of ``average``, which carries a gradient back to the n-grams."""
         shares = np.repeat(per_text / self.sizes, np.diff(self.text_bounds))
         per_word = np.bincount(self.words, shares, len(self.word_bounds) - 1)
-        return np.bincount(self.ngrams, np.repeat(per_word, np.diff(self.word_bounds)))
+        per_ngram = np.zeros(len(self.buckets))
+        for first in range(0, len(per_word), WORDS_AT_ONCE):
+            bounds = self.word_bounds[first : first + WORDS_AT_ONCE + 1]
+            values = np.repeat(per_word[first : first + WORDS_AT_ONCE], np.diff(bounds))
+            np.add.at(per_ngram, self.ngrams[bounds[0] : bounds[-1]], values)
+        return per_ngram
 
     def restrict(self, wanted: np.ndarray) -> None:
         """Keep the n-grams that a mask selects, numbered from 0, and the words that have any."""
@@ -162,9 +172,19 @@ class _Bags:
 
 def _ngram_buckets(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashed n-grams of each word, with a space to mark either end, and each word's bounds."""
+    lengths = pc.utf8_length(vocabulary).to_numpy() + 2
+    bounds = offsets_of(sum(np.maximum(lengths - size + 1, 0) for size in NGRAM_SIZES))
+    buckets = np.empty(bounds[-1], np.int32)
+    for first in range(0, len(vocabulary), WORDS_AT_ONCE):
+        part = slice(first, first + WORDS_AT_ONCE)
+        hashed = _hash_ngrams(vocabulary[part], lengths[part])
+        buckets[bounds[first] : bounds[first] + len(hashed)] = hashed
+    return buckets, bounds
+
+
+def _hash_ngrams(vocabulary: pa.Array, lengths: np.ndarray) -> np.ndarray:
     marked = f" {'  '.join(vocabulary.to_pylist())} " + " " * max(NGRAM_SIZES)
     points = np.frombuffer(marked.encode("utf-32-le"), np.uint32)
-    lengths = pc.utf8_length(vocabulary).to_numpy() + 2
     ends = np.cumsum(lengths, dtype=np.int32)
     left_in_word = np.repeat(ends, lengths) - np.arange(lengths.sum(), dtype=np.int32)
     keys = np.zeros(len(left_in_word), np.uint64)
@@ -173,8 +193,7 @@ def _ngram_buckets(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         keys = mix(keys + points[size - 1 : size - 1 + len(keys)])
         if size in NGRAM_SIZES:
             buckets[:, NGRAM_SIZES.index(size)] = keys >> (64 - BUCKET_BITS)
-    counts = sum(np.maximum(lengths - size + 1, 0) for size in NGRAM_SIZES)
-    return buckets[left_in_word[:, None] >= np.array(NGRAM_SIZES)], offsets_of(counts)
+    return buckets[left_in_word[:, None] >= np.array(NGRAM_SIZES)]
 
 
 def _sample(documents: DataFrame, labels: DataFrame, training: Training) -> DataFrame:

@@ -40,6 +40,14 @@ def near(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return rows if fits_broadcast(rows, rows) else rows.where(key_ranges(wanted, key))
 
 
+def sifted(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All rows whose key occurs in ``wanted``, and of some other keys. They are not shuffled."""
+    place = f"(xxhash64({key}) & {FILTER_BITS - 1})"
+    word, bit = f"shiftright({place}, 6)", f"shiftleft(1L, int({place} & 63))"
+    words = wanted.groupBy(F.expr(f"{word} as _word")).agg(F.expr(f"bit_or({bit}) as _bits"))
+    return rows.join(F.broadcast(words), F.expr(f"{word} = _word and _bits & {bit} != 0"), "semi")
+
+
 def matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows whose key occurs in the stored batch ``wanted``, for keys that seldom repeat.
 
@@ -47,9 +55,5 @@ def matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """
     keys, candidates = wanted.select(key), near(rows, wanted, key)
     if not fits_broadcast(keys, wanted):
-        place = f"(xxhash64({key}) & {FILTER_BITS - 1})"
-        word, bit = f"shiftright({place}, 6)", f"shiftleft(1L, int({place} & 63))"
-        words = keys.groupBy(F.expr(f"{word} as _word")).agg(F.expr(f"bit_or({bit}) as _bits"))
-        is_set = F.expr(f"{word} = _word and _bits & {bit} != 0")
-        candidates = candidates.join(F.broadcast(words), is_set, "semi")
+        candidates = sifted(candidates, keys, key)
     return candidates.join(keys, key, "semi").select(*rows.columns)

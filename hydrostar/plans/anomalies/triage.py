@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrostar.operators import zscore
-from hydrostar.operators.joins import lookup
-from hydrostar.operators.ordering import position
-from hydrostar.plans.metering.registers import meter_order
+from hydrostar.operators.joins import lookup, union_all
+from hydrostar.operators.ordering import Ordering, running_sum
+from hydrostar.operators.pruning import sifted
 from hydrostar.plans.star import LiveStar, open_star
 from hydrostar.plans.transform import FAULT_DAY
 from hydrostar.sources.inputs import Source, open_inputs
@@ -59,22 +59,28 @@ def leak_episodes(
 ) -> DataFrame:
     """Find likely leaks: unbroken runs of high anomalies on one meter over two days or more.
 
-    ``excess_volume`` is the water used during the run beyond the subscriber's mean.
+    ``excess_volume`` is the water used during the run beyond the subscriber's mean. Only a meter
+    that is high on two different days can have a run, so only those series are put in order.
     """
     tables = open_inputs(spark, source)
-    order = meter_order(tables["reading"])
-    measured = tables["reading"].where("consumption is not null").drop("register_value")
+    place = ("meter_id", "read_on", "reading_id")
     highs = materialize(
-        LiveStar(tables, reading=order.scan(measured, place=position()))
-        .facts_with(LiveStar(tables).baselines(threshold))
+        LiveStar(tables)
+        .scored(threshold=threshold)
         .where("hundredths >= high_limit")
         .withColumn("excess", zscore.deviation())
-        .select("meter_id", "read_on", "reading_id", "subscriber_id", "place", "excess")
+        .selectExpr(*place, "subscriber_id", "excess", "1 as high")
     )
-    # The facts of one run are those with equally many ordinary facts before them.
+    meters = highs.groupBy("meter_id").agg(F.expr("min(read_on) < max(read_on) as recurs"))
+    facts = tables["reading"].where("consumption is not null").selectExpr(*place, "0 as high")
+    steps = materialize(union_all([sifted(facts, meters.where("recurs"), "meter_id"), highs]))
+    # Every fact counts one up, and a high one down again. The facts of one run are then those with
+    # equally many ordinary facts before them.
     return (
-        order.scan(highs, place_among_highs=position())
-        .groupBy("meter_id", "subscriber_id", F.expr("place - place_among_highs"))
+        Ordering.of(steps, ["meter_id"], ["read_on", "reading_id", "high"])
+        .scan(steps, ordinary_before=running_sum("1 - 2 * high"))
+        .where("high = 1")
+        .groupBy("meter_id", "subscriber_id", "ordinary_before")
         .agg(
             F.expr("min(struct(read_on, reading_id)) as first"),
             F.expr("max(read_on) as ended_on"),

@@ -20,6 +20,8 @@ PIECES_PER_TASK = 4
 # A key at the group row limit is expected to show up this often in the sample.
 SAMPLES_AT_LIMIT = 50
 SAMPLE_WEIGHT = "_weight"
+# A hash table cannot spill, so a task builds one from no more stored bytes than this.
+HASHED_BYTES_PER_TASK = 16 * 2**20
 
 _hot_keys_of: WeakKeyDictionary[DataFrame, dict] = WeakKeyDictionary()
 
@@ -67,6 +69,10 @@ def fits_broadcast(table: DataFrame, row_bound: DataFrame) -> bool:
     The limit is the session's ``spark.sql.autoBroadcastJoinThreshold``.
     """
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _fits(table, row_bound, limit)
+
+
+def _fits(table: DataFrame, row_bound: DataFrame, limit: int) -> bool:
     stored_bytes = int(str(row_bound._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     width, stored_width = (frame._jdf.schema().defaultSize() for frame in (table, row_bound))
     return stored_bytes * width <= limit * stored_width
@@ -96,6 +102,25 @@ def lookup(
     return _private_join(rows, table, keys, how)
 
 
+def hash_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: str | Sequence[str],
+    how: str = "inner",
+    row_bound: DataFrame | None = None,
+    salt: Salt | None = None,
+) -> DataFrame:
+    """A ``lookup`` of far more rows than the table has, such as facts in a dimension.
+
+    Where a task can hash its share of the table, the rows stream past it instead of being sorted.
+    """
+    bound = table if row_bound is None else row_bound
+    room = HASHED_BYTES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    if not fits_broadcast(table, bound) and _fits(table, bound, room):
+        table = table.hint("shuffle_hash")
+    return lookup(rows, table, keys, how, bound, salt)
+
+
 def _salted_join(
     rows: DataFrame, table: DataFrame, keys: list[str], how: str, salt: Salt
 ) -> DataFrame:

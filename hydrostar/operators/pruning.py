@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hydrostar.operators.joins import fits_broadcast
+from hydrostar.operators import bitmaps
+from hydrostar.operators.joins import Salt, fits_broadcast, lookup
 
 KEY_CELLS = 4096
 KEY_RANGES = 32
@@ -48,12 +49,33 @@ def sifted(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return rows.join(F.broadcast(words), F.expr(f"{word} = _word and _bits & {bit} != 0"), "semi")
 
 
+def _suits_bitmap(rows: DataFrame, wanted: DataFrame, key: str) -> bool:
+    """Whether ``wanted`` is too large to broadcast, while a bitmap of its keys is not."""
+    are_ids = all(dict(frame.dtypes)[key] == "bigint" for frame in (rows, wanted))
+    return are_ids and not fits_broadcast(wanted, wanted) and bitmaps.fits(wanted, key)
+
+
+def narrowed(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """``rows``, if possible without those that a shuffled join with ``wanted`` would discard."""
+    return bitmaps.filtered(rows, wanted, key, "semi") if _suits_bitmap(rows, wanted, key) else rows
+
+
+def having_key(rows: DataFrame, wanted: DataFrame, key: str, salt: Salt) -> DataFrame:
+    """The rows whose key is among the stored distinct keys ``wanted``, for keys that may be hot."""
+    if _suits_bitmap(rows, wanted, key):
+        return bitmaps.filtered(rows, wanted, key, "semi")
+    return lookup(rows, wanted, key, "semi", salt=salt)
+
+
 def matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows whose key occurs in the stored batch ``wanted``, for keys that seldom repeat.
 
-    If the batch is too large to broadcast, a bit filter of fixed size goes ahead of the shuffle.
+    A batch that is too large to broadcast goes as a bitmap. If its keys are too scattered even for
+    that, a bit filter of fixed size goes ahead of the shuffle.
     """
     keys, candidates = wanted.select(key), near(rows, wanted, key)
+    if _suits_bitmap(rows, wanted, key):
+        return bitmaps.filtered(candidates, keys, key, "semi")
     if not fits_broadcast(keys, wanted):
         candidates = sifted(candidates, keys, key)
     return candidates.join(keys, key, "semi").select(*rows.columns)

@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 
 from hydrostar.functions.amounts import from_hundredths, half_even_sql
 from hydrostar.functions.labels import TURKISH, Labels
-from hydrostar.operators.joins import Salt, lookup
+from hydrostar.operators import bitmaps
+from hydrostar.operators.joins import Salt, fits_broadcast, hash_lookup
 from hydrostar.sources.scratch import materialize
 
 # Standard deviations from the mean at which a reading becomes an anomaly.
@@ -36,6 +37,9 @@ DEFAULT_THRESHOLD = 2.0
 MOMENTS = ("n", "total", "squares")
 BASELINE = ("n", "centre", "residual", "scatter", "sigma", "low_limit", "high_limit")
 
+# Values are told apart in this many bands before the rows are shuffled to their baselines.
+BANDS = 32
+
 _Z = "if(sigma > 0, (hundredths - centre - residual / n) / sigma, 0d)"
 
 
@@ -86,14 +90,43 @@ def attach_baseline(
     keys: Sequence[str],
     threshold: float = DEFAULT_THRESHOLD,
     spread_by: str = "hundredths",
+    only_suspects: bool = False,
 ) -> DataFrame:
     """Give every row the baseline of its whole group, itself and later rows included.
 
     The baselines are stored first, so that they are broadcast if their true size allows. Otherwise
     their own counts tell which groups to spread, by a column that varies within a group.
+    With ``only_suspects``, for a single integer key, rows that cannot be outliers may be left out.
     """
     stored = materialize(baselines(rows, keys, threshold))
-    return lookup(rows, stored, keys, salt=Salt(stored, spread_by, weight="n"))
+    if only_suspects and not fits_broadcast(stored, stored):
+        rows = suspects(rows, stored, *keys)
+    return hash_lookup(rows, stored, keys, salt=Salt(stored, spread_by, weight="n"))
+
+
+def suspects(rows: DataFrame, per_key: DataFrame, key: str) -> DataFrame:
+    """Every outlier and some other rows, given the baselines of an integer key. None is shuffled.
+
+    Values fall into ascending bands. A band strictly between those of a group's two limits cannot
+    hold an outlier, and these bands are broadcast as a bitmap. If it is too large, all rows stay.
+    """
+    scale = "ln(greatest({}, 1))".format
+    low, high = per_key.selectExpr(
+        f"coalesce(percentile_approx({scale('centre')}, 0.02), 0d) - 1",
+        f"coalesce(percentile_approx({scale('centre')}, 0.98), 0d) + 1",
+    ).first()
+
+    def cell(value: str) -> str:
+        band = f"width_bucket({scale(value)}, {low}d, {high}d, {BANDS - 2})"
+        return f"try_multiply(bigint({key}), {BANDS}) + {band}"
+
+    edges = per_key.selectExpr(f"{cell('low_limit')} as _low", f"{cell('high_limit')} as _high")
+    between = "if(_high - _low > 1, sequence(_low + 1, _high - 1), null)"
+    safe = edges.selectExpr(f"explode({between}) as _cell")
+    if not bitmaps.fits(safe, "_cell"):
+        return rows
+    banded = rows.withColumn("_cell", F.expr(cell("hundredths")))
+    return bitmaps.filtered(banded, safe, "_cell", "anti").drop("_cell")
 
 
 def mean() -> Column:

@@ -70,7 +70,7 @@ def _run(
 
     with scratch_scope(warehouse.spark):
         scorings = [
-            partial(flag, threshold, star.scored(*RECORD_COLUMNS, threshold=threshold))
+            partial(flag, threshold, star.suspects(*RECORD_COLUMNS, threshold=threshold))
             for threshold in set(due.values())
         ]
         flagged = dict(concurrently(warehouse.spark, *scorings))

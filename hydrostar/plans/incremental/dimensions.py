@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hydrostar.operators.changes import IS_DELETE
 from hydrostar.operators.joins import Salt, lookup, union_all
 from hydrostar.operators.ordering import Ordering, following, previous, running_sum
+from hydrostar.operators.pruning import narrowed
 from hydrostar.plans import transform
 from hydrostar.plans.incremental.journal import Journal
 from hydrostar.plans.incremental.merging import LEAVES_TABLE, merge_quarantine, merge_screened
@@ -96,8 +97,9 @@ def _move_readings(tables: Inputs, warehouse: Store, subscribers: DataFrame, lab
     with scratch_scope(warehouse.spark):
         home = f"if({IS_DELETE}, null, neighborhood_id) as _home"
         homes = materialize(subscribers.selectExpr("subscriber_id", home, barred))
+        salt = Salt(union_all([facts.read_written(), quarantine.read_written()]), "reading_id")
         moved = materialize(
-            lookup(stored, homes, "subscriber_id", salt=Salt(stored, "reading_id"))
+            lookup(narrowed(stored, homes, "subscriber_id"), homes, "subscriber_id", salt=salt)
             .where(f"not (neighborhood_id <=> _home and reason <=> {reason})")
             .withColumns({"neighborhood_id": F.col("_home"), "reason": F.expr(reason)})
         )

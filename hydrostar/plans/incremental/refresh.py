@@ -13,7 +13,7 @@ from hydrostar.functions.amounts import to_hundredths
 from hydrostar.operators.integrity import IntegrityError
 from hydrostar.operators.joins import Salt, lookup, union_all
 from hydrostar.operators.keys import next_id, stage_for_numbering
-from hydrostar.operators.pruning import matching
+from hydrostar.operators.pruning import having_key, matching
 from hydrostar.operators.zscore import DEFAULT_THRESHOLD, attach_baseline
 from hydrostar.plans.anomalies.detector import RECORD_COLUMNS, run_detector
 from hydrostar.plans.incremental.dimensions import upsert_dim_subscriber
@@ -117,12 +117,14 @@ def _rescore(warehouse: Store, subscribers: DataFrame, threshold: float, label:
     """A reading that stays an anomaly keeps its id."""
     anomalies = warehouse[schema.ANOMALY]
     facts, stale = (
-        lookup(rows, subscribers, "subscriber_id", "semi", salt=Salt(rows, "reading_id"))
-        for rows in (warehouse.read(schema.FACT_CONSUMPTION), anomalies.read())
+        having_key(table.read(), subscribers, "subscriber_id", salt)
+        for table in (warehouse[schema.FACT_CONSUMPTION], anomalies)
+        for salt in [Salt(table.read_written, "reading_id")]
+    )
+    measured = facts.withColumn("hundredths", to_hundredths("consumption"))
+    fresh = flag_anomalies(
+        attach_baseline(measured, ["subscriber_id"], threshold, "reading_id", only_suspects=True)
     )
-    stored = materialize(facts.drop("fact_id"))
-    measured = stored.withColumn("hundredths", to_hundredths("consumption"))
-    fresh = flag_anomalies(attach_baseline(measured, ["subscriber_id"], threshold, "reading_id"))
     given = stale.select("reading_id", "anomaly_id")
     both = fresh.select(RECORD_COLUMNS).join(given, "reading_id", "full")
     staged = stage_for_numbering(both, where="anomaly_id is null")

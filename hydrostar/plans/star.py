@@ -20,7 +20,14 @@ from pyspark.sql import functions as F
 from hydrostar.functions.amounts import to_hundredths
 from hydrostar.functions.calendar import month_index, season_index
 from hydrostar.operators import zscore
-from hydrostar.operators.joins import SAMPLE_WEIGHT, Salt, fits_broadcast, lookup, sampled
+from hydrostar.operators.joins import (
+    SAMPLE_WEIGHT,
+    Salt,
+    fits_broadcast,
+    hash_lookup,
+    lookup,
+    sampled,
+)
 from hydrostar.operators.keys import stage_for_numbering
 from hydrostar.operators.zscore import DEFAULT_THRESHOLD
 from hydrostar.plans import transform
@@ -59,7 +66,7 @@ def _with_person(
     rows: DataFrame, dimension: DataFrame, attributes: Sequence[str], salt: Salt | None
 ) -> DataFrame:
     people = dimension.select("subscriber_id", *_among(attributes, _SUBSCRIBER))
-    return lookup(rows, people, "subscriber_id", salt=salt)
+    return hash_lookup(rows, people, "subscriber_id", salt=salt)
 
 
 class Star(ABC):
@@ -105,6 +112,10 @@ class Star(ABC):
         """The facts with the baseline of their subscriber."""
         return self.facts_with(self.baselines(threshold), *attributes)
 
+    def suspects(self, *attributes: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+        """Like ``scored``, but facts that cannot be outliers may be left out."""
+        return self.scored(*attributes, threshold=threshold)
+
 
 class LiveStar(Star):
     """The star schema computed on the fly from the operational tables.
@@ -212,7 +223,7 @@ class LiveStar(Star):
 
     def _by_meter(self, readings: DataFrame, table: DataFrame) -> DataFrame:
         salt = Salt(self.tables["reading"], "reading_id")
-        return lookup(readings, table, "meter_id", row_bound=self.tables["meter"], salt=salt)
+        return hash_lookup(readings, table, "meter_id", row_bound=self.tables["meter"], salt=salt)
 
     def _by_subscriber(self, meters: DataFrame, table: DataFrame) -> DataFrame:
         bound, salt = self.tables["subscriber"], Salt(self.tables["meter"], "meter_id")
@@ -251,11 +262,20 @@ class StoredStar(Star):
         return zscore.sum_moments(self.described(terms, groups), groups)
 
     def facts_with(self, per_subscriber: DataFrame, *attributes: str) -> DataFrame:
-        facts, salt = self.facts(*attributes), self.salt("subscriber_id")
+        return self._by_subscriber(self.facts(*attributes), per_subscriber)
+
+    def suspects(self, *attributes: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+        facts, baselines = self.facts(*attributes), self.baselines(threshold)
+        if not fits_broadcast(baselines, self.read(schema.DIM_SUBSCRIBER)):
+            facts = zscore.suspects(facts, baselines, "subscriber_id")
+        return self._by_subscriber(facts, baselines)
+
+    def _by_subscriber(self, facts: DataFrame, per_subscriber: DataFrame) -> DataFrame:
+        salt = self.salt("subscriber_id")
         if self._subscriber_totals is not None:
             salt = Salt(self._subscriber_totals, "reading_id", weight="n")
         bound = self.read(schema.DIM_SUBSCRIBER)
-        return lookup(facts, per_subscriber, "subscriber_id", row_bound=bound, salt=salt)
+        return hash_lookup(facts, per_subscriber, "subscriber_id", row_bound=bound, salt=salt)
 
     def subscriber_totals(self) -> DataFrame:
         """Stored once, they serve every threshold and also tell which subscribers are hot."""

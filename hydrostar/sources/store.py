@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from bisect import bisect
 from collections.abc import Callable, Sequence
+from functools import lru_cache
 from itertools import takewhile
 from os import PathLike
 from typing import NamedTuple
@@ -20,13 +21,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hydrostar.operators import bitmaps
 from hydrostar.operators.integrity import apply_defaults
-from hydrostar.sources.schema import TableSpec
+from hydrostar.operators.joins import fits_broadcast
+from hydrostar.sources.schema import ID, TableSpec
 from hydrostar.sources.scratch import hadoop_path, session_path
 
 # Only merges write this column: true for a key that is removed, false for a row that is put.
 DELETED = "_deleted"
 WRITES_PER_COMPACTION = 16
+# Every version of a table stays on disk, so it is packed tightly unless the session names a codec.
+DEFAULT_CODEC = "zstd"
 
 _FULL_LOADS = ("replace", "numbered")
 _FOLDER = re.compile(r"(\d+)-(replace|numbered|append|merge|partition|compact)-([\w.-]*)")
@@ -222,15 +227,21 @@ class Table:
 
         parts = [f"select {names}, {DELETED} from ({stacked(settled)})"] if settled else []
         if later := live[len(settled) :]:
-            newest = changed = stacked(later)
-            if len(later) > 1:
-                age = f"row_number() over (partition by {key} order by _at desc) as _age"
-                newest = f"select * from (select *, {age} from ({changed})) where _age = 1"
+            changed, by_bitmap = stacked(later), self._suit_bitmap(later)
+            newest = _newest(changed, key, by_bitmap) if len(later) > 1 else changed
             present = "true" if removals else f"{DELETED} is not true"
-            parts = [f"{part} anti join ({changed}) using ({key})" for part in parts]
+            parts = [_untouched(part, changed, key, by_bitmap) for part in parts]
             parts.append(f"select {names}, {DELETED} from ({newest}) where {present}")
         return " union all ".join(parts)
 
+    def _suit_bitmap(self, writes: Sequence[Write]) -> bool:
+        """Whether these writes are too large to broadcast, while a bitmap of their ids is not."""
+        key = ", ".join(self.spec.key)
+        if self.spec.columns.get(key) != ID:
+            return False
+        ids = self.spark.read.schema(f"{key} {ID}").parquet(*map(self.folder, writes))
+        return not fits_broadcast(ids, ids) and _fit_bitmap(self.spark, key, *ids.inputFiles())
+
     def _select(self, write: Write, live: Sequence[Write], relation: Relation) -> str:
         folder, values = self.folder(write), {name: f"`{name}`" for name in self.spec.columns}
         hint, schema = "", f"{self.spec.ddl}, {DELETED} boolean"
@@ -305,7 +316,8 @@ class Table:
         if not _FOLDER.fullmatch(write.folder):
             raise ValueError(f"a label may hold letters, digits, '_', '.' and '-': {label!r}")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-        writer.parquet(self.folder(write), partitionBy=list(partition_by))
+        codec = self.spark.conf.get("spark.sql.parquet.compression.codec", DEFAULT_CODEC)
+        writer.parquet(self.folder(write), partitionBy=list(partition_by), compression=codec)
         return self.folder(write)
 
     def _commit(self, folder: str) -> None:
@@ -314,6 +326,31 @@ class Table:
         self._refresh_views()
 
 
+def _untouched(rows: str, changed: str, key: str, by_bitmap: bool) -> str:
+    """SQL for the rows whose key has not changed. By bitmap, they are not shuffled."""
+    if by_bitmap:
+        return bitmaps.filtered_sql(rows, bitmaps.set_sql(changed, key), key, "anti")
+    return f"{rows} anti join ({changed}) using ({key})"
+
+
+def _newest(versions: str, key: str, by_bitmap: bool) -> str:
+    """SQL for the last version of each key. By bitmap, only keys that have several are shuffled."""
+    if by_bitmap:
+        place = f"coalesce({key}, 0L)"
+        repeated = bitmaps.repeated_sql(versions, place, "_at")
+        single = bitmaps.filtered_sql(versions, repeated, place, "anti")
+        several = bitmaps.filtered_sql(versions, repeated, place, "semi")
+        return f"{single} union all {_newest(several, key, False)}"
+    age = f"row_number() over (partition by {key} order by _at desc) as _age"
+    return f"select * except (_age) from (select *, {age} from ({versions})) where _age = 1"
+
+
+@lru_cache(maxsize=32)
+def _fit_bitmap(spark: SparkSession, key: str, *files: str) -> bool:
+    """Written files never change, so their ids are looked at once however often they are read."""
+    return bool(files) and bitmaps.fits(spark.read.schema(f"{key} {ID}").parquet(*files), key)
+
+
 def _offsets_of(folder: str) -> str:
     table, _, name = folder.rpartition("/")
     return f"{table}/offsets/{name}"

@@ -309,10 +309,11 @@ class StoredStar(Star):
             # At most one row per calendar day.
             days = self.read(schema.DIM_DATE).selectExpr("date_id", "date as read_on")
             rows = _with_periods(rows.join(F.broadcast(days), "date_id"), attributes)
-        if _among(attributes, _PLACE):
-            rows = _with_place(rows, self.read(schema.DIM_NEIGHBORHOOD), attributes, salt)
+        # The subscribers are the likeliest to need a shuffle, so they meet the rows while narrow.
         if _among(attributes, _SUBSCRIBER):
             rows = _with_person(rows, self.read(schema.DIM_SUBSCRIBER), attributes, salt)
+        if _among(attributes, _PLACE):
+            rows = _with_place(rows, self.read(schema.DIM_NEIGHBORHOOD), attributes, salt)
         return rows
 
 

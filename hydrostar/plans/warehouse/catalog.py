@@ -30,15 +30,23 @@ CATALOG_AUDIT = TableSpec(
         "export_total": TOTAL,
     },
 )
+# Each distinct subscriber of the facts is looked up in the dimension once. Only those that it lacks
+# are broadcast, and a sound warehouse has none, so the facts themselves are not shuffled.
 _MONTHS_BY_NAME = """
+with strangers as (
+    select subscriber_id from (select distinct subscriber_id from {names}.fact_consumption)
+    left join (select subscriber_id, 1 as known from {names}.dim_subscriber) using (subscriber_id)
+    where known is null
+)
 select {stage} as stage, format_string('%04d-%02d', year, month) as year_month,
     count(fact) as fact_count, coalesce(sum(fact), 0) as fact_total, count(fault) as fault_count,
     count(exported) as export_count, coalesce(sum(exported), 0) as export_total
 from (
-    select year, month, consumption as fact, null as fault, null as exported
+    select /*+ broadcast(strangers) */
+        year, month, consumption as fact, null as fault, null as exported
     from {names}.fact_consumption join {names}.dim_date using (date_id)
     join {names}.dim_neighborhood using (neighborhood_id)
-    join {names}.dim_subscriber using (subscriber_id)
+    anti join strangers using (subscriber_id)
     union all
     select year, month, null, fault_id, null
     from {names}.fact_fault join {names}.dim_date using (date_id)

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrostar.functions.calendar import calendar_columns
-from hydrostar.plans.star import open_star
+from hydrostar.operators.joins import fits_broadcast
+from hydrostar.plans.star import Star, StoredStar, open_star
 from hydrostar.sources.inputs import Source
-from hydrostar.sources.schema import AMOUNT, ID, TableSpec
+from hydrostar.sources.schema import AMOUNT, DIM_NEIGHBORHOOD, ID, TableSpec
 from hydrostar.sources.store import Target, open_store
 
 CONSUMPTION_WIDE = TableSpec(
@@ -33,6 +34,7 @@ CONSUMPTION_WIDE = TableSpec(
     },
     partition_by=("year", "month"),
 )
+_PLACE_NAMES = ("neighborhood_name", "district")
 
 
 def export_consumption_wide(
@@ -44,16 +46,28 @@ def export_consumption_wide(
     stay as they are. No address or phone number is exported.
     """
     store = open_store(spark, target)
-    facts = open_star(spark, source).facts("read_on", *CONSUMPTION_WIDE.columns)
+    star = open_star(spark, source)
+    of_day = {"date": F.col("read_on"), **calendar_columns("read_on")}
+    # What follows from the day, or from a broadcast dimension, is kept out of the shuffle.
+    of_place = _PLACE_NAMES if _has_few_places(star) else ()
+    carried = ["read_on", *(n for n in CONSUMPTION_WIDE.columns if n not in (*of_day, *of_place))]
+    facts = star.facts(*carried).select(*carried)
     if month:
         opening = datetime.strptime(month, "%Y-%m").date()
         facts = facts.where(F.col("read_on").between(opening, F.last_day(F.lit(opening))))
-    wide = facts.withColumns({"date": F.col("read_on"), **calendar_columns("read_on")})
     # Rebalancing gives each month a few full-sized files, and a large month many tasks.
-    wide = CONSUMPTION_WIDE.select(wide).hint("rebalance", *CONSUMPTION_WIDE.partition_by)
+    by_month = facts.withColumn("_month", F.trunc("read_on", "month")).hint("rebalance", "_month")
+    wide = (star.described(by_month, of_place) if of_place else by_month).withColumns(of_day)
     table = store[CONSUMPTION_WIDE]
     if month:
         table.replace_partition(wide, (opening.year, opening.month))
     else:
         table.replace(wide)
     return table.read()
+
+
+def _has_few_places(star: Star) -> bool:
+    if not isinstance(star, StoredStar):
+        return False
+    places = star.read(DIM_NEIGHBORHOOD)
+    return fits_broadcast(places, places)

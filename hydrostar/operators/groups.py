@@ -2,12 +2,42 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hydrostar.operators.joins import Salt, lookup
 from hydrostar.session import group_row_limit
 from hydrostar.sources.scratch import materialize
 
+ROWS_PER_TASK = 500_000
+
+
+def reduce_small_groups(
+    rows: DataFrame, keys: Sequence[str], reducers: Mapping[str, str], size: int, salt: Salt
+) -> DataFrame:
+    """Reduce columns by 'sum', 'min' or 'max' where there are nearly as many groups as rows.
+
+    Aggregating ahead of the shuffle would save nothing and hold all of a task's rows in memory.
+    So the rows, ``size`` at most, are first dealt by the first key over as many tasks as they need.
+    Only those of its hot values are reduced beforehand.
+    """
+
+    def reduced(part: DataFrame) -> DataFrame:
+        measures = [F.expr(f"{how}({name}) as {name}") for name, how in reducers.items()]
+        return part.groupBy(*keys).agg(*measures)
+
+    if size <= ROWS_PER_TASK:
+        return reduced(rows)
+    rows, digest = rows.select(*keys, *reducers), f"xxhash64({keys[0]})"
+    if hot := salt.hot_values(digest):
+        is_hot = F.expr(digest).isin(list(hot))
+        rows = rows.where(~is_hot).unionByName(reduced(rows.where(is_hot)))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return reduced(rows.repartition(max(math.ceil(size / ROWS_PER_TASK), cores), keys[0]))
+
 
 def split_by_group_size(
     rows: DataFrame, key: str, varying: str

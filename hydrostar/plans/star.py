@@ -11,7 +11,7 @@ Callers name the attributes they need and only those are joined in:
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from hydrostar.functions.amounts import to_hundredths
 from hydrostar.functions.calendar import month_index, season_index
 from hydrostar.operators import zscore
+from hydrostar.operators.groups import reduce_small_groups
 from hydrostar.operators.joins import (
     SAMPLE_WEIGHT,
     Salt,
@@ -100,6 +101,23 @@ class Star(ABC):
     def salt(self, *attributes: str) -> Salt:
         """How to spread a join of facts on these attributes, found from a sample of the facts."""
 
+    @abstractmethod
+    def size(self) -> int:
+        """A cheap upper bound on the number of facts."""
+
+    def per_subscriber(
+        self, facts: DataFrame, groups: Sequence[str], reducers: Mapping[str, str]
+    ) -> DataFrame:
+        """Reduce facts per subscriber and day or month, in tasks of bounded size."""
+        keys = list(dict.fromkeys(("subscriber_id", *groups)))
+        return reduce_small_groups(facts, keys, reducers, self.size(), self.salt("subscriber_id"))
+
+    def _summed(self, terms: DataFrame, groups: Sequence[str]) -> DataFrame:
+        if "subscriber_id" in groups and _among(groups, ("date_id", "read_on", "month_index")):
+            sums = self.per_subscriber(terms, groups, dict.fromkeys(zscore.MOMENTS, "sum"))
+            return sums.select(*groups, *zscore.MOMENTS)
+        return zscore.sum_moments(terms, groups)
+
     def subscriber_totals(self) -> DataFrame:
         """The moments of each subscriber, over all their facts on all their meters."""
         return self.totals("subscriber_id")
@@ -167,7 +185,10 @@ class LiveStar(Star):
             owned = zscore.sum_moments(terms, ["meter_id", *periods]).join(owners, "meter_id")
         else:
             owned = self._by_meter(terms, owners)
-        return zscore.sum_moments(owned, groups)
+        return self._summed(owned, groups)
+
+    def size(self) -> int:
+        return (self.tables["reading"] if self._reading is None else self._reading).count()
 
     def facts_with(self, per_subscriber: DataFrame, *attributes: str) -> DataFrame:
         # The table goes onto the meters, so the readings still take part in only one join.
@@ -259,7 +280,10 @@ class StoredStar(Star):
         keys = [key for key, known in dimensions.items() if _among(groups, (key, *known))]
         if len(keys) == 1:
             terms = zscore.sum_moments(terms, keys)
-        return zscore.sum_moments(self.described(terms, groups), groups)
+        return self._summed(self.described(terms, groups), groups)
+
+    def size(self) -> int:
+        return self._facts.count()
 
     def facts_with(self, per_subscriber: DataFrame, *attributes: str) -> DataFrame:
         return self._by_subscriber(self.facts(*attributes), per_subscriber)

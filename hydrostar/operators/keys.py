@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hydrostar.operators.ordering import Ordering, position
@@ -13,6 +13,8 @@ from hydrostar.sources.scratch import materialize
 
 # One offset per staged file. At 128 MB a file, this many cover 500 TB.
 MAX_BROADCAST_OFFSETS = 4_000_000
+# Spark's increasing ids hold the task above this many bits, and the row within the task below.
+ROW_BITS = 33
 
 
 def next_id(rows: DataFrame, column: str) -> int:
@@ -36,6 +38,14 @@ def number_in_order(
     return numbered.withColumn(name, F.expr(f"{name} + {start - 1}"))
 
 
+def count_in_task(where: str) -> Column:
+    """The task and a gapless count within it for the rows that match ``where``, else null.
+
+    The count advances only when its branch is taken, so the rows stream through without a sort.
+    """
+    return F.when(F.expr(where), F.monotonically_increasing_id())
+
+
 class Staged(NamedTuple):
     """Rows that were computed once and split into those that need an id and the others."""
 
@@ -58,12 +68,13 @@ class Staged(NamedTuple):
 def stage_for_numbering(rows: DataFrame, where: str = "true") -> Staged:
     """Prepare the rows that match ``where`` for numbering with no shuffle at all.
 
-    Once written, a row's place in its file can no longer change, so its id is that place plus the
-    rows of all earlier files.
+    Once written, a row's place among the chosen rows of its file can no longer change, so its id is
+    that place plus the chosen rows of all earlier files.
     """
-    marked = rows.selectExpr(
-        "*", "spark_partition_id() as _file", f"if({where}, 1, 0) as _chosen"
+    stored = materialize(rows.withColumn("_count", count_in_task(where)))
+    chosen = stored.where("_count is not null").selectExpr(
+        "* except (_count)",
+        f"shiftright(_count, {ROW_BITS}) as _file",
+        f"_count & {2**ROW_BITS - 1} as _row_in_file",
     )
-    stored = materialize(marked, partition_by=["_chosen"])
-    chosen = stored.where("_chosen = 1").selectExpr("*", "_metadata.row_index as _row_in_file")
-    return Staged(chosen.drop("_chosen"), stored.where("_chosen = 0").drop("_chosen", "_file"))
+    return Staged(chosen, stored.where("_count is null").drop("_count"))

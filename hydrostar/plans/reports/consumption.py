@@ -185,16 +185,10 @@ def neighborhood_monthly_scorecard(
     """Store consumption, anomaly density and faults side by side per neighborhood and month."""
     star = open_star(spark, source)
     cell = ("neighborhood_id", "month_index", "district")
-    per_subscriber = (
-        star.scored("subscriber_id", *cell)
-        .withColumn("flagged", zscore.is_outlier())
-        .groupBy("subscriber_id", *cell)
-        .agg(
-            F.expr("count(*) as n"),
-            F.expr("sum(hundredths) as total"),
-            F.expr("count_if(flagged) as flagged"),
-        )
-    )
+    flagged = zscore.is_outlier().cast("int")
+    terms = {"n": F.lit(1), "total": F.col("hundredths"), "flagged": flagged}
+    scored = star.scored("subscriber_id", *cell).withColumns(terms)
+    per_subscriber = star.per_subscriber(scored, cell, dict.fromkeys(terms, "sum"))
     faults = star.faults(*cell).select("fault_id", *cell)
     scorecard = (
         union_all([per_subscriber, faults])

@@ -7,6 +7,8 @@ import pytest
 from hydrostar.operators import groups
 from hydrostar.plans.anomalies import expected_sql as anomalies_sql
 from hydrostar.plans.anomalies import variants
+from hydrostar.plans.reports import consumption
+from hydrostar.plans.reports import expected_sql as reports_sql
 from tests.compare import assert_matches_sql, name_of, query
 from tests.footprint import recorded_writes
 
@@ -15,6 +17,7 @@ from tests.footprint import recorded_writes
     ("job", "sql"),
     [
         (variants.anomalies_peer_group, anomalies_sql.ANOMALIES_PEER_GROUP),
+        (consumption.neighborhood_monthly_scorecard, reports_sql.NEIGHBORHOOD_MONTHLY_SCORECARD),
     ],
     ids=name_of,
 )

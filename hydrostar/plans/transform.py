@@ -13,7 +13,7 @@ from hydrostar.functions.calendar import calendar_columns, duration_hours
 from hydrostar.functions.labels import TURKISH, Labels
 from hydrostar.operators import zscore
 from hydrostar.operators.integrity import first_broken, overlong
-from hydrostar.operators.joins import Salt, lookup
+from hydrostar.operators.joins import Salt, hash_lookup, lookup
 from hydrostar.sources.schema import DIM_NEIGHBORHOOD, DIM_SUBSCRIBER, FACT_FAULT, TableSpec
 
 READING_DAY = "read_on"
@@ -69,7 +69,7 @@ def meter_owners(meter: DataFrame, subscriber: DataFrame, *attributes: str) -> D
     """Every meter with its ``subscriber_id`` and, if that exists, neighborhood and attributes."""
     homes = subscriber.select("subscriber_id", "neighborhood_id", *attributes)
     meters = meter.select("meter_id", "subscriber_id")
-    return lookup(meters, homes, "subscriber_id", "left", salt=Salt(meter, "meter_id"))
+    return hash_lookup(meters, homes, "subscriber_id", "left", salt=Salt(meter, "meter_id"))
 
 
 def with_owner(reading: DataFrame, meter: DataFrame, subscriber: DataFrame) -> DataFrame:
@@ -84,7 +84,7 @@ def with_owner(reading: DataFrame, meter: DataFrame, subscriber: DataFrame) -> D
 def _with_place(rows: DataFrame, neighborhood: DataFrame, salt: Salt) -> DataFrame:
     fits = f"{overlong(DIM_NEIGHBORHOOD)} is null as _place_fits"
     places = neighborhood.selectExpr("neighborhood_id", fits)
-    return lookup(rows, places, "neighborhood_id", "left", salt=salt)
+    return hash_lookup(rows, places, "neighborhood_id", "left", salt=salt)
 
 
 def _too_long(spec: TableSpec) -> dict[str, str]:
@@ -122,7 +122,7 @@ def screen_readings(
     placed = _with_place(owners, neighborhood, Salt(subscriber, "meter_id"))
     both_fit = F.expr("if(_place_fits, _fits, _place_fits)")
     parents = placed.withColumn("_place_fits", both_fit).drop("_fits")
-    owned = lookup(reading, parents, "meter_id", "left", meter, Salt(reading, "reading_id"))
+    owned = hash_lookup(reading, parents, "meter_id", "left", meter, Salt(reading, "reading_id"))
     return owned.withColumn("reason", first_broken(_READING_RULES)).drop("_place_fits")
 
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from hydrostar.operators import bitmaps
 from hydrostar.operators.integrity import apply_defaults
 from hydrostar.operators.joins import fits_broadcast
+from hydrostar.operators.keys import ROW_BITS, count_in_task
 from hydrostar.sources.schema import ID, TableSpec
 from hydrostar.sources.scratch import hadoop_path, session_path
 
@@ -35,8 +36,6 @@ DEFAULT_CODEC = "zstd"
 
 _FULL_LOADS = ("replace", "numbered")
 _FOLDER = re.compile(r"(\d+)-(replace|numbered|append|merge|partition|compact)-([\w.-]*)")
-# Spark's increasing ids hold the task above this many bits, and the row within the task below.
-_ROW_BITS = 33
 _OFFSETS = "_task bigint, _offset bigint"
 _VIEW_MARK = "_view-"
 
@@ -140,11 +139,11 @@ class Table:
         serial = next(iter(self.spec.columns))
         sides = rows.withColumn("_aside", F.expr(f"if({where}, 0, 1)"))
         extras = [name for name in sides.columns if name not in self.spec.columns]
-        ordered = sides.sortWithinPartitions("_aside")
-        typed = self._typed(ordered.withColumn(serial, F.monotonically_increasing_id()), *extras)
-        folder = self._write("numbered", label, typed, ["_aside"])
+        typed = self._typed(sides.withColumn(serial, count_in_task("_aside = 0")), *extras)
+        # Both sides share their files, since a folder for each would make every task sort its rows.
+        folder = self._write("numbered", label, typed)
         written = self.spark.read.schema(typed.schema).parquet(folder)
-        task = F.shiftright(serial, _ROW_BITS).alias("_task")
+        task = F.shiftright(serial, ROW_BITS).alias("_task")
         offset = "1 + sum(count) over (order by _task) - count as _offset"
         offsets = written.where("_aside = 0").groupBy(task).count().selectExpr("_task", offset)
         offsets.write.parquet(_offsets_of(folder))
@@ -248,11 +247,11 @@ class Table:
         if write.kind == "numbered":
             # One offset per task. Grouping them lets Spark drop the join when no id is asked for.
             serial, stored = next(iter(values)), relation(_offsets_of(folder), _OFFSETS)
-            values[serial] = f"_offset + (`{serial}` & {2**_ROW_BITS - 1})"
+            values[serial] = f"_offset + (`{serial}` & {2**ROW_BITS - 1})"
             hint, rows = "/*+ broadcast(offsets) */", (
                 f"{relation(folder, f'{schema}, _aside int')} left join"
                 f" (select _task, min(_offset) as _offset from {stored} group by _task) offsets"
-                f" on shiftright(`{serial}`, {_ROW_BITS}) = _task where _aside = 0"
+                f" on shiftright(`{serial}`, {ROW_BITS}) = _task where _aside = 0"
             )
         else:
             rows = relation(folder, schema)

@@ -11,6 +11,7 @@ from tests.footprint import assert_facts_load_unsorted
     "job",
     [
         detector.append_anomaly_runs,
+        detector.detect_anomalies,
     ],
     ids=name_of,
 )

@@ -3,6 +3,7 @@
 import pytest
 
 from hydrostar.plans.anomalies import detector
+from hydrostar.plans.intake import loading
 from hydrostar.plans.warehouse import load
 from tests.compare import name_of
 from tests.footprint import assert_facts_load_unsorted
@@ -14,6 +15,7 @@ from tests.footprint import assert_facts_load_unsorted
         detector.append_anomaly_runs,
         detector.detect_anomalies,
         load.load_fact_consumption,
+        loading.load_intake_to_warehouse,
     ],
     ids=name_of,
 )

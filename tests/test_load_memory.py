@@ -16,6 +16,7 @@ from tests.footprint import assert_facts_load_unsorted
         detector.detect_anomalies,
         load.load_fact_consumption,
         loading.load_intake_to_warehouse,
+        load.load_warehouse,
     ],
     ids=name_of,
 )

@@ -3,6 +3,7 @@
 import pytest
 
 from hydrostar.plans.anomalies import detector
+from hydrostar.plans.incremental import facts
 from hydrostar.plans.intake import loading
 from hydrostar.plans.warehouse import load
 from tests.compare import name_of
@@ -17,6 +18,7 @@ from tests.footprint import assert_facts_load_unsorted
         load.load_fact_consumption,
         loading.load_intake_to_warehouse,
         load.load_warehouse,
+        facts.merge_fact_consumption,
     ],
     ids=name_of,
 )

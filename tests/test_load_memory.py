@@ -5,7 +5,7 @@ import pytest
 from hydrostar.plans.anomalies import detector
 from hydrostar.plans.incremental import facts
 from hydrostar.plans.intake import loading
-from hydrostar.plans.warehouse import load
+from hydrostar.plans.warehouse import load, nightly
 from tests.compare import name_of
 from tests.footprint import assert_facts_load_unsorted
 
@@ -19,6 +19,7 @@ from tests.footprint import assert_facts_load_unsorted
         loading.load_intake_to_warehouse,
         load.load_warehouse,
         facts.merge_fact_consumption,
+        nightly.nightly_run,
     ],
     ids=name_of,
 )

@@ -20,6 +20,7 @@ from tests.footprint import assert_facts_load_unsorted
         load.load_warehouse,
         facts.merge_fact_consumption,
         nightly.nightly_run,
+        facts.replay_quarantine,
     ],
     ids=name_of,
 )

@@ -11,7 +11,7 @@ from hydrostar.functions.amounts import from_hundredths, half_away_sql
 from hydrostar.functions.calendar import month_factor_percent, year_month
 from hydrostar.operators import zscore
 from hydrostar.operators.clipping import clip
-from hydrostar.operators.joins import lookup
+from hydrostar.operators.joins import hash_lookup
 from hydrostar.operators.quantiles import attach_median_and_mad
 from hydrostar.operators.zscore import DEFAULT_THRESHOLD
 from hydrostar.plans.star import open_star
@@ -34,15 +34,9 @@ def anomalies_past_only(
     day = ["subscriber_id", "read_on"]
     star = open_star(spark, source)
     facts = star.facts(*day)
-    days = (
-        facts.withColumns(zscore.moment_terms())
-        .groupBy(*day)
-        .agg(
-            *[F.expr(f"sum({name}) as {name}") for name in zscore.MOMENTS],
-            F.expr("min(hundredths) as low"),
-            F.expr("max(hundredths) as high"),
-        )
-    )
+    terms = {**zscore.moment_terms(), "low": F.col("hundredths"), "high": F.col("hundredths")}
+    reducers = {**dict.fromkeys(zscore.MOMENTS, "sum"), "low": "min", "high": "max"}
+    days = star.per_subscriber(facts.withColumns(terms), day, reducers)
     earlier = (
         "partition by subscriber_id order by read_on"
         " rows between unbounded preceding and 1 preceding"
@@ -50,9 +44,10 @@ def anomalies_past_only(
     sums = [f"sum({name}) over ({earlier}) as {name}" for name in zscore.MOMENTS]
     history = days.selectExpr(*day, "low", "high", *sums).where(F.col("n") >= min_history)
     suspect = zscore.may_be_outlier(threshold, "low") | zscore.may_be_outlier(threshold, "high")
-    baselines = zscore.to_baseline(history.where(suspect), threshold)
+    suspects = zscore.to_baseline(history.where(suspect), threshold)
+    baselines = materialize(suspects.select(*day, *zscore.BASELINE))
     return (
-        lookup(facts, baselines, day, salt=star.salt(*day))
+        hash_lookup(facts, baselines, day, salt=star.salt(*day))
         .where(zscore.is_outlier())
         .select(
             "reading_id",

@@ -18,6 +18,7 @@ from tests.footprint import recorded_writes
     [
         (variants.anomalies_peer_group, anomalies_sql.ANOMALIES_PEER_GROUP),
         (consumption.neighborhood_monthly_scorecard, reports_sql.NEIGHBORHOOD_MONTHLY_SCORECARD),
+        (variants.anomalies_past_only, anomalies_sql.ANOMALIES_PAST_ONLY),
     ],
     ids=name_of,
 )

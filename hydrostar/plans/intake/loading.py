@@ -81,6 +81,14 @@ def load_intake_to_warehouse(
     return union_all(_outcomes(warehouse, feed) for feed in _FEEDS)
 
 
+def _partitioned(keys: DataFrame) -> DataFrame:
+    """Keys for a join in which each task holds only its share of them, and can spill that.
+
+    Consecutive ids pack so tightly on disk that Spark would broadcast millions of them.
+    """
+    return keys.hint("merge")
+
+
 def _stage(tables: Inputs, warehouse: Store, feed: _Feed) -> dict[str, Staged]:
     """Key the new messages, and screen each keyed batch that the star does not have yet."""
     feed.ingest(tables.spark, tables, warehouse)
@@ -99,7 +107,7 @@ def _stage(tables: Inputs, warehouse: Store, feed: _Feed) -> dict[str, Staged]:
     def screened(label: str) -> Staged:
         batch = keys.read_written(label).toDF(message_id, source_id)
         accepted = matching(warehouse.read(feed.accepted), batch, message_id)
-        rows = materialize(kind.source.select(accepted.join(batch, message_id)))
+        rows = materialize(kind.source.select(accepted.join(_partitioned(batch), message_id)))
         return load.stage_facts(kind, kind.screen_stored(tables, warehouse, rows))
 
     return {
@@ -119,7 +127,7 @@ def _outcomes(warehouse: Store, feed: _Feed) -> DataFrame:
     owner = "subscriber_id" if "subscriber_id" in kind.spec.columns else "bigint(null)"
     return (
         union_all([loaded, held.withColumn("read_on", F.expr(kind.day))])
-        .join(keys, source_id)
+        .join(_partitioned(keys), source_id)
         .selectExpr(
             f"'{feed.raw.name}' as feed",
             "message_id",

@@ -1,5 +1,7 @@
 """No job that loads the consumption fact makes a task hold its readings in memory."""
 
+import re
+
 import pytest
 
 from hydrostar.plans.anomalies import detector
@@ -7,7 +9,8 @@ from hydrostar.plans.incremental import facts
 from hydrostar.plans.intake import loading
 from hydrostar.plans.warehouse import load, nightly
 from tests.compare import name_of
-from tests.footprint import assert_facts_load_unsorted
+from tests.footprint import assert_facts_load_unsorted, recorded_writes
+from tests.tables import add_file, small_town_rows, write_tables
 
 
 @pytest.mark.parametrize(
@@ -26,3 +29,21 @@ from tests.footprint import assert_facts_load_unsorted
 )
 def test_readings_stream_into_the_fact(spark, odd, at_scale, job):
     assert_facts_load_unsorted(lambda: job(spark, odd))
+
+
+def test_messages_meet_their_keys_in_joins_that_can_spill(spark, tmp_path):
+    town = write_tables(tmp_path, **small_town_rows())
+    # Both messages are made up for the test.
+    add_file(town, "reading_upload", [(7, "2025-04-03", 1, "2025-04-02", "9", "1")])
+    add_file(town, "fault_report", [(3, "2025-04-01", 4, '{"started_at": "2025-04-01T10:00:00"}')])
+    with recorded_writes() as writes:
+        outcomes = loading.load_intake_to_warehouse(spark, town)
+    plans = [write.plan for write in writes]
+    plans.append(outcomes._jdf.queryExecution().executedPlan().toString())
+    ids = ("upload_id", "report_id", "reading_id", "fault_id")
+    joins = re.findall(rf"(\w+Join) \[({'|'.join(ids)})#\S+ \S+ Inner", "\n".join(plans))
+    assert set(joins) == {("SortMergeJoin", name) for name in ids}
+    assert sorted(outcomes.select("message_id", "outcome").collect()) == [
+        (3, "loaded"),
+        (7, "loaded"),
+    ]
